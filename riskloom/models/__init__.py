@@ -1 +1 @@
-"""Fitting models with MLlib, and the plain tables in which fitted models are kept."""
+"""Fitting models, and the plain tables in which fitted models are kept."""

@@ -1,6 +1,7 @@
 """Starting streams, and what they all need."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +30,15 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch while several actions read it, so that its state is updated once."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 def start(
     stream: DataFrame, store: Store, name: str, write_batch: Callable[[DataFrame, int], object], interval: str | None
 ) -> StreamingQuery:

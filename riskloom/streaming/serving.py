@@ -30,13 +30,10 @@ class RequestScoring:
         return [runner.start(new, self._store, "request_scoring", partial(self._take, model), interval)]
 
     def _take(self, model: FraudBundle, requests: DataFrame, batch_id: int) -> None:
-        checked = check_requests(requests).persist()
-        try:
+        with runner.cached(check_requests(requests)) as checked:
             scored = scoring.score_payments(checked.where("accepted"), model)
             self.predictions.put(scored.select("request_id", "transaction_ref", *scoring.PREDICTION_COLUMNS), batch_id)
             self.rejected.put(checked.where("NOT accepted").select(*REJECTED_COLUMNS), batch_id)
-        finally:
-            checked.unpersist()
 
 
 class PromptScreening:
@@ -57,7 +54,8 @@ class PromptScreening:
         return [runner.start(new, self._store, "prompt_screening", partial(self._take, model), interval)]
 
     def _take(self, model: PromptBundle, requests: DataFrame, batch_id: int) -> None:
-        decided = self.decisions.put(screening.screen_prompts(requests, model), batch_id)
+        with runner.cached(requests):
+            decided = self.decisions.put(screening.screen_prompts(requests, model), batch_id)
         arrived = decided.selectExpr(
             "date(received_at) AS day",
             "hour(received_at) AS hour",

@@ -23,24 +23,24 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def _order(value):
-    if isinstance(value, (list, tuple)):
-        return 2, [_order(item) for item in value]
-    if isinstance(value, float):
-        return (3, 0) if math.isnan(value) else (1, round(value, 7))
-    return (0, 0) if value is None else (1, value)
+def _order(row: tuple) -> tuple:
+    """Exact values sort first, so that rounding noise in the others cannot pair the wrong rows."""
+    exact = repr([value for value in row if not isinstance(value, float)])
+    return exact, [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
 
 
 def _close(left, right) -> bool:
+    if left == right:
+        return True
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
         return len(left) == len(right) and all(map(_close, left, right))
-    if isinstance(left, float) and isinstance(right, (float, int)):
+    if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-12, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
-    return left == right
+    return False
 
 
 def rows_of(result) -> list[tuple]:
-    """The rows of a DataFrame, an Arrow table or a list, sorted."""
+    """The rows of a DataFrame, an Arrow table or a list, in a canonical order."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
@@ -51,7 +51,8 @@ def rows_of(result) -> list[tuple]:
 def assert_same_rows(actual, expected) -> None:
     actual, expected = rows_of(actual), rows_of(expected)
     differing = [(found, wanted) for found, wanted in zip(actual, expected) if not _close(found, wanted)]
-    assert len(actual) == len(expected) and not differing, f"{len(actual)} rows for {len(expected)}; first: {differing[:2]}"
+    if differing or len(actual) != len(expected):
+        raise AssertionError(f"Got {len(actual)} rows for {len(expected)}. First differences: {differing[:2]}")
 
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
