@@ -1,10 +1,11 @@
 """Starting streams, and what they all need."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.sources.store import Store
@@ -14,6 +15,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -39,6 +41,20 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so those that the user left open are set only meanwhile."""
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, STATE_SETTINGS[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def start(
     stream: DataFrame, store: Store, name: str, write_batch: Callable[[DataFrame, int], object], interval: str | None
 ) -> StreamingQuery:
@@ -48,16 +64,8 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/progress/{name}")
-    settings = stream.sparkSession.conf
-    unset = [setting for setting in STATE_SETTINGS if settings.get(setting, None) is None]
-    # A stream copies the session's settings as it starts, so the session itself can be left as it was.
-    for setting in unset:
-        settings.set(setting, STATE_SETTINGS[setting])
-    try:
+    with _state_on_disk(stream.sparkSession):
         return writer.trigger(**trigger).foreachBatch(write_batch).start()
-    finally:
-        for setting in unset:
-            settings.unset(setting)
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
