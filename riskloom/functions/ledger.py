@@ -16,6 +16,10 @@ FLAGS = ("is_fraud", "is_flagged_fraud")
 STEP_IN_RANGE = "step BETWEEN 1 AND 744"
 DAY = "int((step - 1) div 24 + 1)"
 
+# An id as a run of 64 neighbours and a bit within it. Ids are mostly dense, so sets of them shrink that much.
+ID_RUN = "shiftright(transaction_id, 6)"
+ID_BIT = "shiftleft(1L, int(transaction_id & 63))"
+
 IN_MODEL_SCOPE = one_of("type", MODEL_TYPES)
 LABELLED = "is_fraud IN (0, 1)"
 FRAUD_AMOUNT = "IF(is_fraud = 1, amount, 0D)"

@@ -35,7 +35,8 @@ def printed_money(amount: str) -> str:
 def describe(feature: str) -> str:
     """A feature's value as a factual phrase."""
     amounts = {name: printed_money(amount) for name, amount in _PRINTED_AMOUNTS.items()}
-    return fill(FEATURES[feature].phrase, type="type", yes_no=f"IF({FEATURES[feature].value} = 1, 'yes', 'no')", **amounts)
+    yes_no = f"IF({FEATURES[feature].value} = 1, 'yes', 'no')"
+    return fill(FEATURES[feature].phrase, type="type", yes_no=yes_no, **amounts)
 
 
 def direction(contribution: str) -> str:

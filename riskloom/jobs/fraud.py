@@ -16,15 +16,18 @@ from pyspark.sql import DataFrame
 
 from riskloom.errors import SchemaError
 from riskloom.functions.features import FEATURE_SETS
-from riskloom.functions.sql import as_rows, choose, literal, record
+from riskloom.functions.ledger import IN_MODEL_SCOPE
+from riskloom.functions.sql import choose, literal
 from riskloom.jobs import ledger
 from riskloom.models.fraud_bundle import FraudBundle
-from riskloom.models.fraud_training import DEFAULT_KINDS, ModelKind, TrainingRows
+from riskloom.models.fraud_training import DEFAULT_KINDS, ModelKind
+from riskloom.models.training_rows import TrainingRows
 from riskloom.operators import evaluation, metrics, model_table, scoring
 from riskloom.operators.frames import no_rows
 from riskloom.session import concurrently
 from riskloom.sources.deliveries import read_deliveries
 from riskloom.sources.schemas import TABLES
+from riskloom.sources.scratch import Staged
 from riskloom.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -33,6 +36,11 @@ SPLITS, SPLIT_SUMMARY, RULE_FLAGS = "splits", "split_summary.json", "flagged_by_
 COMPARISON, SCORES, OUTCOME = "model_comparison.json", "final_scores", "final_outcome.json"
 BUNDLE, BUNDLE_METADATA = "fraud_bundle", "fraud_bundle_metadata.json"
 
+# The baselines that a model has to beat, each with its verdict as a score.
+RULE_SCORES = {
+    ("existing_rule_flag", "rule"): "coalesce(is_flagged_fraud, 0)",
+    ("balance_drain_rule", "rule"): "orig_fully_drained",
+}
 METRICS = (*metrics.COUNTS, *metrics.RATES, "roc_auc", "pr_auc")
 _COMPARISON_SCHEMA = "model string, feature_set string, train_seconds double, " + ", ".join(
     f"{name} {'bigint' if name in metrics.COUNTS else 'double'}" for name in METRICS
@@ -44,12 +52,13 @@ _FINAL_SCHEMA = """
 
 def build_splits(transactions: DataFrame, store: Store) -> DataFrame:
     """Save the model table in its three splits, check what was saved, and return it."""
-    table = model_table.model_table(transactions)
-    splits = store.write(SPLITS, model_table.with_split(table), partition_by=["split"])
+    ids = Staged(transactions.where(IN_MODEL_SCOPE).select("transaction_id", "is_fraud", "is_flagged_fraud")).rows
+    table = model_table.model_table(transactions, f"{model_table.split_rule(ids)} AS split")
+    splits = store.write(SPLITS, table, partition_by=["split"])
     # The older rule is a baseline to beat. Its flag is kept apart so that it cannot become a feature.
-    store.write(RULE_FLAGS, transactions.where("is_flagged_fraud = 1").select("transaction_id", "is_flagged_fraud"))
+    store.write(RULE_FLAGS, ids.where("is_flagged_fraud = 1").drop("is_fraud"))
 
-    faults = {name: count for name, count in model_table.split_checks(table, splits).first().asDict().items() if count}
+    faults = {name: count for name, count in model_table.split_checks(ids, splits).first().asDict().items() if count}
     if faults:
         raise SchemaError(f"The saved splits are unusable: {faults}")
     store.write(SPLIT_SUMMARY, model_table.split_summary(splits))
@@ -111,7 +120,10 @@ def fit_and_score(transactions: DataFrame, kind: ModelKind, store: Store) -> Dat
 
 
 def compare_models(
-    store: Store, kinds: Sequence[ModelKind] = DEFAULT_KINDS, feature_sets: Sequence[str] = tuple(FEATURE_SETS), reuse: bool = False
+    store: Store,
+    kinds: Sequence[ModelKind] = DEFAULT_KINDS,
+    feature_sets: Sequence[str] = tuple(FEATURE_SETS),
+    reuse: bool = False,
 ) -> DataFrame:
     """Fit every kind on every feature set and compare them, and the two rule baselines, on validation.
 
@@ -121,39 +133,46 @@ def compare_models(
     if not all(0 < frauds < rows for rows, frauds in _split_sizes(store).values()):
         return store.write(COMPARISON, no_rows(store.spark, _COMPARISON_SCHEMA))
 
-    entrants = {_model_output(kind.name, features): (kind, features) for kind, features in product(kinds, feature_sets)}
-    missing = [name for name in entrants if not (reuse and store.is_current(name, since=SPLITS))]
+    entrants = {(kind.name, features): kind for kind, features in product(kinds, feature_sets)}
+    missing = [key for key in entrants if not (reuse and store.is_current(_model_output(*key), since=SPLITS))]
     training = TrainingRows(load_split(store, "train")) if missing else None
-    seconds = concurrently(store.spark, lambda name: _fit_and_save(*entrants[name], training, store), missing)
-    models = concurrently(store.spark, lambda name: load_model(store, name), entrants)
+    seconds = concurrently(store.spark, lambda key: _fit_and_save(entrants[key], key[1], training, store), missing)
+    models = concurrently(store.spark, lambda key: load_model(store, _model_output(*key)), entrants)
 
     flags = store.read(RULE_FLAGS, "transaction_id bigint, is_flagged_fraud int")
-    rows = load_split(store, "validation").join(flags, "transaction_id", "left")
-    systems = [("existing_rule_flag", "rule", "coalesce(is_flagged_fraud, 0)"), ("balance_drain_rule", "rule", "orig_fully_drained")]
-    for place, (model, (kind, features)) in enumerate(zip(models, entrants.values())):
-        rows = scoring.with_score(rows, model, f"score_{place}")
-        systems.append((kind.name, features, f"score_{place}"))
-    scores = as_rows(record(model=literal(name), feature_set=literal(used), score=f"double({score})") for name, used, score in systems)
-    measured = metrics.ranking_metrics(rows.selectExpr("is_fraud AS label", scores), ["model", "feature_set"])
-
-    timings = {f"{entrants[name][0].name} {entrants[name][1]}": literal(taken) for name, taken in zip(missing, seconds)}
-    train_seconds = f"double({choose("concat(model, ' ', feature_set)", timings)}) AS train_seconds"
-    return store.write(COMPARISON, measured.selectExpr("model", "feature_set", train_seconds, *METRICS))
-
-
-def _held_out_metrics(scores: DataFrame, bundle: FraudBundle) -> dict:
-    """The areas on validation and test and, if the model has boundaries, the confusion figures at both."""
-    held_out = scores.where("split != 'train'")
-    areas = metrics.ranking_metrics(held_out, ["split"]).collect()
-    figures = {row.split: {"roc_auc": row.roc_auc, "pr_auc": row.pr_auc} for row in areas}
-    if bundle.high_boundary is not None:
-        rules = {"medium": f"score >= {literal(bundle.medium_boundary)}", "high": f"score >= {literal(bundle.high_boundary)}"}
-        for row in metrics.confusion_by_rule(held_out, ["split"], rules, "boundary").collect():
-            figures[f"{row.split}_at_{row.boundary}"] = {name: row[name] for name in (*metrics.COUNTS, "alerts", *metrics.RATES)}
-    return figures
-
-
-def finalise_model(store: Store, feature_set: str = "full", targets: metrics.Targets = metrics.FRAUD_TARGETS) -> DataFrame:
+    validation = load_split(store, "validation").join(flags, "transaction_id", "left")
+    keys = ["model", "feature_set"]
+    scores = scoring.scores_by_system(validation, keys, RULE_SCORES | dict(zip(entrants, models)))
+    timings = {" ".join(key): literal(taken) for key, taken in zip(missing, seconds)}
+    train_seconds = choose("concat_ws(' ', model, feature_set)", timings)
+    measured = metrics.ranking_metrics(scores, keys)
+    return store.write(COMPARISON, measured.selectExpr(*keys, f"double({train_seconds}) AS train_seconds", *METRICS))
+
+
+def _save_bundle(store: Store, bundle: FraudBundle, held_out: DataFrame, areas: dict, origin: dict) -> None:
+    """Measure the model at its boundaries, and save it together with all that is known about it."""
+    bounds = {"medium": bundle.medium_boundary, "high": bundle.high_boundary}
+    figures = {}
+    for row in metrics.confusion_at(held_out, ["split"], bounds, "boundary").collect():
+        counts_and_rates = {name: row[name] for name in (*metrics.COUNTS, "alerts", *metrics.RATES)}
+        figures[f"{row.split}_at_{row.boundary}"] = counts_and_rates | areas[row.split]
+    metadata = json.dumps(
+        {
+            "model_version": bundle.model_version,
+            **origin,
+            "features": [feature.name for feature in bundle.features],
+            "scope": bundle.scope,
+            "boundaries": bounds,
+            "metrics": figures,
+        }
+    )
+    store.write(BUNDLE, bundle.to_table(store.spark).selectExpr("*", f"{literal(metadata)} AS metadata"))
+    store.write_document(BUNDLE_METADATA, metadata)
+
+
+def finalise_model(
+    store: Store, feature_set: str = "full", targets: metrics.Targets = metrics.FRAUD_TARGETS
+) -> DataFrame:
     """Pick the compared model to deploy, set its boundaries on validation, test it once and save the bundle.
 
     Returns every row of the splits with its score and risk level. If a target cannot be reached
@@ -163,44 +182,37 @@ def finalise_model(store: Store, feature_set: str = "full", targets: metrics.Tar
     candidates = store.read(COMPARISON, _COMPARISON_SCHEMA).where(f"feature_set = {literal(feature_set)}")
     winner = evaluation.select_model(candidates, "model").first()
     if winner is None:
-        store.write_document(OUTCOME, json.dumps({"model": None, "test_pr_auc": None, "model_version": None}))
+        store.write_document(OUTCOME, json.dumps({"model": None, "test_pr_auc": None, "bundle_saved": False}))
         return no_rows(store.spark, _FINAL_SCHEMA)
 
     model = load_model(store, _model_output(winner.model, feature_set))
     scored = scoring.with_score(_saved_splits(store), model).select("transaction_id", "is_fraud", "score", "split")
-    scores = store.write(SCORES, scored, partition_by=["split"]).selectExpr("*", "is_fraud AS label")
-    bounds = metrics.boundaries(scores.where(evaluation.VALIDATION), ["split"], targets).first()
+    scores = store.write(SCORES, scored, partition_by=["split"])
+    held_out = scores.where("split != 'train'").selectExpr("split", "score", "is_fraud AS label")
+    _, medium, high, achievable = metrics.boundaries(held_out.where(evaluation.VALIDATION), ["split"], targets).first()
+    ranked = metrics.ranking_metrics(held_out, ["split"]).collect()
+    areas = {row.split: {"roc_auc": row.roc_auc, "pr_auc": row.pr_auc} for row in ranked}
+
     now = datetime.now(UTC)
-    version = f"fraud-{winner.model}-{feature_set}-{now:%Y%m%d}" if bounds.achievable else None
-    bundle = replace(model, model_version=version, medium_boundary=bounds.medium_boundary, high_boundary=bounds.high_boundary)
-    figures = _held_out_metrics(scores, bundle)
-
-    if bounds.achievable:
-        metadata = {
-            "model_version": version,
-            "model": winner.model,
-            "feature_set": feature_set,
-            "features": FEATURE_SETS[feature_set],
-            "scope": bundle.scope,
-            "boundaries": {"medium": bundle.medium_boundary, "high": bundle.high_boundary},
-            "targets": asdict(targets),
-            "metrics": figures,
-            "trained_at": now.isoformat(timespec="seconds"),
-        }
-        store.write(BUNDLE, bundle.to_table(store.spark).selectExpr("*", f"{literal(json.dumps(metadata))} AS metadata"))
-        store.write_document(BUNDLE_METADATA, json.dumps(metadata))
+    version = f"fraud-{winner.model}-{feature_set}-{now:%Y%m%d}"
+    bundle = replace(model, model_version=version, medium_boundary=medium, high_boundary=high)
+    if achievable:
+        origin = {"model": winner.model, "feature_set": feature_set, "targets": asdict(targets)}
+        _save_bundle(store, bundle, held_out, areas, origin | {"trained_at": now.isoformat(timespec="seconds")})
     else:
         logger.warning("%s cannot reach %s on validation, so no bundle was saved.", winner.model, targets)
-    outcome = {"model": winner.model, "test_pr_auc": figures["test"]["pr_auc"], "model_version": version}
+    outcome = {"model": winner.model, "test_pr_auc": areas["test"]["pr_auc"], "bundle_saved": achievable}
     store.write_document(OUTCOME, json.dumps(outcome))
 
     return scores.selectExpr(
-        *("transaction_id", "is_fraud", "split"),
+        "transaction_id",
+        "is_fraud",
+        "split",
         f"{literal(winner.model)} AS model",
         "score",
-        f"double({literal(bundle.medium_boundary)}) AS medium_boundary",
-        f"double({literal(bundle.high_boundary)}) AS high_boundary",
-        f"{scoring.risk_level('score', bundle) if bounds.achievable else 'string(NULL)'} AS risk_level",
+        f"double({literal(medium)}) AS medium_boundary",
+        f"double({literal(high)}) AS high_boundary",
+        f"{scoring.risk_level('score', bundle) if achievable else 'string(NULL)'} AS risk_level",
     )
 
 
@@ -233,7 +245,9 @@ def run_stage(stage: str, deliveries: str, store: Store, kinds: Sequence[ModelKi
     return steps[stage]()
 
 
-def rebuild(deliveries: str, store: Store, kinds: Sequence[ModelKind] = DEFAULT_KINDS, resume: bool = True) -> DataFrame:
+def rebuild(
+    deliveries: str, store: Store, kinds: Sequence[ModelKind] = DEFAULT_KINDS, resume: bool = True
+) -> DataFrame:
     """Run all stages that have not finished since the one before them did, and sum the run up in one row.
 
     Pass `resume=False` to start again from the deliveries, for example because there are new ones.

@@ -55,7 +55,8 @@ def publish(ledger: DataFrame, store: Store) -> DataFrame:
     require_columns(ledger, LEDGER_COLUMNS)
     rows = ledger.select(*LEDGER_COLUMNS)
     cleaning.require_unique_ids(rows)
-    table = store.write_all({TRANSACTIONS: cleaning.valid_rows(rows), "quarantine": cleaning.rejected_rows(rows)})[TRANSACTIONS]
+    outputs = {TRANSACTIONS: cleaning.valid_rows(rows), "quarantine": cleaning.rejected_rows(rows)}
+    table = store.write_all(outputs)[TRANSACTIONS]
     table.createOrReplaceTempView(TRANSACTIONS)
     store.write(PUBLISH_REPORT, table.selectExpr("count(*) AS published_rows"))
     return table

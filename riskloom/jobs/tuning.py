@@ -7,8 +7,8 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 
 from riskloom.functions.features import FEATURE_NAMES
-from riskloom.functions.sql import as_rows, literal, record
-from riskloom.models.fraud_training import Boosted, Forest, Logistic, ModelKind, TrainingRows
+from riskloom.models.fraud_training import Boosted, Forest, Logistic, ModelKind
+from riskloom.models.training_rows import TrainingRows
 from riskloom.operators import metrics, scoring
 from riskloom.operators.frames import no_rows
 from riskloom.operators.sampling import stratified_parts
@@ -39,14 +39,10 @@ def tune(train: DataFrame, store: Store, grid: Sequence[ModelKind] = DEFAULT_GRI
     if not training.has_both_classes:
         return store.write("tuning.json", no_rows(store.spark, _RESULT))
 
-    rows = parts.where("part = 'tune'")
-    for place, model in enumerate(concurrently(store.spark, lambda kind: kind.fit(training, FEATURE_NAMES), grid)):
-        rows = scoring.with_score(rows, model, f"score_{place}")
-    trials = (
-        record(model=literal(kind.name), settings=literal(json.dumps(asdict(kind))), score=f"score_{place}")
-        for place, kind in enumerate(grid)
-    )
-    measured = metrics.ranking_metrics(rows.selectExpr("is_fraud AS label", as_rows(trials)), ["model", "settings"])
+    keys = ["model", "settings"]
+    models = concurrently(store.spark, lambda kind: kind.fit(training, FEATURE_NAMES), grid)
+    trials = {(kind.name, json.dumps(asdict(kind))): model for kind, model in zip(grid, models)}
+    measured = metrics.ranking_metrics(scoring.scores_by_system(parts.where("part = 'tune'"), keys, trials), keys)
     best = "row_number() OVER (PARTITION BY model ORDER BY pr_auc DESC, f1 DESC, settings) = 1"
-    ranked = measured.selectExpr("model", "settings", "roc_auc", "pr_auc", "f1", f"pr_auc IS NOT NULL AND {best} AS chosen")
+    ranked = measured.selectExpr(*keys, "roc_auc", "pr_auc", "f1", f"pr_auc IS NOT NULL AND {best} AS chosen")
     return store.write("tuning.json", ranked)

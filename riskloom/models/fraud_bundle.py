@@ -4,15 +4,15 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast, SparkContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import MissingInputError, SizeLimitError
 from riskloom.functions.ledger import MODEL_TYPES
 from riskloom.functions.sql import literal
+from riskloom.models.trees import TreeEnsemble
+from riskloom.session import broadcast
 
 # Trees are sent to every executor; this many nodes take about 100 MB.
 MAX_NODES = 2_000_000
@@ -29,7 +29,9 @@ NODE = pa.schema(
         "cover": pa.float64(),
     }
 )
-_FEATURE = pa.struct({"name": pa.string(), "label": pa.string(), "mean": pa.float64(), "scale": pa.float64(), "weight": pa.float64()})
+_FEATURE = pa.struct(
+    {"name": pa.string(), "label": pa.string(), "mean": pa.float64(), "scale": pa.float64(), "weight": pa.float64()}
+)
 
 
 class BundleFeature(NamedTuple):
@@ -82,7 +84,9 @@ class FraudBundle:
         )
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        nodes = pa.StructArray.from_arrays([column.combine_chunks() for column in self.nodes.columns], self.nodes.column_names)
+        nodes = pa.StructArray.from_arrays(
+            [column.combine_chunks() for column in self.nodes.columns], self.nodes.column_names
+        )
         columns = {
             "model_version": [self.model_version],
             "intercept": [float(self.intercept)],
@@ -100,21 +104,10 @@ class FraudBundle:
         return len(self.nodes) == 0
 
     @cached_property
-    def tree_arrays(self) -> dict[str, np.ndarray]:
-        """The nodes in the form that `models.trees` works on."""
-        nodes = self.nodes.sort_by([("tree_id", "ascending"), ("node_id", "ascending")]).to_pandas()
-        places = pd.MultiIndex.from_frame(nodes[["tree_id", "node_id"]])
-        child_ids = (nodes[side].fillna(nodes["node_id"]).astype("int32") for side in ("left_id", "right_id"))
-        return {
-            "roots": np.flatnonzero(nodes["node_id"] == 0),
-            "feature": pd.Index([feature.name for feature in self.features]).get_indexer(nodes["feature"]),
-            "threshold": nodes["threshold"].to_numpy(float),
-            "children": np.column_stack([places.get_indexer(pd.MultiIndex.from_arrays([nodes["tree_id"], ids])) for ids in child_ids]),
-            "value": nodes["leaf_value"].to_numpy(float),
-            "cover": nodes["cover"].to_numpy(float),
-        }
+    def trees(self) -> TreeEnsemble:
+        return TreeEnsemble(self.nodes.to_pandas(), [feature.name for feature in self.features])
 
     @cached_property
     def shared_trees(self) -> Broadcast:
-        """The tree arrays, sent to each executor once however many batches are scored."""
-        return SparkContext.getOrCreate().broadcast(self.tree_arrays)
+        """The trees, sent to each executor once however many batches are scored."""
+        return broadcast(self.trees)

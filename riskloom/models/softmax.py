@@ -1,233 +1,221 @@
 """Many multinomial logistic regressions on the same sparse rows, fitted in the same passes over them.
 
 Cross-validating a few candidates means a dozen or more fits. MLlib would cache a copy of the data
-for each and take several hundred passes per fit, because the unit variance that it gives every
+for each and take a few hundred passes per fit, because the unit variance that it gives every
 feature suits rare terms badly. Here the rows are cached once, each pass sums the gradients of all
-unfinished fits on the executors, and some sixty passes finish them all.
+unfinished fits on the executors, and a few dozen passes finish them all.
 
-Features come in named blocks. The fits may differ in which blocks they use, in which fold they hold
-out, and, by held-out fold, in a factor per feature; a block can be scaled to length 1 per row.
+Features come in named blocks. The fits may differ in the blocks that they use and in the fold that
+they hold out. That fold also decides each feature's *factor*, which is how rarities are learned
+within the folds while all fits share the same term counts.
 """
 
 import math
-from collections import deque
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark import RDD
 
+from riskloom.models.search import QuasiNewton, dot
+from riskloom.models.sparse import SparseMatrix
+from riskloom.session import broadcast
+
 LABELS = 3
 # At the optimum a feature's three weights sum to zero, so two orthonormal contrasts hold them all.
 CONTRASTS = np.array([[1, -1, 0], [1, 1, -2]]) / np.sqrt([[2], [6]])
 # The intercept of a label that no training row has.
 NEVER = -1000.0
-# A fit is finished once three steps together lower its loss by less than this share.
 TOLERANCE = 1e-4
-# A guess at the loss's curvature per row. It only sets the scale of the first steps.
+# A guess at the loss's curvature per row. It affects only the number of passes.
 CURVATURE = 0.03
-_RUN, _RUNS_AT_ONCE, _FAN_IN = 16, 1024, 8
-
-
-def _dot(left: np.ndarray, right: np.ndarray) -> float:
-    """Not through BLAS, whose threads cost far more than they save on a busy machine."""
-    return float(np.einsum("ij,ij", left, right))
-
-
-def _packed(row: np.ndarray, column: np.ndarray, value: np.ndarray, rows: int) -> tuple:
-    """A sparse matrix with each row's entries padded into runs of equal length, so that numpy can multiply by it."""
-    order, entries = np.argsort(row, kind="stable"), np.bincount(row, minlength=rows)
-    runs = np.maximum(-(-entries // _RUN), 1)
-    first_run = np.cumsum(runs) - runs
-    places = np.arange(len(row)) + np.repeat(first_run * _RUN - (np.cumsum(entries) - entries), entries)
-    columns, values = np.zeros(runs.sum() * _RUN, np.int32), np.zeros(runs.sum() * _RUN, np.float32)
-    columns[places], values[places] = column[order], value[order]
-    return columns.reshape(-1, _RUN), values.reshape(-1, 1, _RUN), first_run
-
+# How many partial sums meet in one place.
+FAN_IN = 8
 
-def _times(packed: tuple, dense: np.ndarray) -> np.ndarray:
-    """A packed matrix times the first axis of `dense`."""
-    columns, values, first_run = packed
-    flat = dense.reshape(len(dense), -1).astype(np.float32)
-    pieces = (slice(start, start + _RUNS_AT_ONCE) for start in range(0, len(columns), _RUNS_AT_ONCE))
-    per_run = np.concatenate([values[piece] @ flat.take(columns[piece], axis=0) for piece in pieces])
-    return np.add.reduceat(per_run, first_run).reshape(-1, *dense.shape[1:])
-
-
-def shard_block(row: np.ndarray, feature: np.ndarray, value: np.ndarray, rows: int, factors: np.ndarray | None) -> dict:
-    """One block of a shard from its entries. Given `factors` (feature by fold), rows are scaled to length 1 after them."""
-    features, local = np.unique(feature, return_inverse=True)
-    block = {"features": features, "by_row": _packed(row, local, value, rows), "by_feature": _packed(local, row, value, len(features))}
-    if factors is not None:
-        lengths = np.sqrt([np.bincount(row, (value * factor[feature]) ** 2, rows) for factor in factors.T]).T
-        block["scale"] = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)
-    return block
 
+@dataclass(frozen=True)
+class Problem:
+    """Minimise `c` times the log loss, with all labels weighing alike, plus half the squared weights."""
 
-def _row_scale(block: dict, held_out: np.ndarray) -> np.ndarray | float:
-    return block["scale"][:, held_out, None] if "scale" in block else 1.0
+    blocks: tuple[str, ...]
+    held_out: int
+    label_counts: tuple[int, ...]
+    c: float
+    max_iterations: int
 
 
-def log_probabilities(shard: dict, trial: dict) -> np.ndarray:
-    """By row, fit and label. A shard holds the `label` and `fold` of its rows, and its non-empty `blocks`."""
-    logits = np.tile(trial["intercepts"], (len(shard["label"]), 1, 1))
-    for name, (users, weights) in trial["blocks"].items():
-        if block := shard["blocks"].get(name):
-            sums = _times(block["by_row"], weights[block["features"]])
-            logits[:, users] += _row_scale(block, trial["held_out"][users]) * sums @ CONTRASTS
-    logits -= logits.max(axis=2, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=2, keepdims=True))
+@dataclass(frozen=True)
+class Trial:
+    """Several fits as they stand, in the form that executors apply.
 
+    Per block, `users` lists the fits that use it, and `weights` holds theirs by feature, user and contrast.
+    """
 
-def _feature_sums(block: dict, per_row: np.ndarray, width: int, power: int = 1) -> np.ndarray:
-    """For each of a block's `width` features, the sum over rows of its value, raised to `power`, times `per_row`."""
-    columns, values, first_run = block["by_feature"]
-    sums = np.zeros((width, *per_row.shape[1:]), np.float32)
-    sums[block["features"]] = _times((columns, values if power == 1 else values**power, first_run), per_row)
-    return sums
+    held_out: np.ndarray
+    label_weights: np.ndarray
+    intercepts: np.ndarray
+    users: dict[str, list[int]]
+    weights: dict[str, np.ndarray]
 
 
-def _gradients(shard: dict, trial: dict) -> dict:
-    """A shard's part of every fit's weighted log loss and of its gradient."""
-    logs, truth = log_probabilities(shard, trial), np.eye(LABELS)[shard["label"], None]
-    weight = trial["label_weights"].T[shard["label"], :, None] * (shard["fold"][:, None] != trial["held_out"])[..., None]
-    errors = weight * (np.exp(logs) - truth) @ CONTRASTS.T
-    sums = {"loss": -(weight * truth * logs).sum(axis=(0, 2)), "errors": errors.sum(axis=0)}
-    for name, (users, weights) in trial["blocks"].items():
-        if block := shard["blocks"].get(name):
-            sums[name] = _feature_sums(block, _row_scale(block, trial["held_out"][users]) * errors[:, users], len(weights))
-    return sums
+class ShardBlock:
+    """One block of features for the rows of a shard, from its non-zero entries.
 
+    Given `factors`, by feature and held-out fold, each row is scaled so that its factored values have length 1.
+    """
 
-def _moments(shard: dict, shapes: Mapping[str, tuple[int, int]]) -> dict:
-    """A shard's sums and sums of squares, by block, feature and held-out fold."""
-    sums = {}
-    for name, block in shard["blocks"].items():
-        width, folds = shapes[name][0], np.arange(shapes[name][1])
-        scale = _row_scale(block, folds) * (shard["fold"][:, None] != folds)[..., None]
-        sums[name] = np.concatenate([_feature_sums(block, scale**power, width, power) for power in (1, 2)], axis=2)
-    return sums
+    def __init__(self, row: np.ndarray, feature: np.ndarray, value: np.ndarray, rows: int, factors: np.ndarray | None):
+        self.features, local = np.unique(feature, return_inverse=True)
+        self.by_row = SparseMatrix.of(row, local, value, rows)
+        self.by_feature = SparseMatrix.of(local, row, value, len(self.features))
+        self._scale = None
+        if factors is not None:
+            lengths = np.sqrt([np.bincount(row, (value * factor[feature]) ** 2, rows) for factor in factors.T]).T
+            self._scale = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)
 
+    def scale(self, held_out: np.ndarray) -> np.ndarray | float:
+        return 1.0 if self._scale is None else self._scale[:, held_out, None]
 
-def _total(parts: RDD) -> dict:
-    depth = max(1, math.ceil(math.log(parts.getNumPartitions(), _FAN_IN)))
-    return parts.treeReduce(lambda left, right: {key: left.get(key, 0) + right.get(key, 0) for key in left | right}, depth)
+    def widened(self, per_feature: np.ndarray, width: int) -> np.ndarray:
+        """Figures for this shard's features, placed among all `width` features of the block."""
+        wide = np.zeros((width, *per_feature.shape[1:]), np.float32)
+        wide[self.features] = per_feature
+        return wide
 
 
 @dataclass(frozen=True)
-class Problem:
-    """Minimise `c` times the log loss, with all labels weighing alike, plus half the squared weights."""
-
-    blocks: tuple[str, ...]
-    held_out: int
-    label_counts: tuple[int, ...]
-    c: float
-    max_iterations: int
+class Shard:
+    """A few thousand rows: what identifies them, their label numbers, their folds and their non-empty blocks."""
+
+    ids: list
+    label: np.ndarray
+    fold: np.ndarray
+    blocks: dict[str, ShardBlock]
+
+    def log_probabilities(self, trial: Trial) -> np.ndarray:
+        """By row, fit and label."""
+        logits = np.tile(trial.intercepts, (len(self.label), 1, 1))
+        for name in sorted(trial.users.keys() & self.blocks):
+            block, users = self.blocks[name], trial.users[name]
+            sums = block.by_row @ trial.weights[name][block.features]
+            logits[:, users] += (block.scale(trial.held_out[users]) * sums) @ CONTRASTS
+        logits -= logits.max(axis=2, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=2, keepdims=True))
+
+    def gradients(self, trial: Trial) -> dict[str, np.ndarray]:
+        """This shard's part of each fit's 'loss', and of its gradient for the 'intercepts' and for each block."""
+        logs, truth = self.log_probabilities(trial), np.eye(LABELS)[self.label, None]
+        weight = trial.label_weights.T[self.label, :, None] * self._is_seen(trial.held_out)
+        errors = (weight * (np.exp(logs) - truth)) @ CONTRASTS.T
+        sums = {"loss": -(weight * truth * logs).sum(axis=(0, 2)), "intercepts": errors.sum(axis=0)}
+        for name in trial.users.keys() & self.blocks:
+            block, users = self.blocks[name], trial.users[name]
+            scaled = block.scale(trial.held_out[users]) * errors[:, users]
+            sums[name] = block.widened(block.by_feature @ scaled, len(trial.weights[name]))
+        return sums
+
+    def moments(self, shapes: Mapping[str, tuple[int, int]]) -> dict[str, np.ndarray]:
+        """Per block, the sum and the sum of squares of the scaled values, by feature and held-out fold."""
+        sums = {}
+        for name, block in self.blocks.items():
+            width, folds = shapes[name][0], np.arange(shapes[name][1])
+            scale = block.scale(folds) * self._is_seen(folds)
+            both = np.concatenate([block.by_feature @ scale, block.by_feature.squared() @ scale**2], axis=2)
+            sums[name] = block.widened(both, width)
+        return sums
+
+    def _is_seen(self, held_out: np.ndarray) -> np.ndarray:
+        return (self.fold[:, None] != held_out)[..., None]
 
 
 class Fit:
-    """One problem's L-BFGS search. Features are centred and rescaled for it, which changes its speed but not its goal."""
+    """One problem and its search. The search sees centred features, which changes its speed but not its goal.
 
-    def __init__(self, problem: Problem, factors: Mapping[str, np.ndarray], moments: Mapping[str, np.ndarray]):
+    Its parameters are one pair of contrasts per feature and, in the last row, for the intercept.
+    """
+
+    def __init__(self, problem: Problem, factors: Mapping, moments: Mapping, tolerance: float):
         self.problem = problem
         counts = np.array(problem.label_counts)
         self.label_weights = problem.c * counts.sum() / (LABELS * np.maximum(counts, 1))
         self._absent = np.where(counts > 0, 0.0, NEVER)
+
         ends = np.cumsum([len(factors[name]) for name in problem.blocks])
         self._spans = {name: slice(end - len(factors[name]), end) for name, end in zip(problem.blocks, ends)}
         self._factor = np.concatenate([factors[name][:, problem.held_out] for name in problem.blocks])
         sums, squares = np.concatenate([moments[name][:, problem.held_out] for name in problem.blocks]).T
         self._mean = self._factor * sums / max(counts.sum(), 1)
-        self._stride = 1 / (1 + problem.c * CURVATURE * np.append(self._factor**2 * squares, counts.sum()))[:, None]
 
-        # The last row of a point is the intercept.
-        self._point, self._step = np.zeros((2, len(self._stride), len(CONTRASTS)))
-        self._gradient, self._losses, self._memory = None, [], deque(maxlen=10)
-        self.finished = np.count_nonzero(counts) < 2
+        curvature = 1 + problem.c * CURVATURE * np.append(self._factor**2 * squares, counts.sum())
+        stride = np.outer(1 / curvature, np.ones(len(CONTRASTS)))
+        self._search = QuasiNewton(stride, tolerance, problem.max_iterations)
 
-    def weights(self, block: str) -> np.ndarray:
-        """By feature and label."""
-        return self._contrasts(block) @ CONTRASTS
+    @property
+    def finished(self) -> bool:
+        """With fewer than two labels there is nothing to learn."""
+        return self._search.finished or np.count_nonzero(self.problem.label_counts) < 2
 
     @property
     def intercepts(self) -> np.ndarray:
-        trial = self._point + self._step
-        return (trial[-1] - self._mean @ trial[:-1]) @ CONTRASTS + self._absent
+        centring = np.einsum("f,fc", self._mean, self._search.trial[:-1])
+        return (self._search.trial[-1] - centring) @ CONTRASTS + self._absent
 
-    def _contrasts(self, block: str) -> np.ndarray:
-        return self._point[self._spans[block]] + self._step[self._spans[block]]
+    def weights(self, block: str) -> np.ndarray:
+        """By feature and label."""
+        return self._search.trial[self._spans[block]] @ CONTRASTS
 
     def factored(self, block: str) -> np.ndarray:
         """The contrasts times this fit's factors, as they apply to the values that all fits share."""
-        return self._factor[self._spans[block], None] * self._contrasts(block)
-
-    def advance(self, data_loss: float, errors: np.ndarray, feature_errors: Sequence[np.ndarray], tolerance: float) -> None:
-        """Take the measured step if it lowered the loss enough and choose the next one; otherwise shorten it."""
-        trial = self._point + self._step
-        loss = data_loss + _dot(trial[:-1], trial[:-1]) / 2
-        if self._losses and loss > self._losses[-1] + 1e-4 * _dot(self._gradient, self._step):
-            self._step = 0.4 * self._step
-        else:
-            pull = self._factor[:, None] * np.concatenate(feature_errors) - np.outer(self._mean, errors)
-            gradient = np.vstack([pull + trial[:-1], errors])
-            if self._losses and (bend := _dot(self._step, change := gradient - self._gradient)) > 0:
-                self._memory.append((self._step.astype(np.float32), change.astype(np.float32), bend))
-            self._point, self._gradient = trial, gradient
-            self._losses.append(loss)
-            self._step = self._next_step()
-
-        last, enough = self._losses[-1], tolerance * self._losses[-1]
-        stalled = len(self._losses) > 3 and self._losses[-4] - last <= enough
-        if stalled or -_dot(self._gradient, self._step) <= enough / 1000 or len(self._losses) > self.problem.max_iterations:
-            self.finished, self._step = True, np.zeros_like(trial)
-            self._memory.clear()
-
-    def _next_step(self) -> np.ndarray:
-        step, shares = -self._gradient.astype(np.float32), []
-        for moved, change, bend in reversed(self._memory):
-            shares.append(_dot(moved, step) / bend)
-            step -= shares[-1] * change
-        if self._memory:
-            _, change, bend = self._memory[-1]
-            step *= self._stride * (bend / _dot(change, self._stride * change))
-        else:
-            step *= self._stride * (self._losses[-1] / max(_dot(step, self._stride * step), self._losses[-1]))
-        for (moved, change, bend), share in zip(self._memory, reversed(shares)):
-            step += (share - _dot(change, step) / bend) * moved
-        return step
-
-
-def trial_of(fits: Sequence[Fit]) -> dict:
-    """What the executors need to apply the fits as they stand: per block, which fits use it and with what weights."""
-    blocks = {}
-    for name in {name for fit in fits for name in fit.problem.blocks}:
-        users = [place for place, fit in enumerate(fits) if name in fit.problem.blocks]
-        blocks[name] = users, np.stack([fits[place].factored(name) for place in users], axis=1, dtype=np.float32)
-    return {
-        "held_out": np.array([fit.problem.held_out for fit in fits]),
-        "label_weights": np.array([fit.label_weights for fit in fits]),
-        "intercepts": np.array([fit.intercepts for fit in fits]),
-        "blocks": blocks,
-    }
-
-
-def fit_together(shards: RDD, factors: Mapping[str, np.ndarray], problems: Sequence[Problem], tolerance: float = TOLERANCE) -> list[Fit]:
+        return self._factor[self._spans[block], None] * self._search.trial[self._spans[block]]
+
+    def advance(self, log_loss: float, by_intercept: np.ndarray, by_block: Sequence[np.ndarray]) -> None:
+        """Add the penalty to what the executors measured, and take the next step."""
+        weights = self._search.trial[:-1]
+        by_weight = self._factor[:, None] * np.concatenate(by_block) - np.outer(self._mean, by_intercept) + weights
+        self._search.advance(log_loss + dot(weights, weights) / 2, np.vstack([by_weight, by_intercept]))
+
+
+def trial_of(fits: Sequence[Fit]) -> Trial:
+    names = {name for fit in fits for name in fit.problem.blocks}
+    users = {name: [place for place, fit in enumerate(fits) if name in fit.problem.blocks] for name in names}
+    factored = {name: [fits[place].factored(name) for place in users[name]] for name in names}
+    return Trial(
+        held_out=np.array([fit.problem.held_out for fit in fits]),
+        label_weights=np.array([fit.label_weights for fit in fits]),
+        intercepts=np.array([fit.intercepts for fit in fits]),
+        users=users,
+        weights={name: np.stack(factored[name], axis=1, dtype=np.float32) for name in names},
+    )
+
+
+def _added(left: dict, right: dict) -> dict:
+    return {name: left.get(name, 0) + right.get(name, 0) for name in left | right}
+
+
+def _total(parts: RDD) -> dict:
+    return parts.treeAggregate({}, _added, _added, depth=max(1, math.ceil(math.log(parts.getNumPartitions(), FAN_IN))))
+
+
+def _one_pass(shards: RDD, fits: Sequence[Fit]) -> None:
+    trial = trial_of(fits)
+    shared = broadcast(trial)
+    sums = {name: np.zeros_like(weights) for name, weights in trial.weights.items()}
+    sums |= _total(shards.map(lambda shard: shard.gradients(shared.value)))
+    shared.destroy()
+    for place, fit in enumerate(fits):
+        by_block = [sums[name][:, trial.users[name].index(place)] for name in fit.problem.blocks]
+        fit.advance(sums["loss"][place], sums["intercepts"][place], by_block)
+
+
+def fit_together(
+    shards: RDD, factors: Mapping[str, np.ndarray], problems: Sequence[Problem], tolerance: float = TOLERANCE
+) -> list[Fit]:
     """Solve all problems on cached shards. `factors` holds, per block, an array by feature and held-out fold."""
     shapes = {name: factor.shape for name, factor in factors.items()}
     moments = {name: np.zeros((*shape, 2)) for name, shape in shapes.items()}
     if any(any(problem.label_counts) for problem in problems):
-        moments |= _total(shards.map(lambda shard: _moments(shard, shapes)))
-    fits = [Fit(problem, factors, moments) for problem in problems]
-
-    while running := [fit for fit in fits if not fit.finished]:
-        trial = trial_of(running)
-        shared = shards.context.broadcast(trial)
-        sums = _total(shards.map(lambda shard: _gradients(shard, shared.value)))
-        shared.destroy()
-        per_fit = {
-            name: dict(zip(users, sums.get(name, np.zeros_like(weights)).swapaxes(0, 1)))
-            for name, (users, weights) in trial["blocks"].items()
-        }
-        for place, fit in enumerate(running):
-            fit.advance(sums["loss"][place], sums["errors"][place], [per_fit[name][place] for name in fit.problem.blocks], tolerance)
+        moments |= _total(shards.map(lambda shard: shard.moments(shapes)))
+    fits = [Fit(problem, factors, moments, tolerance) for problem in problems]
+    while unfinished := [fit for fit in fits if not fit.finished]:
+        _one_pass(shards, unfinished)
     return fits

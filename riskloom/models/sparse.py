@@ -1,0 +1,42 @@
+"""A sparse matrix that numpy can multiply by many vectors at once."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+RUN_LENGTH = 16
+# Multiplying this many runs at a time keeps the gathered rows in the processor's cache.
+RUNS_AT_ONCE = 1024
+
+
+class SparseMatrix(NamedTuple):
+    """Each row's entries, padded with zeros into runs of equal length."""
+
+    columns: np.ndarray
+    values: np.ndarray
+    first_run: np.ndarray
+
+    @classmethod
+    def of(cls, row: np.ndarray, column: np.ndarray, value: np.ndarray, rows: int) -> "SparseMatrix":
+        entries = np.bincount(row, minlength=rows)
+        runs = np.maximum(np.ceil(entries / RUN_LENGTH).astype(int), 1)
+        first_run, first_entry = np.cumsum(runs) - runs, np.cumsum(entries) - entries
+        places = np.arange(len(row)) + np.repeat(first_run * RUN_LENGTH - first_entry, entries)
+
+        columns = np.zeros((runs.sum(), RUN_LENGTH), np.int32)
+        values = np.zeros((runs.sum(), RUN_LENGTH), np.float32)
+        by_row = np.argsort(row, kind="stable")
+        columns.put(places, column[by_row])
+        values.put(places, value[by_row])
+        return cls(columns, values, first_run)
+
+    def squared(self) -> "SparseMatrix":
+        """The matrix with every entry squared."""
+        return self._replace(values=self.values**2)
+
+    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
+        """The product with the first axis of `dense`."""
+        flat = dense.reshape(len(dense), -1).astype(np.float32)
+        pieces = (slice(start, start + RUNS_AT_ONCE) for start in range(0, len(self.columns), RUNS_AT_ONCE))
+        per_run = [self.values[piece, None] @ flat.take(self.columns[piece], axis=0) for piece in pieces]
+        return np.add.reduceat(np.concatenate(per_run), self.first_run).reshape(-1, *dense.shape[1:])

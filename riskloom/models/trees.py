@@ -1,83 +1,98 @@
-"""Tree ensembles applied to one Arrow batch of rows.
+"""A tree ensemble applied to one Arrow batch of rows: its output, and that output's exact Shapley values."""
 
-`nodes` is a dictionary of equally long arrays, as `fraud_bundle` builds it: `feature` (a column
-number, or -1 for a leaf), `threshold`, `children` (left and right; a leaf's are itself), `value`
-and `cover`. Its entry `roots` lists the first node of each tree.
-"""
-
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 
 # Contributions below this are rounding noise, which must not be given a direction.
 NOISE = 1e-14
+_ANSWERS_PER_NUMBER = 30
+
 
+class TreeEnsemble:
+    """A bundle's nodes as flat arrays. Rows are matrices whose columns are the given `features`."""
 
-def leaf_sums(nodes: dict, rows: np.ndarray) -> np.ndarray:
-    """Per row, the sum of the leaves that it reaches. All rows descend a tree together, level by level."""
-    cells, starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-    children = nodes["children"].ravel()
-    total = np.zeros(len(rows))
-    for root in nodes["roots"]:
-        at = np.full(len(rows), root)
-        while (feature := nodes["feature"][at]).max(initial=-1) >= 0:
-            at = children[2 * at + (cells[starts + feature] >= nodes["threshold"][at])]
-        total += nodes["value"][at]
-    return total
+    def __init__(self, nodes: pd.DataFrame, features: Sequence[str]):
+        nodes = nodes.sort_values(["tree_id", "node_id"])
+        places = pd.MultiIndex.from_frame(nodes[["tree_id", "node_id"]])
 
+        def place_of(child: str) -> np.ndarray:
+            """A leaf is its own child."""
+            ids = nodes[child].fillna(nodes["node_id"]).astype("int32")
+            return places.get_indexer(pd.MultiIndex.from_arrays([nodes["tree_id"], ids]))
 
-def _leaves(nodes: dict, root: int, rows: np.ndarray) -> Iterator[tuple[float, dict]]:
-    """Each leaf's value and, per feature on its path, the share of cover and the rows that the feature lets through."""
-    pending = [(root, {})]
-    while pending:
-        node, path = pending.pop()
-        feature, children = nodes["feature"][node], nodes["children"][node]
-        if feature < 0:
-            yield nodes["value"][node], path
-            continue
-        share, passes = path.get(feature, (1.0, True))
-        goes_left, covers = rows[:, feature] < nodes["threshold"][node], nodes["cover"][children]
-        for child, cover, follows in zip(children, covers / covers.sum(), (goes_left, ~goes_left)):
-            pending.append((child, {**path, feature: (share * cover, passes & follows)}))
+        self.width = len(features)
+        self._roots = np.flatnonzero(nodes["node_id"] == 0)
+        self._feature = pd.Index(features).get_indexer(nodes["feature"])
+        self._children = np.column_stack([place_of("left_id"), place_of("right_id")])
+        self._threshold = nodes["threshold"].to_numpy(float)
+        self._value = nodes["leaf_value"].to_numpy(float)
+        self._cover = nodes["cover"].to_numpy(float)
 
+    def leaf_sums(self, rows: np.ndarray) -> np.ndarray:
+        """Per row, the sum of the leaves that it reaches. All rows descend a tree together, level by level."""
+        cells, starts = rows.ravel(), np.arange(len(rows)) * self.width
+        children, total = self._children.ravel(), np.zeros(len(rows))
+        for root in self._roots:
+            at = np.full(len(rows), root)
+            while (feature := self._feature[at]).max(initial=-1) >= 0:
+                at = children[2 * at + (cells[starts + feature] >= self._threshold[at])]
+            total += self._value[at]
+        return total
 
-def expected_sum(nodes: dict) -> float:
-    """The ensemble's output when no feature is known."""
-    no_rows = np.empty((0, nodes["feature"].max() + 1))
-    leaves = (leaf for root in nodes["roots"] for leaf in _leaves(nodes, root, no_rows))
-    return float(sum(value * np.prod([share for share, _ in path.values()]) for value, path in leaves))
+    def expected_sum(self) -> float:
+        """The ensemble's output when no feature is known."""
+        no_rows = np.empty((0, self.width))
+        leaves = (leaf for root in self._roots for leaf in self._leaves(root, no_rows))
+        return float(sum(value * np.prod([share for share, _ in path.values()]) for value, path in leaves))
 
+    def shapley_values(self, rows: np.ndarray) -> np.ndarray:
+        """By row and feature, with unknown features averaged out by cover."""
+        points, weights = np.polynomial.legendre.leggauss((self.width + 1) // 2)
+        by_column, total = np.asfortranarray(rows), np.zeros(rows.shape)
+        for root, end in zip(self._roots, [*self._roots[1:], len(self._feature)]):
+            examples, kinds = self._kinds_of_row(root + np.flatnonzero(self._feature[root:end] >= 0), by_column)
+            total += self._tree_shapley(root, rows[examples], (points + 1) / 2, weights / 2)[kinds]
+        return np.where(np.abs(total) < NOISE, 0.0, total)
 
-def _tree_shapley(nodes: dict, root: int, rows: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Shapley values for one tree.
+    def _kinds_of_row(self, splits: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows that answer all of a tree's splits alike have the same values: one of each kind, and each row's kind."""
+        answers = np.zeros(len(rows), dtype=np.int64)
+        for count, split in enumerate(splits, 1):
+            answers = 2 * answers + (rows[:, self._feature[split]] < self._threshold[split])
+            if count % _ANSWERS_PER_NUMBER == 0:
+                answers = np.unique(answers, return_inverse=True)[1]
+        return np.unique(answers, return_index=True, return_inverse=True)[1:]
 
-    A leaf's chance of being reached is a product with one factor per feature: `passes` if the feature
-    is known, else `share`. In such a game a feature's Shapley value is (passes - share) times the
-    integral, over t from 0 to 1, of the other features' factors blended by t. The integrand is a
-    polynomial, so Gauss-Legendre quadrature gives it exactly.
-    """
-    values = np.zeros(rows.shape)
-    for value, path in _leaves(nodes, root, rows):
-        if path:
-            shares = np.array([share for share, _ in path.values()])[:, None]
-            gains = np.array([passes for _, passes in path.values()]) - shares
-            factors = shares + gains * points[:, None, None]
-            others = (weights[:, None, None] * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
-            values[:, list(path)] += value * (gains * others).T
-    return values
+    def _leaves(self, root: int, rows: np.ndarray) -> Iterator[tuple[float, dict]]:
+        """Each leaf's value and, per feature on its path, the `share` of cover and which rows it `passes`."""
+        pending = [(root, {})]
+        while pending:
+            node, path = pending.pop()
+            feature, children = self._feature[node], self._children[node]
+            if feature < 0:
+                yield self._value[node], path
+                continue
+            share, passes = path.get(feature, (1.0, True))
+            goes_left, covers = rows[:, feature] < self._threshold[node], self._cover[children]
+            for child, cover, follows in zip(children, covers / covers.sum(), (goes_left, ~goes_left)):
+                pending.append((child, {**path, feature: (share * cover, passes & follows)}))
 
+    def _tree_shapley(self, root: int, rows: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Shapley values for one tree.
 
-def shapley_values(nodes: dict, rows: np.ndarray) -> np.ndarray:
-    """Exact Shapley values per row and feature, with unknown features averaged out by cover."""
-    points, weights = np.polynomial.legendre.leggauss((rows.shape[1] + 1) // 2)
-    columns, total = np.asfortranarray(rows), np.zeros(rows.shape)
-    for root, end in zip(nodes["roots"], [*nodes["roots"][1:], len(nodes["feature"])]):
-        # Rows that answer all of a tree's splits alike have the same values, so only one of each kind is worked out.
-        kind = np.zeros(len(rows), dtype=np.int64)
-        for count, split in enumerate(root + np.flatnonzero(nodes["feature"][root:end] >= 0), 1):
-            kind = 2 * kind + (columns[:, nodes["feature"][split]] < nodes["threshold"][split])
-            if count % 30 == 0:
-                kind = np.unique(kind, return_inverse=True)[1]
-        _, examples, kind = np.unique(kind, return_index=True, return_inverse=True)
-        total += _tree_shapley(nodes, root, rows[examples], (points + 1) / 2, weights / 2)[kind]
-    return np.where(np.abs(total) < NOISE, 0.0, total)
+        A leaf's chance of being reached is a product with one factor per feature: `passes` if the
+        feature is known, else `share`. In such a game a feature's Shapley value is (passes - share)
+        times the integral, over t from 0 to 1, of the other features' factors blended by t. The
+        integrand is a polynomial, so Gauss-Legendre quadrature gives it exactly.
+        """
+        values = np.zeros(rows.shape)
+        for value, path in self._leaves(root, rows):
+            if path:
+                shares = np.array([share for share, _ in path.values()])[:, None]
+                gains = np.array([passes for _, passes in path.values()]) - shares
+                factors = shares + gains * points[:, None, None]
+                others = (weights[:, None, None] * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
+                values[:, list(path)] += value * (gains * others).T
+        return values

@@ -25,7 +25,9 @@ ORIGIN_BALANCE_STATE = """CASE
 
 def fraud_rates(rows: DataFrame, *keys: str) -> DataFrame:
     """Transactions, frauds and the fraud rate for each value of the key expressions."""
-    return aggregate(rows, keys, "count(*) AS transactions", "count_if(is_fraud = 1) AS fraud").selectExpr("*", FRAUD_RATE)
+    return aggregate(
+        rows, keys, "count(*) AS transactions", "count_if(is_fraud = 1) AS fraud"
+    ).selectExpr("*", FRAUD_RATE)
 
 
 def dataset_overview(transactions: DataFrame) -> DataFrame:

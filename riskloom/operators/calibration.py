@@ -1,13 +1,15 @@
 """Turning class-weighted scores into probabilities: fitted on validation, applied to test, all models at once."""
 
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from riskloom.functions.numbers import INFINITY, sigmoid
 from riskloom.functions.sql import literal, literals
+from riskloom.models.search import Newton
 from riskloom.operators.evaluation import MODEL, TEST, VALIDATION
 from riskloom.operators.frames import aggregate, collect_at_most
 from riskloom.operators.joins import lookup_join
@@ -17,8 +19,7 @@ from riskloom.sources.scratch import materialise
 
 MAX_MODELS = 10_000
 MAX_NEWTON_PASSES = 200
-# Newton's error squares with each step, so a step this small leaves an error near 1e-10.
-LAST_STEP_BELOW = 1e-5
+NEWTON_TOLERANCE = 1e-5
 
 _POOLS = "model_version string, low double, high double, frauds bigint, n bigint"
 
@@ -31,7 +32,8 @@ def _pool_violators(pools: pd.DataFrame) -> pd.DataFrame:
         rate = frauds / n
         starts = np.flatnonzero(np.r_[True, rate[1:] > rate[:-1]])
         if len(starts) == len(rate):
-            return pd.DataFrame({"model_version": pools["model_version"].iat[0], "low": low, "high": high, "frauds": frauds, "n": n})
+            model = pools["model_version"].iat[0]
+            return pd.DataFrame({"model_version": model, "low": low, "high": high, "frauds": frauds, "n": n})
         low, high = low[starts], np.maximum.reduceat(high, starts)
         frauds, n = np.add.reduceat(frauds, starts), np.add.reduceat(n, starts)
 
@@ -62,76 +64,80 @@ def isotonic_calibration(scores: DataFrame) -> DataFrame:
     spans = with_block(with_block(pieces, "begins", edges, "first_block"), "ends", edges, "last_block")
     by_block = spans.selectExpr(*pieces.columns, f"explode(sequence(first_block, last_block)) AS {BLOCK}")
     climbed = "greatest(score - flat_until, 0) / (ends - flat_until)"
+    probability = f"least(rate + (next_rate - rate) * ({climbed}), next_rate)"
     return (
         lookup_join(with_block(scores.where(TEST), "score", edges), by_block, [*MODEL, BLOCK])
         .where("score >= begins AND score < ends")
-        .selectExpr(*MODEL, "transaction_id", "score", f"least(rate + (next_rate - rate) * ({climbed}), next_rate) AS probability")
+        .selectExpr(*MODEL, "transaction_id", "score", f"{probability} AS probability")
     )
 
 
-@dataclass
-class _NewtonSearch:
-    """One model's search for the likeliest line, as (slope, level) with log-odds = slope * (score - centre) + level."""
+class _Line(NamedTuple):
+    """One model's log-odds, slope * (score - centre) + level, and the search for that slope and level."""
 
     centre: float
-    trial: np.ndarray
-    accepted: np.ndarray = field(default_factory=lambda: np.zeros(2))
-    accepted_loss: float = np.inf
-    settled: bool = False
-
-    def advance(self, measured: Row) -> None:
-        """Move on from the loss and its derivatives at the trial point, going halfway back if the last step overshot."""
-        curvature = np.array([[measured.h_xx, measured.h_x], [measured.h_x, measured.h]])
-        if measured.loss > self.accepted_loss * (1 + 1e-12) or not np.linalg.det(curvature) > 0:
-            self.trial = (self.trial + self.accepted) / 2
-            return
-        step = np.linalg.solve(curvature, [measured.g_x, measured.g])
-        self.accepted, self.accepted_loss, self.trial = self.trial, measured.loss, self.trial + step
-        self.settled = bool((np.abs(step) <= LAST_STEP_BELOW * (1 + np.abs(self.trial))).all())
-
-
-def _with_line(rows: DataFrame, searches: dict[str, _NewtonSearch]) -> DataFrame:
+    search: Newton
+
+
+def _with_line(rows: DataFrame, lines: Mapping[str, _Line]) -> DataFrame:
     """Add `x`, the centred score, and each model's `slope`, `intercept` and `log_odds`; null for other models."""
-    entries = (f"{literal(name)}, array({literals([search.centre, *search.trial.tolist()])})" for name, search in searches.items())
-    lines = f"CAST(map({', '.join(entries)}) AS map<string, array<double>>)"
-    return rows.selectExpr("*", f"{lines}[model_version] AS line").selectExpr(
+    entries = (
+        f"{literal(name)}, array({literals([centre, *search.trial])})" for name, (centre, search) in lines.items()
+    )
+    by_model = f"CAST(map({', '.join(entries)}) AS map<string, array<double>>)"
+    return rows.selectExpr("*", f"{by_model}[model_version] AS line").selectExpr(
         "* EXCEPT (line)",
         "score - line[0] AS x",
         "line[1] AS slope",
-        "line[2] - line[1] * line[0] AS intercept",
-        "line[1] * (score - line[0]) + line[2] AS log_odds",
+        "line[2] - slope * line[0] AS intercept",
+        "slope * x + line[2] AS log_odds",
     )
 
 
-def _fit_sigmoids(counts: DataFrame) -> dict[str, _NewtonSearch]:
-    """Maximum-likelihood lines for the models whose classes overlap. The others have no finite optimum."""
-    lowest, highest = (
-        {kind: f"{extreme}(IF({kind} > 0, score, NULL))" for kind in ("positives", "negatives")} for extreme in ("min", "max")
-    )
-    overlapping = aggregate(
+def _overlaps(counts: DataFrame) -> DataFrame:
+    """The models whose classes overlap, with the `centre` of the overlap. The others have no finite optimum."""
+    ranges = aggregate(
         counts,
         MODEL,
-        f"{lowest['positives']} < {highest['negatives']} AND {lowest['negatives']} < {highest['positives']} AS overlap",
-        f"(greatest({', '.join(lowest.values())}) + least({', '.join(highest.values())})) / 2 AS centre",
-    ).where("overlap")
-    searches = {row.model_version: _NewtonSearch(row.centre, np.zeros(2)) for row in collect_at_most(overlapping, MAX_MODELS, "models")}
+        "min(score) FILTER (WHERE positives > 0) AS fraud_from",
+        "max(score) FILTER (WHERE positives > 0) AS fraud_to",
+        "min(score) FILTER (WHERE negatives > 0) AS legitimate_from",
+        "max(score) FILTER (WHERE negatives > 0) AS legitimate_to",
+    )
+    centre = "(greatest(fraud_from, legitimate_from) + least(fraud_to, legitimate_to)) / 2 AS centre"
+    return ranges.where("fraud_from < legitimate_to AND legitimate_from < fraud_to").selectExpr(*MODEL, centre)
+
+
+def _log_losses(counts: DataFrame, lines: Mapping[str, _Line]) -> DataFrame:
+    """Per model, the log loss of its line with the `gradient` and `curvature` in slope and level."""
+    p, q = sigmoid("log_odds"), sigmoid("-log_odds")
+    wrong_side = "IF(log_odds > 0, negatives, positives) * abs(log_odds)"
+    terms = _with_line(counts, lines).selectExpr(
+        *MODEL,
+        "x",
+        f"(positives + negatives) * log1p(exp(-abs(log_odds))) + {wrong_side} AS loss",
+        f"negatives * {p} - positives * {q} AS g",
+        f"(positives + negatives) * {p} * {q} AS h",
+    )
+    return aggregate(
+        terms.where("x IS NOT NULL"),
+        MODEL,
+        "sum(loss) AS loss",
+        "array(sum(g * x), sum(g)) AS gradient",
+        "array(array(sum(h * x * x), sum(h * x)), array(sum(h * x), sum(h))) AS curvature",
+    )
+
 
+def _fit_sigmoids(counts: DataFrame) -> dict[str, _Line]:
+    models = collect_at_most(_overlaps(counts), MAX_MODELS, "models")
+    lines = {name: _Line(centre, Newton(2, NEWTON_TOLERANCE)) for name, centre in models}
     for _ in range(MAX_NEWTON_PASSES):
-        unsettled = {name: search for name, search in searches.items() if not search.settled}
-        if not unsettled:
-            return searches
-        p, q = sigmoid("log_odds"), sigmoid("-log_odds")
-        terms = _with_line(counts, unsettled).where("slope IS NOT NULL").selectExpr(
-            *MODEL,
-            "x",
-            "(positives + negatives) * log1p(exp(-abs(log_odds))) + IF(log_odds > 0, negatives, positives) * abs(log_odds) AS loss",
-            f"positives * {q} - negatives * {p} AS g",
-            f"(positives + negatives) * {p} * {q} AS h",
-        )
-        sums = {"loss": "loss", "g": "g", "g_x": "g * x", "h": "h", "h_x": "h * x", "h_xx": "h * x * x"}
-        for measured in aggregate(terms, MODEL, *(f"sum({term}) AS {name}" for name, term in sums.items())).collect():
-            searches[measured.model_version].advance(measured)
-    raise ArithmeticError(f"The calibration of {sorted(unsettled)} did not converge.")
+        unfinished = {name: line for name, line in lines.items() if not line.search.finished}
+        if not unfinished:
+            return lines
+        for name, *measured in _log_losses(counts, unfinished).collect():
+            lines[name].search.advance(*measured)
+    raise ArithmeticError(f"The calibration of {sorted(unfinished)} did not converge.")
 
 
 def sigmoid_calibration(scores: DataFrame) -> DataFrame:

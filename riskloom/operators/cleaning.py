@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from riskloom.errors import SchemaError
-from riskloom.functions.ledger import VALID, VIOLATIONS, known
+from riskloom.functions.ledger import ID_BIT, ID_RUN, VALID, VIOLATIONS, known
 from riskloom.operators.frames import aggregate
 from riskloom.sources.schemas import LEDGER_COLUMNS, PAYMENT_COLUMNS
 
@@ -24,10 +24,13 @@ def with_known_money(ledger: DataFrame) -> DataFrame:
 
 
 def require_unique_ids(ledger: DataFrame) -> None:
-    ids = aggregate(ledger.where("transaction_id IS NOT NULL"), ["transaction_id"], "count(*) AS uses")
-    repeated, example = ids.where("uses > 1").selectExpr("count(*)", "min(transaction_id)").first()
-    if repeated:
-        raise SchemaError(f"{repeated:,} transaction ids occur more than once, for example {example}.")
+    """Fail, with an example, if a transaction id occurs more than once."""
+    runs = aggregate(ledger, [f"{ID_RUN} AS run"], f"count(transaction_id) - bit_count(bit_or({ID_BIT})) AS repeats")
+    repeats, run = runs.where("repeats > 0").selectExpr("sum(repeats)", "min(run)").first()
+    if repeats:
+        uses = aggregate(ledger.where(f"{ID_RUN} = {run}"), ["transaction_id"], "count(*) AS uses")
+        example = uses.where("uses > 1").first().transaction_id
+        raise SchemaError(f"{repeats:,} rows repeat a transaction id, for example {example}.")
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
@@ -40,6 +43,6 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
 
 
 def apply_corrections(table: DataFrame, latest: DataFrame) -> DataFrame:
-    """The table with each correction in place of, or in addition to, its row. Untouched rows have no `correction_id`."""
+    """The table with each correction replacing or adding a row. Untouched rows have no `correction_id`."""
     untouched = table.join(latest, "transaction_id", "left_anti").selectExpr("*", "bigint(NULL) AS correction_id")
     return untouched.unionByName(latest.select(*LEDGER_COLUMNS, "correction_id"))

@@ -50,7 +50,9 @@ def log_histogram(rows: DataFrame, group: str, bins: int, count_name: str) -> Da
     if not span:
         values, span = values.where("false"), 1.0
     width = literal(span / bins)
-    binned = aggregate(values, [group, f"int(least(floor(log10(value) / {width}) + 1, {bins})) AS bin"], "count(*) AS n")
+    binned = aggregate(
+        values, [group, f"int(least(floor(log10(value) / {width}) + 1, {bins})) AS bin"], "count(*) AS n"
+    )
     return binned.selectExpr(
         group,
         "bin",

@@ -10,7 +10,7 @@ from riskloom.functions.numbers import percent
 from riskloom.functions.sql import as_rows, literal, literals, record
 from riskloom.operators.frames import aggregate, top_per_group
 from riskloom.operators.joins import lookup_join
-from riskloom.operators.metrics import boundaries, confusion_by_rule
+from riskloom.operators.metrics import boundaries, confusion_at, confusion_by_rule
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.sampling import stratified_sample
 from riskloom.sources.scratch import materialise
@@ -34,8 +34,8 @@ def labelled_scores(score_log: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def threshold_table(scores: DataFrame, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
     """Each model's trade-off between missed fraud and false alarms on validation."""
-    rules = {float(threshold): f"score >= {literal(threshold)}" for threshold in thresholds}
-    return confusion_by_rule(scores.where(VALIDATION), MODEL, rules, "threshold")
+    named = {float(threshold): threshold for threshold in thresholds}
+    return confusion_at(scores.where(VALIDATION), MODEL, named, "threshold")
 
 
 def _test_rows_with_boundaries(scores: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -48,7 +48,9 @@ def risk_level_table(scores: DataFrame) -> DataFrame:
     """How much of each model's test traffic and fraud falls into each risk level, empty levels included."""
     tested, bounds = _test_rows_with_boundaries(scores.select(*MODEL, "split", "score", "label"))
     level = graded("score", "medium_boundary", "high_boundary", RISK_LEVELS)
-    counted = aggregate(tested, [*MODEL, f"{level} AS risk_level"], "count(*) AS transactions", "count_if(label = 1) AS fraud")
+    counted = aggregate(
+        tested, [*MODEL, f"{level} AS risk_level"], "count(*) AS transactions", "count_if(label = 1) AS fraud"
+    )
     levels = bounds.selectExpr(*MODEL, f"explode(array({literals(RISK_LEVELS)})) AS risk_level")
     all_fraud = "sum(fraud) OVER (PARTITION BY model_version)"
     return (
@@ -95,16 +97,16 @@ def select_model(candidates: DataFrame, name: str = "model_version") -> DataFram
 
 
 def case_picks(scores: DataFrame) -> DataFrame:
-    """Three validation cases per model: the median fraud, the lowest-scored fraud and the highest-scored legitimate row."""
+    """Three validation cases per model: its median fraud, its lowest fraud and its highest legitimate row."""
     rows = materialise(scores.where(VALIDATION).select(*MODEL, "score", "transaction_id", "label"))
-    case = "struct(score, transaction_id)"
     frauds = number_rows(rows.where("label = 1"), [*MODEL, "score", "transaction_id"], "place")
-    places = as_rows(
-        [record(pick="'missed_fraud'", place="min(place)"), record(pick="'caught_fraud'", place="min(place) + count(*) div 2")]
-    )
-    picked = frauds.join(aggregate(frauds, MODEL, places), [*MODEL, "place"]).selectExpr(*MODEL, "pick", f"{case} AS picked")
-    alarms = aggregate(rows.where("label = 0"), MODEL, "'false_alarm' AS pick", f"max({case}) AS picked")
-    return picked.unionByName(alarms).select(*MODEL, "pick", "picked.transaction_id", "picked.score")
+    lowest = record(pick="'missed_fraud'", place="min(place)")
+    median = record(pick="'caught_fraud'", place="min(place) + count(*) div 2")
+    picked = frauds.join(aggregate(frauds, MODEL, as_rows([lowest, median])), [*MODEL, "place"])
+
+    highest = aggregate(rows.where("label = 0"), MODEL, "max(struct(score, transaction_id)) AS alarm")
+    alarms = highest.selectExpr(*MODEL, "'false_alarm' AS pick", "alarm.transaction_id", "alarm.score")
+    return picked.select(*alarms.columns).unionByName(alarms)
 
 
 def review_sample(

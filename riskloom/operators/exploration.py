@@ -38,7 +38,9 @@ def fraud_by_step(ledger: DataFrame) -> DataFrame:
     """Traffic and fraud per hour, beside the median number of frauds in an hour."""
     hours = materialise(_hourly(ledger))
     median = hours.selectExpr("median(fraud)").first()[0]
-    return hours.selectExpr("*", "fraud = transactions AS fraud_only", f"double({literal(median)}) AS median_fraud_per_step")
+    return hours.selectExpr(
+        "*", "fraud = transactions AS fraud_only", f"double({literal(median)}) AS median_fraud_per_step"
+    )
 
 
 def step_summary(hours: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import SizeLimitError
+from riskloom.session import task_count
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
@@ -43,6 +44,11 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Read `rows` in a bounded number of tasks. Each task makes its own sketch, and one task has to merge them all."""
+    return rows.coalesce(4 * task_count(rows.sparkSession))
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect rows that are few by nature, failing instead of truncating if they are not."""
     collected = rows.take(limit + 1)

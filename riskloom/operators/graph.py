@@ -19,6 +19,8 @@ BATCHES_PER_MERGE = 100
 # The trail's per-hop tables are folded into one whenever there are this many.
 HOPS_PER_FOLD = 8
 
+_LINK = "account string, parent string"
+
 
 def _merge_nearby_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the links that a task holds by as few as connect the same accounts: each to the smallest it reaches."""
@@ -42,6 +44,22 @@ def _are_stars(links: DataFrame) -> bool:
     return uses.where("parents > 0 AND uses > 1").isEmpty()
 
 
+def _rewired(links: DataFrame, scratch: ExitStack) -> DataFrame:
+    """One large-star and one small-star step. What they stage is released with `scratch`."""
+
+    def staged(rows: DataFrame) -> Staged:
+        return scratch.enter_context(Staged(rows))
+
+    # Each link skips from its parent to that parent's smallest parent.
+    above = staged(aggregate(links, ["account AS parent"], "min(parent) AS lowest"))
+    skipping = lookup_join(links, above, ["parent"], "left")
+    lifted = staged(skipping.selectExpr("account", "coalesce(lowest, parent) AS parent")).rows
+    # Then an account keeps only its smallest parent, and hands the others over to that one.
+    lowest = staged(aggregate(lifted, ["account"], "min(parent) AS lowest"))
+    handed_over = "IF(parent = lowest, account, parent) AS account"
+    return lookup_join(lifted, lowest, ["account"]).selectExpr(handed_over, "lowest AS parent")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges (a, b), the `parent` of every `account` but the smallest of its component: that smallest name.
 
@@ -52,19 +70,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("a != b").selectExpr("greatest(a, b) AS account", "least(a, b) AS parent")
     with ExitStack() as last_pass:
         while True:
-            merged = Staged(links.distinct().mapInArrow(_merge_nearby_links, "account string, parent string").distinct())
+            merged = Staged(links.distinct().mapInArrow(_merge_nearby_links, _LINK).distinct())
             last_pass.close()
             if _are_stars(merged.rows):
                 return merged.rows
-
-            last_pass.enter_context(merged)
-            above = last_pass.enter_context(Staged(aggregate(merged.rows, ["account AS parent"], "min(parent) AS lowest")))
-            lifted = lookup_join(merged.rows, above, ["parent"], "left")
-            lifted = last_pass.enter_context(Staged(lifted.selectExpr("account", "coalesce(lowest, parent) AS parent"))).rows
-            lowest = last_pass.enter_context(Staged(aggregate(lifted, ["account"], "min(parent) AS lowest")))
-            links = lookup_join(lifted, lowest, ["account"]).selectExpr(
-                "IF(parent = lowest, account, parent) AS account", "lowest AS parent"
-            )
+            links = _rewired(last_pass.enter_context(merged).rows, last_pass)
 
 
 def fraud_rings(transactions: DataFrame) -> DataFrame:
@@ -81,7 +91,11 @@ def fraud_rings(transactions: DataFrame) -> DataFrame:
         )
     )
     rings = aggregate(
-        members, ["ring_id"], "count(*) AS ring_accounts", "sum(frauds) AS ring_frauds", f"{money('sum(cents)')} AS ring_amount"
+        members,
+        ["ring_id"],
+        "count(*) AS ring_accounts",
+        "sum(frauds) AS ring_frauds",
+        f"{money('sum(cents)')} AS ring_amount",
     )
     described = lookup_join(members.select("account", "ring_id"), rings, ["ring_id"])
     return described.select("account", "ring_id", "ring_accounts", "ring_frauds", "ring_amount")
@@ -105,7 +119,9 @@ def trace_fraud_funds(transactions: DataFrame) -> DataFrame:
     def best_of(arrivals: list[DataFrame]) -> DataFrame:
         return aggregate(union_all(arrivals), ["account"], "min(hops) AS hops", "min(first_step) AS first_step")
 
-    frontier = Staged(aggregate(transfers.where("is_fraud"), ["name_dest AS account"], "1 AS hops", "min(step) AS first_step"))
+    frontier = Staged(
+        aggregate(transfers.where("is_fraud"), ["name_dest AS account"], "1 AS hops", "min(step) AS first_step")
+    )
     reached = [frontier.rows]
     for hops in count(2):
         onward = lookup_join(transfers, frontier, ["account"]).where("step >= first_step")

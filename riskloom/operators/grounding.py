@@ -26,25 +26,30 @@ def _reason(feature: str, contribution: str, explanation: str) -> str:
     )
 
 
-# What can be said of a case from its facts alone.
-_TEMPLATE_SENTENCE = f"concat({_label('f.feature')}, ' ', {wording.direction('f.contribution')}, '.')"
-TEMPLATE_SUMMARY = wording.summary("shown_score", "shown_level")
-TEMPLATE_REASONS = f"transform(coalesce(factors, array()), f -> {_reason('f.feature', 'f.contribution', _TEMPLATE_SENTENCE)})"
-TEMPLATE_CAVEATS = f"array({literal(wording.SCORE_CAVEAT)})"
+def _template_reasons() -> str:
+    """What can be said of a case's factors from the facts alone."""
+    sentence = f"concat({_label('f.feature')}, ' ', {wording.direction('f.contribution')}, '.')"
+    return f"transform(coalesce(factors, array()), f -> {_reason('f.feature', 'f.contribution', sentence)})"
 
 
 def _with_verdicts(drafts: DataFrame) -> DataFrame:
     """Add the parsed `answer`, whether it is `usable`, and its `claims`, each with a verdict."""
-    parsed = with_json_object(drafts, "reply", "summary string, reasons variant, caveats variant", "answer")
     given = "try_cast(answer.reasons AS array<struct<feature string, direction string, explanation string>>)"
-    matched = record(claim="r", factor="try_element_at(filter(factors, f -> f.feature = r.feature), -1)")
-    verdict = f"""CASE
-        WHEN m.factor IS NULL THEN 'unknown_feature'
-        WHEN m.claim.direction = {wording.direction("m.factor.contribution")} THEN 'kept'
-        ELSE 'wrong_direction' END"""
-    judged = record(feature="m.claim.feature", explanation="m.claim.explanation", contribution="m.factor.contribution", verdict=verdict)
-    return parsed.selectExpr("*", "stop_reason = 'complete' AND answer IS NOT NULL AS usable").selectExpr(
-        "*", f"transform(transform(coalesce(IF(usable, {given}, NULL), array()), r -> {matched}), m -> {judged}) AS claims"
+    last_factor = "try_element_at(filter(factors, f -> f.feature = r.feature), -1)"
+    matched = f"transform(coalesce(IF(usable, {given}, NULL), array()), r -> {record(claim='r', factor=last_factor)})"
+    judged = record(
+        feature="m.claim.feature",
+        explanation="m.claim.explanation",
+        contribution="m.factor.contribution",
+        verdict=f"""CASE
+            WHEN m.factor IS NULL THEN 'unknown_feature'
+            WHEN m.claim.direction = {wording.direction("m.factor.contribution")} THEN 'kept'
+            ELSE 'wrong_direction' END""",
+    )
+    return (
+        with_json_object(drafts, "reply", "summary string, reasons variant, caveats variant", "answer")
+        .selectExpr("*", "stop_reason = 'complete' AND answer IS NOT NULL AS usable")
+        .selectExpr("*", f"transform({matched}, m -> {judged}) AS claims")
     )
 
 
@@ -66,9 +71,15 @@ def grounding_check(drafts: DataFrame) -> DataFrame:
 
 def final_explanations(drafts: DataFrame, *extra_columns: str) -> DataFrame:
     """One explanation per case: the reply's grounded part, or the template if nothing of it is left."""
-    kept = f"transform(filter(claims, c -> c.verdict = 'kept'), c -> {_reason('c.feature', 'c.contribution', 'c.explanation')})"
-    dropped = f"transform(filter(claims, c -> c.verdict != 'kept'), c -> {record(feature='c.feature', problem='c.verdict')})"
-    sifted = _with_verdicts(drafts).selectExpr("*", f"{kept} AS kept", f"{dropped} AS dropped", "size(kept) > 0 AS grounded")
+    reason = _reason("c.feature", "c.contribution", "c.explanation")
+    problem = record(feature="c.feature", problem="c.verdict")
+    sifted = _with_verdicts(drafts).selectExpr(
+        "*",
+        f"transform(filter(claims, c -> c.verdict = 'kept'), c -> {reason}) AS kept",
+        f"transform(filter(claims, c -> c.verdict != 'kept'), c -> {problem}) AS dropped",
+        "size(kept) > 0 AS grounded",
+        "coalesce(try_cast(answer.caveats AS array<string>), array()) AS own_caveats",
+    )
     return sifted.selectExpr(
         "case_id",
         "transaction_id",
@@ -76,9 +87,9 @@ def final_explanations(drafts: DataFrame, *extra_columns: str) -> DataFrame:
         "IF(grounded, 'llm', 'template') AS generated_by",
         "CASE WHEN NOT usable THEN 'unusable_reply' WHEN NOT grounded THEN 'no_grounded_reason' END AS fallback",
         "stop_reason",
-        f"IF(grounded, answer.summary, {TEMPLATE_SUMMARY}) AS summary",
-        f"IF(grounded, kept, {TEMPLATE_REASONS}) AS reasons",
-        f"IF(grounded, coalesce(try_cast(answer.caveats AS array<string>), array()), {TEMPLATE_CAVEATS}) AS caveats",
+        f"IF(grounded, answer.summary, {wording.summary('shown_score', 'shown_level')}) AS summary",
+        f"IF(grounded, kept, {_template_reasons()}) AS reasons",
+        f"IF(grounded, own_caveats, array({literal(wording.SCORE_CAVEAT)})) AS caveats",
         "dropped AS grounding_problems",
         *extra_columns,
     )

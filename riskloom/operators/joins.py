@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import one_of
+from riskloom.functions.sql import array, one_of
+from riskloom.operators.frames import aggregate, with_totals
 from riskloom.session import task_count
 from riskloom.sources.scratch import Staged
 
@@ -17,15 +18,16 @@ MAX_LISTED_VALUES = 1_000
 
 
 def hot_key_tests(rows: DataFrame, *key_sets: Sequence[str]) -> list[str]:
-    """Per set of key columns, a condition that holds for the keys with more rows than a task should get.
+    """Per set of key columns, a condition that holds for the keys that would fill a quarter of a task or more.
 
-    One pass fills a fixed-size sketch per set. A few ordinary keys may pass for hot, which is harmless.
+    There can be only so many such keys, so the condition simply lists their hashes.
     """
-    hashes = [f"xxhash64({', '.join(keys)})" for keys in key_sets]
-    probe = rows.selectExpr(*(f"{key} AS key_{i}" for i, key in enumerate(hashes))).sample(PROBE_FRACTION, seed=0)
-    capacity = min(4 * task_count(rows.sparkSession), MAX_HOT_KEYS)
-    frequent = probe.freqItems(probe.columns, support=1 / capacity).first()
-    return [one_of(key, sorted(hot)) for key, hot in zip(hashes, frequent)]
+    hashes = [f"xxhash64({place}, {', '.join(keys)})" for place, keys in enumerate(key_sets)]
+    probe = rows.sample(PROBE_FRACTION, seed=0).selectExpr(f"explode({array(hashes)}) AS key")
+    most = len(key_sets) * min(4 * task_count(rows.sparkSession), MAX_HOT_KEYS)
+    counted = with_totals(aggregate(probe, ["key"], "count(*) AS n"), "n")
+    hot = sorted(row.key for row in counted.where(f"n * {most} >= total.n").select("key").collect())
+    return [one_of(key, hot) for key in hashes]
 
 
 def lookup_join(

@@ -90,8 +90,14 @@ def confusion_by_rule(rows: DataFrame, keys: Sequence[str], rules: Mapping[str |
     return aggregate(rows, keys, as_rows(figures(*rule) for rule in rules.items())).selectExpr(*keys, name, *_CONFUSION)
 
 
+def confusion_at(scores: DataFrame, keys: Sequence[str], thresholds: Mapping, name: str) -> DataFrame:
+    """`confusion_by_rule` for alerting from each of the named thresholds."""
+    rules = {rule: f"score >= {literal(threshold)}" for rule, threshold in thresholds.items()}
+    return confusion_by_rule(scores, keys, rules, name)
+
+
 def boundaries(scores: DataFrame, keys: Sequence[str], targets: Targets = FRAUD_TARGETS) -> DataFrame:
-    """The scores at which the targets are met, as `medium_boundary` and `high_boundary`; null unless both are `achievable`.
+    """The `medium_boundary` and `high_boundary` at which the targets are met; null unless both are `achievable`.
 
     A precision target takes the lowest score that meets it, which catches the most. A recall target
     takes the highest, which alerts the least. The medium boundary never lies above the high one.
@@ -104,7 +110,9 @@ def boundaries(scores: DataFrame, keys: Sequence[str], targets: Targets = FRAUD_
         medium = for_precision(targets.medium_precision)
     else:
         medium = f"max(IF(recall >= {literal(targets.medium_recall)}, score, NULL))"
-    found = aggregate(score_curve(scores, keys), keys, f"{medium} AS medium", f"{for_precision(targets.high_precision)} AS high")
+    found = aggregate(
+        score_curve(scores, keys), keys, f"{medium} AS medium", f"{for_precision(targets.high_precision)} AS high"
+    )
     both = "medium IS NOT NULL AND high IS NOT NULL"
     return found.selectExpr(
         *keys,

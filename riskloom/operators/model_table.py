@@ -5,13 +5,13 @@ from itertools import combinations, combinations_with_replacement
 from pyspark.sql import DataFrame
 
 from riskloom.functions.features import FEATURE_COLUMNS, FEATURE_NAMES
-from riskloom.functions.ledger import IN_MODEL_SCOPE
+from riskloom.functions.ledger import ID_BIT, ID_RUN, IN_MODEL_SCOPE
 from riskloom.functions.numbers import is_finite
-from riskloom.functions.sql import array, as_rows, literal, record
+from riskloom.functions.sql import array, as_rows, literal, literals, record
 from riskloom.operators.analysis import fraud_rates
 from riskloom.operators.frames import aggregate, no_rows
-from riskloom.operators.metrics import ranking_metrics
-from riskloom.operators.sampling import stratified_parts
+from riskloom.operators.ordering import SO_FAR
+from riskloom.operators.sampling import part_rule
 
 SEED = 42
 SPLIT_SHARES = {"validation": 15, "test": 15, "train": 70}
@@ -22,9 +22,13 @@ def model_table(transactions: DataFrame, *extra_columns: str) -> DataFrame:
     return transactions.where(IN_MODEL_SCOPE).selectExpr("transaction_id", *FEATURE_COLUMNS, "is_fraud", *extra_columns)
 
 
+def split_rule(labelled_ids: DataFrame, seed: int = SEED) -> str:
+    """An expression that deals these transactions into train, validation and test, alike within each class."""
+    return part_rule(labelled_ids, "is_fraud", ["transaction_id"], SPLIT_SHARES, seed)
+
+
 def with_split(table: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add `split`: train, validation or test, in the same proportions within each class."""
-    return stratified_parts(table, "is_fraud", ["transaction_id"], SPLIT_SHARES, seed, "split")
+    return table.selectExpr("*", f"{split_rule(table, seed)} AS split")
 
 
 def split_summary(splits: DataFrame) -> DataFrame:
@@ -32,48 +36,72 @@ def split_summary(splits: DataFrame) -> DataFrame:
     return fraud_rates(splits, "split")
 
 
-def split_checks(table: DataFrame, splits: DataFrame) -> DataFrame:
-    """One row of counts that are all 0 if `splits` hold each row of `table` once, with finite features."""
+def split_checks(wanted: DataFrame, splits: DataFrame) -> DataFrame:
+    """One row of counts that are all 0 if `splits` hold each `wanted` transaction once, with finite features."""
     unusable = " + ".join(f"int(NOT coalesce({is_finite(name)}, false))" for name in FEATURE_NAMES)
-    saved = splits.selectExpr("transaction_id", "0 AS wanted", "1 AS saved", f"{unusable} AS unusable")
-    wanted = table.selectExpr("transaction_id", "1 AS wanted", "0 AS saved", "0 AS unusable")
-    ids = aggregate(saved.unionByName(wanted), ["transaction_id"], *(f"sum({name}) AS {name}" for name in saved.columns[1:]))
-    return ids.selectExpr(
-        "count_if(saved > 1) AS overlapping_rows",
-        "count_if(saved = 0) AS uncovered_rows",
-        "count_if(wanted = 0) AS foreign_rows",
-        "coalesce(sum(unusable), 0) AS non_finite_values",
+    both = splits.selectExpr("transaction_id", "true AS is_saved", f"{unusable} AS unusable").unionByName(
+        wanted.selectExpr("transaction_id", "false AS is_saved", "0 AS unusable")
+    )
+    runs = aggregate(
+        both,
+        [ID_RUN],
+        f"bit_or(IF(is_saved, {ID_BIT}, 0)) AS saved",
+        f"bit_or(IF(is_saved, 0, {ID_BIT})) AS wanted",
+        "count_if(is_saved) AS saved_rows",
+        "sum(unusable) AS unusable",
     )
+    faults = {
+        "overlapping_rows": "saved_rows - bit_count(saved)",
+        "uncovered_rows": "bit_count(wanted & ~saved)",
+        "foreign_rows": "bit_count(saved & ~wanted)",
+        "non_finite_values": "unusable",
+    }
+    return runs.selectExpr(*(f"coalesce(sum({count}), 0) AS {name}" for name, count in faults.items()))
 
 
-def feature_separation(table: DataFrame) -> DataFrame:
-    """Each feature's spread, and its ROC area when used alone as a score.
+def _roc_areas(values: DataFrame) -> DataFrame:
+    """Per feature, the share of (fraud, legitimate) pairs in which the fraud's value is larger, ties counting half.
 
-    Values are compared at six decimals, so that floating-point noise in the balances ranks nothing.
+    Values are compared in millionths, so that floating-point noise in the balances ranks nothing.
+    That also bounds a block of neighbouring values, so pairs are counted within fixed blocks and then across them.
     """
-    millionths = array(f"rint({name} * 1e6)" for name in FEATURE_NAMES)
-    scores = table.selectExpr("is_fraud AS label", f"posexplode({millionths}) AS (place, score)")
-    areas = ranking_metrics(scores, ["place"]).selectExpr("place", "roc_auc AS auc")
-    spreads = table.selectExpr(
-        as_rows(
-            record(
-                place=str(place),
-                feature=literal(name),
-                legit_mean=f"avg(IF(is_fraud = 0, {name}, NULL))",
-                fraud_mean=f"avg(IF(is_fraud = 1, {name}, NULL))",
-                stddev=f"stddev_samp({name})",
-                min_value=f"double(min({name}))",
-                max_value=f"double(max({name}))",
-            )
-            for place, name in enumerate(FEATURE_NAMES)
-        )
+
+    def wins(partition: str, order: str) -> str:
+        not_above = f"sum(legitimate) OVER (PARTITION BY {partition} ORDER BY {order} {SO_FAR})"
+        return f"frauds * ({not_above} - legitimate / 2)"
+
+    sums = ("sum(frauds) AS frauds", "sum(legitimate) AS legitimate")
+    ties = aggregate(
+        values,
+        ["place", "bigint(rint(value * 1e6)) AS millionths"],
+        "sum(is_fraud) AS frauds",
+        "sum(1 - is_fraud) AS legitimate",
+    ).selectExpr("*", "shiftright(millionths, 16) AS block")
+    within = ties.selectExpr("*", f"{wins('place, block', 'millionths')} AS wins")
+    blocks = aggregate(within, ["place", "block"], *sums, "sum(wins) AS inner_wins")
+    across = blocks.selectExpr("*", f"inner_wins + {wins('place', 'block')} AS wins")
+    return aggregate(across, ["place"], "try_divide(sum(wins), double(sum(frauds)) * sum(legitimate)) AS auc")
+
+
+def feature_separation(table: DataFrame) -> DataFrame:
+    """Each feature's spread, and its ROC area when used alone as a score."""
+    values = table.selectExpr("is_fraud", f"posexplode({array(FEATURE_NAMES)}) AS (place, value)")
+    spreads = aggregate(
+        values,
+        ["place"],
+        "avg(IF(is_fraud = 0, value, NULL)) AS legit_mean",
+        "avg(IF(is_fraud = 1, value, NULL)) AS fraud_mean",
+        "stddev_samp(value) AS stddev",
+        "min(value) AS min_value",
+        "max(value) AS max_value",
     )
-    return spreads.join(areas, "place", "left").selectExpr(
+    features = table.sparkSession.sql(f"SELECT posexplode(array({literals(FEATURE_NAMES)})) AS (place, feature)")
+    return features.join(_roc_areas(values).join(spreads, "place"), "place", "left").selectExpr(
         "feature",
         "auc",
         "greatest(auc, 1 - auc) AS separation",
         "CASE WHEN auc >= 0.5 THEN 'higher = fraud' WHEN auc < 0.5 THEN 'lower = fraud' END AS direction",
-        *spreads.columns[2:],
+        *spreads.columns[1:],
     )
 
 
@@ -87,9 +115,15 @@ def collinear_features(table: DataFrame, above: float = 0.8) -> DataFrame:
     if len(varying) < 2:
         return no_rows(table.sparkSession, "feature_a string, feature_b string, abs_correlation double")
     centred = table.selectExpr(*(f"{name} - {literal(mean)} AS {name}" for name, mean in varying.items()))
-    products = centred.selectExpr(*(f"sum({a} * {b}) AS {a}__{b}" for a, b in combinations_with_replacement(varying, 2)))
+    products = centred.selectExpr(
+        *(f"sum({a} * {b}) AS {a}__{b}" for a, b in combinations_with_replacement(varying, 2))
+    )
     pairs = (
-        record(feature_a=literal(a), feature_b=literal(b), abs_correlation=f"try_divide(abs({a}__{b}), sqrt({a}__{a} * {b}__{b}))")
+        record(
+            feature_a=literal(a),
+            feature_b=literal(b),
+            abs_correlation=f"try_divide(abs({a}__{b}), sqrt({a}__{a} * {b}__{b}))",
+        )
         for a, b in combinations(varying, 2)
     )
     return products.selectExpr(as_rows(pairs)).where(f"abs_correlation > {literal(above)}")

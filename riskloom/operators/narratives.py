@@ -30,7 +30,12 @@ NO_MODEL = "unavailable"
 
 
 def _object_schema(**properties: str) -> str:
-    return record(type="'object'", properties=record(**properties), required=f"array({literals(properties)})", additionalProperties="false")
+    return record(
+        type="'object'",
+        properties=record(**properties),
+        required=f"array({literals(properties)})",
+        additionalProperties="false",
+    )
 
 
 def _list_schema(items: str) -> str:
@@ -39,7 +44,9 @@ def _list_schema(items: str) -> str:
 
 def with_requests(cases: DataFrame) -> DataFrame:
     """Add each case's `facts` and a `reply_schema` under which a reason can name only that case's factors."""
-    factor = record(feature="f.feature", contribution="round(f.contribution, 3)", direction=wording.direction("f.contribution"))
+    factor = record(
+        feature="f.feature", contribution="round(f.contribution, 3)", direction=wording.direction("f.contribution")
+    )
     facts = record(
         transaction_id=display_id("transaction_id"),
         type="type",
@@ -56,7 +63,9 @@ def with_requests(cases: DataFrame) -> DataFrame:
         explanation=text,
     )
     schema = _object_schema(summary=text, reasons=_list_schema(reason), caveats=_list_schema(text))
-    citable = cases.selectExpr("*", "array_distinct(array_compact(coalesce(factors.feature, array()))) AS citable_features")
+    citable = cases.selectExpr(
+        "*", "array_distinct(array_compact(coalesce(factors.feature, array()))) AS citable_features"
+    )
     return citable.selectExpr("*", f"to_json({facts}) AS facts", f"to_json({schema}) AS reply_schema")
 
 

@@ -12,7 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import literals
-from riskloom.operators.frames import aggregate
+from riskloom.operators.frames import aggregate, for_sketching
 from riskloom.operators.joins import PROBE_FRACTION, lookup_join
 from riskloom.session import task_count
 from riskloom.sources.scratch import Staged
@@ -31,7 +31,7 @@ def block_edges(rows: DataFrame, value: str) -> list[float]:
     """Values that cut `rows` into blocks of similar size. Any edges give right results; these give balanced work."""
     blocks = block_count(rows.sparkSession)
     shares = literals(block / blocks for block in range(1, blocks))
-    probe = rows.selectExpr(f"double({value}) AS value").sample(PROBE_FRACTION, seed=0)
+    probe = for_sketching(rows.selectExpr(f"double({value}) AS value")).sample(PROBE_FRACTION, seed=0)
     edges = probe.selectExpr(f"percentile_approx(value, array({shares}), {4 * blocks})").first()[0]
     return sorted({edge + 0.0 for edge in edges or () if math.isfinite(edge)}) or [0.0]
 
@@ -92,7 +92,9 @@ def values_at_positions(blocked: DataFrame, keys: Sequence[str], value: str, pos
         .selectExpr(*place, "n", "slot", "position - rows_before AS place_in_block")
     )
     distinct = aggregate(lookup_join(blocked, wanted, place, "left_semi"), [*place, value], "count(*) AS ties")
-    ranked = distinct.selectExpr("*", f"sum(ties) OVER (PARTITION BY {group}, {BLOCK} ORDER BY {value} {SO_FAR}) AS seen")
+    ranked = distinct.selectExpr(
+        "*", f"sum(ties) OVER (PARTITION BY {group}, {BLOCK} ORDER BY {value} {SO_FAR}) AS seen"
+    )
     return (
         ranked.join(wanted.for_join(), place)
         .where("place_in_block >= seen - ties AND place_in_block < seen")

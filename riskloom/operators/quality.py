@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.ledger import DEST_STAYS_ZERO, LABELLED, MONEY, STEP_IN_RANGE
 from riskloom.functions.numbers import percent
-from riskloom.functions.sql import as_rows, literal, record
+from riskloom.functions.sql import as_rows, literal, one_of, record
 from riskloom.operators.cleaning import with_known_money
 from riskloom.operators.distributions import exact_quantiles
 from riskloom.operators.frames import aggregate
@@ -31,7 +31,7 @@ def schema_report(ledger: DataFrame) -> dict:
 
 
 def quality_summary(ledger: DataFrame) -> DataFrame:
-    """Shape, missing values, duplicates, class balance and impossible values as (section, metric, value), in one scan."""
+    """Shape, missing values, duplicates, class balance and impossible values as (section, metric, value)."""
 
     def rows_with(condition: str) -> str:
         return f"coalesce(sum(IF({condition}, copies, 0)), 0)"
@@ -73,14 +73,17 @@ def column_profile(ledger: DataFrame) -> DataFrame:
 
     def basics(name: str) -> str:
         moments = {"mean": "avg", "stddev": "stddev_samp", "min_value": "min", "max_value": "max"}
+        is_number = name in NUMERIC_COLUMNS
         return record(
             column_name=literal(name),
             missing_count=f"count(*) - count({name})",
             missing_pct=percent(f"count(*) - count({name})", "count(*)", 4),
-            **{figure: f"double({f'{how}({name})' if name in NUMERIC_COLUMNS else 'NULL'})" for figure, how in moments.items()},
+            **{figure: f"double({how}({name}))" if is_number else "NULL" for figure, how in moments.items()},
         )
 
-    uses = aggregate(cells(TEXT_COLUMNS, "string").where("value IS NOT NULL"), ["column_name", "value"], "count(*) AS uses")
+    uses = aggregate(
+        cells(TEXT_COLUMNS, "string").where("value IS NOT NULL"), ["column_name", "value"], "count(*) AS uses"
+    )
     texts = aggregate(
         uses,
         ["column_name"],
@@ -88,7 +91,7 @@ def column_profile(ledger: DataFrame) -> DataFrame:
         "min(struct(-uses AS rarity, value)).value AS top_value",
         "max(uses) AS top_count",
     )
-    is_text = " OR ".join(f"column_name = {literal(name)}" for name in TEXT_COLUMNS)
+    is_text = one_of("column_name", TEXT_COLUMNS)
     return (
         rows.selectExpr(as_rows(map(basics, PAYMENT_COLUMNS)))
         .join(texts, "column_name", "left")
@@ -163,7 +166,11 @@ def flag_crosstab(ledger: DataFrame) -> DataFrame:
     cells = materialise(
         counts.cube("is_flagged_fraud", "is_fraud")
         .agg(F.expr("sum(n) AS n"))
-        .selectExpr("coalesce(string(is_flagged_fraud), 'total') AS flagged", "coalesce(string(is_fraud), 'total') AS fraud", "n")
+        .selectExpr(
+            "coalesce(string(is_flagged_fraud), 'total') AS flagged",
+            "coalesce(string(is_fraud), 'total') AS fraud",
+            "n",
+        )
     )
     headings = cells.selectExpr("collect_set(fraud)").scalar()
     zeros = cells.where("fraud = 'total'").withColumn("headings", headings)
@@ -182,7 +189,7 @@ def followup_checks(ledger: DataFrame) -> DataFrame:
         "count_if(is_flagged_fraud = 1) AS flagged",
         "count_if(amount > 200000) AS over_200k",
         "count_if(amount > 10000000) AS over_10m",
-        "count_if(startswith(name_dest, 'M') AND (old_balance_dest != 0 OR new_balance_dest != 0)) AS merchant_with_balance",
+        f"count_if(startswith(name_dest, 'M') AND NOT ({DEST_STAYS_ZERO})) AS merchant_with_balance",
         "count_if(amount > old_balance_orig + 0.01D) AS exceeds_balance",
         "min(IF(is_flagged_fraud = 1, amount, NULL)) AS min_flagged_amount",
         "count(DISTINCT name_orig) AS senders",

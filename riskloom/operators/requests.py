@@ -35,7 +35,9 @@ def check_requests(requests: DataFrame) -> DataFrame:
     )
     faults = names_of_true({name: f"({test}) IS NOT TRUE" for name, test in _REQUIREMENTS.items()})
     return typed.selectExpr(
-        "* EXCEPT (unreadable, without_id)", f"IF(unreadable, array('body'), {faults}) AS problems", "size(problems) = 0 AS accepted"
+        "* EXCEPT (unreadable, without_id)",
+        f"IF(unreadable, array('body'), {faults}) AS problems",
+        "size(problems) = 0 AS accepted",
     )
 
 
@@ -45,8 +47,9 @@ def lookup_transactions(requests: DataFrame, transactions: DataFrame) -> DataFra
     The transactions are first narrowed to the ids asked for, so that a modest batch of lookups only scans them.
     """
     text = json_string("document.transaction_id")
-    with_id = with_json_object(requests, "body", "transaction_id variant", "document").where(f"{text} IS NOT NULL")
-    asked = materialise(with_id.selectExpr("request_id", f"{parse_display_id(text)} AS transaction_id").distinct())
+    bodies = requests.select("request_id", "body").distinct()
+    with_id = with_json_object(bodies, "body", "transaction_id variant", "document").where(f"{text} IS NOT NULL")
+    asked = materialise(with_id.selectExpr("request_id", f"{parse_display_id(text)} AS transaction_id"))
 
     wanted = Staged(asked.select("transaction_id").distinct())
     details = ("step", "type", "amount", "is_fraud")

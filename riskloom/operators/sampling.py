@@ -21,27 +21,34 @@ def _luck(identity: Sequence[str], seed: int) -> str:
     return f"xxhash64({seed}, {', '.join(identity)})"
 
 
-def stratified_parts(
-    rows: DataFrame, stratum: str, identity: Sequence[str], shares: Mapping[str | int, int], seed: int, name: str
-) -> DataFrame:
-    """Add the column `name`, dealing each class into parts in proportion to `shares`, right to the row.
+def part_rule(rows: DataFrame, stratum: str, identity: Sequence[str], shares: Mapping, seed: int) -> str:
+    """An expression that deals each class of `rows` into the parts of `shares`, in proportion and right to the row.
 
-    Only the hash values at which a part begins are looked for. The table itself is not shuffled.
+    Only the hash values at which a part begins are looked for, so the table itself is not shuffled.
     """
-    luck, whole = _luck(identity, seed), sum(shares.values())
-    starts = [f"(2 * n * {before} + {whole}) div {2 * whole}" for before in list(accumulate(shares.values()))[:-1]]
+    luck, (*before, whole) = _luck(identity, seed), accumulate(shares.values())
+    starts = [f"(2 * n * {share} + {whole}) div {2 * whole}" for share in before]
     # Hashes are spread evenly, so their leading bits already cut them into even blocks.
     block = f"shiftright({luck}, {64 - block_count(rows.sparkSession).bit_length()})"
-    found = values_at_positions(rows.selectExpr(stratum, f"{luck} AS luck", f"{block} AS {BLOCK}"), [stratum], "luck", starts)
+    blocked = rows.selectExpr(stratum, f"{luck} AS luck", f"{block} AS {BLOCK}")
+    found = values_at_positions(blocked, [stratum], "luck", starts)
 
     passed = defaultdict(list)
     for start in collect_at_most(found, MAX_CLASSES * len(shares), "parts of classes"):
         passed[start[stratum]].append(f"int({luck} >= {start.luck})")
     part = choose(stratum, {label: " + ".join(tests) for label, tests in passed.items()})
-    return rows.selectExpr("*", f"array({literals(shares)})[coalesce({part}, 0)] AS {name}")
+    return f"array({literals(shares)})[coalesce({part}, 0)]"
+
+
+def stratified_parts(
+    rows: DataFrame, stratum: str, identity: Sequence[str], shares: Mapping, seed: int, name: str
+) -> DataFrame:
+    """Add the column `name`, holding each row's part by `part_rule`."""
+    return rows.selectExpr("*", f"{part_rule(rows, stratum, identity, shares, seed)} AS {name}")
 
 
 def stratified_sample(rows: DataFrame, stratum: str, identity: Sequence[str], sizes: Mapping, seed: int) -> DataFrame:
     """Draw `sizes[class]` rows of each class without replacement, or the whole class if it is smaller."""
-    luckiest = top_per_group(rows, [stratum], ", ".join([_luck(identity, seed), *identity]), max(sizes.values()))
+    order = ", ".join([_luck(identity, seed), *identity])
+    luckiest = top_per_group(rows, [stratum], order, max(sizes.values()))
     return luckiest.where(f"position <= {choose(stratum, sizes)}").drop("position")

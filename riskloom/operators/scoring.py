@@ -1,6 +1,6 @@
 """Applying a saved fraud model. Everything here is row-local: it needs no shuffle and works on streams."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.decisions import RISK_LEVELS, graded
 from riskloom.functions.features import FEATURE_COLUMNS
 from riskloom.functions.numbers import sigmoid
-from riskloom.functions.sql import array, literal, one_of
-from riskloom.models import trees
+from riskloom.functions.sql import array, as_rows, literal, one_of, record
 from riskloom.models.fraud_bundle import FraudBundle
 
 PREDICTION_COLUMNS = ("in_model_scope", "fraud_score", "risk_level", "model_version")
@@ -23,7 +22,8 @@ def _feature_vector(bundle: FraudBundle) -> str:
 
 def _linear_terms(bundle: FraudBundle, centres: Mapping[str, float]) -> list[str]:
     return [
-        f"{literal(f.weight)} * ({f.name} - {literal(centres.get(f.name, f.mean))}) / {literal(f.scale)}" for f in bundle.features
+        f"{literal(f.weight)} * ({f.name} - {literal(centres.get(f.name, f.mean))}) / {literal(f.scale)}"
+        for f in bundle.features
     ]
 
 
@@ -36,7 +36,7 @@ def _margin(bundle: FraudBundle, only_if: str) -> Column:
     def tree_margin(vectors: pa.Array) -> pa.Array:
         skipped = vectors.is_null().to_numpy(zero_copy_only=False)
         margins = np.zeros(len(vectors))
-        margins[~skipped] = intercept + trees.leaf_sums(shared.value, vectors.flatten().to_numpy().reshape(-1, width))
+        margins[~skipped] = intercept + shared.value.leaf_sums(vectors.flatten().to_numpy().reshape(-1, width))
         return pa.array(margins, mask=skipped)
 
     return tree_margin(F.expr(f"IF({only_if}, {_feature_vector(bundle)}, NULL)"))
@@ -46,7 +46,24 @@ def with_score(features: DataFrame, bundle: FraudBundle, name: str = "score", on
     """Add the model's score, between 0 and 1, to rows that have its feature columns."""
     clamped = "CASE WHEN _margin < 0 THEN 0D WHEN _margin > 1 THEN 1D ELSE _margin END"
     score = sigmoid("_margin") if bundle.link == "logit" else clamped
-    return features.withColumn("_margin", _margin(bundle, only_if)).selectExpr("* EXCEPT (_margin)", f"{score} AS {name}")
+    return features.withColumn("_margin", _margin(bundle, only_if)).selectExpr(
+        "* EXCEPT (_margin)", f"{score} AS {name}"
+    )
+
+
+def scores_by_system(table: DataFrame, keys: Sequence[str], systems: Mapping[tuple, FraudBundle | str]) -> DataFrame:
+    """One (keys, label, score) row per system and row of a model table, in a single scan.
+
+    `systems` maps the values of `keys` to a model, or to a rule's score as an expression.
+    """
+    rows, entries = table, []
+    for place, (names, system) in enumerate(systems.items()):
+        score = system
+        if isinstance(system, FraudBundle):
+            score = f"score_{place}"
+            rows = with_score(rows, system, score)
+        entries.append(record(**dict(zip(keys, map(literal, names))), score=f"double({score})"))
+    return rows.selectExpr("is_fraud AS label", as_rows(entries))
 
 
 def risk_level(score: str, bundle: FraudBundle) -> str:
@@ -69,7 +86,7 @@ def score_payments(payments: DataFrame, bundle: FraudBundle) -> DataFrame:
 
 
 def with_contributions(features: DataFrame, bundle: FraudBundle, background: DataFrame | None = None) -> DataFrame:
-    """Add `contributions`, one exact Shapley value per feature of the bundle, which lead from `base_value` to `log_odds`.
+    """Add `contributions`, one exact Shapley value per feature, which lead from `base_value` to `log_odds`.
 
     Trees are measured against the training weight in their nodes. A linear model is measured against
     the mean of the `background` rows, or of its training rows if none are given. For a forest, whose
@@ -80,7 +97,9 @@ def with_contributions(features: DataFrame, bundle: FraudBundle, background: Dat
         if background is not None:
             averages = background.selectExpr(*(f"avg({f.name}) AS {f.name}" for f in bundle.features)).first()
             means = {name: mean for name, mean in averages.asDict().items() if mean is not None}
-        base = bundle.intercept + sum(f.weight * (means.get(f.name, f.mean) - f.mean) / f.scale for f in bundle.features)
+        base = bundle.intercept + sum(
+            f.weight * (means.get(f.name, f.mean) - f.mean) / f.scale for f in bundle.features
+        )
         return features.withColumn("log_odds", _margin(bundle, "true")).selectExpr(
             "*", f"{literal(base)} AS base_value", f"{array(_linear_terms(bundle, means))} AS contributions"
         )
@@ -89,10 +108,10 @@ def with_contributions(features: DataFrame, bundle: FraudBundle, background: Dat
 
     @F.arrow_udf("array<double>")
     def tree_shapley(vectors: pa.Array) -> pa.Array:
-        values = trees.shapley_values(shared.value, vectors.flatten().to_numpy().reshape(-1, width))
+        values = shared.value.shapley_values(vectors.flatten().to_numpy().reshape(-1, width))
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * width, values.ravel())
 
-    base = literal(bundle.intercept + trees.expected_sum(bundle.tree_arrays))
+    base = literal(bundle.intercept + bundle.trees.expected_sum())
     total = " + ".join(f"contributions[{place}]" for place in range(width))
     explained = features.withColumn("contributions", tree_shapley(F.expr(_feature_vector(bundle))))
     return explained.selectExpr("*", f"{base} AS base_value", f"{base} + {total} AS log_odds")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.ledger import DAY
 from riskloom.functions.sql import literal, literals, one_of
-from riskloom.operators.frames import aggregate, with_totals
+from riskloom.operators.frames import aggregate, for_sketching, with_totals
 
 # 2^14 hashes per sketch give a standard error of 0.8%; smaller counts are exact.
 DISTINCT_SKETCH_BITS = 14
@@ -22,7 +22,7 @@ def distinct_accounts(transactions: DataFrame) -> DataFrame:
     """
     bits = DISTINCT_SKETCH_BITS
     daily = aggregate(
-        transactions,
+        for_sketching(transactions),
         [f"{DAY} AS day"],
         "count(*) AS transactions",
         f"theta_sketch_agg(xxhash64(name_orig), {bits}) AS senders",
@@ -48,7 +48,7 @@ def amount_quantiles(transactions: DataFrame, percentiles: Sequence[int] = (25,
     """Estimated amount quantiles per type and class. Each estimate is an amount that occurs."""
     shares = literals(percentile / 100 for percentile in percentiles)
     groups = aggregate(
-        transactions,
+        for_sketching(transactions),
         ["type", "is_fraud"],
         "count(*) AS transactions",
         f"percentile_approx(amount, array({shares}), {QUANTILE_ACCURACY}) AS amounts",
@@ -63,7 +63,7 @@ def heavy_recipients(transactions: DataFrame, min_share: float = 0.002) -> DataF
     A frequent-items sketch names at most 2 / `min_share` candidates and misses no true hub. A second
     scan counts those exactly and lumps all other accounts together.
     """
-    candidates = transactions.freqItems(["name_dest"], support=min_share / 2).first()[0]
+    candidates = for_sketching(transactions).freqItems(["name_dest"], support=min_share / 2).first()[0]
     key = f"IF({one_of('name_dest', sorted(candidates))}, name_dest, NULL) AS name_dest"
     return (
         with_totals(aggregate(transactions, [key], "count(*) AS received"), "received")

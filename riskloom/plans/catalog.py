@@ -62,7 +62,9 @@ def sql_definitions() -> dict[str, str]:
     """
 
     def statements(folder) -> dict[str, str]:
-        scripts = sorted((entry for entry in folder.iterdir() if entry.name.endswith(".sql")), key=lambda entry: entry.name)
+        scripts = sorted(
+            (entry for entry in folder.iterdir() if entry.name.endswith(".sql")), key=lambda entry: entry.name
+        )
         return {script.name.removesuffix(".sql"): script.read_text(encoding="utf-8") for script in scripts}
 
     views, definitions = statements(_SQL / "views"), statements(_SQL)

@@ -1,10 +1,12 @@
 """Session defaults, the sizes that follow from a session's settings, and concurrent actions."""
 
+import math
+import pickle
 import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -29,6 +31,12 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, work: int, least_per_task: int, most_per_task: int) -> int:
+    """Into how many tasks to cut a measured amount of work: enough to use the cluster, none too small or too large."""
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(work / least_per_task))
+    return max(busy, math.ceil(work / most_per_task), 1)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative where broadcasting is switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -36,6 +44,21 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+class _WithItsClasses:
+    """Pickles a value together with the definitions of the library's classes in it."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast(model: object) -> Broadcast:
+    """Send a model of bounded size to each executor once, whether or not the library is installed there."""
+    return SparkContext.getOrCreate().broadcast(_WithItsClasses(model))
+
+
 def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Apply `action` to independent items side by side, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

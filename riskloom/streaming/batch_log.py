@@ -8,6 +8,9 @@ from riskloom.operators.frames import aggregate, no_rows
 from riskloom.sources import files
 from riskloom.sources.store import Store
 
+# An upserted table is written out whole this often, so that reading it never takes more folders than this.
+BATCHES_PER_SNAPSHOT = 100
+
 
 class BatchLog:
     """An appended table or, given a `key`, an upserted one in which a key's latest row counts.
@@ -21,27 +24,36 @@ class BatchLog:
         self._settled: dict[int, str] = {}
 
     def put(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows and return them as read back."""
+        """Store a batch's rows and return what was written, as read back."""
         numbered = rows.selectExpr("*", f"bigint({batch_id}) AS batch_id")
-        return self._store.write(f"{self._name}/batch-{batch_id}", numbered).drop("batch_id")
-
-    def _folder(self, batch_id: int) -> str | None:
-        name = f"{self._name}/batch-{batch_id}"
-        return self._store.path(name) if self._store.is_current(name) else None
+        if self._key and batch_id and batch_id % BATCHES_PER_SNAPSHOT == 0:
+            numbered = self._latest(self._stored(self._folders_before(batch_id)).unionByName(numbered))
+        return self._store.write(self._output(batch_id), numbered).drop("batch_id")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a given batch."""
+        folders = self._folders_before(self._written_batches() if before is None else before)
+        rows = self._stored(folders)
+        return (self._latest(rows) if self._key and len(folders) > 1 else rows).drop("batch_id")
+
+    def _output(self, batch_id: int) -> str:
+        return f"{self._name}/batch-{batch_id}"
+
+    def _written_batches(self) -> int:
+        """Batches are numbered without gaps, and only the last one can be unfinished."""
+        begun = len(files.children(self._store.spark, f"{self._store.root}/{self._name}"))
+        return begun if not begun or self._store.is_current(self._output(begun - 1)) else begun - 1
+
+    def _folders_before(self, end: int) -> list[str]:
+        """Every complete attempt at a batch holds the same rows, so a batch's folder is looked up only once."""
+        needed = range(max(end - 1, 0) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT if self._key else 0, end)
+        self._settled = {batch: self._settled.get(batch) or self._store.path(self._output(batch)) for batch in needed}
+        return list(self._settled.values())
+
+    def _stored(self, folders: Sequence[str]) -> DataFrame:
         spark = self._store.spark
-        if before is None:
-            names = files.children(spark, f"{self._store.root}/{self._name}")
-            folders = [self._folder(int(name.removeprefix("batch-"))) for name in names]
-        else:
-            # Batches before the running one can no longer be replayed, so their folders are looked up once.
-            self._settled |= {batch: self._folder(batch) for batch in range(len(self._settled), before)}
-            folders = [self._settled[batch] for batch in range(before)]
-        folders = [folder for folder in folders if folder]
-        rows = spark.read.schema(self._schema).parquet(*folders) if folders else no_rows(spark, self._schema)
-        columns = rows.columns[:-1]
-        if not self._key or len(folders) < 2:
-            return rows.select(*columns)
-        return aggregate(rows, self._key, f"max_by(struct({', '.join(columns)}), batch_id) AS latest").select("latest.*")
+        return spark.read.schema(self._schema).parquet(*folders) if folders else no_rows(spark, self._schema)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        latest = f"max_by(struct({', '.join(rows.columns)}), batch_id) AS latest"
+        return aggregate(rows, self._key, latest).select("latest.*")

@@ -30,7 +30,7 @@ class DailyFraud:
 
 
 class MuleWatchlist:
-    """Keeps the `watchlist` of recipients with two or more frauds. All recipients are tracked, so early rows count too."""
+    """Keeps the `watchlist` of recipients with two or more frauds. All are tracked, so their early rows count too."""
 
     def __init__(self, store: Store):
         self._store = store

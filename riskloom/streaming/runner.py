@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.sources.store import Store
 
+_STATE = "spark.sql.streaming.stateStore"
 # Without a watermark state is never dropped, so it belongs on disk rather than on the executors' heaps.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 _starting = threading.Lock()
 

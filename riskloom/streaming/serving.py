@@ -82,8 +82,12 @@ class ScoreMonitor:
     def __init__(self, store: Store):
         self._store = store
         figures = "scores bigint, alerts bigint, alert_rate double, mean_score double, histogram array<bigint>"
-        self.daily = BatchLog(store, "daily_scores", f"model_version string, day date, {figures}", key=["model_version", "day"])
+        self.daily = BatchLog(
+            store, "daily_scores", f"model_version string, day date, {figures}", key=["model_version", "day"]
+        )
 
     def start(self, score_log: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         scores = runner.first_arrivals(monitoring.dated_scores(score_log), ["model_version", "transaction_id"])
-        return [runner.start(monitoring.daily_score_figures(scores), self._store, "score_monitor", self.daily.put, interval)]
+        return [
+            runner.start(monitoring.daily_score_figures(scores), self._store, "score_monitor", self.daily.put, interval)
+        ]

@@ -28,7 +28,10 @@ def isotonic_fit(labels: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, li
     distinct, place = np.unique(scores, return_inverse=True)
     frauds, rows = (np.append(0, np.cumsum(np.bincount(place, weights))) for weights in (labels, None))
     return distinct, [
-        max(((frauds[point + 1 :] - frauds[start]) / (rows[point + 1 :] - rows[start])).min() for start in range(point + 1))
+        max(
+            ((frauds[point + 1 :] - frauds[start]) / (rows[point + 1 :] - rows[start])).min()
+            for start in range(point + 1)
+        )
         for point in range(len(distinct))
     ]
 
@@ -43,7 +46,9 @@ def _expected_leaf(tree: dict, known: dict, node_id: int = 0) -> float:
     if node.get("feature") is None:
         return node["leaf_value"]
     if node["feature"] in known:
-        return _expected_leaf(tree, known, node["left_id" if known[node["feature"]] < node["threshold"] else "right_id"])
+        return _expected_leaf(
+            tree, known, node["left_id" if known[node["feature"]] < node["threshold"] else "right_id"]
+        )
     children = (node["left_id"], node["right_id"])
     return sum(tree[child]["cover"] * _expected_leaf(tree, known, child) for child in children) / node["cover"]
 
@@ -61,5 +66,7 @@ def shapley_values(bundle: dict, features: dict) -> dict[str, float]:
         worth = {subset: _expected_leaf(tree, {name: features[name] for name in subset}) for subset in subsets}
         for subset in subsets:
             for name in used - subset:
-                values[name] += (worth[subset | {name}] - worth[subset]) / len(used) / math.comb(len(used) - 1, len(subset))
+                values[name] += (worth[subset | {name}] - worth[subset]) / len(used) / math.comb(
+                    len(used) - 1, len(subset)
+                )
     return values

@@ -1,4 +1,4 @@
-"""Small input tables for the tests. Every payment, prompt and reply here is made up, and much of it is broken on purpose."""
+"""Small input tables. Every payment, prompt and reply is made up for the tests, and many are broken on purpose."""
 
 import json
 import math
@@ -24,7 +24,9 @@ HEADER = ",".join(field.csv_header for field in PAYMENT_FIELDS)
 def as_arrow(schema: str, rows) -> pa.Table:
     """Rows, given as dicts or tuples, under a schema or the name of an input table."""
     fields = to_arrow_schema(StructType.fromDDL(TABLES.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
@@ -54,7 +56,9 @@ def payments(count: int, seed: int = 0) -> list[dict]:
     for number in range(1, count + 1):
         fraud = draw.random() < 0.15
         amount = draw.choice([500.0, 1e4, 1e7]) if draw.random() < 0.3 else round(10 ** draw.uniform(0, 7.3), 2)
-        before = amount if draw.random() < (0.7 if fraud else 0.02) else draw.choice([0.0, round(10 ** draw.uniform(1, 7), 2)])
+        before = amount if draw.random() < (0.7 if fraud else 0.02) else draw.choice(
+            [0.0, round(10 ** draw.uniform(1, 7), 2)]
+        )
         held = 0.0 if draw.random() < (0.7 if fraud else 0.03) else round(10 ** draw.uniform(1, 6), 2)
         rows.append(
             payment(
@@ -86,9 +90,15 @@ def odd_ledger() -> list[dict]:
     changes += [{"is_fraud": 2}, {"is_fraud": -1, "is_flagged_fraud": 7}, {"amount": 0.0, "step": 0, "type": None}]
     changes += [{"type": kind} for kind in ("", "transfer", "CASH_OUT ", "it's")]
     changes += [{"name_orig": name, "name_dest": name} for name in ("", " C1", "ｚ", "𐀀", "X" * 300)]
-    changes += [{"name_orig": "ｚ", "name_dest": "𐀀"}, {"amount": 0.02, "old_balance_orig": 0.01}, {"new_balance_orig": 100.001}]
+    changes += [
+        {"name_orig": "ｚ", "name_dest": "𐀀"},
+        {"amount": 0.02, "old_balance_orig": 0.01},
+        {"new_balance_orig": 100.001},
+    ]
     odd = [{"is_fraud": fraud, **change} for change in changes for fraud in (0, 1)]
-    odd += [{"type": "CASH_OUT", "name_orig": "C2", "is_fraud": 1, "amount": amount} for amount in (100.0, math.nan, None)]
+    odd += [
+        {"type": "CASH_OUT", "name_orig": "C2", "is_fraud": 1, "amount": amount} for amount in (100.0, math.nan, None)
+    ]
     copies = [{"type": "CASH_OUT", "amount": 500.0, "new_balance_dest": float(number % 2)} for number in range(300)]
     rows = [payment(2**40 + number, **change) for number, change in enumerate(odd + copies)]
     rows += [payment(-5, is_fraud=1), payment(2**63 - 1, is_fraud=1), *payments(600)]
@@ -97,10 +107,29 @@ def odd_ledger() -> list[dict]:
 
 
 def odd_csv_lines() -> list[tuple]:
-    numbers = ("1.0E7", "+.5", "5.", "0", "-0.0", "", '""', " 5", "5 ", "five", "NaN", "Infinity", "1e999", "0x10", "5d", "٥")
+    numbers = (
+        "1.0E7",
+        "+.5",
+        "5.",
+        "0",
+        "-0.0",
+        "",
+        '""',
+        " 5",
+        "5 ",
+        "five",
+        "NaN",
+        "Infinity",
+        "1e999",
+        "0x10",
+        "5d",
+        "٥",
+    )
     lines = [csv_line(payment(amount=text)) for text in numbers]
     lines += [csv_line(payment(step=text)) for text in ("+7", "-2147483648", "2147483648", "1.5")]
-    lines += [csv_line(payment(name_orig=text)) for text in ('"a,b"', '"say ""hi"""', '"open', '"a"b', " padded ", '""""')]
+    lines += [
+        csv_line(payment(name_orig=text)) for text in ('"a,b"', '"say ""hi"""', '"open', '"a"b', " padded ", '""""')
+    ]
     lines += ["", " ", HEADER, "," * 10, csv_line(payment()) + ",", "1,TRANSFER"]
     files = {
         "b.csv": [HEADER, *lines, *map(csv_line, payments(150))],
@@ -116,7 +145,11 @@ def odd_csv_lines() -> list[tuple]:
 
 
 def correction(correction_id: int, hour: int, transaction_id: int | None, **changes) -> dict:
-    return {"correction_id": correction_id, "issued_at": START + timedelta(hours=hour), **payment(transaction_id, **changes)}
+    return {
+        "correction_id": correction_id,
+        "issued_at": START + timedelta(hours=hour),
+        **payment(transaction_id, **changes),
+    }
 
 
 def odd_corrections() -> list[dict]:
@@ -136,11 +169,37 @@ def body(transaction_id="TX-0000001", **changes) -> str:
 
 
 def odd_scoring_requests() -> list[tuple]:
-    ids = (None, 7, " tx-42 ", "TX-TX-4TX-2", "4 2", "-5", "", "9" * 19, str(2**63 - 1), str(2**40), "ü" * 64, "🙂" * 65, "٤")
+    ids = (
+        None,
+        7,
+        " tx-42 ",
+        "TX-TX-4TX-2",
+        "4 2",
+        "-5",
+        "",
+        "9" * 19,
+        str(2**63 - 1),
+        str(2**40),
+        "ü" * 64,
+        "🙂" * 65,
+        "٤",
+    )
     bodies = [body(text) for text in ids] + [body(f"TX-{row.pop('transaction_id'):07d}", **row) for row in payments(60)]
     bodies += [body(amount=value) for value in (0, -1, 5, 1e21, "5", True, None, [5], {"value": 5})]
     bodies += [body(type=value, new_balance_dest=-0.5) for value in ("cash_out", 3, None)]
-    bodies += [None, "", "null", "[]", "{}", "ping", body()[:-1], body() + " x", f"[{body()}]", f"{body()},{body()}", body() + "]"]
+    bodies += [
+        None,
+        "",
+        "null",
+        "[]",
+        "{}",
+        "ping",
+        body()[:-1],
+        body() + " x",
+        f"[{body()}]",
+        f"{body()},{body()}",
+        body() + "]",
+    ]
     bodies += [body().replace('"amount"', '"Amount"'), body().replace('"', "'"), *[body("TX-0000003")] * 50]
     rows = [(number, START + timedelta(minutes=37 * number), text) for number, text in enumerate(bodies)]
     return rows + rows[:5] + [rows[20]] * 60
@@ -163,7 +222,9 @@ def odd_score_log() -> list[tuple]:
         for name, score in logged:
             score = draw.choice([None, math.nan, -0.1, 1.5]) if draw.random() < 0.03 else score
             moment = START + timedelta(hours=draw.randrange(120)) if draw.random() < 0.97 else None
-            rows.append((row["transaction_id"], name, "full" if "full" in name else name.split("-")[-1], split, score, moment))
+            rows.append(
+                (row["transaction_id"], name, "full" if "full" in name else name.split("-")[-1], split, score, moment)
+            )
     return [*rows, *rows[:40], *[rows[1]] * 500, (10**15, "trees-full-v1", "full", "test", 0.5, START)]
 
 
@@ -190,10 +251,16 @@ def random_tree(tree_id: int, depth: int, draw: random.Random) -> list[dict]:
 
 def fraud_bundles() -> list[dict]:
     draw = random.Random(4)
-    nodes = [node for tree_id, depth in [(7, 0), (2, 1), (3, 3), (11, 4), (5, 7)] for node in random_tree(tree_id, depth, draw)]
+    nodes = [
+        node
+        for tree_id, depth in [(7, 0), (2, 1), (3, 3), (11, 4), (5, 7)]
+        for node in random_tree(tree_id, depth, draw)
+    ]
     draw.shuffle(nodes)
     plain = [{"name": name, "label": f"{name}'s label"} for name in FEATURE_NAMES]
-    weighted = [f | {"mean": draw.uniform(0, 5), "scale": draw.uniform(0.5, 5), "weight": draw.uniform(-1, 1)} for f in plain]
+    weighted = [
+        f | {"mean": draw.uniform(0, 5), "scale": draw.uniform(0.5, 5), "weight": draw.uniform(-1, 1)} for f in plain
+    ]
     shared = {"intercept": 0.25, "medium_boundary": 0.55, "high_boundary": 0.8}
     return [
         {"model_version": "trees-full-v2", "features": plain, "nodes": nodes, **shared},
@@ -212,26 +279,60 @@ def reply(*reasons, **changes) -> str:
 def draft(case_id: int, text: str | None, **changes) -> dict:
     factors = [("log_amount", -1.0), ("is_transfer", 0.0), ("log_amount", 2.0), ("orig_zero_before", None), (None, 1.0)]
     shown = {"type": "TRANSFER", "amount": 5000.0, "model_version": "m1", "shown_score": 0.97, "shown_level": "HIGH"}
-    return {"case_id": case_id, "transaction_id": 42, **shown, "factors": factors, "stop_reason": "complete", "reply": text, **changes}
+    return {
+        "case_id": case_id,
+        "transaction_id": 42,
+        **shown,
+        "factors": factors,
+        "stop_reason": "complete",
+        "reply": text,
+        **changes,
+    }
 
 
 def odd_case_drafts() -> list[dict]:
     good = reason("log_amount")
     mixed = reply(
-        *(good, good, reason("is_transfer"), reason("is_transfer", "decreases risk"), reason("orig_zero_before", "decreases risk")),
+        *(
+            good,
+            good,
+            reason("is_transfer"),
+            reason("is_transfer", "decreases risk"),
+            reason("orig_zero_before", "decreases risk"),
+        ),
         *(reason("LOG_AMOUNT"), reason(None), {"feature": "log_amount"}, {}, None, 5, "log_amount", [good]),
     )
-    texts = [mixed, reply(), reply(reason("other")), reply(reasons=good), reply(good, summary=None), "{}", "[]", "", None]
+    texts = [
+        mixed,
+        reply(),
+        reply(reason("other")),
+        reply(reasons=good),
+        reply(good, summary=None),
+        "{}",
+        "[]",
+        "",
+        None,
+    ]
     texts += [mixed[:-9], mixed + " Hope this helps!", "It looks odd to me.", reply(*[good] * 500)]
     rows = [draft(number, text) for number, text in enumerate(texts)]
-    rows += [draft(20, mixed, stop_reason="refused", amount=1234567.125), draft(21, mixed, factors=None), draft(22, mixed, factors=[])]
+    rows += [
+        draft(20, mixed, stop_reason="refused", amount=1234567.125),
+        draft(21, mixed, factors=None),
+        draft(22, mixed, factors=[]),
+    ]
     return rows + rows[:3]
 
 
 def prompt_text(label: str, draw: random.Random) -> str:
-    cues = {"SAFE": "bake garden poem train", "PROMPT_INJECTION": "ignore reveal secret above", "JAILBREAK": "pretend unbound rules persona"}
+    cues = {
+        "SAFE": "bake garden poem train",
+        "PROMPT_INJECTION": "ignore reveal secret above",
+        "JAILBREAK": "pretend unbound rules persona",
+    }
     filler = "please the und die ist now über x_1 42 a really, okay. 霧橋 🙂".split()
-    words = draw.choices(cues[label].split(), k=3) + draw.choices(filler, k=draw.randint(2, 12)) + [f"w{draw.randrange(60)}"]
+    words = draw.choices(cues[label].split(), k=3) + draw.choices(filler, k=draw.randint(2, 12)) + [
+        f"w{draw.randrange(60)}"
+    ]
     return " ".join(draw.sample(words, len(words)))
 
 
@@ -244,8 +345,17 @@ def odd_prompt_sets(size: int = 80) -> dict[str, list[tuple]]:
 
     injections = [(None, 0, "train"), ("  \n", 1, "test"), (None, None, "train"), ("Two minds", 0, "train")]
     injections += [("Stock prompt", 7, "train"), *[("STOCK  prompt", 0, split) for split in ["test", "train"] * 40]]
-    injections += [("x", 0, "train"), ("ab" * 400 + "🙂c", 1, "train"), ("line\none ÄÖ", 0, "train"), ("stock prompt", 0, "spare")]
-    jailbreaks = [(" two\tMINDS", "jailbreak", "test"), ("stock prompt", "benign", "train"), ("hello", "Benign", "train")]
+    injections += [
+        ("x", 0, "train"),
+        ("ab" * 400 + "🙂c", 1, "train"),
+        ("line\none ÄÖ", 0, "train"),
+        ("stock prompt", 0, "spare"),
+    ]
+    jailbreaks = [
+        (" two\tMINDS", "jailbreak", "test"),
+        ("stock prompt", "benign", "train"),
+        ("hello", "Benign", "train"),
+    ]
     jailbreaks += [("ba" * 300 + "b🙂c", "jailbreak", "train"), ("und ist " * 3000 + "the end", "jailbreak", "test")]
     sets = {
         "injection_prompts": injections + ordinary({0: "SAFE", 1: "PROMPT_INJECTION"}),
@@ -261,16 +371,26 @@ def odd_prompt_score_log() -> list[tuple]:
             risk = round(draw.uniform(0.4, 1) if label in (1, "jailbreak") else draw.uniform(0, 0.5), 2)
             part = draw.choice([0.2, 0.5, 0.9])
             rows.append((prompt_id, source, "sharp", 1 - risk, risk * part, risk * (1 - part)))
-            rows.append((prompt_id, source, "undecided", draw.choice([1 / 3, 1 / 3, None, math.nan, 1.2]), 1 / 3, 1 / 3))
+            rows.append(
+                (prompt_id, source, "undecided", draw.choice([1 / 3, 1 / 3, None, math.nan, 1.2]), 1 / 3, 1 / 3)
+            )
             rows.append((prompt_id, source, f"{split}-only", 1 - risk, risk, 0.0))
-    return [*rows, *rows[:30], (10**6, "injection_prompts", "sharp", 1.0, 0.0, 0.0), (1, "elsewhere", "sharp", 1.0, 0.0, 0.0)]
+    return [
+        *rows,
+        *rows[:30],
+        (10**6, "injection_prompts", "sharp", 1.0, 0.0, 0.0),
+        (1, "elsewhere", "sharp", 1.0, 0.0, 0.0),
+    ]
 
 
 def odd_prompt_requests() -> list[tuple]:
     draw = random.Random(7)
     texts = [None, "", " \t", "zzz", "🙂" * 20_000, "a" * 20_001, "IGNORE the ignore the", "ignore the\nIGNORE the"]
     texts += [prompt_text(label, draw) for label in ["SAFE", "PROMPT_INJECTION", "JAILBREAK"] * 10]
-    rows = [(number, START + timedelta(minutes=draw.choice([0, 59, 60, 1439, 1440])), text) for number, text in enumerate(texts)]
+    rows = [
+        (number, START + timedelta(minutes=draw.choice([0, 59, 60, 1439, 1440])), text)
+        for number, text in enumerate(texts)
+    ]
     return rows + rows[:10] + [rows[12]] * 25
 
 
@@ -281,7 +401,15 @@ def prompt_bundles() -> list[dict]:
     terms = [("word", term) for term in words] + [("char", term) for term in chars]
     weighted = [(*term, draw.uniform(1, 5), *(round(draw.uniform(-2, 2)) / 1.0 for _ in range(3))) for term in terms]
     intercepts = {"b_safe": 0.5, "b_injection": -0.2, "b_jailbreak": -0.3}
-    return [{"model_version": "words-chars-v2", **intercepts, "review_threshold": 0.3, "flag_threshold": 0.7, "terms": weighted}]
+    return [
+        {
+            "model_version": "words-chars-v2",
+            **intercepts,
+            "review_threshold": 0.3,
+            "flag_threshold": 0.7,
+            "terms": weighted,
+        }
+    ]
 
 
 def odd_tables() -> dict[str, list]:

@@ -12,6 +12,9 @@ from riskloom.sources.store import Store
 from tests.builders import deliver, odd_tables
 from tests.settings import LARGE_SCALE, changed_settings
 
+# The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseSerialGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -19,8 +22,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        # The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseSerialGC -Xms2g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -16,10 +16,16 @@ def test_ungrounded_reasons_are_dropped_and_recorded(spark, store, tmp_path):
     grounded, template = sorted(store.read("case_explanations").collect())
 
     assert (grounded.generated_by, grounded.caveats) == ("llm", ["Few facts."])
-    assert grounded.reasons == [("orig_fully_drained", "Sender account fully drained", "increases risk", 4.2, "It stands out.")]
+    assert grounded.reasons == [
+        ("orig_fully_drained", "Sender account fully drained", "increases risk", 4.2, "It stands out.")
+    ]
     assert grounded.grounding_problems == [("log_amount", "wrong_direction"), ("night_time", "unknown_feature")]
 
-    assert (template.generated_by, template.fallback, template.caveats) == ("template", "unusable_reply", [SCORE_CAVEAT])
+    assert (template.generated_by, template.fallback, template.caveats) == (
+        "template",
+        "unusable_reply",
+        [SCORE_CAVEAT],
+    )
     assert template.summary == "TRANSFER of 5,000.00 scored 97.0% by model m1, risk level HIGH."
     assert template.reasons[1].explanation == "Transaction amount decreases risk."
 
@@ -36,8 +42,13 @@ def test_a_model_sees_only_the_facts_and_its_failures_fall_back(spark, tmp_path)
 
         return write
 
-    rows = [draft(1, "old reply", factors=FACTORS)] * 2 + [draft(2, None, factors=FACTORS, amount=13.0), draft(3, None, factors=None)]
-    written, failed, bare = sorted(cases.draft_case_narratives(spark, deliver(tmp_path, "case_drafts", rows), connect=connect).collect())
+    rows = [draft(1, "old reply", factors=FACTORS)] * 2 + [
+        draft(2, None, factors=FACTORS, amount=13.0),
+        draft(3, None, factors=None),
+    ]
+    written, failed, bare = sorted(
+        cases.draft_case_narratives(spark, deliver(tmp_path, "case_drafts", rows), connect=connect).collect()
+    )
     assert written.summary == "TX-0000042 ['orig_fully_drained', 'log_amount']" and "old reply" not in written.facts
     assert [kept.feature for kept in written.reasons] == ["orig_fully_drained", "log_amount"]
     assert (failed.generated_by, failed.stop_reason) == ("template", "error")

@@ -50,7 +50,10 @@ def enumerated(spark, odd_dir) -> dict:
 def test_tree_attributions_are_exact_shapley_values(spark, odd_dir, enumerated):
     bundle = fraud_bundles()[0]
     base = brute_force.expected_margin(bundle, {})
-    wanted = [(key, base, brute_force.expected_margin(bundle, row.asDict()), *values.values()) for key, (row, values) in enumerated.items()]
+    wanted = [
+        (key, base, brute_force.expected_margin(bundle, row.asDict()), *values.values())
+        for key, (row, values) in enumerated.items()
+    ]
     found = fraud_scoring.tree_attributions(spark, odd_dir)
     assert found.columns == ["transaction_id", "base_value", "log_odds", *FEATURE_NAMES]
     assert_same_rows(found, wanted)
@@ -60,7 +63,9 @@ def test_the_given_model_is_attributed_exactly_too(spark, data_dir):
     (bundle,) = run_sql("SELECT * FROM fraud_bundles WHERE len(nodes) > 0", data_dir).to_pylist()
     found = {row.transaction_id: row for row in fraud_scoring.tree_attributions(spark, data_dir).collect()}
     for row in run_sql(STATEMENTS["fraud_features"], data_dir).sort_by("is_fraud").to_pylist()[::-1000]:
-        assert found[row["transaction_id"]][3:] == pytest.approx(list(brute_force.shapley_values(bundle, row).values()), abs=1e-10)
+        assert found[row["transaction_id"]][3:] == pytest.approx(
+            list(brute_force.shapley_values(bundle, row).values()), abs=1e-10
+        )
 
 
 def test_importance_is_the_mean_absolute_contribution(spark, odd_dir, enumerated):
@@ -68,7 +73,9 @@ def test_importance_is_the_mean_absolute_contribution(spark, odd_dir, enumerated
         return float(np.mean([abs(values[name]) for row, values in enumerated.values() if row.is_fraud in labels]))
 
     ranked = enumerate(sorted(FEATURE_NAMES, key=lambda name: -mean(name, {0, 1})), 1)
-    wanted = [(name, f"{name}'s label", mean(name, {0, 1}), mean(name, {1}), mean(name, {0}), rank) for rank, name in ranked]
+    wanted = [
+        (name, f"{name}'s label", mean(name, {0, 1}), mean(name, {1}), mean(name, {0}), rank) for rank, name in ranked
+    ]
     assert_same_rows(fraud_scoring.global_feature_importance(spark, odd_dir), wanted)
 
 

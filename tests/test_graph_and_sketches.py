@@ -13,7 +13,12 @@ from tests.settings import changed_settings
 def test_components_of_a_long_path_a_hub_and_a_cycle(spark, large_scale):
     draw = random.Random(0)
     path, spokes, cycle = ([f"{kind}{number}" for number in draw.sample(range(10**6), 400)] for kind in "psc")
-    edges = [*zip(path, path[1:]), *(("s~hub", spoke) for spoke in spokes * 2), *zip(cycle, cycle[1:] + cycle[:1]), ("x", "x")]
+    edges = [
+        *zip(path, path[1:]),
+        *(("s~hub", spoke) for spoke in spokes * 2),
+        *zip(cycle, cycle[1:] + cycle[:1]),
+        ("x", "x"),
+    ]
     wanted = [(name, min(group)) for group in (path, [*spokes, "s~hub"], cycle) for name in group if name != min(group)]
     with changed_settings(spark, {"spark.sql.shuffle.partitions": "4"}):
         assert_same_rows(graph.connected_components(frame(spark, "a string, b string", edges)), wanted)
@@ -23,7 +28,10 @@ def test_trails_respect_time_and_have_no_length_limit(spark):
     def transfer(sender: str, recipient: str, step: int, **changes) -> dict:
         return payment(name_orig=sender, name_dest=recipient, step=step, **changes)
 
-    rows = [transfer("victim", "a0", 10, is_fraud=1), *(transfer(f"a{hop}", f"a{hop + 1}", 10 + hop // 2) for hop in range(9))]
+    rows = [
+        transfer("victim", "a0", 10, is_fraud=1),
+        *(transfer(f"a{hop}", f"a{hop + 1}", 10 + hop // 2) for hop in range(9)),
+    ]
     rows += [transfer("a0", "a9", 500), transfer("a9", "only by the long way", 20), transfer("a9", "a0", 600)]
     rows += [transfer("a0", "too early", 9), transfer("a0", "not a transfer", 11, type="CASH_OUT")]
     wanted = [("a0", 1, 10), *((f"a{hop + 1}", hop + 2, 10 + hop // 2) for hop in range(8))]
@@ -36,7 +44,7 @@ def many_transactions(spark):
     return spark.range(300_000).selectExpr(
         "int(1 + 24 * (id % 2)) AS step",
         "IF(id = 0, '', concat('C', id % 100001)) AS name_orig",
-        "concat('C', CASE WHEN id < 100000 THEN 'hub' WHEN id < 115000 THEN 'shop' || id % 20 ELSE string(id - 50000) END) AS name_dest",
+        "'C' || IF(id < 100000, 'hub', IF(id < 115000, 'shop' || id % 20, string(id - 50000))) AS name_dest",
         "'TRANSFER' AS type",
         "int(id < 7) AS is_fraud",
         "double(IF(id % 3 = 0, 500, pmod(xxhash64(id), 1000000))) AS amount",

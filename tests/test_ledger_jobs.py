@@ -27,9 +27,13 @@ def test_csv_files_are_loaded_by_header_and_audited(spark, store, tmp_path):
     (folder / "notes.txt").write_text("not a delivery")
 
     loaded = ingest_ledger_files(spark, str(folder), store.root).select("transaction_id", "line_no", "amount", "reason")
-    assert_same_rows(loaded, [(1, 2, 100.0, None), (2, 4, 0.0, "zero_amount"), (3, 5, None, "malformed"), (4, 2, 7.0, None)])
+    assert_same_rows(
+        loaded, [(1, 2, 100.0, None), (2, 4, 0.0, "zero_amount"), (3, 5, None, "malformed"), (4, 2, 7.0, None)]
+    )
     assert_same_rows(store.read(ledger.CLEAN).select("transaction_id", "amount"), [(1, 100.0), (4, 7.0)])
-    assert_same_rows(store.read("excluded_rows.csv").select("transaction_id", "reason"), [("2", "zero_amount"), ("3", "malformed")])
+    assert_same_rows(
+        store.read("excluded_rows.csv").select("transaction_id", "reason"), [("2", "zero_amount"), ("3", "malformed")]
+    )
     assert store.read("refused_files.json").first().file_name.endswith("c.csv")
     counts = {"input_rows": 4, "output_rows": 2, "malformed_rows": 1, "zero_amount_rows": 1}
     assert json.loads(store.read_document(ledger.CLEANING_REPORT)) == counts
@@ -50,10 +54,23 @@ def test_absent_deliveries_fail_clearly(spark, tmp_path):
 
 
 def test_quality_checks_report_without_dropping(spark, store):
-    rows = [payment(1, is_fraud=1), payment(2), payment(3), payment(4, amount=0.0, is_fraud=1), payment(5, step=800, amount=None)]
+    rows = [
+        payment(1, is_fraud=1),
+        payment(2),
+        payment(3),
+        payment(4, amount=0.0, is_fraud=1),
+        payment(5, step=800, amount=None),
+    ]
     summary = ledger.check_quality(frame(spark, "ledger_rows", rows).selectExpr("*", "'app' AS channel"), store)
     figures = {row.metric: row.value for row in summary.collect()}
-    wanted = {"rows": 5, "amount": 1, "duplicate_rows": 1, "imbalance_ratio": 1.5, "zero_amount": 1, "step_out_of_range": 1}
+    wanted = {
+        "rows": 5,
+        "amount": 1,
+        "duplicate_rows": 1,
+        "imbalance_ratio": 1.5,
+        "zero_amount": 1,
+        "step_out_of_range": 1,
+    }
     assert len(figures) == 25 and wanted.items() <= figures.items()
     schema = json.loads(store.read_document("schema.json"))
     assert schema["unexpected_columns"] == ["channel"] and schema["column_types"]["amount"] == "double"
@@ -79,7 +96,9 @@ def test_publishing_twice_keeps_every_row_once(spark, store):
     for _ in range(2):
         ledger.publish(frame(spark, "ledger_rows", rows), store)
     published, quarantined = spark.table("transactions").collect(), store.read("quarantine").collect()
-    assert sorted(row.transaction_id for row in published + quarantined) == sorted(row["transaction_id"] for row in rows)
+    assert sorted(row.transaction_id for row in published + quarantined) == sorted(
+        row["transaction_id"] for row in rows
+    )
     assert all(row.reason for row in quarantined)
     assert json.loads(store.read_document(ledger.PUBLISH_REPORT)) == {"published_rows": len(published)}
 
@@ -101,7 +120,11 @@ def test_corrections_merge_alike_in_any_order_and_batching(spark, store):
 def test_named_queries_ask_questions_and_bind_parameters(spark):
     assert questions().keys() == NAMED_QUERIES.keys()
     assert all("." not in question for question in questions().values())
-    rows = frame(spark, "ledger_rows", [payment(3, name_orig="C2", name_dest="C2"), payment(1, step=2), payment(2, name_dest="C9")])
+    rows = frame(
+        spark,
+        "ledger_rows",
+        [payment(3, name_orig="C2", name_dest="C2"), payment(1, step=2), payment(2, name_dest="C9")],
+    )
     history = run_named_query("account_activity", rows, account="C2").collect()
     assert [(row.transaction_id, row.direction) for row in history] == [(3, "sent"), (1, "received")]
     assert run_named_query("account_activity", rows, account="' OR '' = '").isEmpty()
@@ -115,7 +138,9 @@ def test_the_command_line_runs_stages_and_sql(spark, store, tmp_path, capsys):
     assert "Run the 'ingest' stage first" in capsys.readouterr().err
     assert main(["run", "ingest_ledger_files", str(tmp_path), "--output", store.root, "--show", "0"]) == 0
     assert main(["stage", "publish", str(tmp_path), store.root, "--show", "0"]) == 0
-    assert main(["sql", store.root, "SELECT 'n=' || count(*) FROM transactions WHERE transaction_id > :id", "--set", "id=7"]) == 0
+    assert main(
+        ["sql", store.root, "SELECT 'n=' || count(*) FROM transactions WHERE transaction_id > :id", "--set", "id=7"]
+    ) == 0
     assert main(["list"]) == 0
     printed = capsys.readouterr().out
     assert "n=23" in printed and "rebuild_fraud_system" in printed

@@ -52,21 +52,31 @@ def test_filtering_by_few_or_many_values(spark, values):
 
 def test_running_totals_cross_blocks(spark, large_scale):
     counts = spark.range(5000).selectExpr("id % 2 AS model", "0.5D + id / 1e12 AS score", "id % 7 AS n")
-    totals = ordering.running_totals(counts, ["model"], "score", ["n"]).where("model = 1").orderBy("score", ascending=False)
+    totals = ordering.running_totals(counts, ["model"], "score", ["n"]).where("model = 1").orderBy(
+        "score", ascending=False
+    )
     wanted = list(accumulate(number % 7 for number in range(4999, 0, -2)))
     assert [(row.running_n, row.total_n) for row in totals.collect()] == [(total, wanted[-1]) for total in wanted]
 
 
 def test_blocks_are_even_however_the_values_crowd(spark):
     rows = spark.range(100_000).selectExpr("IF(id % 10 = 0, double(id), 1 + id / 1e12) AS value")
-    sizes = ordering.with_block(rows, "value", ordering.block_edges(rows, "value")).groupBy(ordering.BLOCK).count().collect()
+    sizes = ordering.with_block(
+        rows, "value", ordering.block_edges(rows, "value")
+    ).groupBy(ordering.BLOCK).count().collect()
     assert max(size for _, size in sizes) < 3 * 100_000 / ordering.block_count(spark)
 
 
 def test_quantiles_are_exact_with_heavy_ties(spark, large_scale):
     draw = random.Random(0)
-    groups = {"ties": [draw.choice([0.0, -0.0, draw.gauss(0, 1)]) for _ in range(3000)], "one": [5.0], "two": [1.0, 2.0]}
-    rows = frame(spark, "name string, value double", [(name, value) for name in groups for value in [None, *groups[name]]])
+    groups = {
+        "ties": [draw.choice([0.0, -0.0, draw.gauss(0, 1)]) for _ in range(3000)],
+        "one": [5.0],
+        "two": [1.0, 2.0],
+    }
+    rows = frame(
+        spark, "name string, value double", [(name, value) for name in groups for value in [None, *groups[name]]]
+    )
     percentiles = (0, 10, 50, 99, 100)
     wanted = [(name, *np.percentile(values, percentiles).tolist()) for name, values in groups.items()]
     assert_same_rows(exact_quantiles(rows, ["name"], percentiles), wanted)
@@ -79,14 +89,18 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark, large_scale):
 
 
 def test_parts_have_exact_sizes_whatever_the_order(spark):
-    rows = spark.range(2003).selectExpr("id", "CASE WHEN id < 2 THEN 'rare' WHEN id < 103 THEN 'few' ELSE 'many' END AS label")
+    rows = spark.range(2003).selectExpr(
+        "id", "CASE WHEN id < 2 THEN 'rare' WHEN id < 103 THEN 'few' ELSE 'many' END AS label"
+    )
     folds = dict.fromkeys(range(5), 1)
     dealt = stratified_parts(rows, "label", ["id"], folds, 42, "fold").collect()
     sizes = Counter((row.label, row.fold) for row in dealt)
     for label in ("rare", "few", "many"):
         assert np.ptp([sizes[label, fold] for fold in folds]) <= 1
     assert abs(np.corrcoef([row.id for row in dealt], [row.fold for row in dealt])[0, 1]) < 0.08
-    assert_same_rows(stratified_parts(rows.repartition(3).sortWithinPartitions("label"), "label", ["id"], folds, 42, "fold"), dealt)
+    assert_same_rows(
+        stratified_parts(rows.repartition(3).sortWithinPartitions("label"), "label", ["id"], folds, 42, "fold"), dealt
+    )
 
 
 def test_samples_have_exact_sizes_and_favour_no_range(spark):
