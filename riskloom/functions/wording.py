@@ -10,6 +10,7 @@ from riskloom.functions.sql import literal
 INCREASES, DECREASES = "increases risk", "decreases risk"
 SUMMARY = "{type} of {amount} scored {percent}% by model {model_version}, risk level {level}."
 REASON = "{label} ({description}) {direction}."
+BARE_REASON = "{label} {direction}."
 SCORE_CAVEAT = "The score is a class-weighted model score, not a calibrated probability."
 
 _PRINTED_AMOUNTS = {
@@ -44,6 +45,16 @@ def direction(contribution: str) -> str:
     return f"IF({contribution} > 0, {literal(INCREASES)}, {literal(DECREASES)})"
 
 
+def sentence_on(factor: str) -> str:
+    """What a factor did, from the label, the description if there is one, and the contribution in its struct."""
+    parts = {
+        "label": f"{factor}.label",
+        "description": f"{factor}.description",
+        "direction": direction(f"{factor}.contribution"),
+    }
+    return f"coalesce({fill(REASON, **parts)}, {fill(BARE_REASON, **parts)})"
+
+
 def summary(score: str, level: str) -> str:
     """The opening sentence of a case, from its `type`, `amount` and `model_version` columns."""
     return fill(

@@ -27,8 +27,6 @@ CONTRASTS = np.array([[1, -1, 0], [1, 1, -2]]) / np.sqrt([[2], [6]])
 # The intercept of a label that no training row has.
 NEVER = -1000.0
 TOLERANCE = 1e-4
-# A guess at the loss's curvature per row. It affects only the number of passes.
-CURVATURE = 0.03
 # How many partial sums meet in one place.
 FAN_IN = 8
 
@@ -146,7 +144,8 @@ class Fit:
         sums, squares = np.concatenate([moments[name][:, problem.held_out] for name in problem.blocks]).T
         self._mean = self._factor * sums / max(counts.sum(), 1)
 
-        curvature = 1 + problem.c * CURVATURE * np.append(self._factor**2 * squares, counts.sum())
+        # Rows are fitted more surely as a feature gets more of them, so its curvature grows more slowly than they do.
+        curvature = 1 + 2 * np.sqrt(problem.c * np.append(self._factor**2 * squares, counts.sum()))
         stride = np.outer(1 / curvature, np.ones(len(CONTRASTS)))
         self._search = QuasiNewton(stride, tolerance, problem.max_iterations)
 

@@ -1,5 +1,8 @@
 """Checking a language model's case narrative against the facts it was shown.
 
+A case is a payment's `type` and `amount`, a model's `shown_score` and `shown_level` for it, and
+the `factors` behind that score, each a feature, label, description and contribution.
+
 A reason survives only if it names one of the case's factors and gives that factor's direction.
 A reply may be anything at all; none can fail the job.
 """
@@ -8,28 +11,49 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions import wording
 from riskloom.functions.features import FEATURES
+from riskloom.functions.ledger import display_id
 from riskloom.functions.sql import choose, literal, record
 from riskloom.functions.strict_json import with_json_object
 
 
-def _label(feature: str) -> str:
-    return f"coalesce({choose(feature, {name: literal(known.label) for name, known in FEATURES.items()})}, {feature})"
+def cases_of_drafts(drafts: DataFrame) -> DataFrame:
+    """Recorded drafts as cases. Their factors get the standard labels; the balances to describe them were not kept."""
+    label = choose("f.feature", {name: literal(feature.label) for name, feature in FEATURES.items()})
+    factor = record(
+        feature="f.feature",
+        label=f"coalesce({label}, f.feature)",
+        description="string(NULL)",
+        contribution="f.contribution",
+    )
+    return drafts.selectExpr(
+        "* EXCEPT (transaction_id, factors)",
+        f"{display_id('transaction_id')} AS transaction_ref",
+        f"transform(coalesce(factors, array()), f -> {factor}) AS factors",
+    )
 
 
-def _reason(feature: str, contribution: str, explanation: str) -> str:
-    return record(
-        feature=feature,
-        label=_label(feature),
-        direction=wording.direction(contribution),
-        contribution=contribution,
-        explanation=explanation,
+def cases_of_requests(explained: DataFrame) -> DataFrame:
+    """Scoring requests that went through `explain_payments`, as cases."""
+    return explained.selectExpr(
+        "request_id AS case_id",
+        "transaction_ref",
+        "type",
+        "amount",
+        "model_version",
+        "fraud_score AS shown_score",
+        "risk_level AS shown_level",
+        "factors",
     )
 
 
-def _template_reasons() -> str:
-    """What can be said of a case's factors from the facts alone."""
-    sentence = f"concat({_label('f.feature')}, ' ', {wording.direction('f.contribution')}, '.')"
-    return f"transform(coalesce(factors, array()), f -> {_reason('f.feature', 'f.contribution', sentence)})"
+def _reason(factor: str, explanation: str) -> str:
+    return record(
+        feature=f"{factor}.feature",
+        label=f"{factor}.label",
+        direction=wording.direction(f"{factor}.contribution"),
+        contribution=f"{factor}.contribution",
+        explanation=explanation,
+    )
 
 
 def _with_verdicts(drafts: DataFrame) -> DataFrame:
@@ -40,7 +64,7 @@ def _with_verdicts(drafts: DataFrame) -> DataFrame:
     judged = record(
         feature="m.claim.feature",
         explanation="m.claim.explanation",
-        contribution="m.factor.contribution",
+        factor="m.factor",
         verdict=f"""CASE
             WHEN m.factor IS NULL THEN 'unknown_feature'
             WHEN m.claim.direction = {wording.direction("m.factor.contribution")} THEN 'kept'
@@ -64,14 +88,15 @@ def grounding_check(drafts: DataFrame) -> DataFrame:
             "place + 1 AS position",
             "claim.feature",
             "claim.verdict",
-            "IF(claim.verdict = 'kept', claim.contribution, NULL) AS contribution",
+            "IF(claim.verdict = 'kept', claim.factor.contribution, NULL) AS contribution",
         )
     )
 
 
 def final_explanations(drafts: DataFrame, *extra_columns: str) -> DataFrame:
     """One explanation per case: the reply's grounded part, or the template if nothing of it is left."""
-    reason = _reason("c.feature", "c.contribution", "c.explanation")
+    reason = _reason("c.factor", "c.explanation")
+    from_facts = _reason("f", wording.sentence_on("f"))
     problem = record(feature="c.feature", problem="c.verdict")
     sifted = _with_verdicts(drafts).selectExpr(
         "*",
@@ -82,13 +107,15 @@ def final_explanations(drafts: DataFrame, *extra_columns: str) -> DataFrame:
     )
     return sifted.selectExpr(
         "case_id",
-        "transaction_id",
+        "transaction_ref",
         "model_version",
+        "shown_score AS fraud_score",
+        "shown_level AS risk_level",
         "IF(grounded, 'llm', 'template') AS generated_by",
         "CASE WHEN NOT usable THEN 'unusable_reply' WHEN NOT grounded THEN 'no_grounded_reason' END AS fallback",
         "stop_reason",
         f"IF(grounded, answer.summary, {wording.summary('shown_score', 'shown_level')}) AS summary",
-        f"IF(grounded, kept, {_template_reasons()}) AS reasons",
+        f"IF(grounded, kept, transform(factors, f -> {from_facts})) AS reasons",
         f"IF(grounded, own_caveats, array({literal(wording.SCORE_CAVEAT)})) AS caveats",
         "dropped AS grounding_problems",
         *extra_columns,

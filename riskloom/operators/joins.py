@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.errors import SchemaError
 from riskloom.functions.sql import array, one_of
 from riskloom.operators.frames import aggregate, with_totals
 from riskloom.session import task_count
@@ -40,6 +41,8 @@ def lookup_join(
     gets its own copy of that key's lookup rows.
     """
     staged = lookup if isinstance(lookup, Staged) else Staged(lookup)
+    if any(rows.schema[key].dataType != staged.rows.schema[key].dataType for key in keys):
+        raise SchemaError(f"The keys {', '.join(keys)} must have the same types on both sides, or they hash apart.")
     if staged.is_small:
         return _equi_join(rows, staged.for_join(), keys, how, null_safe)
     (is_hot,) = hot_key_tests(rows, keys)

@@ -10,7 +10,7 @@ from riskloom.functions.numbers import is_finite
 from riskloom.functions.sql import array, as_rows, literal, literals, record
 from riskloom.operators.analysis import fraud_rates
 from riskloom.operators.frames import aggregate, no_rows
-from riskloom.operators.ordering import SO_FAR
+from riskloom.operators.ordering import BEFORE
 from riskloom.operators.sampling import part_rule
 
 SEED = 42
@@ -66,9 +66,8 @@ def _roc_areas(values: DataFrame) -> DataFrame:
     That also bounds a block of neighbouring values, so pairs are counted within fixed blocks and then across them.
     """
 
-    def wins(partition: str, order: str) -> str:
-        not_above = f"sum(legitimate) OVER (PARTITION BY {partition} ORDER BY {order} {SO_FAR})"
-        return f"frauds * ({not_above} - legitimate / 2)"
+    def beaten(partition: str, order: str) -> str:
+        return f"frauds * coalesce(sum(legitimate) OVER (PARTITION BY {partition} ORDER BY {order} {BEFORE}), 0D)"
 
     sums = ("sum(frauds) AS frauds", "sum(legitimate) AS legitimate")
     ties = aggregate(
@@ -77,9 +76,9 @@ def _roc_areas(values: DataFrame) -> DataFrame:
         "sum(is_fraud) AS frauds",
         "sum(1 - is_fraud) AS legitimate",
     ).selectExpr("*", "shiftright(millionths, 16) AS block")
-    within = ties.selectExpr("*", f"{wins('place, block', 'millionths')} AS wins")
+    within = ties.selectExpr("*", f"{beaten('place, block', 'millionths')} + frauds / 2 * legitimate AS wins")
     blocks = aggregate(within, ["place", "block"], *sums, "sum(wins) AS inner_wins")
-    across = blocks.selectExpr("*", f"inner_wins + {wins('place', 'block')} AS wins")
+    across = blocks.selectExpr("*", f"inner_wins + {beaten('place', 'block')} AS wins")
     return aggregate(across, ["place"], "try_divide(sum(wins), double(sum(frauds)) * sum(legitimate)) AS auc")
 
 

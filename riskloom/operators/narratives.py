@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import wording
-from riskloom.functions.ledger import display_id
 from riskloom.functions.sql import literals, record
+from riskloom.operators.explanations import shown_factors
 
 # (instructions, facts as JSON, JSON Schema of the reply) -> (complete, refused or truncated; the reply)
 type Writer = Callable[[str, str, str], tuple[str, str | None]]
@@ -44,17 +44,14 @@ def _list_schema(items: str) -> str:
 
 def with_requests(cases: DataFrame) -> DataFrame:
     """Add each case's `facts` and a `reply_schema` under which a reason can name only that case's factors."""
-    factor = record(
-        feature="f.feature", contribution="round(f.contribution, 3)", direction=wording.direction("f.contribution")
-    )
     facts = record(
-        transaction_id=display_id("transaction_id"),
+        transaction_id="transaction_ref",
         type="type",
         amount="amount",
         fraud_score="shown_score",
         risk_level="shown_level",
         model_version="model_version",
-        factors=f"transform(coalesce(factors, array()), f -> {factor})",
+        factors=shown_factors(),
     )
     text = record(type="'string'")
     reason = _object_schema(
@@ -63,9 +60,7 @@ def with_requests(cases: DataFrame) -> DataFrame:
         explanation=text,
     )
     schema = _object_schema(summary=text, reasons=_list_schema(reason), caveats=_list_schema(text))
-    citable = cases.selectExpr(
-        "*", "array_distinct(array_compact(coalesce(factors.feature, array()))) AS citable_features"
-    )
+    citable = cases.selectExpr("*", "array_distinct(array_compact(factors.feature)) AS citable_features")
     return citable.selectExpr("*", f"to_json({facts}) AS facts", f"to_json({schema}) AS reply_schema")
 
 

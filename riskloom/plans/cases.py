@@ -4,32 +4,35 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import grounding, narratives
-from riskloom.session import task_count
+from riskloom.jobs.cases import narrate
+from riskloom.operators import grounding
+from riskloom.operators.narratives import Writer
+from riskloom.plans.inputs import TREE_MODEL, explained_requests
 from riskloom.sources.store import Store
 from riskloom.sources.tables import read_table
 
 
 def _drafts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "case_drafts").dropDuplicates(["case_id"])
+    return grounding.cases_of_drafts(read_table(spark, data_dir, "case_drafts").dropDuplicates(["case_id"]))
 
 
 def draft_case_narratives(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, connect: Callable[[], Writer] | None = None
+) -> DataFrame:
+    """Write a new narrative for every recorded case: by the model that `connect` opens, or else from the template."""
+    return narrate(_drafts(spark, data_dir).drop("stop_reason", "reply"), Store(spark, output_dir), connect)
+
+
+def investigate_scoring_requests(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    connect: Callable[[], narratives.Writer] | None = None,
+    model_version: str = TREE_MODEL,
+    connect: Callable[[], Writer] | None = None,
 ) -> DataFrame:
-    """Have a language model write a narrative for every case from its facts alone, and keep what is grounded.
-
-    The replies are saved as they came, so that nothing is asked twice. Without `connect` no model is
-    called: every case gets its request and the template's narrative.
-    """
-    cases = _drafts(spark, data_dir).drop("stop_reason", "reply")
-    if connect is not None:
-        cases = cases.repartition(task_count(spark), "case_id")
-    drafts = Store(spark, output_dir).write("drafts", narratives.with_replies(narratives.with_requests(cases), connect))
-    return grounding.final_explanations(drafts, "facts", "reply_schema")
+    """Say for every request in the model's scope why it scored as it did: score, explain, narrate and check."""
+    cases = grounding.cases_of_requests(explained_requests(spark, data_dir, model_version))
+    return narrate(cases, Store(spark, output_dir), connect)
 
 
 def grounding_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +44,10 @@ def investigate_cases(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write one final explanation per case: the draft's grounded reasons, or else a template."""
     final = Store(spark, output_dir).write("case_explanations", grounding.final_explanations(_drafts(spark, data_dir)))
     return final.selectExpr(
-        *("case_id", "generated_by", "fallback", "summary"),
+        "case_id",
+        "generated_by",
+        "fallback",
+        "summary",
         "reasons.feature AS reason_features",
         "size(grounding_problems) AS dropped_reasons",
     )

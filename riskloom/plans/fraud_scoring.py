@@ -6,7 +6,14 @@ from riskloom.functions.ledger import display_id
 from riskloom.functions.sql import one_of
 from riskloom.operators import explanations, requests, scoring
 from riskloom.operators.model_table import model_table
-from riskloom.plans.inputs import LINEAR_MODEL, TREE_MODEL, fraud_model, transactions
+from riskloom.plans.inputs import (
+    LINEAR_MODEL,
+    TREE_MODEL,
+    checked_requests,
+    explained_requests,
+    fraud_model,
+    transactions,
+)
 from riskloom.sources.scratch import materialise
 from riskloom.sources.store import Store
 from riskloom.sources.tables import read_table
@@ -22,7 +29,7 @@ def score_ledger(
 
 def validate_scoring_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell accepted from rejected scoring requests, naming each faulty field, and write both kinds."""
-    checked = materialise(requests.check_requests(read_table(spark, data_dir, "scoring_requests").distinct()))
+    checked = materialise(checked_requests(spark, data_dir))
     Store(spark, output_dir).write_all(
         {
             "accepted_requests": checked.where("accepted").select(*requests.ACCEPTED_COLUMNS),
@@ -74,8 +81,4 @@ def explain_alerts(
 
 def explain_scoring_requests(spark: SparkSession, data_dir: str, model_version: str = TREE_MODEL) -> DataFrame:
     """Give the five main factors, in words, of every accepted request that the model can score."""
-    model = fraud_model(spark, data_dir, model_version)
-    checked = requests.check_requests(read_table(spark, data_dir, "scoring_requests").distinct())
-    accepted = materialise(checked.select("accepted", *requests.ACCEPTED_COLUMNS)).where("accepted")
-    explained = explanations.explain_payments(scoring.score_payments(accepted, model), model)
-    return explanations.factor_rows(explained, "request_id")
+    return explanations.factor_rows(explained_requests(spark, data_dir, model_version), "request_id")

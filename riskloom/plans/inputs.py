@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.fraud_bundle import FraudBundle
 from riskloom.models.prompt_bundle import PromptBundle
-from riskloom.operators import cleaning, corpus, evaluation
+from riskloom.operators import cleaning, corpus, evaluation, explanations, requests, scoring
 from riskloom.operators.frames import union_all, use_all_cores
+from riskloom.sources.scratch import materialise
 from riskloom.sources.tables import read_table, table_paths
 
 # The saved models in use, unless a plan is told to take another version.
@@ -29,6 +30,17 @@ def fraud_model(spark: SparkSession, data_dir: str, model_version: str) -> Fraud
     return FraudBundle.from_table(read_table(spark, data_dir, "fraud_bundles"), model_version)
 
 
+def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.check_requests(read_table(spark, data_dir, "scoring_requests").distinct())
+
+
+def explained_requests(spark: SparkSession, data_dir: str, model_version: str) -> DataFrame:
+    """The accepted requests in a model's scope, with their scores and main factors."""
+    model = fraud_model(spark, data_dir, model_version)
+    parsed = materialise(checked_requests(spark, data_dir).select("accepted", *requests.ACCEPTED_COLUMNS))
+    return explanations.explain_payments(scoring.score_payments(parsed.where("accepted"), model), model)
+
+
 def prompt_model(spark: SparkSession, data_dir: str, model_version: str) -> PromptBundle:
     return PromptBundle.from_table(read_table(spark, data_dir, "prompt_bundles"), model_version)
 

@@ -3,8 +3,9 @@
 import json
 
 from riskloom.functions.wording import SCORE_CAVEAT
-from riskloom.plans import cases
+from riskloom.plans import cases, fraud_scoring
 from tests.builders import deliver, draft, reason, reply
+from tests.comparison import assert_same_rows
 
 FACTORS = [("orig_fully_drained", 4.2), ("log_amount", -0.3)]
 
@@ -59,3 +60,11 @@ def test_without_a_model_every_case_gets_the_template(spark, odd_dir):
     narratives = cases.draft_case_narratives(spark, odd_dir).collect()
     assert len(narratives) == len({row.case_id for row in narratives}) == 16
     assert {(row.generated_by, row.stop_reason) for row in narratives} == {("template", "unavailable")}
+
+
+def test_a_request_is_investigated_from_its_own_explanation(spark, odd_dir):
+    narrated = cases.investigate_scoring_requests(spark, odd_dir)
+    reasons = narrated.selectExpr("case_id", "summary", "posexplode(reasons.explanation)")
+    factors = fraud_scoring.explain_scoring_requests(spark, odd_dir)
+    assert_same_rows(reasons, factors.selectExpr("request_id", "summary", "factor_rank - 1", "explanation"))
+    assert all(factor["description"] for factor in json.loads(narrated.first().facts)["factors"])

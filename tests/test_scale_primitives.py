@@ -7,7 +7,7 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
-from riskloom.errors import SizeLimitError
+from riskloom.errors import SchemaError, SizeLimitError
 from riskloom.functions.numbers import money_sum
 from riskloom.functions.sql import literal
 from riskloom.operators import joins, ordering
@@ -43,6 +43,11 @@ def test_a_small_lookup_spares_the_large_side_its_shuffle(spark):
     assert "BroadcastHashJoin" in physical_plan(joined) and "hashpartitioning" not in physical_plan(joined)
 
 
+def test_keys_of_different_types_are_refused_at_any_size(spark):
+    with pytest.raises(SchemaError, match="same types"):
+        joins.lookup_join(skewed(spark), spark.range(10).selectExpr("int(id) AS key"), ["key"])
+
+
 @pytest.mark.parametrize("values", [3, joins.MAX_LISTED_VALUES + 5])
 def test_filtering_by_few_or_many_values(spark, values):
     others = spark.range(-1, values).selectExpr("nullif(id, -1) AS key")
