@@ -4,27 +4,26 @@ from pyspark.sql import DataFrame
 
 from riskloom.operators import accounts, analysis, chains
 
-NAMED_QUERIES = {
-    query.__name__: query
-    for query in (
-        analysis.dataset_overview,
-        analysis.fraud_rate_by_type,
-        analysis.amount_profile_by_class,
-        analysis.fraud_rate_by_amount_band,
-        analysis.fraud_by_day,
-        analysis.fraud_by_hour_of_day,
-        analysis.top_fraud_transactions,
-        analysis.existing_rule_performance,
-        analysis.full_balance_drain_rule,
-        analysis.origin_balance_inconsistency,
-        analysis.high_risk_pattern_matrix,
-        chains.transfer_to_cashout_chains,
-        chains.chain_linkage,
-        accounts.suspicious_destination_accounts,
-        accounts.suspicious_origin_accounts,
-        accounts.account_activity,
-    )
+# Each query with the columns by which its answer reads best; a minus sorts from the highest down.
+_READING_ORDER = {
+    analysis.dataset_overview: (),
+    analysis.fraud_rate_by_type: ("-fraud_rate_pct", "-transactions", "type"),
+    analysis.amount_profile_by_class: ("type", "class"),
+    analysis.fraud_rate_by_amount_band: ("amount_band",),
+    analysis.fraud_by_day: ("day",),
+    analysis.fraud_by_hour_of_day: ("hour_of_day",),
+    analysis.top_fraud_transactions: (),
+    analysis.existing_rule_performance: (),
+    analysis.full_balance_drain_rule: ("pattern",),
+    analysis.origin_balance_inconsistency: ("origin_balance_state",),
+    analysis.high_risk_pattern_matrix: ("-fraud_rate_pct", "drains_origin", "dest_stays_zero"),
+    chains.transfer_to_cashout_chains: ("-matched_pairs", "transfer_is_fraud", "cashout_is_fraud"),
+    chains.chain_linkage: (),
+    accounts.suspicious_destination_accounts: (),
+    accounts.suspicious_origin_accounts: (),
+    accounts.account_activity: (),
 }
+NAMED_QUERIES = {query.__name__: query for query in _READING_ORDER}
 
 
 def questions() -> dict[str, str]:
@@ -33,6 +32,11 @@ def questions() -> dict[str, str]:
 
 
 def run_named_query(name: str, transactions: DataFrame, **parameters) -> DataFrame:
+    """A named query's answer, in reading order."""
     if name not in NAMED_QUERIES:
         raise KeyError(f"There is no query '{name}'. Choose from: {', '.join(NAMED_QUERIES)}")
-    return NAMED_QUERIES[name](transactions, **parameters)
+    query = NAMED_QUERIES[name]
+    answer, order = query(transactions, **parameters), _READING_ORDER[query]
+    if not order:
+        return answer
+    return answer.orderBy([key.lstrip("-") for key in order], ascending=[not key.startswith("-") for key in order])

@@ -27,11 +27,11 @@ def investigate_scoring_requests(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model_version: str = TREE_MODEL,
+    model: str = TREE_MODEL,
     connect: Callable[[], Writer] | None = None,
 ) -> DataFrame:
     """Say for every request in the model's scope why it scored as it did: score, explain, narrate and check."""
-    cases = grounding.cases_of_requests(explained_requests(spark, data_dir, model_version))
+    cases = grounding.cases_of_requests(explained_requests(spark, data_dir, model))
     return narrate(cases, Store(spark, output_dir), connect)
 
 

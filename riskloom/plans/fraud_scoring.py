@@ -20,10 +20,10 @@ from riskloom.sources.tables import read_table
 
 
 def score_ledger(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_version: str = TREE_MODEL
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = TREE_MODEL
 ) -> DataFrame:
     """Give every transaction a fraud score and a risk level, and write the scored ledger."""
-    scored = scoring.score_payments(transactions(spark, data_dir), fraud_model(spark, data_dir, model_version))
+    scored = scoring.score_payments(transactions(spark, data_dir), fraud_model(spark, data_dir, model))
     return Store(spark, output_dir).write("scored_ledger", scored.select("transaction_id", *scoring.PREDICTION_COLUMNS))
 
 
@@ -45,22 +45,22 @@ def lookup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.lookup_transactions(read_table(spark, data_dir, "scoring_requests"), transactions(spark, data_dir))
 
 
-def tree_attributions(spark: SparkSession, data_dir: str, model_version: str = TREE_MODEL) -> DataFrame:
+def tree_attributions(spark: SparkSession, data_dir: str, model: str = TREE_MODEL) -> DataFrame:
     """Split each transaction's tree-model output exactly into contributions of the features."""
-    model = fraud_model(spark, data_dir, model_version)
-    return explanations.attributions(model_table(transactions(spark, data_dir)), model)
+    bundle = fraud_model(spark, data_dir, model)
+    return explanations.attributions(model_table(transactions(spark, data_dir)), bundle)
 
 
-def linear_attributions(spark: SparkSession, data_dir: str, model_version: str = LINEAR_MODEL) -> DataFrame:
+def linear_attributions(spark: SparkSession, data_dir: str, model: str = LINEAR_MODEL) -> DataFrame:
     """Split each transaction's linear-model output into contributions, against the average transaction."""
-    model = fraud_model(spark, data_dir, model_version)
-    return explanations.attributions(model_table(transactions(spark, data_dir)), model)
+    bundle = fraud_model(spark, data_dir, model)
+    return explanations.attributions(model_table(transactions(spark, data_dir)), bundle)
 
 
-def global_feature_importance(spark: SparkSession, data_dir: str, model_version: str = TREE_MODEL) -> DataFrame:
+def global_feature_importance(spark: SparkSession, data_dir: str, model: str = TREE_MODEL) -> DataFrame:
     """Rank the features by how much they move the model's output over all transactions."""
-    model = fraud_model(spark, data_dir, model_version)
-    return explanations.global_importance(model_table(transactions(spark, data_dir)), model)
+    bundle = fraud_model(spark, data_dir, model)
+    return explanations.global_importance(model_table(transactions(spark, data_dir)), bundle)
 
 
 def factor_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,16 +69,16 @@ def factor_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_version: str = TREE_MODEL
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = TREE_MODEL
 ) -> DataFrame:
     """Give the five main factors of every MEDIUM or HIGH transaction in words, and write its case facts."""
-    model = fraud_model(spark, data_dir, model_version)
-    alerts = scoring.score_payments(transactions(spark, data_dir).where(one_of("type", model.scope)), model)
-    explained = materialise(explanations.explain_payments(alerts.where("risk_level != 'LOW'"), model))
+    bundle = fraud_model(spark, data_dir, model)
+    alerts = scoring.score_payments(transactions(spark, data_dir).where(one_of("type", bundle.scope)), bundle)
+    explained = materialise(explanations.explain_payments(alerts.where("risk_level != 'LOW'"), bundle))
     Store(spark, output_dir).write("case_facts.json", explanations.case_facts(explained, display_id("transaction_id")))
     return explanations.factor_rows(explained, "transaction_id")
 
 
-def explain_scoring_requests(spark: SparkSession, data_dir: str, model_version: str = TREE_MODEL) -> DataFrame:
+def explain_scoring_requests(spark: SparkSession, data_dir: str, model: str = TREE_MODEL) -> DataFrame:
     """Give the five main factors, in words, of every accepted request that the model can score."""
-    return explanations.factor_rows(explained_requests(spark, data_dir, model_version), "request_id")
+    return explanations.factor_rows(explained_requests(spark, data_dir, model), "request_id")

@@ -2,14 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.jobs.fraud import load_model as load_fraud_model
+from riskloom.jobs.prompts import load_model as load_prompt_model
 from riskloom.models.fraud_bundle import FraudBundle
 from riskloom.models.prompt_bundle import PromptBundle
 from riskloom.operators import cleaning, corpus, evaluation, explanations, requests, scoring
 from riskloom.operators.frames import union_all, use_all_cores
 from riskloom.sources.scratch import materialise
+from riskloom.sources.store import Store
 from riskloom.sources.tables import read_table, table_paths
 
-# The saved models in use, unless a plan is told to take another version.
+# The models in use, unless a plan's `model` names another: a version in the bundle table, or the
+# path of a training job's output folder.
 TREE_MODEL, LINEAR_MODEL, PROMPT_MODEL = "trees-full-v2", "linear-full-v2", "words-chars-v2"
 
 
@@ -26,23 +30,27 @@ def labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.labelled_scores(read_table(spark, data_dir, "fraud_score_log"), raw_ledger(spark, data_dir))
 
 
-def fraud_model(spark: SparkSession, data_dir: str, model_version: str) -> FraudBundle:
-    return FraudBundle.from_table(read_table(spark, data_dir, "fraud_bundles"), model_version)
+def fraud_model(spark: SparkSession, data_dir: str, model: str) -> FraudBundle:
+    if "/" in model:
+        return load_fraud_model(Store(spark, model))
+    return FraudBundle.from_table(read_table(spark, data_dir, "fraud_bundles"), model)
 
 
 def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.check_requests(read_table(spark, data_dir, "scoring_requests").distinct())
 
 
-def explained_requests(spark: SparkSession, data_dir: str, model_version: str) -> DataFrame:
+def explained_requests(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     """The accepted requests in a model's scope, with their scores and main factors."""
-    model = fraud_model(spark, data_dir, model_version)
+    bundle = fraud_model(spark, data_dir, model)
     parsed = materialise(checked_requests(spark, data_dir).select("accepted", *requests.ACCEPTED_COLUMNS))
-    return explanations.explain_payments(scoring.score_payments(parsed.where("accepted"), model), model)
+    return explanations.explain_payments(scoring.score_payments(parsed.where("accepted"), bundle), bundle)
 
 
-def prompt_model(spark: SparkSession, data_dir: str, model_version: str) -> PromptBundle:
-    return PromptBundle.from_table(read_table(spark, data_dir, "prompt_bundles"), model_version)
+def prompt_model(spark: SparkSession, data_dir: str, model: str) -> PromptBundle:
+    if "/" in model:
+        return load_prompt_model(Store(spark, model))
+    return PromptBundle.from_table(read_table(spark, data_dir, "prompt_bundles"), model)
 
 
 def prompts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,22 +14,30 @@ from riskloom.streaming.serving import PromptScreening, RequestScoring, ScoreMon
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    model: str = TREE_MODEL,
 ) -> DataFrame:
     """Validate and score each arriving request once."""
-    model = fraud_model(spark, data_dir, TREE_MODEL)
+    bundle = fraud_model(spark, data_dir, model)
     job = RequestScoring(Store(spark, output_dir))
-    await_all(job.start(stream_table(spark, data_dir, "scoring_requests", files_per_batch), model))
+    await_all(job.start(stream_table(spark, data_dir, "scoring_requests", files_per_batch), bundle))
     return job.predictions.read()
 
 
 def stream_screen_prompts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    model: str = PROMPT_MODEL,
 ) -> DataFrame:
     """Screen each arriving prompt once, and keep hourly counts of the actions."""
-    model = prompt_model(spark, data_dir, PROMPT_MODEL)
+    bundle = prompt_model(spark, data_dir, model)
     job = PromptScreening(Store(spark, output_dir))
-    await_all(job.start(stream_table(spark, data_dir, "prompt_requests", files_per_batch), model))
+    await_all(job.start(stream_table(spark, data_dir, "prompt_requests", files_per_batch), bundle))
     return job.hourly.read()
 
 

@@ -37,7 +37,6 @@ TABLES = {
     "fraud_score_log": """
         transaction_id bigint, model_version string, feature_set string, split string,
         score double, scored_at timestamp_ntz""",
-    # `link` and `scope` are optional: a bundle without them is a log-odds model of transfers and cash-outs.
     "fraud_bundles": """
         model_version string, intercept double, medium_boundary double, high_boundary double,
         features array<struct<name string, label string, mean double, scale double, weight double>>,
@@ -60,3 +59,6 @@ TABLES = {
         terms array<struct<block string, term string, idf double,
                            w_safe double, w_injection double, w_jailbreak double>>""",
 }
+
+# A bundle without these is a log-odds model of transfers and cash-outs.
+OPTIONAL_COLUMNS = {"fraud_bundles": ("link", "scope")}

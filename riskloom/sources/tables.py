@@ -4,10 +4,11 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskloom.errors import MissingInputError, SchemaError
 from riskloom.sources import files
-from riskloom.sources.schemas import TABLES
+from riskloom.sources.schemas import OPTIONAL_COLUMNS, TABLES
 
 # A backlog is worked off in micro-batches of about this much input per core.
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
@@ -23,12 +24,16 @@ def table_paths(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(*table_paths(spark, data_dir, name))
+    """A table under its declared schema. A missing column is an error, where Spark would read it as all null."""
+    stored, declared = read_as_stored(spark, data_dir, name), StructType.fromDDL(TABLES[name])
+    require_columns(stored, [column for column in declared.names if column not in OPTIONAL_COLUMNS.get(name, ())])
+    if set(stored.dtypes) >= {(field.name, field.dataType.simpleString()) for field in declared}:
+        return stored if stored.columns == declared.names else stored.selectExpr(*declared.names)
+    return spark.read.schema(declared).parquet(*table_paths(spark, data_dir, name))
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with the columns that its files really have, for the jobs that check them."""
+    """A table with the columns that its files really have."""
     return spark.read.parquet(*table_paths(spark, data_dir, name))
 
 

@@ -119,7 +119,7 @@ def test_requests_are_explained_by_either_kind_of_model(spark, odd_dir, place):
 
 def test_an_absent_model_fails_clearly(spark, odd_dir):
     with pytest.raises(MissingInputError, match="No fraud model 'v9'"):
-        fraud_scoring.score_ledger(spark, odd_dir, model_version="v9")
+        fraud_scoring.score_ledger(spark, odd_dir, model="v9")
 
 
 def test_a_second_refresh_leaves_the_same_reports(spark, odd_dir, store):

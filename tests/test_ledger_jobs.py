@@ -128,6 +128,8 @@ def test_named_queries_ask_questions_and_bind_parameters(spark):
     history = run_named_query("account_activity", rows, account="C2").collect()
     assert [(row.transaction_id, row.direction) for row in history] == [(3, "sent"), (1, "received")]
     assert run_named_query("account_activity", rows, account="' OR '' = '").isEmpty()
+    by_type = run_named_query("fraud_rate_by_type", frame(spark, "ledger_rows", payments(90))).collect()
+    assert by_type == sorted(by_type, key=lambda row: -row.fraud_rate_pct)
     with pytest.raises(KeyError, match="dataset_overview"):
         run_named_query("unheard_of", rows)
 

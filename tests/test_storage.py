@@ -5,12 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from riskloom.errors import MissingInputError
-from riskloom.plans.inputs import prompts
+from riskloom.errors import MissingInputError, SchemaError
+from riskloom.plans.inputs import prompts, raw_ledger
 from riskloom.session import broadcast_limit
 from riskloom.sources import files
 from riskloom.sources.scratch import Staged, shared_folder
-from tests.builders import frame
+from tests.builders import frame, payment
 from tests.comparison import assert_same_rows
 from tests.settings import changed_settings
 
@@ -68,3 +68,12 @@ def test_the_broadcast_limit_follows_the_session(spark, setting, limit):
 def test_all_absent_tables_are_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="injection_prompts, jailbreak_prompts"):
         prompts(spark, str(tmp_path))
+
+
+def test_a_table_may_have_other_columns_but_not_lack_one(spark, tmp_path):
+    rows = frame(spark, "ledger_rows", [payment()])
+    rows.selectExpr("1 AS extra", *reversed(rows.columns)).write.parquet(f"{tmp_path}/wider/ledger_rows.parquet")
+    rows.drop("is_fraud").write.parquet(f"{tmp_path}/narrower/ledger_rows.parquet")
+    assert_same_rows(raw_ledger(spark, f"{tmp_path}/wider"), rows)
+    with pytest.raises(SchemaError, match="missing: is_fraud"):
+        raw_ledger(spark, f"{tmp_path}/narrower")
