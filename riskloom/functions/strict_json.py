@@ -8,20 +8,17 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 def with_json_object(rows: DataFrame, text: str, fields: str, name: str) -> DataFrame:
     """Add the struct `name`, holding `fields` of the object in `text`; null unless that is one well-formed object.
 
-    Spark stops reading after the first JSON value. To notice anything that trails it, the text is
-    parsed as the first of two array items; the second is a hash of the text, which it cannot forge.
+    Spark stops reading after the first JSON value, and reads on after errors inside a field that it
+    was asked for. So the text is first checked on its own, with no field asked for, as the first of
+    two array items. The second is a hash of the text, which anything trailing it cannot forge.
     """
     seal = f"xxhash64({text})"
     wrapped = f"""concat('[', {text}, ',{{"_seal":', string({seal}), '}}]')"""
-    parsed = rows.selectExpr("*", f"from_json({wrapped}, 'array<struct<{fields}, _seal bigint>>', {_STRICT}) AS _items")
-    document = f"IF(size(_items) = 2 AND get(_items, 1)._seal = {seal}, get(_items, 0), NULL)"
+    checked = rows.selectExpr("*", f"from_json({wrapped}, 'array<struct<_seal bigint>>', {_STRICT}) AS _items")
+    well_formed = f"size(_items) = 2 AND get(_items, 0) IS NOT NULL AND get(_items, 1)._seal = {seal}"
+    document = f"IF({well_formed}, from_json({text}, 'struct<{fields}>'), NULL)"
     # A generator keeps later filters from being pushed below it, where each would parse the text again.
-    return parsed.selectExpr("* EXCEPT (_items)", f"explode(array({document})) AS {name}")
-
-
-def is_absent(value: str) -> str:
-    """Whether a variant is missing or JSON's null."""
-    return f"({value} IS NULL OR is_variant_null({value}))"
+    return checked.selectExpr("* EXCEPT (_items)", f"explode(array({document})) AS {name}")
 
 
 def json_string(value: str) -> str:

@@ -21,7 +21,7 @@ def ingest_deliveries(lines: DataFrame, store: Store) -> DataFrame:
     Also writes the excluded rows, the refused files and the counts.
     """
     headers = materialise(ingest.check_headers(lines))
-    loaded = materialise(ingest.load_payments(lines, headers))
+    loaded = ingest.load_payments(lines, headers)
     store.write_all(
         {
             CLEAN: loaded.where("reason IS NULL").drop("reason"),

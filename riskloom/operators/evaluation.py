@@ -11,7 +11,7 @@ from riskloom.functions.sql import as_rows, literal, literals, record
 from riskloom.operators.frames import aggregate, top_per_group
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.metrics import boundaries, confusion_at, confusion_by_rule
-from riskloom.operators.ordering import number_rows
+from riskloom.operators.ordering import in_order, number_rows
 from riskloom.operators.sampling import stratified_sample
 from riskloom.sources.scratch import materialise
 
@@ -99,7 +99,7 @@ def select_model(candidates: DataFrame, name: str = "model_version") -> DataFram
 def case_picks(scores: DataFrame) -> DataFrame:
     """Three validation cases per model: its median fraud, its lowest fraud and its highest legitimate row."""
     rows = materialise(scores.where(VALIDATION).select(*MODEL, "score", "transaction_id", "label"))
-    frauds = number_rows(rows.where("label = 1"), [*MODEL, "score", "transaction_id"], "place")
+    frauds = number_rows(in_order(rows.where("label = 1"), *MODEL, "score", "transaction_id"), "place")
     lowest = record(pick="'missed_fraud'", place="min(place)")
     median = record(pick="'caught_fraud'", place="min(place) + count(*) div 2")
     picked = frauds.join(aggregate(frauds, MODEL, as_rows([lowest, median])), [*MODEL, "place"])

@@ -58,7 +58,10 @@ def _reason(factor: str, explanation: str) -> str:
 
 def _with_verdicts(drafts: DataFrame) -> DataFrame:
     """Add the parsed `answer`, whether it is `usable`, and its `claims`, each with a verdict."""
-    given = "try_cast(answer.reasons AS array<struct<feature string, direction string, explanation string>>)"
+    reason = "struct<feature string, direction string, explanation string>"
+    # A variant cannot hold an object that repeats a key. Such reasons are read one by one, and the last value counts.
+    one_by_one = f"transform(from_json(reply, 'reasons array<string>').reasons, r -> from_json(r, '{reason}'))"
+    given = f"coalesce(try_cast(answer.reasons AS array<{reason}>), {one_by_one})"
     last_factor = "try_element_at(filter(factors, f -> f.feature = r.feature), -1)"
     matched = f"transform(coalesce(IF(usable, {given}, NULL), array()), r -> {record(claim='r', factor=last_factor)})"
     judged = record(

@@ -102,17 +102,19 @@ def values_at_positions(blocked: DataFrame, keys: Sequence[str], value: str, pos
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add gapless numbers from 1, ascending by the `order` columns, which together must be unique.
+def in_order(rows: DataFrame, *order: str) -> DataFrame:
+    """Rows in even, ascending ranges of the `order` columns, which together must be unique."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
-    Rows are range-partitioned and numbered within their partition. Only the partitions' sizes are
-    collected, to shift each partition past those before it.
+
+def number_rows(ordered: DataFrame, name: str) -> DataFrame:
+    """Add gapless numbers from 1 to the result of `in_order`, or to a row-by-row transformation of it.
+
+    Rows are numbered within their partition and staged. Only the partitions' sizes are collected,
+    to shift each partition past those before it.
     """
-    laid_out = Staged(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _serial")
-    ).rows
+    serials = ("spark_partition_id() AS _part", "monotonically_increasing_id() AS _serial")
+    laid_out = Staged(ordered.selectExpr("*", *serials)).rows
     parts = sorted(aggregate(laid_out, ["_part"], "count(*) AS size", "max(_serial) AS last_serial").collect())
     shifts = [0] * (parts[-1]["_part"] + 1 if parts else 1)
     for part, last_number in zip(parts, accumulate(part.size for part in parts)):

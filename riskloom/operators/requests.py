@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.ledger import BALANCES, MONEY, TRANSACTION_TYPES, display_id, parse_display_id
 from riskloom.functions.numbers import is_finite
 from riskloom.functions.sql import names_of_true, one_of
-from riskloom.functions.strict_json import is_absent, json_number, json_string, with_json_object
+from riskloom.functions.strict_json import json_number, json_string, with_json_object
 from riskloom.operators.joins import lookup_join
 from riskloom.sources.scratch import Staged, materialise
 
@@ -13,9 +13,10 @@ MAX_ID_LENGTH = 64
 ACCEPTED_COLUMNS = ("request_id", "received_at", "transaction_ref", "type", *MONEY)
 REJECTED_COLUMNS = ("request_id", "received_at", "body", "problems")
 
+_WITHOUT_ID = "from_json(body, 'transaction_id string').transaction_id IS NULL"
 # What each field of a request must satisfy, in the order in which faults are reported.
 _REQUIREMENTS = {
-    "transaction_id": f"without_id OR length(transaction_ref) <= {MAX_ID_LENGTH}",
+    "transaction_id": f"length(transaction_ref) <= {MAX_ID_LENGTH} OR {_WITHOUT_ID}",
     "type": one_of("type", TRANSACTION_TYPES),
     "amount": f"amount > 0 AND {is_finite('amount')}",
     **{name: f"{name} >= 0 AND {is_finite(name)}" for name in BALANCES},
@@ -28,14 +29,13 @@ def check_requests(requests: DataFrame) -> DataFrame:
     typed = with_json_object(requests, "body", fields, "document").selectExpr(
         *requests.columns,
         "document IS NULL AS unreadable",
-        f"{is_absent('document.transaction_id')} AS without_id",
         f"{json_string('document.transaction_id')} AS transaction_ref",
         f"{json_string('document.type')} AS type",
         *(f"{json_number(f'document.{name}')} AS {name}" for name in MONEY),
     )
     faults = names_of_true({name: f"({test}) IS NOT TRUE" for name, test in _REQUIREMENTS.items()})
     return typed.selectExpr(
-        "* EXCEPT (unreadable, without_id)",
+        "* EXCEPT (unreadable)",
         f"IF(unreadable, array('body'), {faults}) AS problems",
         "size(problems) = 0 AS accepted",
     )

@@ -1,6 +1,8 @@
 """Slow, plain statements of what the distributed code must compute."""
 
 import math
+import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -70,3 +72,13 @@ def shapley_values(bundle: dict, features: dict) -> dict[str, float]:
                     len(used) - 1, len(subset)
                 )
     return values
+
+
+def term_bag(text: str, block: str) -> Counter:
+    if block == "word":
+        words = re.findall(r"\w{2,}", text.lower())
+        return Counter(words + [" ".join(pair) for pair in zip(words, words[1:])])
+    padded = [f" {word} " for word in text.lower().split()]
+    return Counter(
+        word[start : start + size] for word in padded for size in range(2, 6) for start in range(len(word) - size + 1)
+    )

@@ -89,7 +89,7 @@ def test_quantiles_are_exact_with_heavy_ties(spark, large_scale):
 
 def test_rows_are_numbered_without_gaps_across_partitions(spark, large_scale):
     rows = spark.range(3000).selectExpr("string(id % 3) AS file", "xxhash64(id) AS line")
-    numbered = sorted(ordering.number_rows(rows, ["file", "line"], "number").collect())
+    numbered = sorted(ordering.number_rows(ordering.in_order(rows, "file", "line"), "number").collect())
     assert [row.number for row in numbered] == list(range(1, 3001))
 
 
