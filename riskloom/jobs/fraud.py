@@ -166,7 +166,7 @@ def _save_bundle(store: Store, bundle: FraudBundle, held_out: DataFrame, areas:
             "metrics": figures,
         }
     )
-    store.write(BUNDLE, bundle.to_table(store.spark).selectExpr("*", f"{literal(metadata)} AS metadata"))
+    store.write(BUNDLE, replace(bundle, metadata=metadata).to_table(store.spark))
     store.write_document(BUNDLE_METADATA, metadata)
 
 

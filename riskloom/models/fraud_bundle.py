@@ -59,6 +59,7 @@ class FraudBundle:
     high_boundary: float | None = None
     link: str = "logit"
     scope: tuple[str, ...] = MODEL_TYPES
+    metadata: str | None = None
 
     @classmethod
     def from_table(cls, bundles: DataFrame, model_version: str | None = None) -> "FraudBundle":
@@ -81,6 +82,7 @@ class FraudBundle:
             high_boundary=row["high_boundary"],
             link=row.get("link") or cls.link,
             scope=tuple(row.get("scope") or cls.scope),
+            metadata=row.get("metadata"),
         )
 
     def to_table(self, spark: SparkSession) -> DataFrame:
@@ -96,6 +98,7 @@ class FraudBundle:
             "nodes": pa.ListArray.from_arrays([0, len(nodes)], nodes),
             "link": [self.link],
             "scope": [list(self.scope)],
+            "metadata": pa.array([self.metadata], pa.string()),
         }
         return spark.createDataFrame(pa.table(columns))
 

@@ -87,12 +87,18 @@ class TreeEnsemble:
         times the integral, over t from 0 to 1, of the other features' factors blended by t. The
         integrand is a polynomial, so Gauss-Legendre quadrature gives it exactly.
         """
-        values = np.zeros(rows.shape)
+        values = np.zeros((self.width, len(rows)))
         for value, path in self._leaves(root, rows):
-            if path:
-                shares = np.array([share for share, _ in path.values()])[:, None]
-                gains = np.array([passes for _, passes in path.values()]) - shares
-                factors = shares + gains * points[:, None, None]
-                others = (weights[:, None, None] * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
-                values[:, list(path)] += value * (gains * others).T
-        return values
+            if not path:
+                continue
+            # All that matters of a row is which features let it pass, so each such pattern is worked out once.
+            pattern_of_row = sum(passes * (1 << bit) for bit, (_, passes) in enumerate(path.values()))
+            patterns = np.flatnonzero(np.bincount(pattern_of_row))
+            shares = np.array([share for share, _ in path.values()])[:, None]
+            gains = (patterns >> np.arange(len(path))[:, None] & 1) - shares
+            factors = shares + gains * points[:, None, None]
+            others = (weights[:, None, None] * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
+            by_pattern = np.empty((len(path), 1 << len(path)))
+            by_pattern[:, patterns] = value * gains * others
+            values[list(path)] += by_pattern.take(pattern_of_row, axis=1)
+        return np.ascontiguousarray(values.T)

@@ -67,6 +67,8 @@ def scores_by_system(table: DataFrame, keys: Sequence[str], systems: Mapping[tup
 
 
 def risk_level(score: str, bundle: FraudBundle) -> str:
+    if None in (bundle.medium_boundary, bundle.high_boundary):
+        raise ValueError(f"The model '{bundle.model_version}' has no risk boundaries yet. Finalise it first.")
     return graded(score, literal(bundle.medium_boundary), literal(bundle.high_boundary), RISK_LEVELS)
 
 

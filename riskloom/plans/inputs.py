@@ -8,9 +8,10 @@ from riskloom.models.fraud_bundle import FraudBundle
 from riskloom.models.prompt_bundle import PromptBundle
 from riskloom.operators import cleaning, corpus, evaluation, explanations, requests, scoring
 from riskloom.operators.frames import union_all, use_all_cores
+from riskloom.sources.prompt_sets import read_prompt_sets
 from riskloom.sources.scratch import materialise
 from riskloom.sources.store import Store
-from riskloom.sources.tables import read_table, table_paths
+from riskloom.sources.tables import read_table
 
 # The models in use, unless a plan's `model` names another: a version in the bundle table, or the
 # path of a training job's output folder.
@@ -55,8 +56,8 @@ def prompt_model(spark: SparkSession, data_dir: str, model: str) -> PromptBundle
 
 def prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both labelled prompt sets in one shape."""
-    table_paths(spark, data_dir, *corpus.PROMPT_SETS)
-    return union_all(corpus.as_prompts(read_table(spark, data_dir, source), source) for source in corpus.PROMPT_SETS)
+    sets = read_prompt_sets(spark, data_dir, corpus.PROMPT_SETS)
+    return union_all(corpus.as_prompts(rows, source) for source, rows in sets.items())
 
 
 def kept_prompts(spark: SparkSession, data_dir: str) -> DataFrame:

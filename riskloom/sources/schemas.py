@@ -42,7 +42,7 @@ TABLES = {
         features array<struct<name string, label string, mean double, scale double, weight double>>,
         nodes array<struct<tree_id int, node_id int, feature string, threshold double,
                            left_id int, right_id int, leaf_value double, cover double>>,
-        link string, scope array<string>""",
+        link string, scope array<string>, metadata string""",
     "case_drafts": """
         case_id bigint, transaction_id bigint, type string, amount double, model_version string,
         shown_score double, shown_level string, factors array<struct<feature string, contribution double>>,
@@ -57,8 +57,10 @@ TABLES = {
         model_version string, b_safe double, b_injection double, b_jailbreak double,
         review_threshold double, flag_threshold double,
         terms array<struct<block string, term string, idf double,
-                           w_safe double, w_injection double, w_jailbreak double>>""",
+                           w_safe double, w_injection double, w_jailbreak double>>,
+        metadata string""",
 }
 
-# A bundle without these is a log-odds model of transfers and cash-outs.
-OPTIONAL_COLUMNS = {"fraud_bundles": ("link", "scope")}
+# A fraud bundle without `link` and `scope` is a log-odds model of transfers and cash-outs.
+# `metadata` is JSON on how a model was trained and how well it did.
+OPTIONAL_COLUMNS = {"fraud_bundles": ("link", "scope", "metadata"), "prompt_bundles": ("metadata",)}

@@ -14,13 +14,11 @@ from riskloom.sources.schemas import OPTIONAL_COLUMNS, TABLES
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
 
-def table_paths(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
-    """Where the named tables lie. Fails with a list of all that are absent."""
-    paths = [f"{str(data_dir).rstrip('/')}/{name}.parquet" for name in names]
-    absent = [name for name, path in zip(names, paths) if not files.exists(spark, path)]
-    if absent:
-        raise MissingInputError(f"{data_dir} lacks the input tables: {', '.join(absent)}")
-    return paths
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    path = f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    if not files.exists(spark, path):
+        raise MissingInputError(f"{data_dir} lacks the input table {name}.")
+    return path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,17 +27,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     require_columns(stored, [column for column in declared.names if column not in OPTIONAL_COLUMNS.get(name, ())])
     if set(stored.dtypes) >= {(field.name, field.dataType.simpleString()) for field in declared}:
         return stored if stored.columns == declared.names else stored.selectExpr(*declared.names)
-    return spark.read.schema(declared).parquet(*table_paths(spark, data_dir, name))
+    return spark.read.schema(declared).parquet(table_path(spark, data_dir, name))
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns that its files really have."""
-    return spark.read.parquet(*table_paths(spark, data_dir, name))
+    return spark.read.parquet(table_path(spark, data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of its files, under its declared schema."""
-    (path,) = table_paths(spark, data_dir, name)
+    path = table_path(spark, data_dir, name)
     if files_per_batch:
         pace = {"maxFilesPerTrigger": files_per_batch}
     else:

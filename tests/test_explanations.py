@@ -2,7 +2,11 @@
 
 import json
 import math
+import pickle
 import re
+import subprocess
+import sys
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -13,8 +17,10 @@ from riskloom.functions.wording import SCORE_CAVEAT
 from riskloom.jobs import reports
 from riskloom.jobs.fraud import load_model
 from riskloom.operators.model_table import model_table
-from riskloom.plans import fraud_scoring, fraud_training
+from riskloom.operators.scoring import score_payments
+from riskloom.plans import fraud_scoring, fraud_training, inputs
 from riskloom.plans.dashboard import build_report_bundle
+from riskloom.session import _WithItsClasses
 from tests import brute_force
 from tests.builders import frame, fraud_bundles, payment
 from tests.comparison import STATEMENTS, assert_same_rows, run_sql
@@ -122,6 +128,20 @@ def test_an_absent_model_fails_clearly(spark, odd_dir):
         fraud_scoring.score_ledger(spark, odd_dir, model="v9")
 
 
+def test_a_model_without_boundaries_does_not_call_everything_low(spark, odd_dir):
+    unfinished = replace(inputs.fraud_model(spark, odd_dir, inputs.TREE_MODEL), high_boundary=None)
+    with pytest.raises(ValueError, match="no risk boundaries"):
+        score_payments(frame(spark, "ledger_rows", [payment()]), unfinished)
+
+
+def test_a_broadcast_model_works_where_the_library_is_not_installed(spark, odd_dir, tmp_path):
+    sent = pickle.dumps(_WithItsClasses(inputs.fraud_model(spark, odd_dir, inputs.TREE_MODEL).trees))
+    script = "import pickle, sys; sys.modules['riskloom'] = None; print(pickle.load(sys.stdin.buffer).expected_sum())"
+    printed = subprocess.run([sys.executable, "-c", script], input=sent, cwd=tmp_path, capture_output=True, check=True)
+    bundle = fraud_bundles()[0]
+    assert float(printed.stdout) + bundle["intercept"] == pytest.approx(brute_force.expected_margin(bundle, {}))
+
+
 def test_a_second_refresh_leaves_the_same_reports(spark, odd_dir, store):
     first = build_report_bundle(spark, odd_dir, store.root).collect()
     sizes = dict(build_report_bundle(spark, odd_dir, store.root).collect())
