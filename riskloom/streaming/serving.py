@@ -1,5 +1,6 @@
 """Streams that apply and watch the saved models."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from riskloom.models.prompt_bundle import PromptBundle
 from riskloom.operators import monitoring, scoring, screening
 from riskloom.operators.frames import aggregate
 from riskloom.operators.requests import REJECTED_COLUMNS, check_requests
+from riskloom.sources.scratch import materialise
 from riskloom.sources.store import Store
 from riskloom.streaming import runner
 from riskloom.streaming.batch_log import BatchLog
@@ -50,6 +52,8 @@ class PromptScreening:
         self.hourly = BatchLog(store, "hourly_actions", figures, key=self.HOUR)
 
     def start(self, requests: DataFrame, model: PromptBundle, interval: str | None = None) -> list[StreamingQuery]:
+        # The stream keeps its own copy of the terms, whatever happens to the bundle table meanwhile.
+        model = replace(model, terms=materialise(model.terms))
         new = runner.first_arrivals(requests, ["request_id"])
         return [runner.start(new, self._store, "prompt_screening", partial(self._take, model), interval)]
 
