@@ -19,8 +19,6 @@ BATCHES_PER_MERGE = 100
 # The trail's per-hop tables are folded into one whenever there are this many.
 HOPS_PER_FOLD = 8
 
-_LINK = "account string, parent string"
-
 
 def _merge_nearby_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the links that a task holds by as few as connect the same accounts: each to the smallest it reaches."""
@@ -70,7 +68,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("a != b").selectExpr("greatest(a, b) AS account", "least(a, b) AS parent")
     with ExitStack() as last_pass:
         while True:
-            merged = Staged(links.distinct().mapInArrow(_merge_nearby_links, _LINK).distinct())
+            merged = Staged(links.distinct().mapInArrow(_merge_nearby_links, links.schema).distinct())
             last_pass.close()
             if _are_stars(merged.rows):
                 return merged.rows
