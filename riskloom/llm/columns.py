@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 from riskloom.llm.arrays import slices
 
 TEXT = "coalesce(text, '')"
+ROW_KEY = ["_id", "_text_hash"]
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add a key that is never null and that only repeated rows share, so that odd ids cannot mix texts up."""
+    parts = "coalesce(bigint(doc_id), xxhash64(text))", "hash(text)"
+    return docs.withColumns(dict(zip(ROW_KEY, map(F.expr, parts))))
 
 
 def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:

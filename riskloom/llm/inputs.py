@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.llm.quality_features import with_features
 from riskloom.operators.frames import use_all_cores
+from riskloom.sources.scratch import Staged
 from riskloom.sources.tables import read_as_stored, require_columns
 
 # Spark's own bound suits short rows. With documents, it makes each task hold several copies of 64 MB outside the heap.
@@ -26,3 +28,12 @@ def read_columns(spark: SparkSession, data_dir: str, table: str, *columns: str)
 def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `doc_id` and `text` of all documents."""
     return for_text_work(read_columns(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `doc_id` and quality `features` of all documents, computed once."""
+    return Staged(with_features(read_texts(spark, data_dir)).drop("text")).rows
+
+
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_columns(spark, data_dir, "labels", "doc_id", "quality")

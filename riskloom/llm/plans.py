@@ -2,9 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.sql import literals
-from riskloom.llm import quality_rules, substring_dedup, suffix_array_dedup
-from riskloom.llm.inputs import read_texts
+from riskloom.functions.sql import literal, literals
+from riskloom.llm import bpe, near_dedup, packing, quality_classifier, quality_rules, substring_dedup, suffix_array_dedup
+from riskloom.llm.inputs import read_columns, read_features, read_labels, read_texts
+from riskloom.llm.minhash import MinHash
+from riskloom.llm.url_filter import UrlRule, judge_urls
+from riskloom.operators.frames import use_all_cores
+
+END_OF_DOCUMENT_ID = 1
+HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+# What is not a page's own text: scripts, styles, navigation, comments, tags and character references.
+_MARKUP = r"(?is)<(script|style|nav)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&(?!amp;)#?\w+;"
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +49,43 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         "array_join(failed_rules, ',') AS failed_rules",
     )
+
+
+def quality_score_report(spark: SparkSession, data_dir: str, max_pairs: int = quality_classifier.MAX_PAIRS) -> DataFrame:
+    """Per document, its learnt quality score. A third of the labels is held out, so that the scores can be judged."""
+    featured = read_features(spark, data_dir)
+    model = quality_classifier.train(featured, read_labels(spark, data_dir).where(f"NOT {HELD_OUT}"), max_pairs=max_pairs)
+    scored = quality_classifier.with_scores(featured, model)
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "int(kept) AS predicted")
+
+
+def tokenisation_report(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Per document, its number of tokens, with digests of their ids and of the text that these decode to."""
+    codec = bpe.BytePairCodec(tokenizer)
+    return bpe.decode_documents(bpe.encode_documents(read_texts(spark, data_dir), codec), codec).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(decoded_text, 256) AS decoded_sha256",
+    )
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str, percent: int = 85) -> DataFrame:
+    """Per document, its group of near duplicates, and whether it is the one to keep."""
+    return near_dedup.near_duplicate_groups(read_texts(spark, data_dir), MinHash(percent))
+
+
+def packing_report(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Per piece of a document, its place in a training sequence of 2,048 tokens and a checksum of its ids."""
+    pieces = packing.cut_documents(read_texts(spark, data_dir), bpe.BytePairCodec(tokenizer), END_OF_DOCUMENT_ID)
+    return packing.place_pieces(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"))
+
+
+def url_verdict_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, whether its URL is allowed. A page counts against its host if its text fails the quality rules."""
+    pages = read_columns(spark, data_dir, "pages", "page_id", "url", "html")
+    page_text = f"replace(regexp_replace(html, {literal(_MARKUP)}, ' '), '&amp;', '&')"
+    fetched = use_all_cores(pages.where("html IS NOT NULL"))
+    outcomes = fetched.selectExpr("url", f"NOT {quality_rules.compile_rules(page_text)}.kept AS is_bad")
+    judged = judge_urls(pages.drop("html"), outcomes, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_share", "bad_share_bound")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.anchors import AnchorScanner, gram_lengths
 from riskloom.llm.arrays import as_lists, changes, flat, offsets_of, owners, ranges, slices
-from riskloom.llm.columns import TEXT, text_function, with_fields
+from riskloom.llm.columns import ROW_KEY, TEXT, text_function, with_fields, with_row_key
 from riskloom.operators.frames import aggregate
 from riskloom.operators.joins import PROBE_FRACTION
 
@@ -33,8 +33,6 @@ MAX_CROWDED_ANCHORS = 1_000_000
 # How many different values a task remembers in order to hold back surplus copies.
 REMEMBERED_VALUES = 1 << 16
 
-# Rows that agree in both parts of this key are copies, so neither null nor repeated ids mix texts up.
-_KEY = {"_id": "coalesce(bigint(doc_id), xxhash64(text))", "_text_hash": "hash(text)"}
 _PLACE = "_id long, _text_hash int, start long"
 
 
@@ -79,11 +77,11 @@ def _stretches(keyed: DataFrame, search: RepeatSearch, crowded: np.ndarray) -> D
         scanner, surplus = AnchorScanner(search.window, crowded), _SurplusCopies()
         for docs in (batch[rows] for batch in batches for rows in slices(batch["text"])):
             for found in scanner.scan(*search.symbols(docs["text"])):
-                columns = {name: docs[name].take(found.row) for name in _KEY} | found._asdict()
+                columns = {name: docs[name].take(found.row) for name in ROW_KEY} | found._asdict()
                 yield pa.record_batch(columns | {"surplus": surplus.among(found.anchor.tolist())}).drop_columns("row")
 
     # The fixed order makes a task that is run again hold back the same copies.
-    texts = keyed.selectExpr(*_KEY, f"{TEXT} AS text").sortWithinPartitions(*_KEY)
+    texts = keyed.selectExpr(*ROW_KEY, f"{TEXT} AS text").sortWithinPartitions(*ROW_KEY)
     return texts.mapInArrow(scan, f"{_PLACE}, windows long, anchor long, variant long, periodic boolean, surplus boolean")
 
 
@@ -105,7 +103,7 @@ def _suspect_stretches(stretches: DataFrame) -> DataFrame:
     salted = stretches.selectExpr("*", "IF(surplus, hash(_id, start) | 1, 0) AS salt")
     counted = salted.selectExpr("*", "count(*) OVER (PARTITION BY anchor, salt) AS sharing")
     suspects = counted.where("sharing > 1 OR salt != 0 OR periodic")
-    return aggregate(suspects, list(_KEY), "collect_list(struct(start, windows, anchor)) AS _stretches")
+    return aggregate(suspects, ROW_KEY, "collect_list(struct(start, windows, anchor)) AS _stretches")
 
 
 def _excerpts(documents: DataFrame, suspects: DataFrame, search: RepeatSearch) -> DataFrame:
@@ -120,17 +118,17 @@ def _excerpts(documents: DataFrame, suspects: DataFrame, search: RepeatSearch) -
             content = search.excerpts(docs["_text"], rows, start, windows + search.window - 1)
             content = pc.if_else(surplus.among(content.to_pylist()), None, content)
             columns = {"start": start, "windows": windows, "anchor": anchor, "content": content}
-            yield pa.record_batch({name: docs[name].take(rows) for name in _KEY} | columns)
+            yield pa.record_batch({name: docs[name].take(rows) for name in ROW_KEY} | columns)
 
     # No column is left out here, so that this join and the final one read the same shuffle of the documents.
-    wanted = documents.join(suspects.hint("shuffle_hash"), list(_KEY))
+    wanted = documents.join(suspects.hint("shuffle_hash"), ROW_KEY)
     wanted = wanted.withColumns({"_text": F.expr(TEXT), "_stretches": F.sort_array("_stretches")}).drop("text")
-    return wanted.sortWithinPartitions(*_KEY).mapInArrow(fetch, f"{_PLACE}, windows long, anchor long, content binary")
+    return wanted.sortWithinPartitions(*ROW_KEY).mapInArrow(fetch, f"{_PLACE}, windows long, anchor long, content binary")
 
 
 def _span_rows(excerpts: pa.RecordBatch, first: np.ndarray | int, windows: np.ndarray, window: int) -> pa.RecordBatch:
     spans = {"start": excerpts["start"].to_numpy() + first, "length": windows + window - 1}
-    return pa.record_batch({name: excerpts[name] for name in _KEY} | spans)
+    return pa.record_batch({name: excerpts[name] for name in ROW_KEY} | spans)
 
 
 def _search_shard(shard: pa.RecordBatch, search: RepeatSearch) -> pa.RecordBatch:
@@ -178,13 +176,13 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     """Add the columns that `search` makes of each text and the spans covered by its repeated windows."""
     if search.window < 1:
         raise ValueError("A window must hold at least one unit of text.")
-    keyed = docs.drop("_stretches", "_spans").withColumns({name: F.expr(value) for name, value in _KEY.items()})
+    keyed = with_row_key(docs.drop("_stretches", "_spans"))
     suspects = _suspect_stretches(_stretches(keyed, search, crowded_anchors(keyed, search)))
     spans = _repeated_spans(_excerpts(keyed, suspects, search), search)
-    listed = aggregate(spans, list(_KEY), "collect_list(struct(start, length)) AS _spans")
-    marked = keyed.join(listed.hint("shuffle_hash"), list(_KEY), "left")
+    listed = aggregate(spans, ROW_KEY, "collect_list(struct(start, length)) AS _spans")
+    marked = keyed.join(listed.hint("shuffle_hash"), ROW_KEY, "left")
     cut = text_function(search.cut, search.result_type)
-    return with_fields(marked, cut(F.expr(TEXT), "_spans")).drop(*_KEY, "_spans")
+    return with_fields(marked, cut(F.expr(TEXT), "_spans")).drop(*ROW_KEY, "_spans")
 
 
 def merge_spans(spans: pa.Array, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:

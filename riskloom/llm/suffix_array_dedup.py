@@ -12,9 +12,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import as_strings, bytes_of, changes, eight_bytes_at, offsets_of, ranges
-from riskloom.llm.columns import text_function
 from riskloom.llm.repeats import SPANS_TYPE, merge_spans, remove_repeats
 
 WINDOW_BYTES = 400
@@ -113,18 +113,13 @@ def remove_repeated_bytes(docs: DataFrame, window_bytes: int = WINDOW_BYTES) ->
     return remove_repeats(docs, SuffixArraySearch(window_bytes))
 
 
-def whole_characters(kept_bytes: Column | str, removed_spans: Column | str) -> Column:
-    """The kept bytes as text, without the characters of which a part was removed."""
-
-    def text_of(kept: bytes, spans: list[dict]) -> str:
-        cuts, removed = [0], 0
-        for span in spans:
-            cuts.append(span["start"] - removed)
-            removed += span["length"]
-        # Sections are decoded apart, or the remains of two characters could join into a third.
-        return "".join(kept[begin:end].decode(errors="ignore") for begin, end in zip(cuts, [*cuts[1:], None]))
-
-    def decode(kept: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(map(text_of, kept.to_pylist(), spans.to_pylist()), pa.string())
-
-    return text_function(decode, "string")(kept_bytes, removed_spans)
+def whole_characters() -> Column:
+    """For a result of `remove_repeated_bytes`, its `text` without the characters that lost any byte. Null stays null."""
+    # The sections between the spans shrink past continuation bytes, of which a character has at most three.
+    is_border = "substring(raw, at + 1, 1) NOT BETWEEN X'80' AND X'BF'"
+    after = f"filter(sequence(span.start + span.length, span.start + span.length + 3), at -> {is_border})[0]"
+    before = f"filter(sequence(span.start, span.start - 3), at -> {is_border})[0]"
+    begins = f"array_prepend(transform(removed_spans, span -> {after}), 0L)"
+    ends = f"array_append(transform(removed_spans, span -> {before}), n_bytes)"
+    sections = f"zip_with({begins}, {ends}, (begin, end) -> string(substring(raw, begin + 1, end - begin)))"
+    return F.expr(f"IF(n_removed = 0, text, transform(array(binary(text)), raw -> array_join({sections}, ''))[0])")

@@ -93,7 +93,7 @@ def test_a_repeat_one_word_short_of_a_window_stays(spark):
 def test_characters_that_lose_a_byte_are_dropped_from_the_text(spark):
     # "é" and "©" end in the same byte, and "ä" and "ö" begin with the same.
     cut = remove_repeated_bytes(frame(spark, [(1, "1é-shared-ä2"), (2, "3©-shared-ö4")]), 8)
-    assert_same_rows(cut.select("n_removed", whole_characters("kept_bytes", "removed_spans")), [(10, "12"), (10, "34")])
+    assert_same_rows(cut.select("n_removed", whole_characters()), [(10, "12"), (10, "34")])
 
 
 def test_documents_are_shuffled_once(spark, data_dir):
