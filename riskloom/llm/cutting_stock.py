@@ -43,54 +43,59 @@ def _largest_first(available: np.ndarray) -> np.ndarray:
     return pattern
 
 
-def _first_basis(demand: np.ndarray) -> np.ndarray:
-    """Greedy patterns, each of which uses up one size, so that they are independent and meet the demand."""
-    left, is_open, basis = demand.astype(float), demand > 0, []
-    while is_open.any():
-        pattern = _largest_first(is_open * len(demand))
-        used = np.flatnonzero(pattern)
-        scarcest = used[np.argmin(left[used] / pattern[used])]
-        left -= pattern * (left[scarcest] / pattern[scarcest])
-        is_open[scarcest] = False
-        basis.append(pattern)
-    return np.array(basis, float)
+class _Basis:
+    """One pattern per demanded size, with the `amounts` of bins that meet the demand and the sizes' dual `prices`.
+
+    It starts with a bin for every item, and keeps its inverse current as in the revised simplex method.
+    """
+
+    def __init__(self, demand: np.ndarray):
+        self.sizes = np.flatnonzero(demand)
+        self.patterns, self._inverse = np.eye(len(demand))[self.sizes], np.eye(len(self.sizes))
+        self.amounts, self.prices = demand[self.sizes].astype(float), (demand > 0).astype(float)
+
+    def worth(self, patterns: np.ndarray) -> np.ndarray:
+        return np.einsum("...s,s", patterns, self.prices)
+
+    def enter(self, pattern: np.ndarray) -> int:
+        """Cut as many bins to `pattern` as possible, and return the place of the pattern that this displaces."""
+        held = np.flatnonzero(pattern[self.sizes])
+        direction = (self._inverse[:, held] * pattern[self.sizes[held]]).sum(axis=1)
+        shrinking = np.flatnonzero(direction > _TOLERANCE)
+        leaving = shrinking[np.argmin(self.amounts[shrinking] / direction[shrinking])]
+
+        step, pivot_row = self.amounts[leaving] / direction[leaving], self._inverse[leaving] / direction[leaving]
+        moved = np.flatnonzero(np.abs(direction) > _TOLERANCE)
+        self._inverse[moved] -= np.outer(direction[moved], pivot_row)
+        self.amounts = np.maximum(self.amounts - step * direction, 0)
+        self.prices[self.sizes] -= (self.worth(pattern) - 1) * pivot_row
+        self.patterns[leaving], self.amounts[leaving], self._inverse[leaving] = pattern, step, pivot_row
+        return leaving
 
 
 def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, and the fractional numbers of bins cut to them, that meet a non-empty demand with the fewest bins.
 
-    This is the revised simplex method. Its dual prices go to the knapsack, which offers for each
-    size the dearest pattern that holds it, and a pattern priced above one bin enters the basis.
+    Greedy patterns make the first basis. Then its dual prices go to the knapsack, which offers for
+    each size the dearest pattern that holds it, and patterns worth more than one bin enter.
     """
-    sizes, capacity = np.flatnonzero(demand), len(demand) - 1
-    basis = _first_basis(demand)
-    inverse = np.linalg.inv(basis[:, sizes].T)
-    amounts, prices = np.maximum(inverse @ demand[sizes], 0), np.zeros(len(demand))
-    prices[sizes] = inverse.sum(axis=0)
-    lower_bound, offered = sizes @ demand[sizes] / capacity, basis[:0]
+    basis, capacity, is_unpacked = _Basis(demand), len(demand) - 1, demand > 0
+    sizes = basis.sizes
+    while is_unpacked.any():
+        is_unpacked[sizes[basis.enter(_largest_first(is_unpacked * capacity))]] = False
 
+    lower_bound, offered = (sizes * demand[sizes]).sum() / capacity, basis.patterns[:0]
     for _ in range(MAX_PIVOTS_PER_SIZE * len(sizes)):
-        worth = offered @ prices
+        worth = basis.worth(offered)
         if worth.max(initial=0) <= 1 + OPTIMALITY_GAP:
-            offered = best_patterns(prices)[capacity - sizes]
+            offered = best_patterns(basis.prices)[capacity - sizes]
             offered[np.arange(len(sizes)), sizes] += 1
-            worth = offered @ prices
-            lower_bound = max(lower_bound, amounts.sum() / worth.max())
-        if amounts.sum() <= lower_bound * (1 + OPTIMALITY_GAP):
+            worth = basis.worth(offered)
+            lower_bound = max(lower_bound, basis.amounts.sum() / worth.max())
+        if basis.amounts.sum() <= lower_bound * (1 + OPTIMALITY_GAP):
             break
-        entering = offered[worth.argmax()]
-        held = np.flatnonzero(entering[sizes])
-        direction = inverse[:, held] @ entering[sizes[held]]
-        shrinking = np.flatnonzero(direction > _TOLERANCE)
-        leaving = shrinking[np.argmin(amounts[shrinking] / direction[shrinking])]
-
-        step, pivot_row = amounts[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-        moved = np.flatnonzero(np.abs(direction) > _TOLERANCE)
-        inverse[moved] -= np.outer(direction[moved], pivot_row)
-        amounts = np.maximum(amounts - step * direction, 0)
-        prices[sizes] -= (worth.max() - 1) * pivot_row
-        basis[leaving], amounts[leaving], inverse[leaving] = entering, step, pivot_row
-    return basis.astype(np.int64), amounts
+        basis.enter(offered[worth.argmax()])
+    return basis.patterns.astype(np.int64), basis.amounts
 
 
 def plan_cuts(demand: np.ndarray) -> list[Cut]:
