@@ -73,6 +73,10 @@ def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def sections(data: bytes, begins: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    return [data[begin:end] for begin, end in zip(begins.tolist(), ends.tolist())]
+
+
 def eight_bytes_at(data: np.ndarray, dtype: str) -> np.ndarray:
     """For each position, the eight bytes from there on as one number, with zeros beyond the end."""
     return np.ndarray(len(data), dtype, np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))

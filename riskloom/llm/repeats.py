@@ -7,11 +7,12 @@ Sending each suffix to a task would multiply the corpus by the length of a windo
 2. The text of the other stretches is fetched and dealt out by anchor. Equal windows now share a shard.
 3. A suffix index of each shard tells exactly which windows repeat, and their spans go back to the documents.
 
-The documents are shuffled once. Mass copies do not pile up, since a task forwards at most two copies
-of anything to the same place: two prove a repeat as well as a million.
+The documents are shuffled once. Mass copies do not pile up, since a task forwards only the first few
+copies of anything to the same place: two prove a repeat as well as a million.
 """
 
-from collections.abc import Iterable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from typing import Protocol
 
 import numpy as np
@@ -30,11 +31,13 @@ SPANS_TYPE = "array<struct<start: long, length: long>>"
 # An anchor with about this many different stretches is crowded. Both numbers affect balance only, never a result.
 CROWDED_VARIANTS = 500
 MAX_CROWDED_ANCHORS = 1_000_000
-# How many different values a task remembers in order to hold back surplus copies.
-REMEMBERED_VALUES = 1 << 16
+# How much a task remembers in order to hold back surplus copies.
+REMEMBERED_BYTES = 16 << 20
 
 _PLACE = "_id long, _text_hash int, start long"
 
+Excerpter = Callable[[np.ndarray, np.ndarray, np.ndarray], list[bytes]]
+
 
 class RepeatSearch(Protocol):
     """A unit of text, such as the word or the byte, with an exact index of windows of `window` units."""
@@ -46,8 +49,8 @@ class RepeatSearch(Protocol):
     def symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """An unsigned number per unit, equal for equal units, and the texts' offsets."""
 
-    def excerpts(self, texts: pa.Array, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        """The given ranges of units, as binary values."""
+    def excerpter(self, texts: pa.Array) -> Excerpter:
+        """A function that spells out ranges of units, given by the rows of their texts, their starts and their lengths."""
 
     def repeated(self, excerpts: pa.Array, copies: np.ndarray) -> np.ndarray:
         """Per window of each distinct excerpt in turn, whether it occurs twice or more, counting `copies`."""
@@ -60,29 +63,43 @@ class _SurplusCopies:
     """Recognises the third and later copies of a value in a stream, with bounded memory."""
 
     def __init__(self):
-        self._seen = {}
+        self._seen, self._size = {}, 0
 
     def among(self, values: Iterable) -> np.ndarray:
-        if len(self._seen) > REMEMBERED_VALUES:
-            self._seen.clear()
+        if self._size > REMEMBERED_BYTES:
+            self._seen, self._size = {}, 0
         seen, surplus = self._seen, []
         for value in values:
             seen[value] = copies = seen.get(value, 0) + 1
             surplus.append(copies > 2)
+            if copies == 1:
+                self._size += sys.getsizeof(value)
         return np.array(surplus, bool)
 
 
 def _stretches(keyed: DataFrame, search: RepeatSearch, crowded: np.ndarray) -> DataFrame:
+    """All stretches. `surplus_anchor` and `surplus_text` say that the task has passed the same on twice already."""
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner, surplus = AnchorScanner(search.window, crowded), _SurplusCopies()
+        scanner, anchors, texts = AnchorScanner(search.window, crowded), _SurplusCopies(), _SurplusCopies()
         for docs in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+            spell = search.excerpter(docs["text"])
             for found in scanner.scan(*search.symbols(docs["text"])):
-                columns = {name: docs[name].take(found.row) for name in ROW_KEY} | found._asdict()
-                yield pa.record_batch(columns | {"surplus": surplus.among(found.anchor.tolist())}).drop_columns("row")
-
+                common, lengths = anchors.among(found.anchor.tolist()), found.windows + search.window - 1
+                copied = common.copy()
+                copied[common] = texts.among(spell(found.row[common], found.start[common], lengths[common]))
+                # Successive copies travel as one row, however often a text repeats itself.
+                rows = np.flatnonzero(~copied | changes(copied) | changes(found.row))
+                columns = found._asdict() | {"surplus_anchor": common, "surplus_text": copied}
+                columns = {name: column[rows] for name, column in columns.items()}
+                columns["windows"] = np.add.reduceat(found.windows, rows)
+                keys = docs.select(ROW_KEY).take(columns.pop("row"))
+                yield pa.record_batch(dict(zip(ROW_KEY, keys.columns)) | columns)
+
+    flags = "periodic boolean, surplus_anchor boolean, surplus_text boolean"
     # The fixed order makes a task that is run again hold back the same copies.
-    texts = keyed.selectExpr(*ROW_KEY, f"{TEXT} AS text").sortWithinPartitions(*ROW_KEY)
-    return texts.mapInArrow(scan, f"{_PLACE}, windows long, anchor long, variant long, periodic boolean, surplus boolean")
+    ordered = keyed.selectExpr(*ROW_KEY, f"{TEXT} AS text").sortWithinPartitions(*ROW_KEY)
+    return ordered.mapInArrow(scan, f"{_PLACE}, windows long, anchor long, variant long, {flags}")
 
 
 def crowded_anchors(keyed: DataFrame, search: RepeatSearch) -> np.ndarray:
@@ -100,30 +117,29 @@ def crowded_anchors(keyed: DataFrame, search: RepeatSearch) -> np.ndarray:
 
 def _suspect_stretches(stretches: DataFrame) -> DataFrame:
     """Per document, the stretches that share their anchor with another or with themselves."""
-    salted = stretches.selectExpr("*", "IF(surplus, hash(_id, start) | 1, 0) AS salt")
+    salted = stretches.selectExpr("*", "IF(surplus_anchor, hash(_id, start) | 1, 0) AS salt")
     counted = salted.selectExpr("*", "count(*) OVER (PARTITION BY anchor, salt) AS sharing")
     suspects = counted.where("sharing > 1 OR salt != 0 OR periodic")
-    return aggregate(suspects, ROW_KEY, "collect_list(struct(start, windows, anchor)) AS _stretches")
+    return aggregate(suspects, ROW_KEY, "collect_list(struct(start, windows, anchor, surplus_text)) AS _stretches")
 
 
 def _excerpts(documents: DataFrame, suspects: DataFrame, search: RepeatSearch) -> DataFrame:
     """The suspect stretches with their `content`, which is null for a surplus copy."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        surplus = _SurplusCopies()
         for docs in (batch[rows] for batch in batches for rows in slices(batch["_text"])):
             stretches, offsets = flat(docs["_stretches"])
-            start, windows, anchor = (field.to_numpy() for field in stretches.flatten())
+            start, windows, anchor, copied = (field.to_numpy(zero_copy_only=False) for field in stretches.flatten())
             rows = owners(offsets)
-            content = search.excerpts(docs["_text"], rows, start, windows + search.window - 1)
-            content = pc.if_else(surplus.among(content.to_pylist()), None, content)
+            spelt = search.excerpter(docs["_text"])(rows, start, (windows + search.window - 1) * ~copied)
+            content = pa.array(spelt, pa.binary(), mask=copied)
             columns = {"start": start, "windows": windows, "anchor": anchor, "content": content}
             yield pa.record_batch({name: docs[name].take(rows) for name in ROW_KEY} | columns)
 
     # No column is left out here, so that this join and the final one read the same shuffle of the documents.
     wanted = documents.join(suspects.hint("shuffle_hash"), ROW_KEY)
-    wanted = wanted.withColumns({"_text": F.expr(TEXT), "_stretches": F.sort_array("_stretches")}).drop("text")
-    return wanted.sortWithinPartitions(*ROW_KEY).mapInArrow(fetch, f"{_PLACE}, windows long, anchor long, content binary")
+    wanted = wanted.withColumn("_text", F.expr(TEXT)).drop("text")
+    return wanted.mapInArrow(fetch, f"{_PLACE}, windows long, anchor long, content binary")
 
 
 def _span_rows(excerpts: pa.RecordBatch, first: np.ndarray | int, windows: np.ndarray, window: int) -> pa.RecordBatch:

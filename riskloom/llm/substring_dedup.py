@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from riskloom.llm.arrays import as_lists, changes, hash_strings, offsets_of, ranges, words_of
-from riskloom.llm.repeats import SPANS_TYPE, merge_spans, remove_repeats
+from riskloom.llm.arrays import as_lists, changes, hash_strings, offsets_of, ranges, sections, words_of
+from riskloom.llm.repeats import SPANS_TYPE, Excerpter, merge_spans, remove_repeats
 
 WINDOW_WORDS = 35
 SUBTREE_LEAVES = 8_192
@@ -94,9 +94,11 @@ class SuffixTreeSearch:
         words, offsets = words_of(texts)
         return hash_strings(words), offsets
 
-    def excerpts(self, texts: pa.Array, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    def excerpter(self, texts: pa.Array) -> Excerpter:
         words, offsets = words_of(texts)
-        return _joined(words.take(ranges(offsets[rows] + starts, lengths)), offsets_of(lengths)).view(pa.binary())
+        spaced = _joined(words, np.array([0, len(words)])).view(pa.binary())[0].as_py() + b" "
+        at = offsets_of(pc.binary_length(words).to_numpy() + 1)
+        return lambda rows, starts, sizes: sections(spaced, at[offsets[rows] + starts], at[offsets[rows] + starts + sizes])
 
     def repeated(self, excerpts: pa.Array, copies: np.ndarray) -> np.ndarray:
         words, offsets = words_of(excerpts.view(pa.string()))

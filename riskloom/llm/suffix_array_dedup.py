@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import as_strings, bytes_of, changes, eight_bytes_at, offsets_of, ranges
-from riskloom.llm.repeats import SPANS_TYPE, merge_spans, remove_repeats
+from riskloom.llm.arrays import as_strings, bytes_of, changes, eight_bytes_at, offsets_of, ranges, sections
+from riskloom.llm.repeats import SPANS_TYPE, Excerpter, merge_spans, remove_repeats
 
 WINDOW_BYTES = 400
 # Whole buckets with about this many suffixes are refined in one step, after which their new pointers are in force.
@@ -82,10 +82,10 @@ class SuffixArraySearch:
     def symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return bytes_of(texts)
 
-    def excerpts(self, texts: pa.Array, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    def excerpter(self, texts: pa.Array) -> Excerpter:
         data, offsets = bytes_of(texts)
-        raw, begins = data.tobytes(), offsets[rows] + starts
-        return pa.array([raw[begin:end] for begin, end in zip(begins.tolist(), (begins + lengths).tolist())], "binary")
+        raw = data.tobytes()
+        return lambda rows, starts, sizes: sections(raw, offsets[rows] + starts, offsets[rows] + starts + sizes)
 
     def repeated(self, excerpts: pa.Array, copies: np.ndarray) -> np.ndarray:
         data, offsets = bytes_of(excerpts)

@@ -4,7 +4,12 @@ import random
 from collections.abc import Iterable
 
 import pyarrow as pa
+from hypothesis import settings
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
+
+examples = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 
 _SYLLABLES = "ka lo mi ren tus va el or pan dri su bé ño ül".split()
 _FUNCTION_WORDS = "the of and to in is that with".split()
@@ -23,6 +28,9 @@ ODD_TEXTS = [
     "a" * 3_001,
     "ha " * 500,
 ]
+# Parts that change how their neighbours are normalised or split.
+TRICKY_PARTS = [*"aeT'sl19.!<|Σİ漢🙂\u0301\u00a0\u2003\x1c\n\t     ", "the", "ing", "'re", "<|endoftext|>", "\r\n"]
+TRICKY_TEXT = st.lists(st.sampled_from(TRICKY_PARTS), max_size=25).map("".join)
 
 
 def prose(seed: int, n_words: int) -> str:
@@ -35,6 +43,27 @@ def prose(seed: int, n_words: int) -> str:
     return "".join(words).strip()
 
 
+def junk(seed: int) -> str:
+    """Prose spoilt in one of four ways: with symbols, in capitals, as a list of keywords, or as one word over and over."""
+    words = prose(seed, 90).split()
+    spoilt = ["### ".join(words), "!! ".join(words).upper(), " | ".join(words[::3]), " ".join(words[:1] * 90)]
+    return random.Random(seed).choice(spoilt)
+
+
+def token_ids(tokenizer: Tokenizer, text: str | None) -> list[int]:
+    return tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+def assert_gapless(placed: pa.Table, sequence_length: int) -> float:
+    """Check that pieces fill their sequences from the start without overflowing, and return the share of padding."""
+    filled = {}
+    for piece in placed.sort_by("offset").select(["sequence_id", "offset", "length"]).to_pylist():
+        assert piece["offset"] == filled.get(piece["sequence_id"], 0)
+        filled[piece["sequence_id"]] = piece["offset"] + piece["length"]
+    assert sorted(filled) == list(range(len(filled))) and max(filled.values()) <= sequence_length
+    return 1 - sum(filled.values()) / (len(filled) * sequence_length)
+
+
 def frame(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
     """A DataFrame of (doc_id, text) rows."""
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})

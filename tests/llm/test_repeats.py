@@ -6,7 +6,7 @@ from itertools import groupby
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import functions as F
@@ -16,9 +16,7 @@ from riskloom.llm.anchors import AnchorScanner
 from riskloom.llm.substring_dedup import build_subtree, prefix_groups, remove_repeated_passages
 from riskloom.llm.suffix_array_dedup import SuffixArray, remove_repeated_bytes, whole_characters
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import awkward_rows, frame, prose
-
-examples = settings(max_examples=150, deadline=None, database=None, derandomize=True)
+from tests.llm.corpora import awkward_rows, examples, frame, prose
 
 
 def without_repeats(sequences: list, window: int) -> list[tuple[list, int, int, list]]:
@@ -70,6 +68,7 @@ def test_short_windows_over_a_tiny_alphabet(spark, remove, expected, window):
 @both_removers
 def test_a_passage_in_thousands_of_contexts_is_split_and_still_found(spark, monkeypatch, remove, expected, window):
     rows = [(n, f"{prose(n + 100, 25)} {prose(1, 70)} {prose(-n - 9_000, 25)}") for n in range(1_500)]
+    rows += [(n, f"{prose(n, 5)} {'to and fro ' * (40 + n % 30)}{prose(9 * n, 5)}") for n in range(2_000, 3_200)]
     planned, plan = [], repeats.crowded_anchors
     monkeypatch.setattr(repeats, "crowded_anchors", lambda *given: planned.append(plan(*given)) or planned[0])
     assert_same_rows(remove(frame(spark, rows)), expected(rows, window))
