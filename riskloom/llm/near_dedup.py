@@ -18,11 +18,13 @@ from riskloom.llm.minhash import SIGNATURE_TYPE, MinHash
 from riskloom.operators.frames import aggregate, no_rows, top_per_group
 from riskloom.operators.graph import connected_components
 from riskloom.operators.joins import lookup_join
+from riskloom.session import tasks_for
 from riskloom.sources.scratch import Staged
 
 # Each pass takes this many times the pivots of the last, up to a bound. Further passes handle whatever is left.
 PIVOT_GROWTH = 16
 MAX_PIVOTS = 1_000
+LINKS_PER_TASK = (200_000, 1_000_000)
 
 _MEMBER = ("bucket", "node", "size", "reach", "component")
 
@@ -36,25 +38,32 @@ class _Linker:
 
     def __init__(self, shingles: Staged, percent: int, scratch: ExitStack):
         self._shingles, self._percent, self._scratch = shingles, percent, scratch
+        self._found, self._n_links = no_rows(shingles.rows.sparkSession, "node long, component long"), 0
 
     def components(self, buckets: DataFrame) -> DataFrame:
         """For (bucket, node, size), the `component` of each node that is linked to a smaller one."""
-        members = buckets.selectExpr("*", "size AS reach", "node AS component", "false AS outsider")
-        found, n_pivots = no_rows(buckets.sparkSession, "node long, component long"), 1
+        members = self._pass(buckets.selectExpr("*", "size AS reach", "node AS component", "false AS outsider"), 1)
+        if not members.isEmpty():
+            members = self._undecided(self._stage(self._with_reach(members)).rows)
+        n_pivots = 1
         while not members.isEmpty():
-            # Central members link the most, and outsiders are all that keeps a bucket undecided.
-            pivots = self._stage(top_per_group(members, ["bucket", "outsider"], "size - reach, node", n_pivots))
-            links = self._stage(self._confirmed(self._stage(self._pairs(members, pivots)).rows)).rows
-            if not links.isEmpty():
-                found = connected_components(links.union(found).toDF("a", "b")).toDF("node", "component")
-
-            others = members.drop("component").join(pivots.rows, ["bucket", "node"], "left_anti")
-            others = others.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            members = self._undecided(others)
-            if not members.isEmpty():
-                members = self._undecided(self._with_reach(members))
             n_pivots = min(n_pivots * PIVOT_GROWTH, MAX_PIVOTS)
-        return found
+            members = self._pass(members, n_pivots)
+        return self._found
+
+    def _pass(self, members: DataFrame, n_pivots: int) -> DataFrame:
+        """Compare each bucket's pivots with its other components, and return the members that remain undecided."""
+        # Central members link the most, and outsiders are all that keeps a bucket undecided.
+        pivots = self._stage(top_per_group(members, ["bucket", "outsider"], "size - reach, node", n_pivots))
+        with Staged(self._pairs(members, pivots)) as pairs, Staged(self._confirmed(pairs.rows)) as links:
+            if n_links := links.rows.count():
+                self._n_links += n_links
+                tasks = tasks_for(members.sparkSession, self._n_links, *LINKS_PER_TASK)
+                edges = links.rows.union(self._found).toDF("a", "b").coalesce(tasks)
+                self._found = connected_components(edges).toDF("node", "component")
+        others = members.drop("component").join(pivots.for_join(), ["bucket", "node"], "left_anti")
+        placed = others.join(self._found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        return self._undecided(placed)
 
     def _stage(self, rows: DataFrame) -> Staged:
         return self._scratch.enter_context(Staged(rows))
@@ -70,7 +79,7 @@ class _Linker:
         return possible.select("node", "other_node").distinct()
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
-        others = self._shingles.rows.toDF("other_node", "other_shingles")
+        others = self._shingles.rows.selectExpr("node AS other_node", "shingles AS other_shingles")
         both = lookup_join(pairs, self._shingles, ["node"]).join(others, "other_node")
         sizes = "bigint(size(shingles)) + size(other_shingles)"
         alike = f"{100 + self._percent}L * size(array_intersect(shingles, other_shingles)) >= {self._percent} * ({sizes})"
@@ -78,20 +87,19 @@ class _Linker:
 
     def _undecided(self, members: DataFrame) -> DataFrame:
         """The members that might still link to another component, marking those outside their bucket's largest."""
-        members = self._stage(members.select(*_MEMBER)).rows
         parts = aggregate(members, ["bucket", "component"], "count(*) AS n", "min(size) AS smallest")
         buckets = aggregate(
             parts, ["bucket"], "count(*) AS parts", "max_by(component, n) AS largest", "min(smallest) AS smallest"
         )
-        mixed = lookup_join(members, self._stage(buckets.where("parts > 1")), ["bucket"])
-        possible = mixed.where(self._is_enough("reach", "size", "smallest"))
-        return self._stage(possible.selectExpr(*_MEMBER, "component != largest AS outsider")).rows
+        with Staged(buckets.where("parts > 1")) as mixed:
+            possible = lookup_join(members, mixed, ["bucket"]).where(self._is_enough("reach", "size", "smallest"))
+            return self._stage(possible.selectExpr(*_MEMBER, "component != largest AS outsider")).rows
 
     def _with_reach(self, members: DataFrame) -> DataFrame:
         """Count each node's shingles that occur in another component, and drop the nodes with too few."""
-        nodes = self._stage(members.select("node", "component").distinct())
-        sets = self._shingles.rows.join(nodes.for_join(), "node")
-        uses = self._stage(sets).rows.selectExpr("node", "component", "explode(shingles) AS shingle")
+        # The sets of decided nodes are not needed again.
+        self._shingles = self._stage(self._shingles.rows.join(members.select("node", "component").distinct(), "node"))
+        uses = self._shingles.rows.selectExpr("node", "component", "explode(shingles) AS shingle")
         spread = aggregate(uses, ["shingle"], "min(component) < max(component) AS is_shared").where("is_shared")
         shared = lookup_join(uses, self._stage(spread.select("shingle")), ["shingle"], "left_semi")
         reached = members.drop("reach").join(aggregate(shared, ["node"], "count(*) AS reach"), "node")
