@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import as_lists, bytes_of, flat, offsets_of, ranges
+from riskloom.llm.arrays import as_lists, bytes_of, flat, offsets_of, ranges, slices
 from riskloom.llm.columns import TEXT, gathered
 from riskloom.llm.pair_index import MergeTable, apply_merges
 from riskloom.llm.pretokens import ADDED_MARK, PreTokenizer, byte_alphabet, spelt_bytes
@@ -24,7 +24,7 @@ from riskloom.session import broadcast
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # A partition with more text than this is encoded in several pools, which bounds a task's memory.
-POOL_BYTES = 40 << 20
+POOL_BYTES = 16 << 20
 
 
 class Encoding(NamedTuple):
@@ -90,8 +90,9 @@ class BytePairCodec:
         return self._encode_segments(list(map(self._distinct_segments, batches)))
 
     def encode_stream(self, batches: Iterable[pa.Array]) -> Iterator[Encoding]:
-        """The same for any amount of text, a pool at a time. Only the texts' distinct segments are held."""
-        sized = ((texts.nbytes, self._distinct_segments(texts)) for texts in batches)
+        """Encode any amount of text, a pool at a time, as encodings of successive slices of it."""
+        sliced = (texts[rows] for texts in batches for rows in slices(texts))
+        sized = ((texts.nbytes, self._distinct_segments(texts)) for texts in sliced)
         for pool in gathered(sized, lambda batch: batch[0], POOL_BYTES):
             yield from self._encode_segments([segments for _, segments in pool])
 
@@ -101,7 +102,10 @@ class BytePairCodec:
 
     def _encode_segments(self, batches: list[tuple[pa.DictionaryArray, np.ndarray]]) -> Iterator[Encoding]:
         pooled = pa.concat_arrays([segments.dictionary for segments, _ in batches]).dictionary_encode()
-        tokens, bounds = self._encode_pre_tokens(*self._pre_tokenizer.split(pooled.dictionary)).ids()
+        pre_tokens = self._pre_tokenizer.split(pooled.dictionary)
+        # Arrow would keep what it has freed, on top of what merging is about to need.
+        pa.default_memory_pool().release_unused()
+        tokens, bounds = self._encode_pre_tokens(*pre_tokens).ids()
         numbers = pooled.indices.to_numpy()
         for segments, offsets in batches:
             yield Encoding(tokens, bounds, numbers[segments.indices.to_numpy()], offsets)
