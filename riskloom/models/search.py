@@ -1,73 +1,9 @@
-"""Minimising a smooth, convex loss one measurement at a time.
-
-A search only says where it wants to be measured next. Many searches can therefore share one Spark
-job per step, which a minimiser that calls the loss function itself would not allow.
-"""
-
-from collections import deque
+"""Newton's method, one measurement at a time, so that the searches of many groups can share one Spark job per step."""
 
 import numpy as np
 
-MEMORY = 10
-# A step is taken if it gains this share of what its slope promised. Otherwise it is shortened.
-SUFFICIENT_GAIN, SHORTENING = 1e-4, 0.4
-
-
-def dot(left: np.ndarray, right: np.ndarray) -> float:
-    """Not through BLAS, whose threads cost far more than they save on a busy machine."""
-    return float(np.einsum("i,i", left.ravel(), right.ravel()))
-
-
-class QuasiNewton:
-    """L-BFGS, for many parameters. It is finished once three steps together gain less than `tolerance` of the loss.
-
-    `stride` guesses each parameter's inverse curvature, and gives the parameters their shape.
-    """
-
-    def __init__(self, stride: np.ndarray, tolerance: float, max_steps: int):
-        self._stride, self._tolerance, self._max_steps = stride, tolerance, max_steps
-        self._point = self.trial = np.zeros(stride.shape)
-        self._gradient, self._losses, self._memory = None, [], deque(maxlen=MEMORY)
-        self.finished = False
-
-    def advance(self, loss: float, gradient: np.ndarray) -> None:
-        """Take in the loss and its gradient at `trial`, and move `trial` on. At the end it is the best point."""
-        step = self.trial - self._point
-        if self._losses and loss > self._losses[-1] + SUFFICIENT_GAIN * dot(self._gradient, step):
-            step *= SHORTENING
-        else:
-            if self._losses:
-                self._remember(step, gradient - self._gradient)
-            self._point, self._gradient = self.trial, gradient
-            self._losses.append(loss)
-            step = self._next_step()
-
-        enough = self._tolerance * self._losses[-1]
-        stalled = len(self._losses) > 3 and self._losses[-4] - self._losses[-1] <= enough
-        flat = -dot(self._gradient, step) <= enough / 1000
-        self.finished = stalled or flat or len(self._losses) > self._max_steps
-        self.trial = self._point if self.finished else self._point + step
-        if self.finished:
-            self._memory.clear()
-
-    def _remember(self, moved: np.ndarray, change: np.ndarray) -> None:
-        if (bend := dot(moved, change)) > 0:
-            self._memory.append((moved.astype(np.float32), change.astype(np.float32), bend))
-
-    def _next_step(self) -> np.ndarray:
-        step, shares = -self._gradient.astype(np.float32), []
-        for moved, change, bend in reversed(self._memory):
-            shares.append(dot(moved, step) / bend)
-            step -= shares[-1] * change
-        if self._memory:
-            _, change, bend = self._memory[-1]
-            size = bend / dot(change, self._stride * change)
-        else:
-            size = self._losses[-1] / max(dot(step, self._stride * step), self._losses[-1])
-        step *= size * self._stride
-        for (moved, change, bend), share in zip(self._memory, reversed(shares)):
-            step += (share - dot(change, step) / bend) * moved
-        return step
+# A step that raises the loss is cut to this share.
+SHORTENING = 0.4
 
 
 class Newton:

@@ -11,10 +11,12 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import choose, literals
-from riskloom.operators.frames import collect_at_most, top_per_group
+from riskloom.operators.frames import aggregate, collect_at_most, top_per_group
 from riskloom.operators.ordering import BLOCK, block_count, values_at_positions
 
 MAX_CLASSES = 100
+# Another seed than those of splits and folds, so that a bounded sample is independent of them.
+BOUND_SEED = 11
 
 
 def _luck(identity: Sequence[str], seed: int) -> str:
@@ -52,3 +54,11 @@ def stratified_sample(rows: DataFrame, stratum: str, identity: Sequence[str], si
     order = ", ".join([_luck(identity, seed), *identity])
     luckiest = top_per_group(rows, [stratum], order, max(sizes.values()))
     return luckiest.where(f"position <= {choose(stratum, sizes)}").drop("position")
+
+
+def bounded_per_class(rows: DataFrame, stratum: str, identity: Sequence[str], bound: int | None) -> str:
+    """A condition that holds for about `bound` rows of each larger class, and for all rows of the others."""
+    if bound is None:
+        return "true"
+    sizes = dict(collect_at_most(aggregate(rows, [stratum], "count(*)"), MAX_CLASSES, "classes"))
+    return f"pmod({_luck(identity, BOUND_SEED)}, {choose(stratum, sizes)}) < {bound}"

@@ -2,11 +2,14 @@
 
 import tempfile
 import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from riskloom.session import broadcast_limit
+from riskloom.session import broadcast_limit, task_count
 from riskloom.sources import files
 
 _lock = threading.Lock()
@@ -48,14 +51,14 @@ class Staged:
     """A result written to scratch space, so that plans can be chosen by its measured size.
 
     `is_small` says that it is within the session's broadcast threshold. Used in a `with` block,
-    it removes its files on leaving.
+    it removes its files on leaving. `read_as` is another schema with the same layout in Parquet.
     """
 
-    def __init__(self, frame: DataFrame):
+    def __init__(self, frame: DataFrame, read_as: StructType | None = None):
         self._spark = frame.sparkSession
         self._folder = new_folder(self._spark, "staged")
         frame.write.parquet(self._folder)
-        self.rows = self._spark.read.schema(frame.schema).parquet(self._folder)
+        self.rows = self._spark.read.schema(read_as or frame.schema).parquet(self._folder)
         self.is_small = files.size_in_bytes(self._spark, self._folder) <= broadcast_limit(self._spark)
 
     def for_join(self) -> DataFrame:
@@ -66,5 +69,23 @@ class Staged:
         return self
 
     def __exit__(self, *_) -> None:
-        system, location = files.locate(self._spark, self._folder)
-        system.delete(location, True)
+        _remove(self._spark, self._folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, location = files.locate(spark, own_folder)
+    system.delete(location, True)
+
+
+@contextmanager
+def bucketed(frame: DataFrame, keys: Sequence[str], order: str) -> Iterator[DataFrame]:
+    """Lay `frame` out once, so that any number of joins on `keys` need not shuffle it and filters on `order` skip rows."""
+    spark, table = frame.sparkSession, f"riskloom_{uuid4().hex}"
+    folder = new_folder(spark, "bucketed")
+    buckets = min(task_count(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(order).saveAsTable(table, "parquet", path=folder)
+    try:
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+        _remove(spark, folder)
