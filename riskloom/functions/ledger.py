@@ -13,7 +13,8 @@ MONEY = ("amount", *BALANCES)
 FLAGS = ("is_fraud", "is_flagged_fraud")
 
 # A step is an hour of a 31-day month.
-STEP_IN_RANGE = "step BETWEEN 1 AND 744"
+LAST_STEP = 744
+STEP_IN_RANGE = f"step BETWEEN 1 AND {LAST_STEP}"
 DAY = "int((step - 1) div 24 + 1)"
 
 # An id as a run of 64 neighbours and a bit within it. Ids are mostly dense, so sets of them shrink that much.

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.numbers import cents, money
 from riskloom.operators.frames import aggregate, union_all
-from riskloom.operators.joins import lookup_join
-from riskloom.sources.scratch import Staged, materialise
+from riskloom.operators.joins import SALT, hot_key_tests, lookup_join, salted_join, with_salt
+from riskloom.sources.scratch import Staged, bucketed, materialise
 
 # A task merges this many Arrow batches of links at a time, which bounds its memory.
 BATCHES_PER_MERGE = 100
@@ -99,37 +99,44 @@ def fraud_rings(transactions: DataFrame) -> DataFrame:
     return described.select("account", "ring_id", "ring_accounts", "ring_frauds", "ring_amount")
 
 
+def _best_arrivals(arrivals: list[DataFrame]) -> DataFrame:
+    return aggregate(union_all(arrivals), ["account"], "min(hops) AS hops", "min(first_step) AS first_step")
+
+
+def _improvements(onward: DataFrame, reached: list[DataFrame], hops: int) -> Staged:
+    """The accounts that transfers reach for the first time, or earlier than known. Only their own history is read."""
+    with Staged(aggregate(onward, ["name_dest AS account"], f"{hops} AS hops", "min(step) AS first_step")) as offers:
+        history = union_all(reached).join(offers.for_join(), "account", "left_semi")
+        compared = offers.rows.join(aggregate(history, ["account"], "min(first_step) AS known"), "account", "left")
+        return Staged(compared.where("known IS NULL OR first_step < known").drop("known"))
+
+
 def trace_fraud_funds(transactions: DataFrame) -> DataFrame:
     """Every account that a fraudulent transfer's money could have reached through transfers no earlier than the last.
 
     `hops` is the shortest such trail and `first_step` the earliest arrival by any trail. Each pass
     follows one more transfer from the accounts that the last pass reached for the first time, or
-    earlier than before, and it ends when there are none.
+    earlier than before, and it ends when there are none. The transfers are laid out once, with hubs
+    salted, so a pass shuffles only its frontier and skips the transfers before its earliest arrival.
     """
-    transfers = Staged(
-        aggregate(
-            transactions.where("type = 'TRANSFER'"),
-            ["name_orig AS account", "name_dest", "step"],
-            "any(is_fraud = 1) AS is_fraud",
-        )
-    ).rows
-
-    def best_of(arrivals: list[DataFrame]) -> DataFrame:
-        return aggregate(union_all(arrivals), ["account"], "min(hops) AS hops", "min(first_step) AS first_step")
-
-    frontier = Staged(
-        aggregate(transfers.where("is_fraud"), ["name_dest AS account"], "1 AS hops", "min(step) AS first_step")
-    )
-    reached = [frontier.rows]
-    for hops in count(2):
-        onward = lookup_join(transfers, frontier, ["account"]).where("step >= first_step")
-        offers = onward.selectExpr("name_dest AS account", "step AS offered", "int(NULL) AS known")
-        known = union_all(reached).selectExpr("account", "int(NULL) AS offered", "first_step AS known")
-        earliest = aggregate(offers.unionByName(known), ["account"], "min(offered) AS offered", "min(known) AS known")
-        improved = earliest.where("known IS NULL OR offered < known")
-        frontier = Staged(improved.selectExpr("account", f"{hops} AS hops", "offered AS first_step"))
-        if frontier.rows.isEmpty():
-            return best_of(reached)
-        reached.append(frontier.rows)
-        if len(reached) == HOPS_PER_FOLD:
-            reached = [Staged(best_of(reached)).rows]
+    transfers = transactions.where("type = 'TRANSFER'").selectExpr("name_orig AS account", "name_dest", "step", "is_fraud")
+    (is_hub,) = hot_key_tests(transfers, ["account"])
+    stolen = aggregate(transfers.where("is_fraud = 1"), ["name_dest AS account"], "1 AS hops", "min(step) AS first_step")
+    salted = with_salt(transfers.drop("is_fraud").distinct(), is_hub)
+    with bucketed(salted, ["account", SALT], "step") as edges, ExitStack() as unfolded:
+        frontier, reached = Staged(stolen), []
+        for hops in count(2):
+            if len(reached) == HOPS_PER_FOLD:
+                folded = Staged(_best_arrivals(reached))
+                unfolded.close()
+                reached = [unfolded.enter_context(folded).rows]
+            reached.append(unfolded.enter_context(frontier).rows)
+            earliest = frontier.rows.selectExpr("min(first_step)").first()[0]
+            if earliest is None:
+                return Staged(_best_arrivals(reached)).rows
+            later = edges.where(f"step >= {earliest}")
+            if frontier.is_small:
+                onward = later.join(frontier.for_join(), "account")
+            else:
+                onward = salted_join(later, frontier.rows, ["account"], is_hub)
+            frontier = _improvements(onward.where("step >= first_step"), reached, hops)

@@ -15,6 +15,7 @@ from riskloom.sources.scratch import Staged
 PROBE_FRACTION = 0.05
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 2_048
+SALT = "_salt"
 MAX_LISTED_VALUES = 1_000
 
 
@@ -25,31 +26,60 @@ def hot_key_tests(rows: DataFrame, *key_sets: Sequence[str]) -> list[str]:
     """
     hashes = [f"xxhash64({place}, {', '.join(keys)})" for place, keys in enumerate(key_sets)]
     probe = rows.sample(PROBE_FRACTION, seed=0).selectExpr(f"explode({array(hashes)}) AS key")
-    most = len(key_sets) * min(4 * task_count(rows.sparkSession), MAX_HOT_KEYS)
-    counted = with_totals(aggregate(probe, ["key"], "count(*) AS n"), "n")
-    hot = sorted(row.key for row in counted.where(f"n * {most} >= total.n").select("key").collect())
+    hot = _hot_hashes(aggregate(probe, ["key"], "count(*) AS n"), len(key_sets))
     return [one_of(key, hot) for key in hashes]
 
 
+def known_hot_key_test(counted: DataFrame, keys: Sequence[str], uses: str) -> str:
+    """Such a condition from a table that already holds each key's number of `uses`, so that no rows need probing."""
+    key = f"xxhash64({', '.join(keys)})"
+    return one_of(key, _hot_hashes(counted.selectExpr(f"{key} AS key", f"{uses} AS n")))
+
+
+def _hot_hashes(counted: DataFrame, key_sets: int = 1) -> list[int]:
+    most = key_sets * min(4 * task_count(counted.sparkSession), MAX_HOT_KEYS)
+    return sorted(row.key for row in with_totals(counted, "n").where(f"n * {most} >= total.n").select("key").collect())
+
+
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame | Staged, keys: Sequence[str], how: str = "inner", null_safe: bool = False
+    rows: DataFrame,
+    lookup: DataFrame | Staged,
+    keys: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+    uses: str | None = None,
 ) -> DataFrame:
     """Join `rows`, however skewed, to a `lookup` with few rows per key. `how` is inner, left, left_semi or left_anti.
 
     The lookup is computed once and measured. If it is small it is broadcast and `rows` are not
     shuffled at all. Otherwise the rows of each hot key are dealt over many tasks, each of which
-    gets its own copy of that key's lookup rows.
+    gets its own copy of that key's lookup rows. Hot keys are found in a sample of `rows`, or in the
+    lookup's column `uses` if it counts them already.
     """
     staged = lookup if isinstance(lookup, Staged) else Staged(lookup)
     if any(rows.schema[key].dataType != staged.rows.schema[key].dataType for key in keys):
         raise SchemaError(f"The keys {', '.join(keys)} must have the same types on both sides, or they hash apart.")
     if staged.is_small:
         return _equi_join(rows, staged.for_join(), keys, how, null_safe)
-    (is_hot,) = hot_key_tests(rows, keys)
-    salts = min(task_count(rows.sparkSession), MAX_SALTS)
-    salted = rows.selectExpr("*", f"IF({is_hot}, pmod(spark_partition_id(), {salts}), 0) AS _salt")
-    copies = staged.rows.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
-    return _equi_join(salted, copies.hint("merge"), [*keys, "_salt"], how, null_safe).drop("_salt")
+    is_hot = known_hot_key_test(staged.rows, keys, uses) if uses else hot_key_tests(rows, keys)[0]
+    return salted_join(with_salt(rows, is_hot), staged.rows, keys, is_hot, how, null_safe)
+
+
+def _salts(rows: DataFrame) -> int:
+    return min(task_count(rows.sparkSession), MAX_SALTS)
+
+
+def with_salt(rows: DataFrame, is_hot: str) -> DataFrame:
+    """Add the column `SALT`, which deals out the rows of hot keys and is 0 for all others."""
+    return rows.selectExpr("*", f"IF({is_hot}, pmod(spark_partition_id(), {_salts(rows)}), 0) AS {SALT}")
+
+
+def salted_join(
+    salted: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot: str, how: str = "inner", null_safe: bool = False
+) -> DataFrame:
+    """Join the result of `with_salt` to a lookup, whose rows of hot keys are copied to every salt."""
+    copies = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {_salts(lookup) - 1}, 0))) AS {SALT}")
+    return _equi_join(salted, copies.hint("merge"), [*keys, SALT], how, null_safe).drop(SALT)
 
 
 def _equi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:

@@ -27,9 +27,9 @@ def block_count(spark: SparkSession) -> int:
     return max(64, 2 * task_count(spark))
 
 
-def block_edges(rows: DataFrame, value: str) -> list[float]:
+def block_edges(rows: DataFrame, value: str, blocks: int | None = None) -> list[float]:
     """Values that cut `rows` into blocks of similar size. Any edges give right results; these give balanced work."""
-    blocks = block_count(rows.sparkSession)
+    blocks = blocks or block_count(rows.sparkSession)
     shares = literals(block / blocks for block in range(1, blocks))
     probe = for_sketching(rows.selectExpr(f"double({value}) AS value")).sample(PROBE_FRACTION, seed=0)
     edges = probe.selectExpr(f"percentile_approx(value, array({shares}), {4 * blocks})").first()[0]

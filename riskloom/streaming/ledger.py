@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.functions.ledger import LAST_STEP
 from riskloom.operators import accounts, analysis, chains, cleaning
-from riskloom.operators.joins import keep_values_of, lookup_join
+from riskloom.operators.frames import aggregate, collect_at_most
+from riskloom.operators.joins import lookup_join
 from riskloom.sources.schemas import LEDGER
 from riskloom.sources.scratch import Staged
 from riskloom.sources.store import Store
 from riskloom.streaming import runner
 from riskloom.streaming.batch_log import BatchLog
+from riskloom.streaming.partitioned_log import PartitionedLog
 
 
 class DailyFraud:
@@ -46,14 +49,14 @@ class MuleWatchlist:
 class ChainAlerts:
     """Keeps one row of `alerts` per transfer for which a cash-out of the same amount and hour has arrived.
 
-    A stream-to-stream join would emit every pair. Instead the legs are stored, and each batch
-    recounts only the hours and amounts that it touches.
+    A stream-to-stream join would emit every pair. Instead the legs are stored by hour, and each batch
+    reads only the hours and recounts only the amounts that it touches.
     """
 
     def __init__(self, store: Store):
         self._store = store
         leg = "transaction_id bigint, step int, amount double"
-        self._legs = BatchLog(store, "chain_legs", f"{leg}, is_transfer boolean, account string")
+        self._legs = PartitionedLog(store, "chain_legs", f"{leg}, is_transfer boolean, account string", "step")
         match = "cashouts bigint, first_cashout_id bigint, account_linked boolean"
         self.alerts = BatchLog(store, "chain_alerts", f"{leg}, {match}", key=["transaction_id"])
 
@@ -62,13 +65,15 @@ class ChainAlerts:
         return [runner.start(legs, self._store, "chain_alerts", self._take, interval)]
 
     def _take(self, arrived: DataFrame, batch_id: int) -> None:
-        legs = self._legs.put(arrived, batch_id)
-        if batch_id == 0:
-            self._alert(legs, batch_id)
-            return
-        with Staged(legs.select(*chains.CHAIN_KEY).distinct()) as touched:
-            same_hours = keep_values_of(self._legs.read(before=batch_id), touched.rows, "step")
-            self._alert(legs.unionByName(lookup_join(same_hours, touched, chains.CHAIN_KEY, "left_semi")), batch_id)
+        with Staged(arrived) as legs:
+            hours = dict(collect_at_most(aggregate(legs.rows, ["step"], "count(*)"), LAST_STEP, "steps"))
+            self._legs.put(legs.rows, hours, batch_id)
+            if batch_id == 0:
+                self._alert(legs.rows, batch_id)
+                return
+            with Staged(legs.rows.select(*chains.CHAIN_KEY).distinct()) as touched:
+                earlier = lookup_join(self._legs.read(hours, before=batch_id), touched, chains.CHAIN_KEY, "left_semi")
+                self._alert(legs.rows.unionByName(earlier), batch_id)
 
     def _alert(self, legs: DataFrame, batch_id: int) -> None:
         with Staged(chains.cashout_totals(legs)) as totals, Staged(chains.linked_accounts(legs)) as linked:

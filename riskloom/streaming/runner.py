@@ -4,8 +4,9 @@ import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.sources.store import Store
@@ -24,14 +25,14 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's row once, however late or often it is redelivered.
 
     Streaming deduplication has no map-side step, so repeats are first thinned out within each
-    task. Otherwise a flood of copies of one row would all land on the same task.
+    task, by their keys alone. Otherwise a flood of copies of one row would all land on the same task.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+    @F.pandas_udf("boolean")
+    def is_repeat(keys: pd.DataFrame) -> pd.Series:
+        return keys.duplicated()
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
+    return stream.where(~is_repeat.asNondeterministic()(F.struct(*key))).dropDuplicates(list(key))
 
 
 @contextmanager

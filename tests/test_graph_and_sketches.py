@@ -3,11 +3,13 @@
 import random
 
 import numpy as np
+import pytest
 
-from riskloom.operators import graph, sketches
+from riskloom.operators import graph, joins, sketches
+from riskloom.sources.scratch import bucketed
 from tests.builders import frame, payment
 from tests.comparison import assert_same_rows
-from tests.settings import changed_settings
+from tests.settings import NO_BROADCASTS, changed_settings
 
 
 def test_components_of_a_long_path_a_hub_and_a_cycle(spark, large_scale):
@@ -24,7 +26,8 @@ def test_components_of_a_long_path_a_hub_and_a_cycle(spark, large_scale):
         assert_same_rows(graph.connected_components(frame(spark, "a string, b string", edges)), wanted)
 
 
-def test_trails_respect_time_and_have_no_length_limit(spark):
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["small frontiers", "large frontiers"])
+def test_trails_respect_time_and_have_no_length_limit(spark, settings):
     def transfer(sender: str, recipient: str, step: int, **changes) -> dict:
         return payment(name_orig=sender, name_dest=recipient, step=step, **changes)
 
@@ -36,7 +39,16 @@ def test_trails_respect_time_and_have_no_length_limit(spark):
     rows += [transfer("a0", "too early", 9), transfer("a0", "not a transfer", 11, type="CASH_OUT")]
     wanted = [("a0", 1, 10), *((f"a{hop + 1}", hop + 2, 10 + hop // 2) for hop in range(8))]
     wanted += [("a9", 2, 14), ("only by the long way", 11, 20)]
-    assert_same_rows(graph.trace_fraud_funds(frame(spark, "ledger_rows", rows)), wanted)
+    with changed_settings(spark, settings):
+        assert_same_rows(graph.trace_fraud_funds(frame(spark, "ledger_rows", rows)), wanted)
+
+
+def test_edges_that_were_laid_out_once_are_joined_without_a_shuffle(spark, large_scale):
+    edges = spark.range(900).selectExpr("IF(id % 3 = 0, 0, id) AS account", "id AS step")
+    with bucketed(joins.with_salt(edges, "account = 0"), ["account", joins.SALT], "step") as laid_out:
+        joined = joins.salted_join(laid_out, spark.range(3).toDF("account"), ["account"], "account = 0")
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        assert joined.count() == 302
 
 
 def many_transactions(spark):
