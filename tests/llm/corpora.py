@@ -1,9 +1,12 @@
 """Small corpora with awkward rows. All texts are made up for the tests."""
 
 import random
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from hypothesis import settings
 from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
@@ -64,11 +67,24 @@ def assert_gapless(placed: pa.Table, sequence_length: int) -> float:
     return 1 - sum(filled.values()) / (len(filled) * sequence_length)
 
 
+def _table(rows: Iterable[tuple]) -> pa.Table:
+    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
 def frame(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
     """A DataFrame of (doc_id, text) rows."""
-    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    return spark.createDataFrame(table).repartition(partitions)
+    return spark.createDataFrame(_table(rows)).repartition(partitions)
+
+
+def write_corpus(folder: Path, rows: Iterable[tuple], labels: Mapping[int, int] | None = None) -> str:
+    """Write the tables `labels` and `documents`, the latter with a column that is named like an operator's result."""
+    docs, labels = _table(rows), labels or {}
+    docs = docs.append_column("n_chars", pc.utf8_length(docs["text"]).cast(pa.int64()))
+    pq.write_table(docs.append_column("kept", pa.repeat("mine", len(docs))), folder / "documents.parquet")
+    marks = {"doc_id": pa.array(list(labels), pa.int64()), "quality": pa.array(list(labels.values()), pa.int32())}
+    pq.write_table(pa.table(marks), folder / "labels.parquet")
+    return str(folder)
 
 
 def awkward_rows() -> list[tuple[int | None, str | None]]:
