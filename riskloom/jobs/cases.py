@@ -1,13 +1,19 @@
-"""From case facts to grounded narratives."""
+"""From transactions to case facts, and from those to grounded narratives."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from riskloom.operators import grounding, narratives
+from riskloom.functions.ledger import BALANCES
+from riskloom.models.fraud_bundle import FraudBundle
+from riskloom.operators import explanations, grounding, narratives, scoring
+from riskloom.operators.requests import lookup_transactions
 from riskloom.session import task_count
+from riskloom.sources.scratch import Staged
 from riskloom.sources.store import Store
 
+INVESTIGATED_FACTORS = 6
+
 
 def narrate(cases: DataFrame, store: Store, connect: Callable[[], narratives.Writer] | None = None) -> DataFrame:
     """Have a language model write about every case from its facts alone, and keep what is grounded.
@@ -18,4 +24,25 @@ def narrate(cases: DataFrame, store: Store, connect: Callable[[], narratives.Wri
     if connect is not None:
         cases = cases.repartition(task_count(store.spark), "case_id")
     drafts = store.write("drafts", narratives.with_replies(narratives.with_requests(cases), connect))
-    return grounding.final_explanations(drafts, "facts", "reply_schema")
+    was_asked = f"stop_reason != '{grounding.NO_MODEL}'"
+    return grounding.final_explanations(drafts, "facts", "reply_schema", was_asked=was_asked)
+
+
+def investigate(requests: DataFrame, transactions: DataFrame, model: FraudBundle, store: Store) -> DataFrame:
+    """Look up the display id of each request, score that transaction and explain it, whatever its risk level.
+
+    An explained request gives a row per main factor, and its case facts are written, without the
+    true label. A malformed, unknown or out-of-scope id gives one row with a `factor_rank` of 0.
+    """
+    found = lookup_transactions(requests, transactions, BALANCES)
+    scored = scoring.score_payments(found, model).selectExpr(
+        "* EXCEPT (risk_level)", "IF(status = 'found', risk_level, NULL) AS risk_level"
+    )
+    scored = Staged(scored).rows
+    explained = Staged(explanations.explain_payments(scored, model, INVESTIGATED_FACTORS)).rows
+    provenance = "request_id", "'template' AS generated_by", "'no_model_asked' AS fallback"
+    store.write("case_facts.json", explanations.case_facts(explained, "transaction_ref", *provenance))
+
+    shown = *found.drop("step", *BALANCES).columns, "in_model_scope", "fraud_score", "risk_level"
+    unexplained = scored.where("in_model_scope IS NOT TRUE").selectExpr(*shown, "0 AS factor_rank")
+    return explanations.factor_rows(explained, *shown).unionByName(unexplained, allowMissingColumns=True)

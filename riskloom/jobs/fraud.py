@@ -26,7 +26,7 @@ from riskloom.operators import evaluation, metrics, model_table, scoring
 from riskloom.operators.frames import no_rows
 from riskloom.session import concurrently
 from riskloom.sources.deliveries import read_deliveries
-from riskloom.sources.schemas import TABLES
+from riskloom.sources.schemas import LEDGER, TABLES
 from riskloom.sources.scratch import Staged
 from riskloom.sources.store import Store
 
@@ -34,7 +34,7 @@ logger = logging.getLogger(__name__)
 
 SPLITS, SPLIT_SUMMARY, RULE_FLAGS = "splits", "split_summary.json", "flagged_by_rule"
 COMPARISON, SCORES, OUTCOME = "model_comparison.json", "final_scores", "final_outcome.json"
-BUNDLE, BUNDLE_METADATA = "fraud_bundle", "fraud_bundle_metadata.json"
+BUNDLE, BUNDLE_METADATA, SCORE_LOG = "fraud_bundle", "fraud_bundle_metadata.json", "fraud_score_log"
 
 # The baselines that a model has to beat, each with its verdict as a score.
 RULE_SCORES = {
@@ -65,16 +65,18 @@ def build_splits(transactions: DataFrame, store: Store) -> DataFrame:
     return splits
 
 
-def _saved_splits(store: Store) -> DataFrame:
+def saved_splits(store: Store) -> DataFrame:
+    """The model table with its `split` column."""
     store.require(SPLIT_SUMMARY, "split", since=SPLITS)
-    return store.read(SPLITS)
+    empty = model_table.model_table(no_rows(store.spark, LEDGER), "string(NULL) AS split")
+    return store.read(SPLITS, empty.schema)
 
 
 def load_split(store: Store, split: str, feature_set: str = "full") -> DataFrame:
     """The ids, one set of features and the label of one saved split. No other split's files are read."""
     if split not in model_table.SPLIT_SHARES:
         raise KeyError(f"There is no split '{split}'. Choose from: {', '.join(model_table.SPLIT_SHARES)}")
-    rows = _saved_splits(store).where(f"split = {literal(split)}")
+    rows = saved_splits(store).where(f"split = {literal(split)}")
     return rows.select("transaction_id", *FEATURE_SETS[feature_set], "is_fraud")
 
 
@@ -104,13 +106,15 @@ def _fit_and_save(kind: ModelKind, feature_set: str, training: TrainingRows, sto
     return seconds
 
 
-def fit_and_score(transactions: DataFrame, kind: ModelKind, store: Store) -> DataFrame:
+def fit_and_score(
+    transactions: DataFrame, kind: ModelKind, store: Store, max_class_rows: int | None = None
+) -> DataFrame:
     """Fit one model on the train split, save it, and score all splits with the saved copy.
 
-    The scores are null if train lacks a class.
+    The scores are null if train lacks a class. For `max_class_rows`, see `TrainingRows`.
     """
-    table = model_table.with_split(model_table.model_table(transactions))
-    training = TrainingRows(table.where("split = 'train'"))
+    table = model_table.with_split(Staged(model_table.model_table(transactions)).rows)
+    training = TrainingRows(table.where("split = 'train'"), max_class_rows)
     if training.has_both_classes:
         _fit_and_save(kind, "full", training, store)
         scored = scoring.with_score(table, load_model(store, _model_output(kind.name, "full")))
@@ -124,6 +128,7 @@ def compare_models(
     kinds: Sequence[ModelKind] = DEFAULT_KINDS,
     feature_sets: Sequence[str] = tuple(FEATURE_SETS),
     reuse: bool = False,
+    max_class_rows: int | None = None,
 ) -> DataFrame:
     """Fit every kind on every feature set and compare them, and the two rule baselines, on validation.
 
@@ -135,7 +140,7 @@ def compare_models(
 
     entrants = {(kind.name, features): kind for kind, features in product(kinds, feature_sets)}
     missing = [key for key in entrants if not (reuse and store.is_current(_model_output(*key), since=SPLITS))]
-    training = TrainingRows(load_split(store, "train")) if missing else None
+    training = TrainingRows(load_split(store, "train"), max_class_rows) if missing else None
     seconds = concurrently(store.spark, lambda key: _fit_and_save(entrants[key], key[1], training, store), missing)
     models = concurrently(store.spark, lambda key: load_model(store, _model_output(*key)), entrants)
 
@@ -170,23 +175,52 @@ def _save_bundle(store: Store, bundle: FraudBundle, held_out: DataFrame, areas:
     store.write_document(BUNDLE_METADATA, metadata)
 
 
+def _log_scores(store: Store, scores: DataFrame, version: str, feature_set: str, now: datetime) -> None:
+    logged = scores.where("split != 'train'").selectExpr(
+        "transaction_id",
+        f"{literal(version)} AS model_version",
+        f"{literal(feature_set)} AS feature_set",
+        "split",
+        "score",
+        f"TIMESTAMP_NTZ '{now:%Y-%m-%d %H:%M:%S}' AS scored_at",
+    )
+    store.write(SCORE_LOG, logged)
+
+
+def score_log(store: Store) -> DataFrame:
+    """The finalised model's held-out scores, in the shape that the evaluation and calibration operators read."""
+    store.require(OUTCOME, "finalise", since=COMPARISON)
+    return store.read(SCORE_LOG, TABLES[SCORE_LOG])
+
+
+def winning_model(store: Store) -> FraudBundle | None:
+    """The model that the last finalise stage picked, even if it reached no boundaries."""
+    store.require(OUTCOME, "finalise", since=COMPARISON)
+    outcome = json.loads(store.read_document(OUTCOME))
+    if outcome["model"] is None:
+        return None
+    return load_model(store, BUNDLE if outcome["bundle_saved"] else _model_output(outcome["model"], outcome["feature_set"]))
+
+
 def finalise_model(
     store: Store, feature_set: str = "full", targets: metrics.Targets = metrics.FRAUD_TARGETS
 ) -> DataFrame:
     """Pick the compared model to deploy, set its boundaries on validation, test it once and save the bundle.
 
-    Returns every row of the splits with its score and risk level. If a target cannot be reached
-    there are no boundaries and no levels, and no bundle is saved.
+    Its validation and test scores replace the store's score log. Returns every row of the splits with
+    its score and risk level. If a target cannot be reached there are no boundaries and no levels, and
+    no bundle is saved.
     """
     store.require(COMPARISON, "compare", since=SPLITS)
     candidates = store.read(COMPARISON, _COMPARISON_SCHEMA).where(f"feature_set = {literal(feature_set)}")
     winner = evaluation.select_model(candidates, "model").first()
     if winner is None:
+        store.write(SCORE_LOG, no_rows(store.spark, TABLES[SCORE_LOG]))
         store.write_document(OUTCOME, json.dumps({"model": None, "test_pr_auc": None, "bundle_saved": False}))
         return no_rows(store.spark, _FINAL_SCHEMA)
 
     model = load_model(store, _model_output(winner.model, feature_set))
-    scored = scoring.with_score(_saved_splits(store), model).select("transaction_id", "is_fraud", "score", "split")
+    scored = scoring.with_score(saved_splits(store), model).select("transaction_id", "is_fraud", "score", "split")
     scores = store.write(SCORES, scored, partition_by=["split"])
     held_out = scores.where("split != 'train'").selectExpr("split", "score", "is_fraud AS label")
     _, medium, high, achievable = metrics.boundaries(held_out.where(evaluation.VALIDATION), ["split"], targets).first()
@@ -201,8 +235,9 @@ def finalise_model(
         _save_bundle(store, bundle, held_out, areas, origin | {"trained_at": now.isoformat(timespec="seconds")})
     else:
         logger.warning("%s cannot reach %s on validation, so no bundle was saved.", winner.model, targets)
+    _log_scores(store, scores, version, feature_set, now)
     outcome = {"model": winner.model, "test_pr_auc": areas["test"]["pr_auc"], "bundle_saved": achievable}
-    store.write_document(OUTCOME, json.dumps(outcome))
+    store.write_document(OUTCOME, json.dumps(outcome | {"feature_set": feature_set}))
 
     return scores.selectExpr(
         "transaction_id",
@@ -232,13 +267,19 @@ STAGES = {
 }
 
 
-def run_stage(stage: str, deliveries: str, store: Store, kinds: Sequence[ModelKind] = DEFAULT_KINDS) -> DataFrame:
+def run_stage(
+    stage: str,
+    deliveries: str,
+    store: Store,
+    kinds: Sequence[ModelKind] = DEFAULT_KINDS,
+    max_class_rows: int | None = None,
+) -> DataFrame:
     """Run one of the `STAGES` on what the earlier ones saved."""
     steps = {
         "ingest": lambda: ledger.ingest_deliveries(read_deliveries(store.spark, deliveries), store),
         "publish": lambda: publish_clean_ledger(store),
         "split": lambda: build_splits(ledger.open_transactions(store), store),
-        "compare": lambda: compare_models(store, kinds, reuse=True),
+        "compare": lambda: compare_models(store, kinds, reuse=True, max_class_rows=max_class_rows),
         "finalise": lambda: finalise_model(store),
     }
     logger.info("Running the '%s' stage.", stage)
@@ -246,7 +287,11 @@ def run_stage(stage: str, deliveries: str, store: Store, kinds: Sequence[ModelKi
 
 
 def rebuild(
-    deliveries: str, store: Store, kinds: Sequence[ModelKind] = DEFAULT_KINDS, resume: bool = True
+    deliveries: str,
+    store: Store,
+    kinds: Sequence[ModelKind] = DEFAULT_KINDS,
+    resume: bool = True,
+    max_class_rows: int | None = None,
 ) -> DataFrame:
     """Run all stages that have not finished since the one before them did, and sum the run up in one row.
 
@@ -255,7 +300,7 @@ def rebuild(
     previous = None
     for stage, report in STAGES.items():
         if not (resume and store.is_current(report, since=previous)):
-            run_stage(stage, deliveries, store, kinds)
+            run_stage(stage, deliveries, store, kinds, max_class_rows)
         previous = report
 
     cleaned, published = (json.loads(store.read_document(STAGES[stage])) for stage in ("ingest", "publish"))

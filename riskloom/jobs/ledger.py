@@ -1,18 +1,22 @@
 """Getting the ledger in: loading deliveries, checking quality, publishing the table and keeping it current."""
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
 from riskloom.operators import cleaning, exploration, ingest, quality
-from riskloom.sources.schemas import LEDGER, LEDGER_COLUMNS, TABLES
-from riskloom.sources.scratch import materialise
+from riskloom.operators.frames import union_all
+from riskloom.sources.schemas import LEDGER, LEDGER_COLUMNS
+from riskloom.sources.scratch import Staged, materialise
 from riskloom.sources.store import Store
 from riskloom.sources.tables import require_columns
 
 CLEAN, CLEANING_REPORT = "clean_ledger", "cleaning_report.json"
 TRANSACTIONS, PUBLISH_REPORT = "transactions", "publish_report.json"
-CORRECTIONS = "transaction_corrections"
+REJECTED_CORRECTIONS = "rejected_corrections"
+# What the table records of a row that a correction or a later delivery brought. It makes both safe to repeat.
+ORIGINS = "correction_id bigint, issued_at timestamp_ntz, file_name string, line_no bigint"
 
 
 def ingest_deliveries(lines: DataFrame, store: Store) -> DataFrame:
@@ -62,35 +66,51 @@ def publish(ledger: DataFrame, store: Store) -> DataFrame:
     return table
 
 
-def _stored_corrections(store: Store) -> DataFrame | None:
-    """The corrections merged so far. Publishing anew replaces the table as a whole, and so retires them."""
-    if store.is_current(CORRECTIONS, since=TRANSACTIONS):
-        return store.read(CORRECTIONS, TABLES["ledger_corrections"])
-    return None
+def with_origins(store: Store) -> DataFrame:
+    """The stored table with its `ORIGINS` columns, which are null for a row that is as it was published."""
+    store.require(TRANSACTIONS, "publish")
+    return store.read(TRANSACTIONS, f"{LEDGER}, {ORIGINS}")
 
 
 def open_transactions(store: Store) -> DataFrame:
-    """The published table with all merged corrections applied, also registered for SQL as `transactions`."""
-    store.require(TRANSACTIONS, "publish")
-    table, corrections = store.read(TRANSACTIONS, LEDGER), _stored_corrections(store)
-    if corrections is not None:
-        table = cleaning.apply_corrections(table, corrections)
+    """The stored table's ledger columns, also registered for SQL as `transactions`."""
+    table = with_origins(store).select(*LEDGER_COLUMNS)
     table.createOrReplaceTempView(TRANSACTIONS)
     return table
 
 
+def _replace_table(store: Store, rows: DataFrame) -> DataFrame:
+    store.write(TRANSACTIONS, rows)
+    open_transactions(store)
+    return with_origins(store)
+
+
 def merge_corrections(corrections: DataFrame, store: Store) -> DataFrame:
-    """Upsert a batch of corrections into the published table, and return the table.
+    """Upsert a batch of corrections into the stored table, and return it with each row's `correction_id`.
 
-    The winning correction of each transaction is stored beside the published rows and applied on
-    reading. A merge thus costs as much as the corrections, not the ledger, and takes effect in one write.
+    The merged table becomes current in one step, so a stop leaves either the old table or the new one.
     """
-    store.require(TRANSACTIONS, "publish")
+    table = with_origins(store)
     require_columns(corrections, ("correction_id", "issued_at", *LEDGER_COLUMNS))
-    counting, rejected = cleaning.valid_rows(corrections), cleaning.rejected_rows(corrections)
-    if (earlier := _stored_corrections(store)) is not None:
-        counting = counting.unionByName(earlier)
-    if store.is_current("rejected_corrections", since=TRANSACTIONS):
-        rejected = rejected.unionByName(store.read("rejected_corrections", rejected.schema))
-    store.write_all({CORRECTIONS: cleaning.latest_corrections(counting), "rejected_corrections": rejected.distinct()})
-    return open_transactions(store)
+    rejected = cleaning.rejected_rows(corrections)
+    if store.is_current(REJECTED_CORRECTIONS, since=PUBLISH_REPORT):
+        rejected = rejected.unionByName(store.read(REJECTED_CORRECTIONS, rejected.schema))
+    store.write(REJECTED_CORRECTIONS, rejected.distinct())
+    with Staged(cleaning.latest_corrections(cleaning.valid_rows(corrections))) as latest:
+        return _replace_table(store, cleaning.apply_corrections(table, latest)).select(*LEDGER_COLUMNS, "correction_id")
+
+
+def append_deliveries(lines: DataFrame, store: Store, reserved: Iterable[DataFrame] = ()) -> DataFrame:
+    """Ingest CSV lines, add the valid payments that the stored table lacks, and return the table.
+
+    A payment is known by its file and line, so a delivery that is sent again adds nothing. New rows
+    get ids that neither the table nor any of the `reserved` frames uses. Invalid ones are set aside.
+    """
+    table, clean = with_origins(store), ingest_deliveries(lines, store).where("reason IS NULL").drop("reason")
+    store.write("rejected_deliveries", cleaning.rejected_rows(clean))
+    new = cleaning.valid_rows(clean).join(table.where("file_name IS NOT NULL"), ["file_name", "line_no"], "left_anti")
+    if new.isEmpty():
+        return table
+    first_id = cleaning.unused_id_range(union_all(rows.select("transaction_id") for rows in (table, *reserved)))
+    numbered = new.selectExpr(f"{first_id} + transaction_id AS transaction_id", "* EXCEPT (transaction_id)")
+    return _replace_table(store, table.unionByName(numbered, allowMissingColumns=True))

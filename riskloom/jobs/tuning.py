@@ -2,42 +2,44 @@
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 
 from riskloom.functions.features import FEATURE_NAMES
-from riskloom.models.fraud_training import Boosted, Forest, Logistic, ModelKind
+from riskloom.models.fraud_training import DEFAULT_KINDS, Boosted, Forest, Logistic, ModelKind
 from riskloom.models.training_rows import TrainingRows
 from riskloom.operators import metrics, scoring
 from riskloom.operators.frames import no_rows
 from riskloom.operators.sampling import stratified_parts
 from riskloom.session import concurrently
+from riskloom.sources.scratch import Staged
 from riskloom.sources.store import Store
 
 # Another seed than that of the splits, so that the two draws are independent.
 TUNING_SEED = 7
 TUNING_SHARES = {"tune": 20, "fit": 80}
 
-# A first, cheap look at how much each kind should be regularised.
-DEFAULT_GRID = (
-    *(Logistic(c=c) for c in (0.01, 1.0)),
-    *(Forest(min_leaf_rows=rows) for rows in (5, 20)),
-    *(Boosted(trees=40, learning_rate=0.2, max_depth=depth) for depth in (3, 6)),
-)
+TUNING = "tuning.json"
+
+# The deployed settings, and beside each one that is regularised more or less.
+DEFAULT_GRID = (*DEFAULT_KINDS, Logistic(c=0.01), Forest(min_leaf_rows=5), Boosted(max_depth=3))
 _RESULT = "model string, settings string, roc_auc double, pr_auc double, f1 double, chosen boolean"
 
 
-def tune(train: DataFrame, store: Store, grid: Sequence[ModelKind] = DEFAULT_GRID) -> DataFrame:
+def tune(
+    splits: DataFrame, store: Store, grid: Sequence[ModelKind] = DEFAULT_GRID, max_class_rows: int | None = None
+) -> DataFrame:
     """Fit each entry of the grid on four fifths of the train split and measure it on the rest.
 
     The best settings of each kind, by average precision, are marked as `chosen`. Their JSON holds
     the arguments of that kind's class.
     """
+    train = Staged(splits.where("split = 'train'")).rows
     parts = stratified_parts(train, "is_fraud", ["transaction_id"], TUNING_SHARES, TUNING_SEED, "part")
-    training = TrainingRows(parts.where("part = 'fit'"))
+    training = TrainingRows(parts.where("part = 'fit'"), max_class_rows)
     if not training.has_both_classes:
-        return store.write("tuning.json", no_rows(store.spark, _RESULT))
+        return store.write(TUNING, no_rows(store.spark, _RESULT))
 
     keys = ["model", "settings"]
     models = concurrently(store.spark, lambda kind: kind.fit(training, FEATURE_NAMES), grid)
@@ -45,4 +47,11 @@ def tune(train: DataFrame, store: Store, grid: Sequence[ModelKind] = DEFAULT_GRI
     measured = metrics.ranking_metrics(scoring.scores_by_system(parts.where("part = 'tune'"), keys, trials), keys)
     best = "row_number() OVER (PARTITION BY model ORDER BY pr_auc DESC, f1 DESC, settings) = 1"
     ranked = measured.selectExpr(*keys, "roc_auc", "pr_auc", "f1", f"pr_auc IS NOT NULL AND {best} AS chosen")
-    return store.write("tuning.json", ranked)
+    return store.write(TUNING, ranked)
+
+
+def chosen_kinds(store: Store) -> list[ModelKind]:
+    """Each kind of model with the settings that tuning chose for it, or with its defaults if it chose none."""
+    store.require(TUNING, "tune_fraud_model")
+    chosen = {row.model: json.loads(row.settings) for row in store.read(TUNING, _RESULT).where("chosen").collect()}
+    return [replace(kind, **chosen.get(kind.name, {})) for kind in DEFAULT_KINDS]

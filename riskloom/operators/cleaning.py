@@ -1,11 +1,15 @@
 """The constraints of the published table, and corrections to it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.errors import SchemaError
 from riskloom.functions.ledger import ID_BIT, ID_RUN, VALID, VIOLATIONS, known
 from riskloom.operators.frames import aggregate
 from riskloom.sources.schemas import LEDGER_COLUMNS, PAYMENT_COLUMNS
+from riskloom.sources.scratch import Staged
+
+ID_RANGE_BITS = 40
 
 
 def valid_rows(ledger: DataFrame) -> DataFrame:
@@ -42,7 +46,25 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
     return aggregate(corrections, ["transaction_id"], newest).select("transaction_id", "newest.*")
 
 
-def apply_corrections(table: DataFrame, latest: DataFrame) -> DataFrame:
-    """The table with each correction replacing or adding a row. Untouched rows have no `correction_id`."""
-    untouched = table.join(latest, "transaction_id", "left_anti").selectExpr("*", "bigint(NULL) AS correction_id")
-    return untouched.unionByName(latest.select(*LEDGER_COLUMNS, "correction_id"))
+def apply_corrections(table: DataFrame, latest: Staged) -> DataFrame:
+    """Upsert `latest_corrections` into a table whose rows keep the `correction_id` and `issued_at` of their own.
+
+    A row is replaced only by a newer correction. While the corrections are small, the table is scanned but not shuffled.
+    """
+    changed = ("issued_at", "correction_id", *PAYMENT_COLUMNS)
+    offered = latest.for_join().selectExpr("transaction_id", f"struct({', '.join(changed)}) AS offer")
+    is_newer = "(offer.issued_at, offer.correction_id) > (issued_at, correction_id)"
+    replaced = {name: F.expr(f"IF({is_newer}, offer.{name}, {name})") for name in changed}
+    updated = table.join(offered, "transaction_id", "left").withColumns(replaced).drop("offer")
+    present = table.select("transaction_id").join(offered, "transaction_id", "left_semi")
+    return updated.unionByName(latest.rows.join(present, "transaction_id", "left_anti"), allowMissingColumns=True)
+
+
+def unused_id_range(ids: DataFrame) -> int:
+    """The start of a range of 2^40 transaction ids in which none of `ids` lies.
+
+    The first range is always left to the source system, so that its later ids cannot collide with those given here.
+    """
+    used = ids.selectExpr(f"shiftright(transaction_id, {ID_RANGE_BITS}) AS number").distinct()
+    following = used.where("number >= 0").selectExpr("number + 1").union(ids.sparkSession.range(1, 2))
+    return following.toDF("number").subtract(used).selectExpr("min(number)").first()[0] << ID_RANGE_BITS

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.decisions import RISK_LEVELS, SCORE_BAND_EDGES, graded, score_band
 from riskloom.functions.ledger import FULLY_DRAINED, LABELLED
-from riskloom.functions.numbers import percent
+from riskloom.functions.numbers import percent, ratio
 from riskloom.functions.sql import as_rows, literal, literals, record
 from riskloom.operators.frames import aggregate, top_per_group
 from riskloom.operators.joins import lookup_join
@@ -21,6 +21,7 @@ THRESHOLDS = (0.3, 0.4, 0.5, 0.6, 0.7)
 # Smaller differences in average precision are within noise.
 PR_AUC_TIE = 0.001
 RULE_BASELINES = {"existing_rule_flag": "is_flagged_fraud = 1", "balance_drain_rule": FULLY_DRAINED}
+MODEL_ALERTS = {"model_at_medium": "score >= medium_boundary", "model_at_high": "score >= high_boundary"}
 
 
 def labelled_scores(score_log: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -67,12 +68,46 @@ def risk_level_table(scores: DataFrame) -> DataFrame:
 def system_comparison(scores: DataFrame) -> DataFrame:
     """The rule baselines and, where it has them, each model at its two boundaries, on that model's test rows."""
     tested, _ = _test_rows_with_boundaries(scores.select(*MODEL, "split", "score", "label", *RULE_BASELINES))
-    rules = {name: name for name in RULE_BASELINES}
-    rules |= {"model_at_medium": "score >= medium_boundary", "model_at_high": "score >= high_boundary"}
+    rules = {name: name for name in RULE_BASELINES} | MODEL_ALERTS
     systems = confusion_by_rule(tested, [*MODEL, "achievable"], rules, "system")
     return systems.where(f"achievable OR system IN ({literals(RULE_BASELINES)})").drop("achievable")
 
 
+def alert_sets(scores: DataFrame) -> DataFrame:
+    """Per model, the size, precision, recall and score range of every set of rows by which it is judged.
+
+    A set is an `item` of a `report`: a threshold, a risk level or a system's alerts, on one split.
+    Those that need boundaries have null figures for a model without any.
+    """
+    level = graded("score", "medium_boundary", "high_boundary", RISK_LEVELS)
+    levels = {name: f"IF(achievable, {level} = {literal(name)}, NULL)" for name in RISK_LEVELS}
+    systems = {name: f"{name} IS TRUE" for name in RULE_BASELINES} | MODEL_ALERTS
+    reports = {
+        "thresholds_validation": {str(threshold): f"score >= {literal(threshold)}" for threshold in THRESHOLDS},
+        "risk_levels_validation": levels,
+        "risk_levels_test": levels,
+        "systems_test": systems,
+    }
+    memberships = as_rows(
+        record(report=literal(report), item=literal(item), member=test)
+        for report, items in reports.items()
+        for item, test in items.items()
+    )
+    bounded = lookup_join(scores, boundaries(scores.where(VALIDATION), MODEL), MODEL, "left")
+    sets = aggregate(
+        bounded.selectExpr(*MODEL, "split", "score", "label", memberships).where("endswith(report, split)"),
+        [*MODEL, "report", "item"],
+        "sum(int(member)) AS transactions",
+        "sum(int(member) * label) AS fraud",
+        "sum(label) AS all_fraud",
+        "min(IF(member, score, NULL)) AS min_score",
+        "max(IF(member, score, NULL)) AS max_score",
+    )
+    rates = {"precision": ratio("fraud", "transactions"), "recall": ratio("fraud", "all_fraud")}
+    known_rates = (f"IF(fraud IS NULL, NULL, {rate}) AS {name}" for name, rate in rates.items())
+    return sets.selectExpr(*MODEL, "report", "item", "transactions", "fraud", *known_rates, "min_score", "max_score")
+
+
 def calibration_table(scores: DataFrame, edges: Sequence[float] = SCORE_BAND_EDGES) -> DataFrame:
     """Mean score against observed fraud rate per band on validation. Class weights push the two apart."""
     bands = aggregate(

@@ -7,18 +7,22 @@ A reason survives only if it names one of the case's factors and gives that fact
 A reply may be anything at all; none can fail the job.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from riskloom.functions import wording
-from riskloom.functions.features import FEATURES
-from riskloom.functions.ledger import display_id
+from riskloom.functions.ledger import BALANCES, display_id
 from riskloom.functions.sql import choose, literal, record
 from riskloom.functions.strict_json import with_json_object
 
+# The `stop_reason` of a case on which no language model was asked.
+NO_MODEL = "unavailable"
+
 
-def cases_of_drafts(drafts: DataFrame) -> DataFrame:
-    """Recorded drafts as cases. Their factors get the standard labels; the balances to describe them were not kept."""
-    label = choose("f.feature", {name: literal(feature.label) for name, feature in FEATURES.items()})
+def cases_of_drafts(drafts: DataFrame, labels: Mapping[str, str]) -> DataFrame:
+    """Recorded drafts as cases. Their factors get the given labels; the balances to describe them were not kept."""
+    label = choose("f.feature", {name: literal(label) for name, label in labels.items()})
     factor = record(
         feature="f.feature",
         label=f"coalesce({label}, f.feature)",
@@ -39,6 +43,7 @@ def cases_of_requests(explained: DataFrame) -> DataFrame:
         "transaction_ref",
         "type",
         "amount",
+        *BALANCES,
         "model_version",
         "fraud_score AS shown_score",
         "risk_level AS shown_level",
@@ -96,8 +101,15 @@ def grounding_check(drafts: DataFrame) -> DataFrame:
     )
 
 
-def final_explanations(drafts: DataFrame, *extra_columns: str) -> DataFrame:
-    """One explanation per case: the reply's grounded part, or the template if nothing of it is left."""
+def final_explanations(drafts: DataFrame, *extra_columns: str, was_asked: str = "true") -> DataFrame:
+    """One explanation per case: the reply's grounded part, or the template if nothing of it is left.
+
+    `fallback` says why the template was used. `was_asked` is the condition under which a model got the case at all.
+    """
+    fallback = f"""CASE
+        WHEN NOT ({was_asked}) THEN 'no_model_asked'
+        WHEN NOT usable THEN 'unusable_reply'
+        WHEN NOT grounded THEN 'no_grounded_reason' END"""
     reason = _reason("c.factor", "c.explanation")
     from_facts = _reason("f", wording.sentence_on("f"))
     problem = record(feature="c.feature", problem="c.verdict")
@@ -115,7 +127,7 @@ def final_explanations(drafts: DataFrame, *extra_columns: str) -> DataFrame:
         "shown_score AS fraud_score",
         "shown_level AS risk_level",
         "IF(grounded, 'llm', 'template') AS generated_by",
-        "CASE WHEN NOT usable THEN 'unusable_reply' WHEN NOT grounded THEN 'no_grounded_reason' END AS fallback",
+        f"{fallback} AS fallback",
         "stop_reason",
         f"IF(grounded, answer.summary, {wording.summary('shown_score', 'shown_level')}) AS summary",
         f"IF(grounded, kept, transform(factors, f -> {from_facts})) AS reasons",

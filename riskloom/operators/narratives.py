@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import wording
+from riskloom.functions.ledger import BALANCES
 from riskloom.functions.sql import literals, record
 from riskloom.operators.explanations import shown_factors
+from riskloom.operators.grounding import NO_MODEL
 
 # (instructions, facts as JSON, JSON Schema of the reply) -> (complete, refused or truncated; the reply)
 type Writer = Callable[[str, str, str], tuple[str, str | None]]
@@ -26,7 +28,6 @@ INSTRUCTIONS = (
     "The score ranks payments and is not a probability. Put whatever the facts leave open under caveats."
 )
 CALLS_PER_TASK = 4
-NO_MODEL = "unavailable"
 
 
 def _object_schema(**properties: str) -> str:
@@ -48,6 +49,7 @@ def with_requests(cases: DataFrame) -> DataFrame:
         transaction_id="transaction_ref",
         type="type",
         amount="amount",
+        **{name: name for name in BALANCES if name in cases.columns},
         fraud_score="shown_score",
         risk_level="shown_level",
         model_version="model_version",

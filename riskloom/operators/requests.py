@@ -1,5 +1,7 @@
 """Scoring requests: a `body` of JSON that describes one payment."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from riskloom.functions.ledger import BALANCES, MONEY, TRANSACTION_TYPES, display_id, parse_display_id
@@ -41,7 +43,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def lookup_transactions(requests: DataFrame, transactions: DataFrame) -> DataFrame:
+def lookup_transactions(requests: DataFrame, transactions: DataFrame, more_columns: Sequence[str] = ()) -> DataFrame:
     """Resolve the display id in each request's body to a published transaction and its true label.
 
     The transactions are first narrowed to the ids asked for, so that a modest batch of lookups only scans them.
@@ -52,7 +54,7 @@ def lookup_transactions(requests: DataFrame, transactions: DataFrame) -> DataFra
     asked = materialise(with_id.selectExpr("request_id", f"{parse_display_id(text)} AS transaction_id"))
 
     wanted = Staged(asked.select("transaction_id").distinct())
-    details = ("step", "type", "amount", "is_fraud")
+    details = ("step", "type", "amount", "is_fraud", *more_columns)
     found = transactions.select("transaction_id", *details).join(wanted.for_join(), "transaction_id", "left_semi")
     return lookup_join(asked, found, ["transaction_id"], "left").selectExpr(
         "request_id",

@@ -4,16 +4,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs.cases import narrate
+from riskloom.jobs.cases import investigate, narrate
 from riskloom.operators import grounding
 from riskloom.operators.narratives import Writer
-from riskloom.plans.inputs import TREE_MODEL, explained_requests
+from riskloom.plans.inputs import TREE_MODEL, explained_requests, feature_labels, fraud_model, transactions
 from riskloom.sources.store import Store
 from riskloom.sources.tables import read_table
 
 
 def _drafts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return grounding.cases_of_drafts(read_table(spark, data_dir, "case_drafts").dropDuplicates(["case_id"]))
+    drafts = read_table(spark, data_dir, "case_drafts").dropDuplicates(["case_id"])
+    return grounding.cases_of_drafts(drafts, feature_labels(spark, data_dir))
 
 
 def draft_case_narratives(
@@ -35,6 +36,14 @@ def investigate_scoring_requests(
     return narrate(cases, Store(spark, output_dir), connect)
 
 
+def investigate_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = TREE_MODEL
+) -> DataFrame:
+    """Go from each request's display id to the transaction, its score and its six main factors, at any risk level."""
+    bundle, requests = fraud_model(spark, data_dir, model), read_table(spark, data_dir, "scoring_requests")
+    return investigate(requests, transactions(spark, data_dir), bundle, Store(spark, output_dir))
+
+
 def grounding_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every reason that a language model gave against the facts it was shown."""
     return grounding.grounding_check(_drafts(spark, data_dir))

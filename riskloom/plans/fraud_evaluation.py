@@ -1,76 +1,79 @@
-"""Judging and watching fraud models by their logged scores."""
+"""Judging and watching fraud models by their logged scores.
+
+The log is the input table `fraud_score_log`, unless `score_log` names the output folder of a training run.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import calibration, evaluation, metrics, monitoring
 from riskloom.operators.evaluation import MODEL, VALIDATION
-from riskloom.plans.inputs import labelled_scores, transactions
-from riskloom.sources.tables import read_table
+from riskloom.plans.inputs import labelled_scores, logged_scores, transactions
 
 
-def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_metrics(spark: SparkSession, data_dir: str, score_log: str | None = None) -> DataFrame:
     """Give each model's confusion counts, exact ROC area and average precision on each split."""
-    return metrics.ranking_metrics(labelled_scores(spark, data_dir), [*MODEL, "split"])
+    return metrics.ranking_metrics(labelled_scores(spark, data_dir, score_log), [*MODEL, "split"])
 
 
-def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def precision_recall_curve(spark: SparkSession, data_dir: str, score_log: str | None = None) -> DataFrame:
     """Give each model's complete precision-recall curve on validation."""
-    curve = metrics.score_curve(labelled_scores(spark, data_dir).where(VALIDATION), MODEL)
+    curve = metrics.score_curve(labelled_scores(spark, data_dir, score_log).where(VALIDATION), MODEL)
     return curve.select(*MODEL, "score", "tp", "fp", "precision", "recall")
 
 
-def risk_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_boundaries(spark: SparkSession, data_dir: str, score_log: str | None = None) -> DataFrame:
     """Derive each model's MEDIUM and HIGH boundaries from precision targets on validation."""
-    return metrics.boundaries(labelled_scores(spark, data_dir).where(VALIDATION), MODEL)
+    return metrics.boundaries(labelled_scores(spark, data_dir, score_log).where(VALIDATION), MODEL)
 
 
-def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_model(spark: SparkSession, data_dir: str, score_log: str | None = None) -> DataFrame:
     """Choose the model to deploy for each feature set."""
-    candidates = metrics.ranking_metrics(labelled_scores(spark, data_dir).where(VALIDATION), ["feature_set", *MODEL])
+    scores = labelled_scores(spark, data_dir, score_log).where(VALIDATION)
+    candidates = metrics.ranking_metrics(scores, ["feature_set", *MODEL])
     return evaluation.select_model(candidates.where("pr_auc IS NOT NULL"))
 
 
-def threshold_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_table(spark: SparkSession, data_dir: str, score_log: str | None = None) -> DataFrame:
     """Show each model's missed frauds and false alarms at five thresholds."""
-    return evaluation.threshold_table(labelled_scores(spark, data_dir))
+    return evaluation.threshold_table(labelled_scores(spark, data_dir, score_log))
 
 
-def risk_level_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_level_table(spark: SparkSession, data_dir: str, score_log: str | None = None) -> DataFrame:
     """Show how much test fraud each risk level holds under the boundaries from validation."""
-    return evaluation.risk_level_table(labelled_scores(spark, data_dir))
+    return evaluation.risk_level_table(labelled_scores(spark, data_dir, score_log))
 
 
-def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibration_table(spark: SparkSession, data_dir: str, score_log: str | None = None) -> DataFrame:
     """Compare mean score and observed fraud rate per score band."""
-    return evaluation.calibration_table(labelled_scores(spark, data_dir))
+    return evaluation.calibration_table(labelled_scores(spark, data_dir, score_log))
 
 
-def system_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def system_comparison(spark: SparkSession, data_dir: str, score_log: str | None = None) -> DataFrame:
     """Compare each model at its two boundaries with the rule baselines on test."""
-    return evaluation.system_comparison(labelled_scores(spark, data_dir))
+    return evaluation.system_comparison(labelled_scores(spark, data_dir, score_log))
 
 
-def case_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_picks(spark: SparkSession, data_dir: str, score_log: str | None = None) -> DataFrame:
     """Pick a typical catch, the worst miss and the worst false alarm of each model."""
-    return evaluation.case_picks(labelled_scores(spark, data_dir))
+    return evaluation.case_picks(labelled_scores(spark, data_dir, score_log))
 
 
-def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_sample(spark: SparkSession, data_dir: str, score_log: str | None = None) -> DataFrame:
     """Draw 300 fraudulent and 700 legitimate test transactions for analysts to look up."""
-    return evaluation.review_sample(transactions(spark, data_dir), read_table(spark, data_dir, "fraud_score_log"))
+    return evaluation.review_sample(transactions(spark, data_dir), logged_scores(spark, data_dir, score_log))
 
 
-def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def isotonic_calibration(spark: SparkSession, data_dir: str, score_log: str | None = None) -> DataFrame:
     """Turn each test score into a probability with a monotone map fitted on validation."""
-    return calibration.isotonic_calibration(labelled_scores(spark, data_dir))
+    return calibration.isotonic_calibration(labelled_scores(spark, data_dir, score_log))
 
 
-def sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def sigmoid_calibration(spark: SparkSession, data_dir: str, score_log: str | None = None) -> DataFrame:
     """Fit a logistic calibration per model on validation and measure its gain on test."""
-    return calibration.sigmoid_calibration(labelled_scores(spark, data_dir))
+    return calibration.sigmoid_calibration(labelled_scores(spark, data_dir, score_log))
 
 
-def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_drift(spark: SparkSession, data_dir: str, score_log: str | None = None) -> DataFrame:
     """Tell on which days a model's scores depart from its own history."""
-    scores = monitoring.dated_scores(read_table(spark, data_dir, "fraud_score_log")).distinct()
+    scores = monitoring.dated_scores(logged_scores(spark, data_dir, score_log)).distinct()
     return monitoring.score_drift(monitoring.daily_score_figures(scores))

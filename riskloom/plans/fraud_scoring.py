@@ -63,6 +63,12 @@ def global_feature_importance(spark: SparkSession, data_dir: str, model: str = T
     return explanations.global_importance(model_table(transactions(spark, data_dir)), bundle)
 
 
+def feature_effect_directions(spark: SparkSession, data_dir: str, model: str = TREE_MODEL) -> DataFrame:
+    """Show whether high and low values of each feature push the model towards fraud or away from it."""
+    bundle = fraud_model(spark, data_dir, model)
+    return explanations.effect_directions(model_table(transactions(spark, data_dir)), bundle)
+
+
 def factor_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word each feature's value as a factual phrase."""
     return explanations.factor_descriptions(transactions(spark, data_dir))

@@ -1,9 +1,12 @@
-"""Features, splits and the training of fraud models."""
+"""Features, splits and the training of fraud models.
+
+Fits use all train rows. For a very large ledger, `max_class_rows` bounds how many of each class they sample.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs import fraud, tuning
-from riskloom.models.fraud_training import Boosted, Forest, Logistic
+from riskloom.jobs import assessment, fraud, tuning
+from riskloom.models.fraud_training import DEFAULT_KINDS, Boosted, Forest, Logistic
 from riskloom.operators import model_table
 from riskloom.plans.inputs import transactions
 from riskloom.sources.store import Store
@@ -35,19 +38,25 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_table.split_summary(model_table.with_split(fraud_features(spark, data_dir)))
 
 
-def fraud_logistic_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fraud_logistic_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_class_rows: int | None = None
+) -> DataFrame:
     """Train and save a class-weighted logistic regression, and score every transfer and cash-out."""
-    return fraud.fit_and_score(transactions(spark, data_dir), Logistic(), Store(spark, output_dir))
+    return fraud.fit_and_score(transactions(spark, data_dir), Logistic(), Store(spark, output_dir), max_class_rows)
 
 
-def fraud_forest_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fraud_forest_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_class_rows: int | None = None
+) -> DataFrame:
     """Train and save a class-weighted random forest, and score every transfer and cash-out."""
-    return fraud.fit_and_score(transactions(spark, data_dir), Forest(), Store(spark, output_dir))
+    return fraud.fit_and_score(transactions(spark, data_dir), Forest(), Store(spark, output_dir), max_class_rows)
 
 
-def fraud_boosted_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fraud_boosted_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_class_rows: int | None = None
+) -> DataFrame:
     """Train and save class-weighted boosted trees, and score every transfer and cash-out."""
-    return fraud.fit_and_score(transactions(spark, data_dir), Boosted(), Store(spark, output_dir))
+    return fraud.fit_and_score(transactions(spark, data_dir), Boosted(), Store(spark, output_dir), max_class_rows)
 
 
 def _store_with_splits(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
@@ -58,34 +67,64 @@ def _store_with_splits(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def compare_fraud_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, reuse: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    reuse: bool = True,
+    tuned: bool = False,
+    max_class_rows: int | None = None,
 ) -> DataFrame:
     """Compare three kinds of model on two feature sets with two rule baselines, on the validation split.
 
-    Splits already saved in `output_dir` are used as they are, and so are its models unless `reuse` is off.
+    Splits already saved in `output_dir` are used as they are, and so are its models unless `reuse` is
+    off. With `tuned`, all are fitted anew with the settings that `tune_fraud_model` chose there.
     """
-    return fraud.compare_models(_store_with_splits(spark, data_dir, output_dir), reuse=reuse).drop("train_seconds")
+    store = _store_with_splits(spark, data_dir, output_dir)
+    kinds = tuning.chosen_kinds(store) if tuned else DEFAULT_KINDS
+    compared = fraud.compare_models(store, kinds, reuse=reuse and not tuned, max_class_rows=max_class_rows)
+    return compared.drop("train_seconds")
 
 
-def finalise_fraud_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def finalise_fraud_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_class_rows: int | None = None
+) -> DataFrame:
     """Pick the model to deploy, set its risk boundaries, test it once and save it.
 
     Where `output_dir` holds no comparison yet, only the models on the full feature set are fitted.
     """
     store = _store_with_splits(spark, data_dir, output_dir)
     if not store.is_current(fraud.COMPARISON, since=fraud.SPLITS):
-        fraud.compare_models(store, feature_sets=["full"], reuse=True)
+        fraud.compare_models(store, feature_sets=["full"], reuse=True, max_class_rows=max_class_rows)
     return fraud.finalise_model(store)
 
 
+def evaluate_trained_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_class_rows: int | None = None
+) -> DataFrame:
+    """Judge the model finalised in `output_dir`, training it first if need be, by thresholds, risk levels and the rules.
+
+    Afterwards the plans of `fraud_evaluation` can take that folder as their `score_log`.
+    """
+    store = Store(spark, output_dir)
+    if not all(store.is_current(fraud.OUTCOME, since=earlier) for earlier in (fraud.SPLITS, fraud.COMPARISON)):
+        finalise_fraud_model(spark, data_dir, store.root, max_class_rows)
+    return assessment.assess_model(store, transactions(spark, data_dir))
+
+
 def rebuild_fraud_system(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, resume: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    resume: bool = True,
+    max_class_rows: int | None = None,
 ) -> DataFrame:
     """Go from the CSV deliveries to a saved, tested fraud model, resuming where an earlier run stopped."""
-    return fraud.rebuild(data_dir, Store(spark, output_dir), resume=resume)
+    return fraud.rebuild(data_dir, Store(spark, output_dir), resume=resume, max_class_rows=max_class_rows)
 
 
-def tune_fraud_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Try several settings of each kind of model on a tuning split carved out of train."""
-    train = model_table.with_split(fraud_features(spark, data_dir)).where("split = 'train'")
-    return tuning.tune(train, Store(spark, output_dir))
+def tune_fraud_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_class_rows: int | None = None
+) -> DataFrame:
+    """Try the deployed settings of each kind of model against others, on a tuning split carved out of train."""
+    splits = model_table.with_split(fraud_features(spark, data_dir))
+    return tuning.tune(splits, Store(spark, output_dir), max_class_rows=max_class_rows)

@@ -1,9 +1,15 @@
-"""The views of the input tables that several plans start from."""
+"""The views of the input tables that several plans start from.
+
+A job's output folder can stand in for the folder of input tables: plans then read its published
+transactions, its score log and its trained models.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs.fraud import load_model as load_fraud_model
-from riskloom.jobs.prompts import load_model as load_prompt_model
+from riskloom.errors import MissingInputError
+from riskloom.functions.features import FEATURES
+from riskloom.jobs import fraud, ledger
+from riskloom.jobs import prompts as prompt_jobs
 from riskloom.models.fraud_bundle import FraudBundle
 from riskloom.models.prompt_bundle import PromptBundle
 from riskloom.operators import cleaning, corpus, evaluation, explanations, requests, scoring
@@ -11,14 +17,21 @@ from riskloom.operators.frames import union_all, use_all_cores
 from riskloom.sources.prompt_sets import read_prompt_sets
 from riskloom.sources.scratch import materialise
 from riskloom.sources.store import Store
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import has_table, read_table
 
 # The models in use, unless a plan's `model` names another: a version in the bundle table, or the
 # path of a training job's output folder.
 TREE_MODEL, LINEAR_MODEL, PROMPT_MODEL = "trees-full-v2", "linear-full-v2", "words-chars-v2"
 
 
+def _is_output(spark: SparkSession, data_dir: str, table: str, output: str) -> bool:
+    """Whether a folder lacks an input table, but holds the output that stands in for it."""
+    return not has_table(spark, data_dir, table) and Store(spark, data_dir).is_current(output)
+
+
 def raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    if _is_output(spark, data_dir, "ledger_rows", ledger.TRANSACTIONS):
+        return ledger.open_transactions(Store(spark, data_dir))
     return read_table(spark, data_dir, "ledger_rows")
 
 
@@ -27,16 +40,32 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.valid_rows(raw_ledger(spark, data_dir))
 
 
-def labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.labelled_scores(read_table(spark, data_dir, "fraud_score_log"), raw_ledger(spark, data_dir))
+def logged_scores(spark: SparkSession, data_dir: str, trained_in: str | None = None) -> DataFrame:
+    if trained_in or _is_output(spark, data_dir, "fraud_score_log", fraud.SCORE_LOG):
+        return fraud.score_log(Store(spark, trained_in or data_dir))
+    return read_table(spark, data_dir, "fraud_score_log")
+
+
+def labelled_scores(spark: SparkSession, data_dir: str, trained_in: str | None = None) -> DataFrame:
+    return evaluation.labelled_scores(logged_scores(spark, data_dir, trained_in), raw_ledger(spark, data_dir))
 
 
 def fraud_model(spark: SparkSession, data_dir: str, model: str) -> FraudBundle:
     if "/" in model:
-        return load_fraud_model(Store(spark, model))
+        return fraud.load_model(Store(spark, model))
+    if model == TREE_MODEL and _is_output(spark, data_dir, "fraud_bundles", fraud.BUNDLE):
+        return fraud.load_model(Store(spark, data_dir))
     return FraudBundle.from_table(read_table(spark, data_dir, "fraud_bundles"), model)
 
 
+def feature_labels(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """How the features are called: as the model in use calls them, or without one as new models do."""
+    try:
+        return {feature.name: feature.label for feature in fraud_model(spark, data_dir, TREE_MODEL).features}
+    except MissingInputError:
+        return {name: feature.label for name, feature in FEATURES.items()}
+
+
 def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.check_requests(read_table(spark, data_dir, "scoring_requests").distinct())
 
@@ -50,7 +79,9 @@ def explained_requests(spark: SparkSession, data_dir: str, model: str) -> DataFr
 
 def prompt_model(spark: SparkSession, data_dir: str, model: str) -> PromptBundle:
     if "/" in model:
-        return load_prompt_model(Store(spark, model))
+        return prompt_jobs.load_model(Store(spark, model))
+    if model == PROMPT_MODEL and _is_output(spark, data_dir, "prompt_bundles", prompt_jobs.BUNDLE):
+        return prompt_jobs.load_model(Store(spark, data_dir))
     return PromptBundle.from_table(read_table(spark, data_dir, "prompt_bundles"), model)
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs import ledger
+from riskloom.jobs import analytics, ledger
 from riskloom.operators import cleaning, ingest
-from riskloom.plans.inputs import raw_ledger
+from riskloom.plans.inputs import TREE_MODEL, fraud_model, raw_ledger
 from riskloom.sources.deliveries import read_deliveries
 from riskloom.sources.store import Store
 from riskloom.sources.tables import read_as_stored, read_table
@@ -23,7 +23,7 @@ def ingest_ledger_files(spark: SparkSession, data_dir: str, output_dir: str | No
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the delivered rows that loading would keep and exclude, without publishing anything."""
     lines = read_deliveries(spark, data_dir)
-    return ingest.cleaning_report(ingest.load_payments(lines, ingest.check_headers(lines)))
+    return ingest.cleaning_report(ingest.parse_payments(ingest.data_lines(lines, ingest.check_headers(lines))))
 
 
 def ledger_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +39,20 @@ def publish_ledger_table(spark: SparkSession, data_dir: str, output_dir: str | N
 def merge_ledger_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert late labels, mended rows and missed payments into the table, publishing it first if need be."""
     store = Store(spark, output_dir)
-    if not store.is_current(ledger.PUBLISH_REPORT, since=ledger.TRANSACTIONS):
+    if not store.is_current(ledger.PUBLISH_REPORT):
         publish_ledger_table(spark, data_dir, store.root)
     return ledger.merge_corrections(read_table(spark, data_dir, "ledger_corrections"), store)
+
+
+def refresh_ledger_analytics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = TREE_MODEL
+) -> DataFrame:
+    """Bring the stored table up to date with corrections and CSV deliveries, then query and score it.
+
+    Returns, per type, its fraud, its corrected and delivered rows, and its alerts. Running it again changes nothing.
+    """
+    store, bundle = Store(spark, output_dir), fraud_model(spark, data_dir, model)
+    merge_ledger_corrections(spark, data_dir, store.root)
+    reserved = raw_ledger(spark, data_dir), read_table(spark, data_dir, "ledger_corrections")
+    ledger.append_deliveries(read_deliveries(spark, data_dir), store, reserved)
+    return analytics.refresh(store, bundle)

@@ -14,11 +14,18 @@ from riskloom.sources.schemas import OPTIONAL_COLUMNS, TABLES
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
 
+def _path(data_dir: str, name: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return files.exists(spark, _path(data_dir, name))
+
+
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    path = f"{str(data_dir).rstrip('/')}/{name}.parquet"
-    if not files.exists(spark, path):
+    if not has_table(spark, data_dir, name):
         raise MissingInputError(f"{data_dir} lacks the input table {name}.")
-    return path
+    return _path(data_dir, name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

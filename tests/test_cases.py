@@ -1,10 +1,15 @@
 """Narratives and their grounding. The language model and its replies are made up for these tests."""
 
 import json
+import math
 
+import pytest
+
+from riskloom.errors import MissingInputError
+from riskloom.functions.ledger import BALANCES
 from riskloom.functions.wording import SCORE_CAVEAT
 from riskloom.plans import cases, fraud_scoring
-from tests.builders import deliver, draft, reason, reply
+from tests.builders import START, body, deliver, draft, fraud_bundles, payment, reason, reply
 from tests.comparison import assert_same_rows
 
 FACTORS = [("orig_fully_drained", 4.2), ("log_amount", -0.3)]
@@ -18,7 +23,7 @@ def test_ungrounded_reasons_are_dropped_and_recorded(spark, store, tmp_path):
 
     assert (grounded.generated_by, grounded.caveats) == ("llm", ["Few facts."])
     assert grounded.reasons == [
-        ("orig_fully_drained", "Sender account fully drained", "increases risk", 4.2, "It stands out.")
+        ("orig_fully_drained", "Payer left with nothing", "increases risk", 4.2, "It stands out.")
     ]
     assert grounded.grounding_problems == [("log_amount", "wrong_direction"), ("night_time", "unknown_feature")]
 
@@ -28,7 +33,7 @@ def test_ungrounded_reasons_are_dropped_and_recorded(spark, store, tmp_path):
         [SCORE_CAVEAT],
     )
     assert template.summary == "TRANSFER of 5,000.00 scored 97.0% by model m1, risk level HIGH."
-    assert template.reasons[1].explanation == "Transaction amount decreases risk."
+    assert template.reasons[1].explanation == "Size of the payment decreases risk."
 
 
 def test_a_model_sees_only_the_facts_and_its_failures_fall_back(spark, tmp_path):
@@ -52,7 +57,7 @@ def test_a_model_sees_only_the_facts_and_its_failures_fall_back(spark, tmp_path)
     )
     assert written.summary == "TX-0000042 ['orig_fully_drained', 'log_amount']" and "old reply" not in written.facts
     assert [kept.feature for kept in written.reasons] == ["orig_fully_drained", "log_amount"]
-    assert (failed.generated_by, failed.stop_reason) == ("template", "error")
+    assert (failed.generated_by, failed.stop_reason, failed.fallback) == ("template", "error", "unusable_reply")
     assert (bare.generated_by, bare.stop_reason, bare.reasons) == ("template", "unavailable", [])
 
 
@@ -60,6 +65,8 @@ def test_without_a_model_every_case_gets_the_template(spark, odd_dir):
     narratives = cases.draft_case_narratives(spark, odd_dir).collect()
     assert len(narratives) == len({row.case_id for row in narratives}) == 16
     assert {(row.generated_by, row.stop_reason) for row in narratives} == {("template", "unavailable")}
+    assert {row.fallback for row in narratives} == {"no_model_asked"}
+    assert "log_amount's label" in {kept.label for row in narratives for kept in row.reasons}
 
 
 def test_a_request_is_investigated_from_its_own_explanation(spark, odd_dir):
@@ -68,3 +75,34 @@ def test_a_request_is_investigated_from_its_own_explanation(spark, odd_dir):
     factors = fraud_scoring.explain_scoring_requests(spark, odd_dir)
     assert_same_rows(reasons, factors.selectExpr("request_id", "summary", "factor_rank - 1", "explanation"))
     assert all(factor["description"] for factor in json.loads(narrated.first().facts)["factors"])
+    assert all(json.loads(narrated.first().facts)[name] >= 0 for name in BALANCES)
+
+
+def test_a_transaction_is_investigated_by_its_display_id_at_any_risk_level(spark, store, tmp_path):
+    ids = ["TX-0000001", "tx-1", "2", "TX-0000003", "TX-99", "one"]
+    deliver(tmp_path, "ledger_rows", [payment(1, is_fraud=1), payment(2, type="PAYMENT"), payment(3, step=0)])
+    requests = [(number, START, body(text, amount=5.0)) for number, text in enumerate(ids)]
+    folder = deliver(tmp_path, "scoring_requests", [*requests, requests[0], (9, START, "{")])
+    with pytest.raises(MissingInputError, match="fraud_bundles"):
+        cases.investigate_transactions(spark, folder)
+    deliver(tmp_path, "fraud_bundles", [fraud_bundles()[0] | {"intercept": -9.0}])
+
+    rows = cases.investigate_transactions(spark, folder, store.root).orderBy("request_id", "factor_rank").collect()
+    assert [tuple(row) for row in rows[12:]] == [
+        (2, "found", 2, "TX-0000002", "PAYMENT", 100.0, 0, False, None, "LOW", 0, *[None] * 6),
+        (3, "not_found", 3, "TX-0000003", *[None] * 6, 0, *[None] * 6),
+        (4, "not_found", 99, "TX-0000099", *[None] * 6, 0, *[None] * 6),
+        (5, "bad_id", *[None] * 8, 0, *[None] * 6),
+    ]
+    first, factors = rows[0], rows[:6]
+    assert [row[1:] for row in factors] == [row[1:] for row in rows[6:12]]
+    assert (first.amount, first.is_fraud, first.risk_level) == (100.0, 1, "LOW")
+    assert [row.factor_rank for row in factors] == [1, 2, 3, 4, 5, 6]
+    attributed = fraud_scoring.tree_attributions(spark, folder).first()
+    assert [row.contribution for row in factors] == sorted(attributed[3:], key=abs, reverse=True)[:6]
+    total = attributed.base_value + sum(row.contribution for row in factors) + first.other_contribution
+    assert total == pytest.approx(math.log(first.fraud_score / (1 - first.fraud_score)))
+
+    facts = store.read("case_facts.json")
+    assert_same_rows(facts.select("request_id", "fallback", "caveats"), [(n, "no_model_asked", [SCORE_CAVEAT]) for n in (0, 1)])
+    assert set(BALANCES) <= set(facts.first().transaction.asDict()) and "is_fraud" not in facts.schema.simpleString()

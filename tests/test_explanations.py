@@ -22,7 +22,7 @@ from riskloom.plans import fraud_scoring, fraud_training, inputs
 from riskloom.plans.dashboard import build_report_bundle
 from riskloom.session import _WithItsClasses
 from tests import brute_force
-from tests.builders import frame, fraud_bundles, payment
+from tests.builders import deliver, frame, fraud_bundles, payment
 from tests.comparison import STATEMENTS, assert_same_rows, run_sql
 
 
@@ -65,6 +65,24 @@ def test_tree_attributions_are_exact_shapley_values(spark, odd_dir, enumerated):
     assert_same_rows(found, wanted)
 
 
+def test_effect_directions_split_each_feature_at_its_mean(spark, odd_dir, enumerated):
+    wanted = []
+    for name in FEATURE_NAMES:
+        values, effects = np.array([(row[name], shapley[name]) for row, shapley in enumerated.values()]).T
+        for side, own in (("high", values > values.mean()), ("low", values <= values.mean())):
+            figures = own.sum(), values[own].mean(), effects[own].mean(), effects[own].min(), effects[own].max()
+            wanted.append((name, f"{name}'s label", side, *(x.item() for x in (*figures, (effects[own] > 1e-9).sum()))))
+    assert_same_rows(fraud_scoring.feature_effect_directions(spark, odd_dir), wanted)
+
+
+def test_a_constant_feature_is_low_throughout(spark, empty_dir, tmp_path):
+    deliver(tmp_path, "fraud_bundles", fraud_bundles())
+    folder = deliver(tmp_path, "ledger_rows", [payment(number) for number in range(1_001)])
+    sides = fraud_scoring.feature_effect_directions(spark, folder).select("side", "transactions")
+    assert_same_rows(sides, [("low", 1_001)] * 13)
+    assert fraud_scoring.feature_effect_directions(spark, empty_dir).isEmpty()
+
+
 def test_the_given_model_is_attributed_exactly_too(spark, data_dir):
     (bundle,) = run_sql("SELECT * FROM fraud_bundles WHERE len(nodes) > 0", data_dir).to_pylist()
     found = {row.transaction_id: row for row in fraud_scoring.tree_attributions(spark, data_dir).collect()}

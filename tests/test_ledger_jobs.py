@@ -7,11 +7,24 @@ import pytest
 
 from riskloom.__main__ import main
 from riskloom.errors import MissingInputError, SchemaError
-from riskloom.jobs import ledger
+from riskloom.jobs import analytics, ledger
 from riskloom.operators.named_queries import NAMED_QUERIES, questions, run_named_query
-from riskloom.plans.intake import ingest_ledger_files
+from riskloom.plans.fraud_analysis import fraud_rate_by_type
+from riskloom.plans.fraud_scoring import score_ledger
+from riskloom.plans.intake import cleaning_report, ingest_ledger_files, refresh_ledger_analytics
 from riskloom.sources.deliveries import read_deliveries
-from tests.builders import HEADER, correction, csv_line, frame, odd_corrections, odd_ledger, payment, payments
+from tests.builders import (
+    HEADER,
+    correction,
+    csv_line,
+    deliver,
+    frame,
+    fraud_bundles,
+    odd_corrections,
+    odd_ledger,
+    payment,
+    payments,
+)
 from tests.comparison import assert_same_rows
 from tests.settings import changed_settings
 
@@ -111,12 +124,55 @@ def test_corrections_merge_alike_in_any_order_and_batching(spark, store):
         merged = ledger.merge_corrections(frame(spark, "ledger_corrections", batch), store)
     wanted = [(1, 3.0, 3), (2, 100.0, None), (10**12, 100.0, 6), (2**40, 100.0, 7)]
     assert_same_rows(merged.select("transaction_id", "amount", "correction_id"), wanted)
+    assert_same_rows(store.read("transactions").select("transaction_id", "amount", "correction_id"), wanted)
     assert_same_rows(store.read("rejected_corrections").select("correction_id"), [(4,), (5,), (8,)])
 
     ledger.publish(base, store)
     assert_same_rows(ledger.open_transactions(store), base)
 
 
+def test_plans_read_the_table_that_was_ingested_published_and_merged(spark, store, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, csv_line(payment()), csv_line(payment(type="PAYMENT"))]))
+    ingest_ledger_files(spark, str(tmp_path), store.root)
+    ledger.publish(store.read(ledger.CLEAN), store)
+    late = [correction(1, 1, 1, is_fraud=1), correction(2, 1, 9, type="CASH_OUT")]
+    ledger.merge_corrections(frame(spark, "ledger_corrections", late), store)
+    store.write("fraud_bundle", frame(spark, "fraud_bundles", fraud_bundles()[:1]))
+
+    rates = fraud_rate_by_type(spark, store.root).select("type", "transactions", "fraud")
+    assert_same_rows(rates, [("TRANSFER", 1, 1), ("PAYMENT", 1, 0), ("CASH_OUT", 1, 0)])
+    scored = score_ledger(spark, store.root).selectExpr("transaction_id", "fraud_score IS NOT NULL")
+    assert_same_rows(scored, [(1, True), (2, False), (9, True)])
+
+
+def test_a_refresh_merges_appends_queries_and_scores_and_can_be_repeated(spark, store, tmp_path):
+    with pytest.raises(MissingInputError, match="Run the 'publish' stage first"):
+        analytics.answer_questions(store)
+    deliver(tmp_path, "ledger_rows", [payment(1), payment(2**63 - 1), payment(2**40 + 1, step=0)])
+    deliver(tmp_path, "ledger_corrections", [correction(1, 1, 1, type="PAYMENT"), correction(2, 1, 2**41 + 1, step=0)])
+    deliver(tmp_path, "fraud_bundles", [fraud_bundles()[0] | {"medium_boundary": 0.0, "high_boundary": 2.0}])
+    lines = [HEADER, *map(csv_line, [payment(is_fraud=1), payment(is_fraud=1), payment(step=0), payment(amount=0.0)])]
+    folder = deliver(tmp_path, "ledger_csv_lines", [("b.csv", number, line) for number, line in enumerate(lines, 1)])
+
+    score = score_ledger(spark, folder).first().fraud_score
+    wanted = [("PAYMENT", 1, 0, 0.0, 25.0, 0.0, 1, 0, 0, 0, 0, None), ("TRANSFER", 3, 2, 66.6667, 75.0, 100.0, 0, 2, 3, 0, 2, score)]
+    for _ in range(2):
+        assert_same_rows(refresh_ledger_analytics(spark, folder, store.root), wanted)
+    assert all(store.is_current(f"answers/{name}") for name in NAMED_QUERIES)
+    assert_same_rows(store.read("rejected_deliveries").select("line_no", "reason"), [(4, "step_out_of_range")])
+
+    ledger.merge_corrections(frame(spark, "ledger_corrections", [correction(3, 1, 3 * 2**40 + 1)]), store)
+    deliver(tmp_path, "ledger_csv_lines", [("a.csv", 1, HEADER), ("a.csv", 2, csv_line(payment()))])
+    ids = ledger.append_deliveries(read_deliveries(spark, folder), store).select("transaction_id", "file_name")
+    delivered = [(3 * 2**40 + 1, "b.csv"), (3 * 2**40 + 2, "b.csv"), (2**40 + 1, "a.csv")]
+    assert_same_rows(ids, [(1, None), (2**63 - 1, None), *delivered])
+
+
+def test_counting_what_loading_would_keep_needs_no_order(spark, odd_dir):
+    plan = cleaning_report(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "line#" in plan and "Sort" not in plan and "rangepartitioning" not in plan
+
+
 def test_named_queries_ask_questions_and_bind_parameters(spark):
     assert questions().keys() == NAMED_QUERIES.keys()
     assert all("." not in question for question in questions().values())
