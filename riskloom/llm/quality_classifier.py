@@ -15,11 +15,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import literal, literals
+from riskloom.functions.sql import literal
+from riskloom.llm.arrays import offsets_of
 from riskloom.llm.quality_features import FEATURES, with_features
-from riskloom.operators.frames import aggregate, for_sketching
-from riskloom.operators.ordering import BLOCK, with_block
-from riskloom.session import tasks_for
+from riskloom.operators.frames import aggregate, collect_at_most
+from riskloom.session import task_count, tasks_for
 from riskloom.sources.scratch import Staged
 
 # The bound on the sample that the ranking is fitted to. Everything else covers all documents.
@@ -27,6 +27,8 @@ MAX_PAIRS = 1_000_000
 DRAWS = 8
 REGULARISATION = 1e-5
 QUANTILE_STEPS = 2_000
+STRENGTH_TICKS = 200_000
+PAIRS_PER_TASK = (50_000, 500_000)
 
 
 @dataclass(frozen=True)
@@ -70,37 +72,49 @@ def preference_pairs(verdicts: DataFrame, max_pairs: int = MAX_PAIRS) -> DataFra
 
 def fit_ranking(featured: DataFrame, pairs: DataFrame) -> tuple[float, ...]:
     """The weights that best explain (winner_id, loser_id) pairs of `featured` documents; zeros if there are none."""
-    known = aggregate(featured, ["doc_id"], "min(features) AS features")
+    spark, known = featured.sparkSession, aggregate(featured, ["doc_id"], "min(features) AS features")
     both = pairs.join(known.toDF("winner_id", "winner"), "winner_id").join(known.toDF("loser_id", "loser"), "loser_id")
-    with Staged(both.selectExpr("zip_with(winner, loser, (won, lost) -> won - lost) AS lead")) as leads:
+    lead = "zip_with(winner, loser, (won, lost) -> won - lost) AS lead"
+    with Staged(both.selectExpr("xxhash64(winner_id, loser_id) AS lot", lead)) as leads:
         n_pairs = leads.rows.count()
         if not n_pairs:
             return (0.0,) * len(FEATURES)
+        # A fixed layout makes the solver's sums, and so the weights, repeat.
+        tasks = tasks_for(spark, n_pairs, *PAIRS_PER_TASK)
+        laid_out = leads.rows.repartition(task_count(spark), "lot").coalesce(tasks).sortWithinPartitions("lot")
         # The solver wants both classes, so each pair is also shown the other way round.
-        mirrored = leads.rows.selectExpr("stack(2, 1D, lead, 0D, transform(lead, value -> -value)) AS (label, lead)")
+        mirrored = laid_out.selectExpr("stack(2, 1D, lead, 0D, transform(lead, value -> -value)) AS (label, lead)")
         examples = mirrored.select("label", array_to_vector(F.col("lead")).alias("features"))
         solver = LogisticRegression(fitIntercept=False, standardization=False, regParam=REGULARISATION, tol=1e-5)
-        tasks = tasks_for(featured.sparkSession, n_pairs, 50_000, 500_000)
-        return tuple(solver.fit(examples.coalesce(tasks)).coefficients.toArray().tolist())
+        return tuple(solver.fit(examples).coefficients.toArray().tolist())
 
 
-def strength_quantiles(featured: DataFrame, weights: Sequence[float], shares: Sequence[float]) -> np.ndarray:
-    """The strengths below which the given shares of all documents lie, to within a ten-thousandth of them."""
-    sketch = f"percentile_approx({_strength(weights)}, array({literals(shares)}), 10000)"
-    return np.array(for_sketching(featured).selectExpr(sketch).first()[0] or [0.0] * len(shares))
+def _tick(weights: Sequence[float]) -> float:
+    """The step of the grid on which strengths are counted. Features lie between 0 and 1, which bounds the grid."""
+    return max(sum(map(abs, weights)), 1.0) / STRENGTH_TICKS
 
 
-def _best_quantile(featured: DataFrame, judged: DataFrame, weights: Sequence[float]) -> float:
-    """The cut between two neighbouring quantiles that agrees with the most labels; of several, that in the widest gap."""
-    quantiles = np.unique(strength_quantiles(featured, weights, np.linspace(0, 1, QUANTILE_STEPS + 1).tolist()))
-    cuts = np.unique([quantiles[0] - 1, *(quantiles[:-1] + quantiles[1:]) / 2])
-    placed = with_block(judged, _strength(weights), cuts.tolist())
-    bad, good = counts = np.zeros((2, len(cuts) + 1), np.int64)
-    for is_good, block, documents in aggregate(placed, ["int(is_good)", BLOCK], "count(*)").collect():
-        counts[is_good, block] = documents
-    errors = (np.cumsum(good) + bad.sum() - np.cumsum(bad))[:-1]
-    margins = quantiles[np.searchsorted(quantiles, cuts)] - cuts
-    return float(cuts[np.lexsort((-margins, errors))[0]])
+def _histogram(featured: DataFrame, weights: Sequence[float], *conditions: str) -> np.ndarray:
+    """The ticks that strengths fall on, ascending, above a row per condition that counts the documents meeting it."""
+    tick = f"floor(({_strength(weights)}) / {literal(_tick(weights))})"
+    counted = aggregate(featured, [tick], *(f"count_if({condition})" for condition in conditions))
+    ticks = collect_at_most(counted, STRENGTH_TICKS + 2, "strengths") or [[0] * (1 + len(conditions))]
+    return np.array(sorted(ticks)).T
+
+
+def _quantile_ticks(featured: DataFrame, weights: Sequence[float], shares: np.ndarray) -> np.ndarray:
+    """The highest ticks below which at most the given shares of all documents lie. Counting makes them repeatable."""
+    ticks, documents = _histogram(featured, weights, "true")
+    return ticks[np.searchsorted(np.cumsum(documents)[:-1], shares * documents.sum(), "right")]
+
+
+def _best_quantile(featured: DataFrame, judged: DataFrame, weights: Sequence[float]) -> int:
+    """The cut between two neighbouring quantiles that agrees with the most labels; of several, the clearest."""
+    quantiles = np.unique(_quantile_ticks(featured, weights, np.linspace(0, 1, QUANTILE_STEPS + 1)))
+    cuts = np.append(quantiles[0], (quantiles[:-1] + quantiles[1:] + 1) // 2)
+    ticks, good, bad = _histogram(judged, weights, "is_good", "NOT is_good")
+    added_errors = offsets_of(good - bad)[np.searchsorted(ticks, cuts)]
+    return cuts[np.lexsort((cuts - quantiles, added_errors))[0]]
 
 
 def train(
@@ -116,8 +130,10 @@ def train(
     with Staged(featured.select("doc_id", "features").join(_verdicts(labels), "doc_id")) as judged:
         weights = fit_ranking(judged.rows, preference_pairs(judged.rows.drop("features"), max_pairs))
         if reject_share is None:
-            return QualityModel(weights, _best_quantile(featured, judged.rows, weights))
-    return QualityModel(weights, float(strength_quantiles(featured, weights, [float(reject_share)])[0]))
+            cut = _best_quantile(featured, judged.rows, weights)
+        else:
+            cut = _quantile_ticks(featured, weights, np.array(reject_share))
+    return QualityModel(weights, float(cut * _tick(weights)))
 
 
 def with_scores(featured: DataFrame, model: QualityModel) -> DataFrame:

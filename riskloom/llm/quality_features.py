@@ -24,13 +24,16 @@ _BYTE_CLASSES = {
     "bars": "|",
     "brackets": "()[]{}",
 }
-_SHARES = (*_BYTE_CLASSES, "stop_words", "repeated_words", "commonest_word", "repeated_pairs", "repeated_lines")
+_REPETITIONS = ("doubled_words", "repeated_words", "commonest_word", "repeated_pairs", "repeated_lines")
+_SHARES = (*_BYTE_CLASSES, "stop_words", *_REPETITIONS)
 # Each share also enters by its square root, which lets a linear score react to small amounts.
 FEATURES = (*_SHARES, *(f"root_{name}" for name in _SHARES))
 
-_CLASS_OF_BYTE = np.full(256, len(_BYTE_CLASSES))
-for _number, _members in enumerate(_BYTE_CLASSES.values()):
-    _CLASS_OF_BYTE[list(_members.encode())] = _number
+# Byte shares are taken as if a text were this much longer, so that one capital does not make "No." a shout.
+_SMOOTHING_BYTES = 20
+
+_CLASS_NUMBERS = {ord(member): number for number, members in enumerate(_BYTE_CLASSES.values()) for member in members}
+_CLASS_OF_BYTE = np.array([_CLASS_NUMBERS.get(byte, len(_BYTE_CLASSES)) for byte in range(256)])
 
 
 def _repetition(hashes: np.ndarray, rows: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,19 +50,21 @@ def _repetition(hashes: np.ndarray, rows: np.ndarray, n_texts: int) -> tuple[np.
 def _features(texts: pa.Array) -> pa.ListArray:
     (data, offsets), n_texts, n_classes = bytes_of(texts), len(texts), len(_BYTE_CLASSES) + 1
     classes = np.bincount(owners(offsets) * n_classes + _CLASS_OF_BYTE[data], minlength=n_texts * n_classes)
-    classes = classes.reshape(-1, n_classes)[:, :-1] / np.maximum(np.diff(offsets), 1)[:, None]
+    classes = classes.reshape(-1, n_classes)[:, :-1] / (np.diff(offsets) + _SMOOTHING_BYTES)[:, None]
 
     words, offsets = words_of(pc.ascii_lower(texts))
-    hashes, rows = hash_strings(words), owners(offsets)
+    hashes, rows, n_words = hash_strings(words), owners(offsets), np.maximum(np.diff(offsets), 1)
     is_stop_word = pc.is_in(words, pa.array(STOP_WORDS)).to_numpy(zero_copy_only=False)
-    stop_words = np.bincount(rows, is_stop_word, n_texts) / np.maximum(np.diff(offsets), 1)
+    stop_words = np.bincount(rows, is_stop_word, n_texts) / n_words
     seconds = np.flatnonzero(~changes(rows))
+    doubled_words = np.bincount(rows[seconds], hashes[seconds - 1] == hashes[seconds], n_texts) / n_words
     repeated_pairs, _ = _repetition(3 * hashes[seconds - 1] + hashes[seconds], rows[seconds], n_texts)
 
     lines, offsets = without_empty(*flat(pc.split_pattern(texts, "\n")))
     repeated_lines, _ = _repetition(hash_strings(lines), owners(offsets), n_texts)
-    shares = np.column_stack([classes, stop_words, *_repetition(hashes, rows, n_texts), repeated_pairs, repeated_lines])
-    return as_lists(np.hstack([shares, np.sqrt(shares)], dtype=np.float32).ravel(), len(FEATURES) * np.arange(n_texts + 1))
+    repetitions = [doubled_words, *_repetition(hashes, rows, n_texts), repeated_pairs, repeated_lines]
+    shares = np.column_stack([classes, stop_words, *repetitions]).astype(np.float32)
+    return as_lists(np.hstack([shares, np.sqrt(shares)]).ravel(), len(FEATURES) * np.arange(n_texts + 1))
 
 
 def with_features(docs: DataFrame) -> DataFrame:

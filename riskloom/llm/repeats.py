@@ -120,7 +120,7 @@ def _suspect_stretches(stretches: DataFrame) -> DataFrame:
     salted = stretches.selectExpr("*", "IF(surplus_anchor, hash(_id, start) | 1, 0) AS salt")
     counted = salted.selectExpr("*", "count(*) OVER (PARTITION BY anchor, salt) AS sharing")
     suspects = counted.where("sharing > 1 OR salt != 0 OR periodic")
-    return aggregate(suspects, ROW_KEY, "collect_list(struct(start, windows, anchor, surplus_text)) AS _stretches")
+    return aggregate(suspects, ROW_KEY, "collect_set(struct(start, windows, anchor, surplus_text)) AS _stretches")
 
 
 def _excerpts(documents: DataFrame, suspects: DataFrame, search: RepeatSearch) -> DataFrame:
@@ -195,7 +195,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     keyed = with_row_key(docs.drop("_stretches", "_spans"))
     suspects = _suspect_stretches(_stretches(keyed, search, crowded_anchors(keyed, search)))
     spans = _repeated_spans(_excerpts(keyed, suspects, search), search)
-    listed = aggregate(spans, ROW_KEY, "collect_list(struct(start, length)) AS _spans")
+    listed = aggregate(spans, ROW_KEY, "collect_set(struct(start, length)) AS _spans")
     marked = keyed.join(listed.hint("shuffle_hash"), ROW_KEY, "left")
     cut = text_function(search.cut, search.result_type)
     return with_fields(marked, cut(F.expr(TEXT), "_spans")).drop(*ROW_KEY, "_spans")

@@ -8,6 +8,7 @@ Leaves end where a word ends and white space begins. No pre-token of a tokenizer
 at white space crosses such a place, and the two characters around it are all that an edit must spare.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -22,8 +23,11 @@ from riskloom.llm.bpe import POOL_BYTES, BytePairCodec
 from riskloom.llm.columns import TEXT, gathered, with_fields
 from riskloom.operators.frames import aggregate
 from riskloom.session import broadcast
+from riskloom.sources.scratch import Staged
 
 LEAF_BYTES = 256
+# A document's edits travel with it in one row. One that has more gets them in several passes.
+EDITS_PER_PASS = 100_000
 
 _COUNTS = pa.struct({"n_tokens": pa.int64(), "char_tree": pa.list_(pa.int32()), "token_tree": pa.list_(pa.int32())})
 _COUNTS_TYPE = "n_tokens long, char_tree array<int>, token_tree array<int>"
@@ -190,8 +194,8 @@ def apply_edits(counted: DataFrame, edits: DataFrame, codec: BytePairCodec, leaf
     """Edit the result of `count_tokens`, or of an earlier call, keeping `text`, `n_tokens` and the trees in step.
 
     An edit (doc_id, edit_no, start, n_deleted, inserted) replaces characters counted from 0. A
-    document's edits apply in order of `edit_no`, each to the text that the one before left, and
-    travel with it in one row. `reencoded_chars` is added, and tells how much was encoded again.
+    document's edits apply in order of `edit_no`, each to the text that the one before left.
+    `reencoded_chars` is added, and tells how much was encoded again.
 
     Ranges are clipped to the text. A null `start` appends; a null `n_deleted` or `inserted` is none.
     Repeated edit rows count once, ties in `edit_no` go by the other columns, and a null one goes first.
@@ -210,6 +214,22 @@ def apply_edits(counted: DataFrame, edits: DataFrame, codec: BytePairCodec, leaf
         f"struct(edit_no, coalesce(bigint(start), {2**62}) AS start, "
         "coalesce(n_deleted, 0) AS n_deleted, coalesce(inserted, '') AS inserted)"
     )
-    listed = aggregate(edits.where("doc_id IS NOT NULL"), ["doc_id"], f"sort_array(collect_set({change})) AS _edits")
-    joined = counted.drop("_edits").join(listed.hint("shuffle_hash"), "doc_id", "left")
-    return with_fields(joined, edit(F.expr(TEXT), "char_tree", "token_tree", "_edits")).drop("_edits")
+    changes = edits.where("doc_id IS NOT NULL").selectExpr("doc_id", f"{change} AS change").distinct()
+    edited = counted.drop("_edits").withColumn("reencoded_chars", F.lit(0))
+    for number, listed in enumerate(_in_passes(changes)):
+        joined = (Staged(edited).rows if number else edited).join(listed.hint("shuffle_hash"), "doc_id", "left")
+        earlier = joined.withColumn("_earlier", F.col("reencoded_chars"))
+        edited = with_fields(earlier, edit(F.expr(TEXT), "char_tree", "token_tree", "_edits"))
+        edited = edited.withColumn("reencoded_chars", F.expr("reencoded_chars + _earlier")).drop("_edits", "_earlier")
+    return edited
+
+
+def _in_passes(changes: DataFrame) -> list[DataFrame]:
+    """Per pass, the next `_edits` of each document that has any left."""
+    most = aggregate(changes, ["doc_id"], "count(*) AS n").selectExpr("coalesce(max(n), 0)").first()[0]
+    passes = [changes]
+    if most > EDITS_PER_PASS:
+        turn = f"(row_number() OVER (PARTITION BY doc_id ORDER BY change) - 1) DIV {EDITS_PER_PASS} AS turn"
+        numbered = Staged(changes.selectExpr("*", turn)).rows
+        passes = [numbered.where(f"turn = {number}") for number in range(math.ceil(most / EDITS_PER_PASS))]
+    return [aggregate(own, ["doc_id"], "sort_array(collect_list(change)) AS _edits") for own in passes]

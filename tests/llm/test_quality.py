@@ -89,6 +89,11 @@ def test_held_out_documents_are_told_apart_and_awkward_rows_get_scores(spark, fe
     assert len(by_text) == len(dict(by_text))
 
 
+def test_training_repeats_whatever_the_layout_of_the_rows(featured, labels):
+    model = quality_classifier.train(featured, labels, max_pairs=64)
+    assert quality_classifier.train(featured.repartition(5), labels.repartition(2), max_pairs=64) == model
+
+
 def test_a_given_share_of_the_whole_corpus_is_rejected(featured, labels):
     model = quality_classifier.train(featured, labels, reject_share=0.4, max_pairs=64)
     assert quality_classifier.with_scores(featured, model).where("NOT kept").count() == pytest.approx(240, abs=1)

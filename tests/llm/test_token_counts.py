@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -50,7 +51,9 @@ def test_an_edit_of_a_long_text_encodes_only_its_surroundings(spark, codec, toke
     assert edited.n_tokens == len(token_ids(tokenizer, edited.text))
 
 
-def test_odd_edits(spark, codec):
+@pytest.mark.parametrize("edits_per_pass", [1, 100])
+def test_odd_edits(spark, codec, monkeypatch, edits_per_pass):
+    monkeypatch.setattr("riskloom.llm.token_counts.EDITS_PER_PASS", edits_per_pass)
     rows = [(1, "a b"), (1, "c d"), (2, None), (3, "a b c"), (4, "a b"), (5, "a b c d"), (None, "a")]
     counted = count_tokens(frame(spark, rows), codec).withColumn("char_tree", F.expr("IF(doc_id = 5, NULL, char_tree)"))
     edits = [
