@@ -14,18 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from riskloom.llm.arrays import (
-    GOLDEN,
-    as_lists,
-    changes,
-    hash_strings,
-    mix,
-    offsets_of,
-    ranges,
-    words_of,
-)
-
-SIGNATURE_TYPE = "n_shingles long, digest binary, buckets array<long>"
+from riskloom.llm.arrays import GOLDEN, as_lists, changes, hash_strings, mix, offsets_of, ranges, words_of
+
+SIGNATURE_TYPE = "n_shingles long, digest binary, bands array<long>"
 
 # Odd multipliers of public 32-bit mixing functions: MurmurHash3's finaliser, and Wellons' low-bias hash.
 _SCATTERING = np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35)
@@ -93,13 +84,14 @@ class MinHash:
         return as_lists(hashes.view(np.int64), offsets)
 
     def signatures(self, texts: pa.Array) -> pa.StructArray:
-        """Each set's size, a 128-bit digest of it, and its bucket in every band. An empty set has no buckets."""
+        """Each set's size, a 128-bit digest of it, and a hash of each band of its signature, unless it is empty."""
         hashes, offsets = self._shingles(texts)
         sizes = np.diff(offsets)
         digests = [xxhash.xxh3_128_digest(hashes[begin:end]) for begin, end in zip(offsets, offsets[1:])]
         minima = circulant_minima(hashes.astype(np.uint32), offsets[:-1][sizes > 0], self.bands * self.band_rows)
-        buckets = np.arange(self.bands, dtype=np.uint64)[:, None]
+        bands = np.arange(self.bands, dtype=np.uint64)[:, None]
         for row in range(self.band_rows):
-            buckets = mix(buckets * GOLDEN + minima[row :: self.band_rows])
-        buckets = as_lists(buckets.T.ravel().view(np.int64), offsets_of(self.bands * (sizes > 0)))
-        return pa.StructArray.from_arrays([sizes, pa.array(digests, "binary"), buckets], ["n_shingles", "digest", "buckets"])
+            bands = mix(bands * GOLDEN + minima[row :: self.band_rows])
+        bands = as_lists(bands.T.ravel().view(np.int64), offsets_of(self.bands * (sizes > 0)))
+        fields = [sizes, pa.array(digests, pa.binary()), bands]
+        return pa.StructArray.from_arrays(fields, ["n_shingles", "digest", "bands"])

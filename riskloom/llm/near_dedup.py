@@ -1,11 +1,10 @@
 """Groups of near-duplicate documents: MinHash buckets propose links, and the full shingle sets confirm them.
 
-Documents with equal sets become one *node* first, so mass copies cost nothing further. Within a
-bucket, members are never paired with each other at large. A few *pivots* are compared with the
-members of other components and then leave, in passes, until no bucket could still join two
-components. A family of near copies merges around its first pivots. A family that only shares a
-template is dismissed by counting how many of each member's shingles occur outside its component.
-Both shortcuts are exact: the groups are those that checking every pair in every bucket would give.
+Documents with equal sets become one *node* first, so mass copies cost nothing further. The members
+of a bucket are never paired. A few *pivots* are compared with all of them and then leave, in passes,
+until no bucket could still join two components. A family of near copies merges around its first
+pivots. A family that only shares a template is dismissed by counting how many of each member's
+shingles occur outside its component. Both shortcuts are exact: no link within a bucket is lost.
 """
 
 from contextlib import ExitStack
@@ -15,115 +14,125 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.columns import ROW_KEY, TEXT, text_function, with_row_key
 from riskloom.llm.minhash import SIGNATURE_TYPE, MinHash
+from riskloom.llm.verification import confirmed_links
 from riskloom.operators.frames import aggregate, no_rows, top_per_group
 from riskloom.operators.graph import connected_components
 from riskloom.operators.joins import lookup_join
 from riskloom.session import tasks_for
 from riskloom.sources.scratch import Staged
 
-# Each pass takes this many times the pivots of the last, up to a bound. Further passes handle whatever is left.
-PIVOT_GROWTH = 16
-MAX_PIVOTS = 1_000
+# The first pass takes a few pivots, and later ones as many as fit in a task's memory.
+# Passes go on until nothing is undecided, so these bounds lose no link.
+FIRST_PIVOTS, MAX_PIVOTS = 32, 1_000
+MAX_PIVOT_SHINGLES = 1_000_000
+MIN_BLOCK_MEMBERS = 256
 LINKS_PER_TASK = (200_000, 1_000_000)
 
-_MEMBER = ("bucket", "node", "size", "reach", "component")
+_KEY_OF_FIRST = [f"first.{name}" for name in ROW_KEY]
 
 
 class _Linker:
     """Finds the components of the confirmed links within buckets.
 
-    A member is a node in a bucket, with its set's `size`, its `component` so far, and its `reach`: a
-    bound on the shingles that it shares with any undecided node of another component.
+    A member is a node in a bucket of `n`, with its set's `size`, its `component` so far, and its `reach`:
+    a bound on the shingles that it shares with any undecided node of another component.
     """
 
-    def __init__(self, shingles: Staged, percent: int, scratch: ExitStack):
-        self._shingles, self._percent, self._scratch = shingles, percent, scratch
-        self._found, self._n_links = no_rows(shingles.rows.sparkSession, "node long, component long"), 0
+    def __init__(self, sets: DataFrame, percent: int, scratch: ExitStack):
+        self._percent, self._scratch = percent, scratch
+        self._sets = self._stage(sets).rows
+        self._found, self._n_links = no_rows(sets.sparkSession, "node long, component long"), 0
 
     def components(self, buckets: DataFrame) -> DataFrame:
         """For (bucket, node, size), the `component` of each node that is linked to a smaller one."""
-        members = self._pass(buckets.selectExpr("*", "size AS reach", "node AS component", "false AS outsider"), 1)
+        members = self._undecided(buckets.selectExpr("*", "size AS reach", "node AS component"))
+        members = self._pass(members, FIRST_PIVOTS)
         if not members.isEmpty():
-            members = self._undecided(self._stage(self._with_reach(members)).rows)
-        n_pivots = 1
+            members = self._undecided(self._with_reach(members))
         while not members.isEmpty():
-            n_pivots = min(n_pivots * PIVOT_GROWTH, MAX_PIVOTS)
-            members = self._pass(members, n_pivots)
+            members = self._pass(members, MAX_PIVOTS)
         return self._found
 
-    def _pass(self, members: DataFrame, n_pivots: int) -> DataFrame:
-        """Compare each bucket's pivots with its other components, and return the members that remain undecided."""
-        # Central members link the most, and outsiders are all that keeps a bucket undecided.
-        pivots = self._stage(top_per_group(members, ["bucket", "outsider"], "size - reach, node", n_pivots))
-        with Staged(self._pairs(members, pivots)) as pairs, Staged(self._confirmed(pairs.rows)) as links:
-            if n_links := links.rows.count():
-                self._n_links += n_links
-                tasks = tasks_for(members.sparkSession, self._n_links, *LINKS_PER_TASK)
-                edges = links.rows.union(self._found).toDF("a", "b").coalesce(tasks)
-                self._found = connected_components(edges).toDF("node", "component")
-        others = members.drop("component").join(pivots.for_join(), ["bucket", "node"], "left_anti")
-        placed = others.join(self._found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        return self._undecided(placed)
-
     def _stage(self, rows: DataFrame) -> Staged:
         return self._scratch.enter_context(Staged(rows))
 
-    def _is_enough(self, shared: str, size: str, other_size: str) -> str:
-        """Whether two sets with so many shared shingles are alike."""
-        return f"100L * {shared} >= {self._percent} * ({size} + {other_size} - {shared})"
-
-    def _pairs(self, members: DataFrame, pivots: Staged) -> DataFrame:
-        renamed = members.selectExpr("bucket", *(f"{name} AS other_{name}" for name in _MEMBER[1:]))
-        met = lookup_join(renamed, pivots, ["bucket"]).where("component != other_component")
-        possible = met.where(self._is_enough("least(reach, other_reach)", "size", "other_size"))
-        return possible.select("node", "other_node").distinct()
-
-    def _confirmed(self, pairs: DataFrame) -> DataFrame:
-        others = self._shingles.rows.selectExpr("node AS other_node", "shingles AS other_shingles")
-        both = lookup_join(pairs, self._shingles, ["node"]).join(others, "other_node")
-        sizes = "bigint(size(shingles)) + size(other_shingles)"
-        alike = f"{100 + self._percent}L * size(array_intersect(shingles, other_shingles)) >= {self._percent} * ({sizes})"
-        return both.where(alike).select("node", "other_node")
+    def _could_link(self, other_size: str) -> str:
+        """Whether a member's reach is enough to be alike with a set of the given size."""
+        return f"100 * reach >= {self._percent} * (size + {other_size} - reach)"
 
     def _undecided(self, members: DataFrame) -> DataFrame:
-        """The members that might still link to another component, marking those outside their bucket's largest."""
+        """The members that might still link to another component. An `outsider` is not in its bucket's largest."""
         parts = aggregate(members, ["bucket", "component"], "count(*) AS n", "min(size) AS smallest")
-        buckets = aggregate(
-            parts, ["bucket"], "count(*) AS parts", "max_by(component, n) AS largest", "min(smallest) AS smallest"
-        )
-        with Staged(buckets.where("parts > 1")) as mixed:
-            possible = lookup_join(members, mixed, ["bucket"]).where(self._is_enough("reach", "size", "smallest"))
-            return self._stage(possible.selectExpr(*_MEMBER, "component != largest AS outsider")).rows
+        figures = "count(*) AS parts", "max_by(component, n) AS largest", "min(smallest) AS smallest", "sum(n) AS n"
+        with Staged(aggregate(parts, ["bucket"], *figures).where("parts > 1")) as mixed:
+            possible = lookup_join(members.drop("n"), mixed, ["bucket"], uses="n").where(self._could_link("smallest"))
+            marked = possible.withColumn("outsider", F.expr("component != largest"))
+            return self._stage(marked.drop("parts", "largest", "smallest")).rows
+
+    def _pass(self, members: DataFrame, n_pivots: int) -> DataFrame:
+        """Compare each bucket's pivots with all its members, and return the others that remain undecided."""
+        # Central members link the most, and outsiders are all that keeps a bucket undecided.
+        ranked = top_per_group(members, ["bucket", "outsider"], "size - reach, node", n_pivots)
+        pivots = self._stage(ranked.where(f"position = 1 OR position * size <= {MAX_PIVOT_SHINGLES}"))
+        others = members.join(pivots.for_join(), ["bucket", "node"], "left_anti")
+
+        blocks, entry = f"ceil(n / {max(MIN_BLOCK_MEMBERS, 2 * n_pivots)})", ("bucket", "node", "component")
+        copied = pivots.rows.selectExpr(*entry, f"explode(sequence(0, {blocks} - 1)) AS block", "true AS is_pivot")
+        dealt = others.selectExpr(*entry, f"pmod(xxhash64(node), {blocks}) AS block", "false AS is_pivot")
+        self._merge(confirmed_links(copied.union(dealt).join(self._sets.drop("component"), "node"), self._percent))
+
+        placed = others.drop("component").join(self._found, "node", "left")
+        return self._undecided(placed.withColumn("component", F.coalesce("component", "node")))
+
+    def _merge(self, links: DataFrame) -> None:
+        with Staged(links) as new:
+            if n_new := new.rows.count():
+                self._n_links += n_new
+                tasks = tasks_for(links.sparkSession, self._n_links, *LINKS_PER_TASK)
+                known = new.rows.union(self._found).coalesce(tasks)
+                self._found = connected_components(known).toDF("node", "component")
 
     def _with_reach(self, members: DataFrame) -> DataFrame:
         """Count each node's shingles that occur in another component, and drop the nodes with too few."""
         # The sets of decided nodes are not needed again.
-        self._shingles = self._stage(self._shingles.rows.join(members.select("node", "component").distinct(), "node"))
-        uses = self._shingles.rows.selectExpr("node", "component", "explode(shingles) AS shingle")
-        spread = aggregate(uses, ["shingle"], "min(component) < max(component) AS is_shared").where("is_shared")
-        shared = lookup_join(uses, self._stage(spread.select("shingle")), ["shingle"], "left_semi")
+        self._sets = self._stage(self._sets.join(members.select("node", "component").distinct(), "node")).rows
+        uses = self._sets.selectExpr("node", "component", "explode(shingles) AS shingle")
+        spread = aggregate(uses, ["shingle"], "count(*) AS n", "min(component) < max(component) AS is_shared")
+        shared = lookup_join(uses, self._stage(spread.where("is_shared")), ["shingle"], "left_semi", uses="n")
         reached = members.drop("reach").join(aggregate(shared, ["node"], "count(*) AS reach"), "node")
-        return reached.where(self._is_enough("reach", "size", "reach"))
+        return self._stage(reached.where(self._could_link("reach"))).rows
+
+
+def _once_per_key(keyed: DataFrame) -> DataFrame:
+    copy = F.expr(f"row_number() OVER (PARTITION BY {', '.join(ROW_KEY)} ORDER BY {ROW_KEY[0]})")
+    return keyed.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
 
 def _components(keyed: DataFrame, nodes: DataFrame, method: MinHash) -> DataFrame:
     """Band the nodes, fetch the full sets of those that share a bucket, and link them."""
     with ExitStack() as scratch:
-        banded = nodes.selectExpr("explode(buckets) AS bucket", "node", "size")
-        shared = aggregate(banded, ["bucket"], "count(*) AS n").where("n > 1").select("bucket")
-        buckets = lookup_join(banded, scratch.enter_context(Staged(shared)), ["bucket"], "left_semi")
-        buckets = scratch.enter_context(Staged(buckets)).rows
-
-        wanted = nodes.join(buckets.select("node").distinct(), "node").select("node", *(f"first.{k}" for k in ROW_KEY))
-        texts = keyed.select(*ROW_KEY, "text").join(wanted.hint("shuffle_hash"), ROW_KEY)
+        banded = nodes.selectExpr("explode(bands) AS band", "node", "size")
+        with Staged(aggregate(banded, ["band"], "count(*) AS n", "min(node) AS bucket").where("n > 1")) as shared:
+            # Near copies agree in most bands. A bucket is named after its first node, which folds those into one.
+            seated = lookup_join(banded, shared, ["band"], uses="n").select("bucket", "node", "size").distinct()
+            buckets = scratch.enter_context(Staged(seated)).rows
+
+        wanted = nodes.join(buckets.select("node").distinct(), "node").select("node", *_KEY_OF_FIRST)
+        texts = _once_per_key(keyed.select(*ROW_KEY, "text").join(wanted.hint("shuffle_hash"), ROW_KEY))
         full_set = text_function(method.shingle_sets, "array<long>")(F.expr(TEXT))
-        shingles = scratch.enter_context(Staged(_once_per_key(texts).select("node", full_set.alias("shingles"))))
-        return _Linker(shingles, method.percent, scratch).components(buckets)
+        return _Linker(texts.select("node", full_set.alias("shingles")), method.percent, scratch).components(buckets)
 
 
-def _once_per_key(keyed: DataFrame) -> DataFrame:
-    copy = F.expr(f"row_number() OVER (PARTITION BY {', '.join(ROW_KEY)} ORDER BY {ROW_KEY[0]})")
-    return keyed.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+def _first_per_set(keyed: DataFrame, signed: DataFrame, method: MinHash) -> Staged:
+    """Per `digest` of a set, the `first` row of its group."""
+    figures = "min(itself) AS first", "any_value(n_shingles) AS size", "any_value(bands) AS bands", "count(*) AS n"
+    sets = aggregate(signed.where("n_shingles > 0"), ["digest"], *figures)
+    with Staged(sets.withColumn("node", F.monotonically_increasing_id())) as nodes:
+        linked = nodes.rows.join(_components(keyed, nodes.rows, method), "node", "left")
+        placed = linked.selectExpr("digest", "first", "n", "coalesce(component, node) AS component")
+        with Staged(aggregate(placed, ["component"], "min(first) AS first", "count(*) AS sets")) as firsts:
+            named = lookup_join(placed.drop("first"), firsts, ["component"], uses="sets")
+            return Staged(named.select("digest", "first", "n"))
 
 
 def _grouped(keyed: DataFrame, method: MinHash) -> DataFrame:
@@ -131,19 +140,7 @@ def _grouped(keyed: DataFrame, method: MinHash) -> DataFrame:
     signature = text_function(method.signatures, SIGNATURE_TYPE)(F.expr(TEXT))
     itself = F.expr(f"struct(doc_id IS NULL AS nameless, doc_id, {', '.join(ROW_KEY)}) AS itself")
     signed = Staged(keyed.select(itself, signature.alias("signature")).select("itself", "signature.*")).rows
-    sets = aggregate(
-        signed.where("n_shingles > 0"),
-        ["digest"],
-        "min(itself) AS first",
-        "any_value(n_shingles) AS size",
-        "any_value(buckets) AS buckets",
-    )
-    with Staged(sets.withColumn("node", F.monotonically_increasing_id())) as nodes:
-        linked = nodes.rows.join(_components(keyed, nodes.rows, method), "node", "left")
-        with Staged(linked.selectExpr("digest", "first", "coalesce(component, node) AS component")) as placed:
-            with Staged(aggregate(placed.rows, ["component"], "min(first) AS first")) as firsts:
-                groups = Staged(lookup_join(placed.rows.drop("first"), firsts, ["component"]).drop("component"))
-    joined = lookup_join(signed.drop("buckets"), groups, ["digest"], "left")
+    joined = lookup_join(signed.drop("bands"), _first_per_set(keyed, signed, method), ["digest"], "left", uses="n")
     return joined.selectExpr("itself.doc_id", "n_shingles", "coalesce(first, itself) AS first")
 
 
@@ -151,9 +148,11 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
     """Per row: `doc_id`, `n_shingles`, `component_id` (the smallest id that links reach) and `kept` (it is its own).
 
     Words are the runs between ASCII white space, with A to Z lower-cased. A text with fewer words
-    than a shingle has them all as its one shingle, and a null or empty text has none and is linked
-    with nothing. A pair exactly on the threshold is linked. Rows are linked by their texts alone, so
-    repeated rows get equal results. A null id names a group only if no member has another.
+    than a shingle has them all as its one shingle, a very long one is taken whole, and a null or empty
+    one has no shingles and is linked with nothing. A pair exactly on the threshold is linked.
+
+    Rows are linked by their texts alone, so repeated rows get equal results, and a null id names a
+    group only if no member has another. Other columns are ignored. An empty table gives no rows.
     """
     return _grouped(with_row_key(docs.select("doc_id", "text")), method).selectExpr(
         "doc_id", "n_shingles", "first.doc_id AS component_id", "doc_id <=> first.doc_id AS kept"
@@ -161,7 +160,7 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
-    """Keep one row of each group of `near_duplicate_groups`: the one with the smallest id, once even if it is repeated."""
+    """Of each of the `near_duplicate_groups`, keep the whole row with the smallest id, once even if it is repeated."""
     keyed = with_row_key(docs)
-    firsts = _grouped(keyed, method).select(*(f"first.{name}" for name in ROW_KEY)).distinct()
+    firsts = _grouped(keyed, method).select(*_KEY_OF_FIRST).distinct()
     return _once_per_key(keyed.join(firsts.hint("shuffle_hash"), ROW_KEY, "left_semi")).drop(*ROW_KEY)

@@ -46,7 +46,7 @@ def test_awkward_rows_and_pairs_on_either_side_of_the_threshold(spark):
     assert_same_rows(near_dedup.near_duplicate_groups(frame(spark, rows), MinHash(85)), expected)
 
 
-def test_families_chains_and_templates_lose_no_link_and_need_few_comparisons(spark, large_scale, monkeypatch):
+def test_families_chains_and_templates_lose_no_link_and_form_no_pairs(spark, large_scale, monkeypatch):
     draw, chain = random.Random(0), [prose(1, 120)]
     while len(chain) < 40:
         chain.append(altered(chain[-1], 2, draw))
@@ -54,10 +54,22 @@ def test_families_chains_and_templates_lose_no_link_and_need_few_comparisons(spa
     template = [f"{prose(3, 80)} {prose(seed, draw.randint(6, 40))}" for seed in range(100, 500)]
     rows = list(zip(draw.sample(range(10_000), 940), chain + family + template))
 
-    compared, confirm = [], near_dedup._Linker._confirmed
-    monkeypatch.setattr(near_dedup._Linker, "_confirmed", lambda *given: compared.append(given[1].count()) or confirm(*given))
+    shipped, confirm = [], near_dedup.confirmed_links
+
+    def counting(entries, percent):
+        shipped.append(entries.count())
+        return confirm(entries, percent)
+
+    monkeypatch.setattr(near_dedup, "confirmed_links", counting)
+    assert_same_rows(near_dedup.near_duplicate_groups(frame(spark, rows)), groups_of(rows, 80))
+    assert sum(shipped) < 20 * len(rows)
+
+
+def test_bounds_on_pivots_cost_passes_but_no_links(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "MAX_PIVOT_SHINGLES", 700)
+    draw = random.Random(1)
+    rows = [(n, altered(prose(2, 150), draw.choice([1, 2, 2, 3, 3]), draw)) for n in range(24)]
     assert_same_rows(near_dedup.near_duplicate_groups(frame(spark, rows)), groups_of(rows, 80))
-    assert sum(compared) < 20 * len(rows)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
