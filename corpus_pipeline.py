@@ -15,6 +15,9 @@ from riskloom.llm.plans import END_OF_DOCUMENT_ID
 from riskloom.sources.store import Store
 from riskloom.sources.tables import read_as_stored
 
+# Shorter than 50 words of ordinary prose, so that every repeated passage of that length is cut.
+REPEAT_BYTES = 250
+
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Set aside all columns but `text` in a struct, where no result column of an operator can replace them."""
@@ -45,8 +48,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every string of 400 bytes that occurs twice, update `n_chars`, and drop the documents that this empties."""
-    cut = suffix_array_dedup.remove_repeated_bytes(_wrapped(docs)).where("n_removed = 0 OR n_removed < n_bytes")
+    """Cut every string of 250 bytes that occurs twice, update `n_chars`, and drop the documents that this empties."""
+    cut = suffix_array_dedup.remove_repeated_bytes(_wrapped(docs), REPEAT_BYTES)
+    cut = cut.where("n_removed = 0 OR n_removed < n_bytes")
     shortened = _unwrapped(cut.withColumn("text", suffix_array_dedup.whole_characters()), docs)
     if "n_chars" not in docs.columns:
         return shortened
