@@ -19,7 +19,7 @@ BLOCK_WINDOWS = 1 << 16
 
 
 class Stretches(NamedTuple):
-    """Runs of windows with one anchor. `variant` hashes a run's symbols; `periodic` runs may repeat within themselves."""
+    """Runs of windows with one anchor. `variant` hashes a run's symbols; a `periodic` run may repeat within itself."""
 
     row: np.ndarray
     start: np.ndarray

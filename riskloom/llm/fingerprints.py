@@ -31,7 +31,7 @@ _NO_NAME = np.iinfo(np.uint64).max
 
 
 class Level(NamedTuple):
-    """The phrases of one level in text order: their text's row, byte range and name, and whether they span that text."""
+    """The phrases of one level in text order: their text's row, their byte range and name, and whether it is whole."""
 
     row: np.ndarray
     start: np.ndarray

@@ -73,13 +73,14 @@ def _slots(spark: SparkSession, cuts: list[Cut]) -> DataFrame:
 
 
 def _ranked(sized: DataFrame) -> DataFrame:
-    """Number the pieces of each size from 0. A size is cut into blocks, so a very common one is ranked by many tasks."""
+    """Number the pieces of each size from 0. Sizes are cut into blocks, so many tasks rank a very common one."""
     blocked = sized.selectExpr("*", f"pmod(xxhash64(doc_id, start), {block_count(sized.sparkSession)}) AS block")
     earlier = aggregate(blocked, ["size", "block"], "count(*) AS n").selectExpr(
         "size", "block", f"sum(n) OVER (PARTITION BY size ORDER BY block {SO_FAR}) - n AS earlier"
     )
     within = "row_number() OVER (PARTITION BY size, block ORDER BY doc_id, start, _piece) - 1"
-    return blocked.join(earlier, ["size", "block"]).selectExpr("_piece", "length", "size", f"earlier + {within} AS rank")
+    numbered = blocked.join(earlier, ["size", "block"])
+    return numbered.selectExpr("_piece", "length", "size", f"earlier + {within} AS rank")
 
 
 def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -89,14 +90,16 @@ def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> D
     """
     stored = pieces.drop("sequence_id", "offset").withColumn("_piece", F.monotonically_increasing_id())
     stored, capacity = Staged(stored).rows, min(sequence_length, MAX_SIZES)
-    size = f"IF(length BETWEEN 1 AND {sequence_length}, (bigint(length) * {capacity} - 1) DIV {sequence_length} + 1, NULL)"
+    rounded_up = f"(bigint(length) * {capacity} - 1) DIV {sequence_length} + 1"
+    size = f"IF(length BETWEEN 1 AND {sequence_length}, {rounded_up}, NULL)"
     sized = stored.selectExpr("_piece", "doc_id", "start", "length", f"{size} AS size")
 
     slots = _slots(pieces.sparkSession, plan_cuts(_demand(sized, capacity)))
     slotted = _ranked(sized).join(slots.hint("broadcast"), "size").where("rank - first_rank BETWEEN 0 AND n_ranks - 1")
     sequenced = slotted.selectExpr("*", "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id")
     offset = f"sum(length) OVER (PARTITION BY sequence_id ORDER BY size DESC, rank {SO_FAR}) - length AS offset"
-    return stored.join(sequenced.selectExpr("_piece", "sequence_id", offset).hint("shuffle_hash"), "_piece").drop("_piece")
+    places = sequenced.selectExpr("_piece", "sequence_id", offset)
+    return stored.join(places.hint("shuffle_hash"), "_piece").drop("_piece")
 
 
 def pack_documents(

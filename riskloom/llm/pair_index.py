@@ -55,7 +55,8 @@ class _PairIndex:
 
     def _register(self, positions: np.ndarray) -> None:
         """Put positions on the lists of the pairs that now begin there."""
-        self._rank_at[positions] = ranks = self._table.ranks(self.symbols[positions], self.symbols[self._after[positions]])
+        ranks = self._table.ranks(self.symbols[positions], self.symbols[self._after[positions]])
+        self._rank_at[positions] = ranks
         order = ranks.argsort()
         ranks, listed = ranks[order], positions[order].astype(np.int32).data
         firsts = changes(ranks).nonzero()[0]

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import literal, literals
-from riskloom.llm import bpe, near_dedup, packing, quality_classifier, quality_rules, substring_dedup, suffix_array_dedup
+from riskloom.llm import bpe, near_dedup, packing, quality_classifier, quality_rules
 from riskloom.llm.inputs import read_columns, read_features, read_labels, read_texts
 from riskloom.llm.minhash import MinHash
+from riskloom.llm.substring_dedup import remove_repeated_passages
+from riskloom.llm.suffix_array_dedup import remove_repeated_bytes
 from riskloom.llm.url_filter import UrlRule, judge_urls
 from riskloom.operators.frames import use_all_cores
 
@@ -24,13 +26,13 @@ _MARKUP = r"(?is)<(script|style|nav)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what is left once every window of 35 words that occurs twice in the corpus is removed."""
-    cut = substring_dedup.remove_repeated_passages(read_texts(spark, data_dir))
+    cut = remove_repeated_passages(read_texts(spark, data_dir))
     return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256")
 
 
 def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what is left once every string of 400 bytes that occurs twice in the corpus is removed."""
-    return suffix_array_dedup.remove_repeated_bytes(read_texts(spark, data_dir)).selectExpr(
+    return remove_repeated_bytes(read_texts(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -51,10 +53,13 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_score_report(spark: SparkSession, data_dir: str, max_pairs: int = quality_classifier.MAX_PAIRS) -> DataFrame:
+def quality_score_report(
+    spark: SparkSession, data_dir: str, max_pairs: int = quality_classifier.MAX_PAIRS
+) -> DataFrame:
     """Per document, its learnt quality score. A third of the labels is held out, so that the scores can be judged."""
     featured = read_features(spark, data_dir)
-    model = quality_classifier.train(featured, read_labels(spark, data_dir).where(f"NOT {HELD_OUT}"), max_pairs=max_pairs)
+    labels = read_labels(spark, data_dir).where(f"NOT {HELD_OUT}")
+    model = quality_classifier.train(featured, labels, max_pairs=max_pairs)
     scored = quality_classifier.with_scores(featured, model)
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "int(kept) AS predicted")
 

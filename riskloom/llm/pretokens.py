@@ -47,7 +47,7 @@ _LETTER, _NUMBER, _OTHER = range(3)
 
 
 def byte_alphabet() -> list[str]:
-    """The character that stands for each byte in a byte-level vocabulary: itself if visible, else the next spare one."""
+    """The character for each byte in a byte-level vocabulary: the byte's own if visible, else the next spare one."""
     spare = iter(range(256, 512))
     return [chr(byte if chr(byte).isprintable() and byte != 0x20 else next(spare)) for byte in range(256)]
 

@@ -137,7 +137,7 @@ def train(
 
 
 def with_scores(featured: DataFrame, model: QualityModel) -> DataFrame:
-    """Add `score`, the probability of being preferred to a document on the threshold, and `kept` if it is 0.5 or more."""
+    """Add `score`, the chance of being preferred to a document on the threshold, and `kept` if it is 0.5 or more."""
     score = F.expr(f"1 / (1 + exp({literal(model.threshold)} - ({_strength(model.weights)})))")
     return featured.withColumn("score", score).withColumn("kept", F.expr("score >= 0.5"))
 

@@ -50,7 +50,7 @@ class RepeatSearch(Protocol):
         """An unsigned number per unit, equal for equal units, and the texts' offsets."""
 
     def excerpter(self, texts: pa.Array) -> Excerpter:
-        """A function that spells out ranges of units, given by the rows of their texts, their starts and their lengths."""
+        """A function that spells out ranges of units, given their texts' rows, their starts and their lengths."""
 
     def repeated(self, excerpts: pa.Array, copies: np.ndarray) -> np.ndarray:
         """Per window of each distinct excerpt in turn, whether it occurs twice or more, counting `copies`."""
@@ -202,7 +202,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
 
 
 def merge_spans(spans: pa.Array, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """For texts at `offsets`: their spans merged into maximal runs, the units in those, and a flat mask of the others."""
+    """For texts at `offsets`: their spans merged into maximal runs, the units in those, and a mask of the others."""
     listed, per_text = flat(spans)
     rows = owners(per_text)
     start, length = (field.to_numpy() for field in listed.flatten())

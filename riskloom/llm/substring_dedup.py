@@ -98,7 +98,12 @@ class SuffixTreeSearch:
         words, offsets = words_of(texts)
         spaced = _joined(words, np.array([0, len(words)])).view(pa.binary())[0].as_py() + b" "
         at = offsets_of(pc.binary_length(words).to_numpy() + 1)
-        return lambda rows, starts, sizes: sections(spaced, at[offsets[rows] + starts], at[offsets[rows] + starts + sizes])
+
+        def spell(rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+            first = offsets[rows] + starts
+            return sections(spaced, at[first], at[first + lengths])
+
+        return spell
 
     def repeated(self, excerpts: pa.Array, copies: np.ndarray) -> np.ndarray:
         words, offsets = words_of(excerpts.view(pa.string()))

@@ -114,7 +114,7 @@ def remove_repeated_bytes(docs: DataFrame, window_bytes: int = WINDOW_BYTES) ->
 
 
 def whole_characters() -> Column:
-    """For a result of `remove_repeated_bytes`, its `text` without the characters that lost any byte. Null stays null."""
+    """For a result of `remove_repeated_bytes`, its `text` without the characters that lost any byte."""
     # The sections between the spans shrink past continuation bytes, of which a character has at most three.
     is_border = "substring(raw, at + 1, 1) NOT BETWEEN X'80' AND X'BF'"
     after = f"filter(sequence(span.start + span.length, span.start + span.length + 3), at -> {is_border})[0]"

@@ -167,7 +167,8 @@ class _EditedBatch:
 
     def finish(self, counted: list[_Leaves]) -> pa.StructArray:
         in_turn = iter(counted)
-        recounted = [_recounted(*trees, dict(zip(regions, in_turn))) for trees, regions in zip(self._trees, self._regions)]
+        fresh = [{leaf: next(in_turn) for leaf in regions} for regions in self._regions]
+        recounted = [_recounted(*trees, regions) for trees, regions in zip(self._trees, fresh)]
         effort = pa.array([sum(map(len, regions.values())) for regions in self._regions], pa.int64())
         columns = [self._texts, *_as_counts(recounted).flatten(), effort]
         return pa.StructArray.from_arrays(columns, ["text", *_COUNTS.names, "reencoded_chars"])

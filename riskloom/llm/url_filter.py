@@ -88,9 +88,13 @@ def _shrunk(children: DataFrame, keys: Sequence[str]) -> DataFrame:
         "*", f"try_divide(pow(bad - n * {pooled}, 2), n) - {by_chance} AS excess", f"(n - 1) * {by_chance} AS scale"
     )
     least, most = map(literal, PRIOR_PAGES)
-    estimate = f"CASE WHEN total.scale = 0 THEN {least} WHEN total.excess > 0 THEN total.scale / total.excess - 1 END"
-    weighed = with_totals(moments, "excess", "scale").selectExpr("*", f"greatest(least({estimate}, {most}), {least}) AS prior")
-    return weighed.selectExpr(*keys, "n", "bad", "(bad + prior * parent.mean) / (n + prior) AS mean", "n + prior AS weight")
+    estimate = f"""CASE
+        WHEN total.scale = 0 THEN {least}
+        WHEN total.excess <= 0 THEN {most}
+        ELSE total.scale / total.excess - 1 END"""
+    prior = f"greatest(least({estimate}, {most}), {least}) AS prior"
+    posterior = "(bad + prior * parent.mean) / (n + prior) AS mean", "n + prior AS weight"
+    return with_totals(moments, "excess", "scale").selectExpr("*", prior).selectExpr(*keys, "n", "bad", *posterior)
 
 
 def _host_reputations(pages: DataFrame, outcomes: DataFrame, reputation: Reputation) -> DataFrame:

@@ -47,7 +47,7 @@ def prose(seed: int, n_words: int) -> str:
 
 
 def junk(seed: int) -> str:
-    """Prose spoilt in one of four ways: with symbols, in capitals, as a list of keywords, or as one word over and over."""
+    """Prose spoilt in one of four ways: with symbols, in capitals, as a list of keywords, or as one repeated word."""
     words = prose(seed, 90).split()
     spoilt = ["### ".join(words), "!! ".join(words).upper(), " | ".join(words[::3]), " ".join(words[:1] * 90)]
     return random.Random(seed).choice(spoilt)

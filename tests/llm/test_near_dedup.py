@@ -73,7 +73,8 @@ def test_bounds_on_pivots_cost_passes_but_no_links(spark, monkeypatch):
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    rows = [(3, prose(1, 99)), (3, prose(1, 99)), (4, prose(1, 100)), (4, prose(2, 50)), (5, None), (6, ""), (None, "a")]
+    rows = [(3, prose(1, 99)), (3, prose(1, 99)), (4, prose(1, 100)), (4, prose(2, 50))]
+    rows += [(5, None), (6, ""), (None, "a")]
     docs = frame(spark, rows).withColumns({name: F.lit(name) for name in ("kept", "node", "first")})
     survivors = [rows[0], *rows[3:]]
     assert_same_rows(near_dedup.drop_near_duplicates(docs), [(*row, "kept", "node", "first") for row in survivors])

@@ -59,7 +59,10 @@ def test_digests_are_those_of_the_ids_and_of_the_decoded_text(spark, awkward_dir
         return hashlib.sha256(text.encode()).hexdigest()
 
     ids = [token_ids(tokenizer, text) for text in table(awkward_dir, "documents")["text"].to_pylist()]
-    expected = [(n, len(own), digest(" ".join(map(str, own))), digest(tokenizer.decode(own, False))) for n, own in enumerate(ids)]
+    expected = [
+        (doc_id, len(own), digest(" ".join(map(str, own))), digest(tokenizer.decode(own, skip_special_tokens=False)))
+        for doc_id, own in enumerate(ids)
+    ]
     assert_same_rows(plans.tokenisation_report(spark, awkward_dir), expected)
 
 
@@ -69,7 +72,8 @@ def test_the_given_documents_are_packed_with_little_padding(spark, data_dir, tok
     assert assert_gapless(placed, 2_048) < 0.01 and sum(placed["length"].to_pylist()) == sum(map(len, ids.values()))
     for piece in placed.to_pylist():
         own = np.array(ids[piece["doc_id"]], "<u4")
-        assert (piece["ids_crc32"], piece["doc_tokens"]) == (zlib.crc32(own[piece["start"] :][: piece["length"]]), len(own))
+        assert piece["ids_crc32"] == zlib.crc32(own[piece["start"] :][: piece["length"]])
+        assert piece["doc_tokens"] == len(own)
 
 
 def test_a_host_of_junk_pages_is_blocked_by_their_text(spark, tmp_path):

@@ -40,7 +40,8 @@ def test_urls_are_parsed_and_the_longest_rule_wins(spark):
         *[(None, "", "", None, "allow")] * 2,
     ]
     clashing = {name: F.lit(1) for name in ("host", "rule", "name", "is_bad", "bad_share")}
-    judged = judge_urls(pages_at(spark, [row[0] for row in expected]).withColumns(clashing), outcomes_of(spark, {}), URL_RULES)
+    pages = pages_at(spark, [row[0] for row in expected]).withColumns(clashing)
+    judged = judge_urls(pages, outcomes_of(spark, {}), URL_RULES)
     assert_same_rows(judged.where("name = 1").select("url", "host", "path", "rule", "verdict"), expected)
     assert not re.search("Python|Pandas|InArrow", judged._jdf.queryExecution().executedPlan().toString())
 
