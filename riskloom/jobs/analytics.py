@@ -14,7 +14,7 @@ SCORED_LEDGER = "scored_ledger"
 
 
 def answer_questions(store: Store, account: str | None = None) -> dict[str, DataFrame]:
-    """Write every named query's answer under `answers/`. The history is that of `account`, or of the busiest recipient."""
+    """Write every named query's answer under `answers/`. Without an `account`, the busiest recipient is followed."""
     table = ledger.open_transactions(store)
     parameters = {"account_activity": {"account": accounts.busiest_recipient(table) if account is None else account}}
 

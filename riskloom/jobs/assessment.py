@@ -25,8 +25,8 @@ REPORTS = {
 def assess_model(store: Store, ledger: DataFrame) -> DataFrame:
     """Write all `REPORTS` on the logged scores, labelled by `ledger`, and return the summary."""
     scores = Staged(evaluation.labelled_scores(fraud.score_log(store), ledger)).rows
-    written = dict(zip(REPORTS, concurrently(store.spark, lambda name: store.write(name, REPORTS[name](scores)), REPORTS)))
+    tables = concurrently(store.spark, lambda name: store.write(name, REPORTS[name](scores)), REPORTS)
     model = json.loads(store.read_document(fraud.OUTCOME))["model"]
-    return written[SUMMARY].selectExpr(
+    return dict(zip(REPORTS, tables))[SUMMARY].selectExpr(
         "report", "item", f"string({literal(model)}) AS model", "* EXCEPT (model_version, report, item)"
     )

@@ -199,7 +199,8 @@ def winning_model(store: Store) -> FraudBundle | None:
     outcome = json.loads(store.read_document(OUTCOME))
     if outcome["model"] is None:
         return None
-    return load_model(store, BUNDLE if outcome["bundle_saved"] else _model_output(outcome["model"], outcome["feature_set"]))
+    as_compared = _model_output(outcome["model"], outcome["feature_set"])
+    return load_model(store, BUNDLE if outcome["bundle_saved"] else as_compared)
 
 
 def finalise_model(

@@ -49,7 +49,7 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
 def apply_corrections(table: DataFrame, latest: Staged) -> DataFrame:
     """Upsert `latest_corrections` into a table whose rows keep the `correction_id` and `issued_at` of their own.
 
-    A row is replaced only by a newer correction. While the corrections are small, the table is scanned but not shuffled.
+    A row is replaced only by a newer correction. While the corrections are small, the table is not shuffled.
     """
     changed = ("issued_at", "correction_id", *PAYMENT_COLUMNS)
     offered = latest.for_join().selectExpr("transaction_id", f"struct({', '.join(changed)}) AS offer")

@@ -99,13 +99,17 @@ def fraud_rings(transactions: DataFrame) -> DataFrame:
     return described.select("account", "ring_id", "ring_accounts", "ring_frauds", "ring_amount")
 
 
+def _arrivals(transfers: DataFrame, hops: int) -> DataFrame:
+    return aggregate(transfers, ["name_dest AS account"], f"{hops} AS hops", "min(step) AS first_step")
+
+
 def _best_arrivals(arrivals: list[DataFrame]) -> DataFrame:
     return aggregate(union_all(arrivals), ["account"], "min(hops) AS hops", "min(first_step) AS first_step")
 
 
 def _improvements(onward: DataFrame, reached: list[DataFrame], hops: int) -> Staged:
     """The accounts that transfers reach for the first time, or earlier than known. Only their own history is read."""
-    with Staged(aggregate(onward, ["name_dest AS account"], f"{hops} AS hops", "min(step) AS first_step")) as offers:
+    with Staged(_arrivals(onward, hops)) as offers:
         history = union_all(reached).join(offers.for_join(), "account", "left_semi")
         compared = offers.rows.join(aggregate(history, ["account"], "min(first_step) AS known"), "account", "left")
         return Staged(compared.where("known IS NULL OR first_step < known").drop("known"))
@@ -119,10 +123,10 @@ def trace_fraud_funds(transactions: DataFrame) -> DataFrame:
     earlier than before, and it ends when there are none. The transfers are laid out once, with hubs
     salted, so a pass shuffles only its frontier and skips the transfers before its earliest arrival.
     """
-    transfers = transactions.where("type = 'TRANSFER'").selectExpr("name_orig AS account", "name_dest", "step", "is_fraud")
+    transfers = transactions.where("type = 'TRANSFER'").withColumnRenamed("name_orig", "account")
     (is_hub,) = hot_key_tests(transfers, ["account"])
-    stolen = aggregate(transfers.where("is_fraud = 1"), ["name_dest AS account"], "1 AS hops", "min(step) AS first_step")
-    salted = with_salt(transfers.drop("is_fraud").distinct(), is_hub)
+    stolen = _arrivals(transfers.where("is_fraud = 1"), hops=1)
+    salted = with_salt(transfers.select("account", "name_dest", "step").distinct(), is_hub)
     with bucketed(salted, ["account", SALT], "step") as edges, ExitStack() as unfolded:
         frontier, reached = Staged(stolen), []
         for hops in count(2):

@@ -101,7 +101,7 @@ def finalise_fraud_model(
 def evaluate_trained_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_class_rows: int | None = None
 ) -> DataFrame:
-    """Judge the model finalised in `output_dir`, training it first if need be, by thresholds, risk levels and the rules.
+    """Judge the model finalised in `output_dir` by thresholds, risk levels and the rules, training it if need be.
 
     Afterwards the plans of `fraud_evaluation` can take that folder as their `score_log`.
     """

@@ -79,11 +79,12 @@ def _remove(spark: SparkSession, own_folder: str) -> None:
 
 @contextmanager
 def bucketed(frame: DataFrame, keys: Sequence[str], order: str) -> Iterator[DataFrame]:
-    """Lay `frame` out once, so that any number of joins on `keys` need not shuffle it and filters on `order` skip rows."""
+    """Lay `frame` out once, so that joins on `keys` need not shuffle it and filters on `order` skip rows."""
     spark, table = frame.sparkSession, f"riskloom_{uuid4().hex}"
     folder = new_folder(spark, "bucketed")
     buckets = min(task_count(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(order).saveAsTable(table, "parquet", path=folder)
+    writer = frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(order)
+    writer.saveAsTable(table, "parquet", path=folder)
     try:
         yield spark.table(table)
     finally:

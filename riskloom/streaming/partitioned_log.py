@@ -35,7 +35,7 @@ class PartitionedLog:
         """Append a batch, whose number of rows per partition is `sizes`."""
         manifest = self._manifest(batch_id)
         folded = [value for value in sizes if len(manifest.get(value, ())) >= FOLDERS_PER_PARTITION]
-        sizes = {value: size + sum(manifest[value].values()) if value in folded else size for value, size in sizes.items()}
+        sizes = {**sizes, **{value: sizes[value] + sum(manifest[value].values()) for value in folded}}
         rows = rows.unionByName(self._rows([folder for value in folded for folder in manifest.pop(value)]))
 
         # A large partition is written by several tasks.

@@ -104,5 +104,6 @@ def test_a_transaction_is_investigated_by_its_display_id_at_any_risk_level(spark
     assert total == pytest.approx(math.log(first.fraud_score / (1 - first.fraud_score)))
 
     facts = store.read("case_facts.json")
-    assert_same_rows(facts.select("request_id", "fallback", "caveats"), [(n, "no_model_asked", [SCORE_CAVEAT]) for n in (0, 1)])
+    provenance = [(request_id, "no_model_asked", [SCORE_CAVEAT]) for request_id in (0, 1)]
+    assert_same_rows(facts.select("request_id", "fallback", "caveats"), provenance)
     assert set(BALANCES) <= set(facts.first().transaction.asDict()) and "is_fraud" not in facts.schema.simpleString()

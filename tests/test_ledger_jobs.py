@@ -155,7 +155,10 @@ def test_a_refresh_merges_appends_queries_and_scores_and_can_be_repeated(spark,
     folder = deliver(tmp_path, "ledger_csv_lines", [("b.csv", number, line) for number, line in enumerate(lines, 1)])
 
     score = score_ledger(spark, folder).first().fraud_score
-    wanted = [("PAYMENT", 1, 0, 0.0, 25.0, 0.0, 1, 0, 0, 0, 0, None), ("TRANSFER", 3, 2, 66.6667, 75.0, 100.0, 0, 2, 3, 0, 2, score)]
+    wanted = [
+        ("PAYMENT", 1, 0, 0.0, 25.0, 0.0, 1, 0, 0, 0, 0, None),
+        ("TRANSFER", 3, 2, 66.6667, 75.0, 100.0, 0, 2, 3, 0, 2, score),
+    ]
     for _ in range(2):
         assert_same_rows(refresh_ledger_analytics(spark, folder, store.root), wanted)
     assert all(store.is_current(f"answers/{name}") for name in NAMED_QUERIES)

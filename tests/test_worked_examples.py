@@ -51,9 +51,11 @@ def test_duplicates_treat_null_and_unusable_money_as_equal(spark, tmp_path):
 def test_display_ids_resolve_however_they_are_spelt(spark, tmp_path):
     deliver(tmp_path, "ledger_rows", [payment(42, is_fraud=1), payment(43, amount=0.0)])
     ids = [" tx-42 ", "4TX-2", "TX-0000043", str(2**63 - 1), str(2**63), "-42", "", 42, None]
-    folder = deliver(tmp_path, "scoring_requests", [(n, START, body(text, amount=-1)) for n, text in enumerate(ids)] * 2)
+    requests = [(n, START, body(text, amount=-1)) for n, text in enumerate(ids)]
+    folder = deliver(tmp_path, "scoring_requests", requests * 2)
     wanted = [(n, "found", 42, "TX-0000042", 1, "TRANSFER", 100.0, 1) for n in (0, 1)]
-    wanted += [(2, "not_found", 43, "TX-0000043", *[None] * 4), (3, "not_found", 2**63 - 1, "TX-9223372036854775807", *[None] * 4)]
+    wanted += [(2, "not_found", 43, "TX-0000043", *[None] * 4)]
+    wanted += [(3, "not_found", 2**63 - 1, "TX-9223372036854775807", *[None] * 4)]
     wanted += [(n, "bad_id", *[None] * 6) for n in (4, 5, 6)]
     assert_same_rows(fraud_scoring.lookup_transactions(spark, folder), wanted)
 
@@ -65,7 +67,8 @@ def scored_dir(spark, tmp_path_factory) -> str:
     validation = [(n, 1, 0.8) for n in range(1, 9)] + [(9, 1, 0.6), (10, 0, 0.7), (11, 0, 0.1), (12, 0, 0.1)]
     test = [(21, 1, 0.8), (22, 0, 0.9), (23, 1, 1.0), (24, 1, 0.59), (25, None, 0.9), (26, 1, 1.5), (27, 1, None)]
     changes = {21: {"is_flagged_fraud": 1}, 22: {"amount": math.nan, "is_flagged_fraud": None}, 23: {"amount": 99.0}}
-    deliver(folder, "ledger_rows", [payment(n, is_fraud=label, **changes.get(n, {})) for n, label, _ in validation + test])
+    rows = [payment(n, is_fraud=label, **changes.get(n, {})) for n, label, _ in validation + test]
+    deliver(folder, "ledger_rows", rows)
     log = [(n, "a", "full", "validation" if n < 20 else "test", score, START) for n, _, score in validation + test]
     log += [(n, "b", "full", "validation", score, START) for n, score in ((1, 0.2), (11, 0.9), (12, 0.9))]
     return deliver(folder, "fraud_score_log", [*log, log[9], (22, "b", "full", "test", 0.5, None)])
@@ -74,7 +77,8 @@ def scored_dir(spark, tmp_path_factory) -> str:
 def test_risk_levels_begin_on_their_boundaries_and_empty_ones_are_listed(spark, scored_dir):
     wanted = [("a", "HIGH", 3, 2, 66.667, 66.67), ("a", "MEDIUM", 0, 0, None, 0.0), ("a", "LOW", 1, 1, 100.0, 33.33)]
     assert_same_rows(fraud_evaluation.risk_level_table(spark, scored_dir), wanted)
-    assert_same_rows(fraud_evaluation.risk_boundaries(spark, scored_dir), [("a", 0.6, 0.8, True), ("b", None, None, False)])
+    bounds = [("a", 0.6, 0.8, True), ("b", None, None, False)]
+    assert_same_rows(fraud_evaluation.risk_boundaries(spark, scored_dir), bounds)
 
 
 def test_systems_raise_no_alert_on_nulls_and_a_model_needs_boundaries(spark, scored_dir):
@@ -91,7 +95,8 @@ def test_an_empty_alert_set_has_zeros_and_one_without_boundaries_has_nulls(spark
     sets = {row[:3]: row[3:] for row in evaluation.alert_sets(labelled_scores(spark, scored_dir)).collect()}
     assert sets["a", "thresholds_validation", "0.7"] == (9, 8, 8 / 9, 8 / 9, 0.7, 0.8)
     assert sets["a", "risk_levels_validation", "MEDIUM"] == (2, 1, 0.5, 1 / 9, 0.6, 0.7)
-    assert sets["a", "risk_levels_test", "MEDIUM"] == sets["b", "systems_test", "existing_rule_flag"] == (0, 0, 0, 0, None, None)
+    assert sets["a", "risk_levels_test", "MEDIUM"] == (0, 0, 0, 0, None, None)
+    assert sets["b", "systems_test", "existing_rule_flag"] == (0, 0, 0, 0, None, None)
     assert sets["b", "risk_levels_test", "LOW"] == sets["b", "systems_test", "model_at_high"] == (None,) * 6
 
 
