@@ -64,8 +64,9 @@ class _Linker:
         """The members that might still link to another component. An `outsider` is not in its bucket's largest."""
         parts = aggregate(members, ["bucket", "component"], "count(*) AS n", "min(size) AS smallest")
         figures = "count(*) AS parts", "max_by(component, n) AS largest", "min(smallest) AS smallest", "sum(n) AS n"
-        with Staged(aggregate(parts, ["bucket"], *figures).where("parts > 1")) as mixed:
-            possible = lookup_join(members.drop("n"), mixed, ["bucket"], uses="n").where(self._could_link("smallest"))
+        with Staged(aggregate(parts, ["bucket"], *figures).where("n > 1")) as buckets:
+            joined = lookup_join(members.drop("n"), buckets, ["bucket"], uses="n")
+            possible = joined.where(f"parts > 1 AND {self._could_link('smallest')}")
             marked = possible.withColumn("outsider", F.expr("component != largest"))
             return self._stage(marked.drop("parts", "largest", "smallest")).rows
 
@@ -98,7 +99,7 @@ class _Linker:
         self._sets = self._stage(self._sets.join(members.select("node", "component").distinct(), "node")).rows
         uses = self._sets.selectExpr("node", "component", "explode(shingles) AS shingle")
         spread = aggregate(uses, ["shingle"], "count(*) AS n", "min(component) < max(component) AS is_shared")
-        shared = lookup_join(uses, self._stage(spread.where("is_shared")), ["shingle"], "left_semi", uses="n")
+        shared = lookup_join(uses, self._stage(spread.where("n > 1")), ["shingle"], uses="n").where("is_shared")
         reached = members.drop("reach").join(aggregate(shared, ["node"], "count(*) AS reach"), "node")
         return self._stage(reached.where(self._could_link("reach"))).rows
 
@@ -126,7 +127,7 @@ def _components(keyed: DataFrame, nodes: DataFrame, method: MinHash) -> DataFram
 def _first_per_set(keyed: DataFrame, signed: DataFrame, method: MinHash) -> Staged:
     """Per `digest` of a set, the `first` row of its group."""
     figures = "min(itself) AS first", "any_value(n_shingles) AS size", "any_value(bands) AS bands", "count(*) AS n"
-    sets = aggregate(signed.where("n_shingles > 0"), ["digest"], *figures)
+    sets = aggregate(signed, ["digest"], *figures)
     with Staged(sets.withColumn("node", F.monotonically_increasing_id())) as nodes:
         linked = nodes.rows.join(_components(keyed, nodes.rows, method), "node", "left")
         placed = linked.selectExpr("digest", "first", "n", "coalesce(component, node) AS component")
@@ -140,8 +141,8 @@ def _grouped(keyed: DataFrame, method: MinHash) -> DataFrame:
     signature = text_function(method.signatures, SIGNATURE_TYPE)(F.expr(TEXT))
     itself = F.expr(f"struct(doc_id IS NULL AS nameless, doc_id, {', '.join(ROW_KEY)}) AS itself")
     signed = Staged(keyed.select(itself, signature.alias("signature")).select("itself", "signature.*")).rows
-    joined = lookup_join(signed.drop("bands"), _first_per_set(keyed, signed, method), ["digest"], "left", uses="n")
-    return joined.selectExpr("itself.doc_id", "n_shingles", "coalesce(first, itself) AS first")
+    joined = lookup_join(signed.drop("bands"), _first_per_set(keyed, signed, method), ["digest"], uses="n")
+    return joined.selectExpr("itself.doc_id", "n_shingles", "IF(n_shingles > 0, first, itself) AS first")
 
 
 def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:

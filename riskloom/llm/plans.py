@@ -9,7 +9,6 @@ from riskloom.llm.minhash import MinHash
 from riskloom.llm.substring_dedup import remove_repeated_passages
 from riskloom.llm.suffix_array_dedup import remove_repeated_bytes
 from riskloom.llm.url_filter import UrlRule, judge_urls
-from riskloom.operators.frames import use_all_cores
 
 END_OF_DOCUMENT_ID = 1
 HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
@@ -90,7 +89,7 @@ def url_verdict_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, whether its URL is allowed. A page counts against its host if its text fails the quality rules."""
     pages = read_columns(spark, data_dir, "pages", "page_id", "url", "html")
     page_text = f"replace(regexp_replace(html, {literal(_MARKUP)}, ' '), '&amp;', '&')"
-    fetched = use_all_cores(pages.where("html IS NOT NULL"))
+    fetched = pages.where("html IS NOT NULL")
     outcomes = fetched.selectExpr("url", f"NOT {quality_rules.compile_rules(page_text)}.kept AS is_bad")
     judged = judge_urls(pages.drop("html"), outcomes, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_share", "bad_share_bound")

@@ -7,8 +7,9 @@ Sending each suffix to a task would multiply the corpus by the length of a windo
 2. The text of the other stretches is fetched and dealt out by anchor. Equal windows now share a shard.
 3. A suffix index of each shard tells exactly which windows repeat, and their spans go back to the documents.
 
-The documents are shuffled once. Mass copies do not pile up, since a task forwards only the first few
-copies of anything to the same place: two prove a repeat as well as a million.
+The documents are shuffled once, provided that columns which the result does not need are dropped
+beforehand. Mass copies do not pile up, since a task forwards only the first few copies of anything
+to the same place: two prove a repeat as well as a million.
 """
 
 import sys
@@ -21,11 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.anchors import AnchorScanner, gram_lengths
+from riskloom.llm.anchors import AnchorScanner, Stretches, gram_lengths
 from riskloom.llm.arrays import as_lists, changes, flat, offsets_of, owners, ranges, slices
 from riskloom.llm.columns import ROW_KEY, TEXT, text_function, with_fields, with_row_key
 from riskloom.operators.frames import aggregate
 from riskloom.operators.joins import PROBE_FRACTION
+from riskloom.sources.scratch import Staged
 
 SPANS_TYPE = "array<struct<start: long, length: long>>"
 # An anchor with about this many different stretches is crowded. Both numbers affect balance only, never a result.
@@ -77,6 +79,16 @@ class _SurplusCopies:
         return np.array(surplus, bool)
 
 
+def _stretch_rows(docs: pa.RecordBatch, found: Stretches, common: np.ndarray, copied: np.ndarray) -> pa.RecordBatch:
+    """Stretches as rows. Successive surplus copies share one, however often a text repeats itself."""
+    firsts = np.flatnonzero(~copied | changes(copied) | changes(found.row))
+    columns = found._asdict() | {"surplus_anchor": common, "surplus_text": copied}
+    columns = {name: column[firsts] for name, column in columns.items()}
+    columns["windows"] = np.add.reduceat(found.windows, firsts)
+    rows = columns.pop("row")
+    return pa.record_batch({name: docs[name].take(rows) for name in ROW_KEY} | columns)
+
+
 def _stretches(keyed: DataFrame, search: RepeatSearch, crowded: np.ndarray) -> DataFrame:
     """All stretches. `surplus_anchor` and `surplus_text` say that the task has passed the same on twice already."""
 
@@ -88,13 +100,7 @@ def _stretches(keyed: DataFrame, search: RepeatSearch, crowded: np.ndarray) -> D
                 common, lengths = anchors.among(found.anchor.tolist()), found.windows + search.window - 1
                 copied = common.copy()
                 copied[common] = texts.among(spell(found.row[common], found.start[common], lengths[common]))
-                # Successive copies travel as one row, however often a text repeats itself.
-                rows = np.flatnonzero(~copied | changes(copied) | changes(found.row))
-                columns = found._asdict() | {"surplus_anchor": common, "surplus_text": copied}
-                columns = {name: column[rows] for name, column in columns.items()}
-                columns["windows"] = np.add.reduceat(found.windows, rows)
-                keys = docs.select(ROW_KEY).take(columns.pop("row"))
-                yield pa.record_batch(dict(zip(ROW_KEY, keys.columns)) | columns)
+                yield _stretch_rows(docs, found, common, copied)
 
     flags = "periodic boolean, surplus_anchor boolean, surplus_text boolean"
     # The fixed order makes a task that is run again hold back the same copies.
@@ -104,14 +110,15 @@ def _stretches(keyed: DataFrame, search: RepeatSearch, crowded: np.ndarray) -> D
 
 def crowded_anchors(keyed: DataFrame, search: RepeatSearch) -> np.ndarray:
     """The anchors that a sample shows to be crowded, level by level, such as those at the edge of a stock passage."""
-    probe, crowded = keyed.sample(PROBE_FRACTION, seed=0), np.empty(0, np.int64)
-    for _ in gram_lengths(search.window)[1:]:
-        counted = aggregate(_stretches(probe, search, crowded), ["anchor"], "count(DISTINCT variant) AS variants")
-        fullest = counted.where(f"variants >= {CROWDED_VARIANTS * PROBE_FRACTION}").orderBy(F.desc("variants"))
-        found = fullest.limit(MAX_CROWDED_ANCHORS).toArrow()["anchor"].to_numpy()
-        if not len(found):
-            break
-        crowded = np.union1d(crowded, found)
+    crowded = np.empty(0, np.int64)
+    with Staged(keyed.select(*ROW_KEY, "text").sample(PROBE_FRACTION, seed=0)) as probe:
+        for _ in gram_lengths(search.window)[1:]:
+            counted = aggregate(_stretches(probe.rows, search, crowded), ["anchor"], "count(DISTINCT variant) AS n")
+            fullest = counted.where(f"n >= {CROWDED_VARIANTS * PROBE_FRACTION}").orderBy(F.desc("n"))
+            found = fullest.limit(MAX_CROWDED_ANCHORS).toArrow()["anchor"].to_numpy()
+            if not len(found):
+                break
+            crowded = np.union1d(crowded, found)
     return crowded
 
 
@@ -197,7 +204,8 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     spans = _repeated_spans(_excerpts(keyed, suspects, search), search)
     listed = aggregate(spans, ROW_KEY, "collect_set(struct(start, length)) AS _spans")
     marked = keyed.join(listed.hint("shuffle_hash"), ROW_KEY, "left")
-    cut = text_function(search.cut, search.result_type)
+    # Otherwise a later filter on its results would be pushed below it, and every text would be cut twice.
+    cut = text_function(search.cut, search.result_type).asNondeterministic()
     return with_fields(marked, cut(F.expr(TEXT), "_spans")).drop(*ROW_KEY, "_spans")
 
 
