@@ -19,18 +19,22 @@ from riskloom.sources.tables import read_as_stored
 REPEAT_BYTES = 250
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """Set aside all columns but `text` in a struct, where no result column of an operator can replace them."""
-    return for_text_work(docs).selectExpr("doc_id", "text", "struct(* EXCEPT (text)) AS given")
+def _safe_names(docs: DataFrame) -> list[str]:
+    return [name if name in ("doc_id", "text") else f"given_{place}" for place, name in enumerate(docs.columns)]
 
 
-def _unwrapped(results: DataFrame, docs: DataFrame) -> DataFrame:
-    return results.select("given.*", "text").select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
+def _shielded(docs: DataFrame) -> DataFrame:
+    """Rename the columns that operators do not read, so that no result column can replace one of them."""
+    return for_text_work(docs).toDF(*_safe_names(docs))
+
+
+def _restored(results: DataFrame, docs: DataFrame) -> DataFrame:
+    return results.select(*_safe_names(docs)).toDF(*docs.columns)
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail a quality rule, which null and empty ones do."""
-    return _unwrapped(quality_rules.apply_rules(_wrapped(docs)).where("kept"), docs)
+    return _restored(quality_rules.apply_rules(_shielded(docs)).where("kept"), docs)
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,22 +43,21 @@ def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     It is trained on the raw corpus, since the rules leave too few bad documents to learn from.
     """
     model = quality_classifier.train(read_features(spark, sf_dir), read_labels(spark, sf_dir))
-    return _unwrapped(quality_classifier.score_documents(_wrapped(docs), model).where("kept"), docs)
+    return _restored(quality_classifier.score_documents(_shielded(docs), model).where("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group linked by five-word shingles that are 80% alike."""
-    return _unwrapped(near_dedup.drop_near_duplicates(_wrapped(docs)), docs)
+    return _restored(near_dedup.drop_near_duplicates(_shielded(docs)), docs)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every string of 250 bytes that occurs twice, update `n_chars`, and drop the documents that this empties."""
-    cut = suffix_array_dedup.remove_repeated_bytes(_wrapped(docs), REPEAT_BYTES)
-    cut = cut.where("n_removed = 0 OR n_removed < n_bytes")
-    shortened = _unwrapped(cut.withColumn("text", suffix_array_dedup.whole_characters()), docs)
-    if "n_chars" not in docs.columns:
-        return shortened
-    return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    unmeasured = docs.drop("n_chars")
+    cut = suffix_array_dedup.remove_repeated_bytes(_shielded(unmeasured), REPEAT_BYTES)
+    remaining = cut.where("n_removed = 0 OR n_removed < n_bytes")
+    shortened = _restored(remaining.withColumn("text", suffix_array_dedup.whole_characters()), unmeasured)
+    return shortened.withColumn("n_chars", F.length("text")).to(docs.schema.toNullable())
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
