@@ -54,7 +54,7 @@ def lookup_join(
     The lookup is computed once and measured. If it is small it is broadcast and `rows` are not
     shuffled at all. Otherwise the rows of each hot key are dealt over many tasks, each of which
     gets its own copy of that key's lookup rows. Hot keys are found in a sample of `rows`, or in the
-    lookup's column `uses` if it counts them already.
+    lookup's column `uses` if that counts the rows of every common key.
     """
     staged = lookup if isinstance(lookup, Staged) else Staged(lookup)
     if any(rows.schema[key].dataType != staged.rows.schema[key].dataType for key in keys):

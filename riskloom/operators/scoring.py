@@ -87,6 +87,13 @@ def score_payments(payments: DataFrame, bundle: FraudBundle) -> DataFrame:
     )
 
 
+def alerts(payments: DataFrame, bundle: FraudBundle) -> DataFrame:
+    """The rows of `score_payments` that are MEDIUM or HIGH."""
+    scored = score_payments(payments.where(one_of("type", bundle.scope)), bundle)
+    # A filter would be pushed below the scoring, and the rows that pass it would be scored again.
+    return scored.selectExpr("inline(IF(risk_level != 'LOW', array(struct(*)), NULL))")
+
+
 def with_contributions(features: DataFrame, bundle: FraudBundle, background: DataFrame | None = None) -> DataFrame:
     """Add `contributions`, one exact Shapley value per feature, which lead from `base_value` to `log_odds`.
 

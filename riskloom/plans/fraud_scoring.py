@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.ledger import display_id
-from riskloom.functions.sql import one_of
 from riskloom.operators import explanations, requests, scoring
 from riskloom.operators.model_table import model_table
 from riskloom.plans.inputs import (
@@ -79,8 +78,8 @@ def explain_alerts(
 ) -> DataFrame:
     """Give the five main factors of every MEDIUM or HIGH transaction in words, and write its case facts."""
     bundle = fraud_model(spark, data_dir, model)
-    alerts = scoring.score_payments(transactions(spark, data_dir).where(one_of("type", bundle.scope)), bundle)
-    explained = materialise(explanations.explain_payments(alerts.where("risk_level != 'LOW'"), bundle))
+    alerts = scoring.alerts(transactions(spark, data_dir), bundle)
+    explained = materialise(explanations.explain_payments(alerts, bundle))
     Store(spark, output_dir).write("case_facts.json", explanations.case_facts(explained, display_id("transaction_id")))
     return explanations.factor_rows(explained, "transaction_id")
 

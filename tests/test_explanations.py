@@ -17,7 +17,7 @@ from riskloom.functions.wording import SCORE_CAVEAT
 from riskloom.jobs import reports
 from riskloom.jobs.fraud import load_model
 from riskloom.operators.model_table import model_table
-from riskloom.operators.scoring import score_payments
+from riskloom.operators.scoring import alerts, score_payments
 from riskloom.plans import fraud_scoring, fraud_training, inputs
 from riskloom.plans.dashboard import build_report_bundle
 from riskloom.session import _WithItsClasses
@@ -83,6 +83,11 @@ def test_a_constant_feature_is_low_throughout(spark, empty_dir, tmp_path):
     assert fraud_scoring.feature_effect_directions(spark, empty_dir).isEmpty()
 
 
+def test_alerts_are_scored_once(spark, odd_dir):
+    found = alerts(inputs.transactions(spark, odd_dir), inputs.fraud_model(spark, odd_dir, inputs.TREE_MODEL))
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_the_given_model_is_attributed_exactly_too(spark, data_dir):
     (bundle,) = run_sql("SELECT * FROM fraud_bundles WHERE len(nodes) > 0", data_dir).to_pylist()
     found = {row.transaction_id: row for row in fraud_scoring.tree_attributions(spark, data_dir).collect()}

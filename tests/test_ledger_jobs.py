@@ -8,6 +8,7 @@ import pytest
 from riskloom.__main__ import main
 from riskloom.errors import MissingInputError, SchemaError
 from riskloom.jobs import analytics, ledger
+from riskloom.operators import ingest
 from riskloom.operators.named_queries import NAMED_QUERIES, questions, run_named_query
 from riskloom.plans.fraud_analysis import fraud_rate_by_type
 from riskloom.plans.fraud_scoring import score_ledger
@@ -60,6 +61,16 @@ def test_a_file_read_in_pieces_keeps_its_line_numbers(spark, tmp_path):
     assert len(lines) == 4000 and all(row.line == f"line {row.line_no}" for row in lines)
 
 
+def test_ids_from_the_offsets_of_file_pieces_are_those_that_sorting_gives(spark, tmp_path):
+    rows = [csv_line(row) if row["step"] != 24 else "" for row in payments(300)]
+    for name, lines in {"b": [HEADER, *rows], "a": [HEADER, *[""] * 7000, *rows], "ab": ["", HEADER, *rows]}.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}):
+        lines = read_deliveries(spark, str(tmp_path))
+    headers = ingest.check_headers(lines)
+    assert_same_rows(ingest.load_payments(lines, headers), ingest.load_payments(lines.drop("filled_no"), headers))
+
+
 def test_absent_deliveries_fail_clearly(spark, tmp_path):
     for location in (tmp_path, tmp_path / "absent"):
         with pytest.raises(MissingInputError, match="neither CSV files nor"):
