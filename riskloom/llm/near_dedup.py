@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.columns import ROW_KEY, TEXT, text_function, with_row_key
 from riskloom.llm.minhash import SIGNATURE_TYPE, MinHash
+from riskloom.llm.reach import reach_of
 from riskloom.llm.verification import confirmed_links
 from riskloom.operators.frames import aggregate, no_rows, top_per_group
 from riskloom.operators.graph import connected_components
@@ -94,13 +95,10 @@ class _Linker:
                 self._found = connected_components(known).toDF("node", "component")
 
     def _with_reach(self, members: DataFrame) -> DataFrame:
-        """Count each node's shingles that occur in another component, and drop the nodes with too few."""
+        """Tighten each node's reach, and drop the nodes for which it is too short."""
         # The sets of decided nodes are not needed again.
         self._sets = self._stage(self._sets.join(members.select("node", "component").distinct(), "node")).rows
-        uses = self._sets.selectExpr("node", "component", "explode(shingles) AS shingle")
-        spread = aggregate(uses, ["shingle"], "count(*) AS n", "min(component) < max(component) AS is_shared")
-        shared = lookup_join(uses, self._stage(spread.where("n > 1")), ["shingle"], uses="n").where("is_shared")
-        reached = members.drop("reach").join(aggregate(shared, ["node"], "count(*) AS reach"), "node")
+        reached = members.drop("reach").join(reach_of(self._sets), "node")
         return self._stage(reached.where(self._could_link("reach"))).rows
 
 

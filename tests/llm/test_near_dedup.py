@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm import near_dedup
+from riskloom.llm import near_dedup, reach
 from riskloom.llm.minhash import MinHash, circulant_minima
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import awkward_rows, frame, prose
@@ -72,6 +72,18 @@ def test_bounds_on_pivots_cost_passes_but_no_links(spark, monkeypatch):
     assert_same_rows(near_dedup.near_duplicate_groups(frame(spark, rows)), groups_of(rows, 80))
 
 
+def test_reach_counts_the_shingles_held_outside_a_component_and_never_too_few(spark, monkeypatch):
+    monkeypatch.setattr(reach, "USES_PER_SHARD", (50, 100))
+    draw = random.Random(0)
+    sets = [(node, node // 10, draw.sample(range(1_000, 1_900), 12) + [-1 - node // 10]) for node in range(60)]
+    outside = [{shingle for _, other, own in sets if other != part for shingle in own} for part in range(6)]
+    exact = {node: len(outside[part].intersection(own)) for node, part, own in sets}
+    rows = spark.createDataFrame(sets, "node long, component long, shingles array<long>")
+    assert dict(reach.reach_of(rows.repartition(5, "node")).collect()) == exact
+    # In one batch, the shingle that all ten nodes of a component hold is common, and passes for open.
+    assert dict(reach.reach_of(rows.coalesce(1)).collect()) == {node: count + 1 for node, count in exact.items()}
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = [(3, prose(1, 99)), (3, prose(1, 99)), (4, prose(1, 100)), (4, prose(2, 50))]
     rows += [(5, None), (6, ""), (None, "a")]
