@@ -124,7 +124,7 @@ def crowded_anchors(keyed: DataFrame, search: RepeatSearch) -> np.ndarray:
 
 def _suspect_stretches(stretches: DataFrame) -> DataFrame:
     """Per document, the stretches that share their anchor with another or with themselves."""
-    salted = stretches.selectExpr("*", "IF(surplus_anchor, hash(_id, start) | 1, 0) AS salt")
+    salted = stretches.selectExpr("*", "IF(surplus_anchor, hash(_id, start, spark_partition_id()) | 1, 0) AS salt")
     counted = salted.selectExpr("*", "count(*) OVER (PARTITION BY anchor, salt) AS sharing")
     suspects = counted.where("sharing > 1 OR salt != 0 OR periodic")
     return aggregate(suspects, ROW_KEY, "collect_set(struct(start, windows, anchor, surplus_text)) AS _stretches")
@@ -191,7 +191,7 @@ def _repeated_spans(excerpts: DataFrame, search: RepeatSearch) -> DataFrame:
             waiting = [held[begin:] for begin in cuts[-1:]]
         yield from (_search_shard(shard, search) for shard in waiting)
 
-    dealt = excerpts.repartition(F.expr("IF(content IS NULL, xxhash64(_id, start), anchor)"))
+    dealt = excerpts.repartition(F.expr("IF(content IS NULL, xxhash64(_id, _text_hash, start), anchor)"))
     return dealt.sortWithinPartitions("anchor").mapInArrow(search_shards, f"{_PLACE}, length long")
 
 
