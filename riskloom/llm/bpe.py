@@ -134,7 +134,8 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add `token_ids`, as the `tokenizers` library encodes each whole text without adding special tokens.
 
     A null or empty text has no ids. A special token that a text spells out becomes its id. Rows are
-    encoded one for one, so ids and repeats play no part.
+    encoded one for one, so ids and repeats play no part and an empty table gives no rows. Other
+    columns stay unless named like the result.
     """
     shared = broadcast(codec)
 

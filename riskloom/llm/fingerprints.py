@@ -109,7 +109,8 @@ def likeness(left: str, right: str) -> str:
 def with_fingerprints(docs: DataFrame) -> DataFrame:
     """Add each text's `fingerprint`, which depends on that text alone: equal texts and repeated rows get equal ones.
 
-    A null or empty text has a fingerprint of zeros. Nothing is shuffled, and ids play no part.
+    A null or empty text has a fingerprint of zeros. A very long one is parsed whole. Nothing is shuffled,
+    ids play no part, other columns stay unless named like the result, and an empty table gives no rows.
     """
     return docs.withColumn("fingerprint", fingerprint("text"))
 

@@ -109,7 +109,8 @@ def pack_documents(
 
     Every id lies in exactly one piece. A null or empty text is one piece that holds just `end_id`.
     Every row is packed, whether its id is null or repeated, and pieces of one size take their slots
-    in an order that follows from their ids. Columns other than `doc_id` are not carried along.
+    in an order that follows from their ids. Columns other than `doc_id` are not carried along, so none
+    can clash, and an empty table gives no pieces.
     """
     return place_pieces(cut_documents(docs, codec, end_id, sequence_length), sequence_length)
 

@@ -25,7 +25,9 @@ from riskloom.sources.scratch import Staged
 # The bound on the sample that the ranking is fitted to. Everything else covers all documents.
 MAX_PAIRS = 1_000_000
 DRAWS = 8
+# Just enough to keep the weights finite where the classes can be told apart perfectly.
 REGULARISATION = 1e-5
+# The threshold is chosen among this many quantiles, which are counted on a grid of this many strengths.
 QUANTILE_STEPS = 2_000
 STRENGTH_TICKS = 200_000
 PAIRS_PER_TASK = (50_000, 500_000)
@@ -146,7 +148,8 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score` and `kept` to documents, from each whole text alone.
 
     A null or empty text is scored like any other, on features of zero. Equal texts tie, and a tie
-    with the threshold is kept. Rows are scored one for one, without a shuffle.
+    with the threshold is kept. Rows are scored one for one, without a shuffle, so ids and repeats play
+    no part and an empty table gives no rows. Other columns stay unless named like a result.
     """
     scored = with_scores(with_features(docs.drop("_features").withColumnRenamed("features", "_features")), model)
     return scored.drop("features").withColumnRenamed("_features", "features")

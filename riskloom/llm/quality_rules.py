@@ -104,6 +104,7 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequ
 
     Words are the runs between ASCII white space, and only lines with a word count. A null or empty
     text has counts of zero, so by default it fails for too few words alone. A value exactly on a
-    bound passes. Rows are judged one by one, without a shuffle: ids and repeats play no part.
+    bound passes. Rows are judged one by one, without a shuffle: ids and repeats play no part. Very long
+    texts are counted whole, other columns stay unless named like a result, and an empty table gives no rows.
     """
     return with_fields(docs, F.expr(compile_rules(TEXT, rules, stop_words)))

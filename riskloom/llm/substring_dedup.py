@@ -134,6 +134,7 @@ def remove_repeated_passages(
 
     A null or empty text has no words, and a text shorter than a window keeps all of its words. Each
     row is a document of its own, whatever its id, so repeated rows remove each other's windows.
-    `subtree_leaves` bounds the memory of a subtree and does not affect the result.
+    Very long texts are searched whole, other columns stay unless named like a result, and an empty
+    table gives no rows. `subtree_leaves` bounds the memory of a subtree and does not affect the result.
     """
     return remove_repeats(docs, SuffixTreeSearch(window_words, subtree_leaves))

@@ -108,7 +108,8 @@ def remove_repeated_bytes(docs: DataFrame, window_bytes: int = WINDOW_BYTES) ->
     A cut may fall inside a character; `whole_characters` makes text of what is left.
 
     A null or empty text has no bytes, and a text shorter than a window stays as it is. Each row is a
-    document of its own, whatever its id, so repeated rows remove each other's windows.
+    document of its own, whatever its id, so repeated rows remove each other's windows. Very long texts
+    are searched whole, other columns stay unless named like a result, and an empty table gives no rows.
     """
     return remove_repeats(docs, SuffixArraySearch(window_bytes))
 

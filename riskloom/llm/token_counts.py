@@ -178,7 +178,8 @@ def count_tokens(docs: DataFrame, codec: BytePairCodec, leaf_bytes: int = LEAF_B
     """Add `n_tokens`, and the `char_tree` and `token_tree` that `apply_edits` needs. Store them with the documents.
 
     A null or empty text has no tokens. Rows are counted one for one, without a shuffle, so ids and
-    repeats play no part. `leaf_bytes` trades the size of the trees against the text encoded per edit.
+    repeats play no part and an empty table gives no rows. Other columns stay unless named like a
+    result. `leaf_bytes` trades the size of the trees against the text encoded per edit.
     """
     shared = broadcast(codec)
 

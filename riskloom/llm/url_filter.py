@@ -130,7 +130,7 @@ def judge_urls(
 
     A null URL, or one without `://`, has an empty host and path, and all such count as one host. A
     null outcome is no evidence, and a repeated one counts again. Without evidence a URL is allowed.
-    Every row is judged; other columns are carried along unless named like a result.
+    Every row is judged, so an empty table gives no rows. Other columns stay unless named like a result.
     """
     parsed = pages.drop("bad_share", "bad_share_bound").withColumns({"host": F.expr(_HOST), "path": F.expr(_PATH)})
     reputations = _host_reputations(pages, outcomes, reputation)

@@ -9,12 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from riskloom.llm import plans, statements
 from riskloom.session import concurrently
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import assert_gapless, awkward_rows, junk, prose, token_ids, write_corpus
+from tests.llm.corpora import assert_gapless, awkward_rows, frame, junk, prose, token_ids, write_corpus
 
 
 def table(data_dir: str, name: str) -> pa.Table:
@@ -115,3 +116,18 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, store, tmp_path, tokeniz
     packed = placed.group_by("doc_id").aggregate([("length", "sum")])
     assert_same_rows(packed, [(doc_id, len(token_ids(tokenizer, text)) + 1) for doc_id, text in texts.items()])
     assert_gapless(placed, 2_048)
+
+
+def test_every_stage_copes_with_awkward_rows_and_clashing_columns_on_its_own(spark, awkward_dir):
+    extras = {name: F.lit(None).cast("string") for name in ("kept", "score", "n_removed", "_id", "given_0", "start")}
+    docs = frame(spark, awkward_rows()).withColumns(extras)
+    stages = dict(corpus_pipeline.STAGES).values()
+    *filtered, pieces = concurrently(spark, lambda stage: stage(spark, docs, awkward_dir).toArrow(), stages)
+    assert all(result.column_names == docs.columns for result in filtered)
+    ruled, classified, distinct, shortened = (result["text"].to_pylist() for result in filtered)
+
+    assert None not in ruled and ruled.count(prose(9, 100)) == 2
+    assert len(classified) == len(awkward_rows())
+    assert [distinct.count(text) for text in (None, "", prose(7, 120), prose(9, 100))] == [1, 1, 1, 1]
+    assert [shortened.count(text) for text in (None, "", prose(11, 100), prose(9, 100))] == [1, 1, 1, 0]
+    assert pieces["start"].to_pylist().count(0) == len(awkward_rows())
