@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus tables, and works on
-all that the stage before it kept. All but the last return the columns that they were given, and an
-empty table passes through. The operators' docstrings say how they treat odd ids and repeated rows.
+all that the stage before it kept. All but the last return the columns that they were given, whatever
+their names. Texts are taken whole however long, a null text counts as empty, a null id is no reason
+to drop a row, and an empty table passes through. Repeated rows are treated like any other copies.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects.
+    """Drop the documents that the classifier rejects. A score exactly on its threshold stays.
 
     It is trained on the raw corpus, since the rules leave too few bad documents to learn from.
     """
@@ -47,12 +48,18 @@ def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group linked by five-word shingles that are 80% alike."""
+    """Keep the document with the smallest id of each group linked by five-word shingles that are 80% alike.
+
+    Texts without a word are linked with nothing, and stay.
+    """
     return _restored(near_dedup.drop_near_duplicates(_shielded(docs)), docs)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every string of 250 bytes that occurs twice, update `n_chars`, and drop the documents that this empties."""
+    """Cut every string of 250 bytes that occurs twice, update `n_chars`, and drop the documents that this empties.
+
+    A text that loses nothing stays as it is, even a null or empty one.
+    """
     unmeasured = docs.drop("n_chars")
     cut = suffix_array_dedup.remove_repeated_bytes(_shielded(unmeasured), REPEAT_BYTES)
     remaining = cut.where("n_removed = 0 OR n_removed < n_bytes")
