@@ -59,8 +59,10 @@ def broadcast(model: object) -> Broadcast:
     return SparkContext.getOrCreate().broadcast(_WithItsClasses(model))
 
 
-def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def concurrently[T, R](
+    spark: SparkSession, action: Callable[[T], R], items: Iterable[T], at_most: int = MAX_CONCURRENT_ACTIONS
+) -> list[R]:
     """Apply `action` to independent items side by side, so that their Spark jobs share the cluster."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(min(at_most, MAX_CONCURRENT_ACTIONS)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [result.result() for result in running]
