@@ -11,7 +11,7 @@ import numpy as np
 # The linear program is solved to within this share of its proven lower bound.
 OPTIMALITY_GAP = 1e-4
 # Every basis is a valid packing, so stopping a stalled search costs some padding and nothing else.
-MAX_PIVOTS_PER_SIZE = 20
+MAX_PIVOTS_PER_SIZE = 100
 _TOLERANCE = 1e-9
 
 
