@@ -13,18 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import SizeLimitError
+from riskloom.functions.sql import literals
 from riskloom.llm.arrays import as_lists, as_strings, offsets_of, ranges
 from riskloom.llm.bpe import BytePairCodec
 from riskloom.llm.columns import TEXT
 from riskloom.llm.cutting_stock import Cut, plan_cuts
 from riskloom.operators.frames import aggregate, collect_at_most
-from riskloom.operators.ordering import SO_FAR, block_count
-from riskloom.session import broadcast
+from riskloom.operators.ordering import SO_FAR
+from riskloom.session import broadcast, task_count
 from riskloom.sources.scratch import Staged
 
 SEQUENCE_LENGTH = 2_048
 # Lengths are rounded up to at most this many sizes, which bounds the program. At 2,048 that pads 1.5 tokens a piece.
 MAX_SIZES = 512
+BLOCKS_PER_TASK = 8
 
 _SLOTS = pa.schema(dict.fromkeys(["size", "first_rank", "n_ranks", "per_sequence", "first_sequence"], pa.int64()))
 
@@ -72,9 +74,11 @@ def _slots(spark: SparkSession, cuts: list[Cut]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(slots, _SLOTS))
 
 
-def _ranked(sized: DataFrame) -> DataFrame:
-    """Number the pieces of each size from 0. Sizes are cut into blocks, so many tasks rank a very common one."""
-    blocked = sized.selectExpr("*", f"pmod(xxhash64(doc_id, start), {block_count(sized.sparkSession)}) AS block")
+def _ranked(sized: DataFrame, demand: np.ndarray) -> DataFrame:
+    """Number the pieces of each size from 0. The commoner a size, the more blocks it is cut into and ranked in."""
+    per_block = demand.sum() // (BLOCKS_PER_TASK * task_count(sized.sparkSession)) + 1
+    blocks = f"array({literals((demand // per_block + 1).tolist())})[size]"
+    blocked = sized.selectExpr("*", f"pmod(xxhash64(doc_id, start), {blocks}) AS block")
     earlier = aggregate(blocked, ["size", "block"], "count(*) AS n").selectExpr(
         "size", "block", f"sum(n) OVER (PARTITION BY size ORDER BY block {SO_FAR}) - n AS earlier"
     )
@@ -94,8 +98,10 @@ def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> D
     size = f"IF(length BETWEEN 1 AND {sequence_length}, {rounded_up}, NULL)"
     sized = stored.selectExpr("_piece", "doc_id", "start", "length", f"{size} AS size")
 
-    slots = _slots(pieces.sparkSession, plan_cuts(_demand(sized, capacity)))
-    slotted = _ranked(sized).join(slots.hint("broadcast"), "size").where("rank - first_rank BETWEEN 0 AND n_ranks - 1")
+    demand = _demand(sized, capacity)
+    slots = _slots(pieces.sparkSession, plan_cuts(demand))
+    slotted = _ranked(sized, demand).join(slots.hint("broadcast"), "size")
+    slotted = slotted.where("rank - first_rank BETWEEN 0 AND n_ranks - 1")
     sequenced = slotted.selectExpr("*", "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id")
     offset = f"sum(length) OVER (PARTITION BY sequence_id ORDER BY size DESC, rank {SO_FAR}) - length AS offset"
     places = sequenced.selectExpr("_piece", "sequence_id", offset)
