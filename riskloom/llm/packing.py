@@ -1,10 +1,11 @@
 """Packing tokenised documents into training sequences of a fixed length, with little padding.
 
-A document is cut only if it is longer than a sequence. The pieces' lengths are counted into a
+Documents are cut into whole sequences and a shorter tail. The pieces' lengths are counted into a
 histogram, a cutting-stock program turns that into patterns of lengths (see `cutting_stock`), and
 the pieces of each length are ranked and take their patterns' slots in that order.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,12 +28,15 @@ SEQUENCE_LENGTH = 2_048
 # Lengths are rounded up to at most this many sizes, which bounds the program. At 2,048 that pads 1.5 tokens a piece.
 MAX_SIZES = 512
 BLOCKS_PER_TASK = 8
+MAX_PADDING = 0.03
+# Tails stay whole if they can. Otherwise they are cut at every half, quarter or eighth of a sequence.
+TAIL_DIVISIONS = (1, 2, 4, 8)
 
 _SLOTS = pa.schema(dict.fromkeys(["size", "first_rank", "n_ranks", "per_sequence", "first_sequence"], pa.int64()))
 
 
-def cut_documents(docs: DataFrame, codec: BytePairCodec, end_id: int, max_length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Encode each text, append `end_id`, and cut after every `max_length` ids.
+def cut_documents(docs: DataFrame, codec: BytePairCodec, end_id: int, full_length: int, tail_length: int) -> DataFrame:
+    """Encode each text, append `end_id`, and cut pieces of `full_length` ids, then the rest every `tail_length`.
 
     Gives (doc_id, start, length, doc_tokens, ids), with `ids` as little-endian unsigned 32-bit numbers.
     """
@@ -43,9 +47,11 @@ def cut_documents(docs: DataFrame, codec: BytePairCodec, end_id: int, max_length
         for encoding in shared.value.encode_stream(texts):
             ids, offsets = encoding.ids()
             ids, totals = np.insert(ids.astype("<u4"), offsets[1:], end_id), np.diff(offsets) + 1
-            n_pieces = -(-totals // max_length)
-            start, total = max_length * ranges(0, n_pieces), np.repeat(totals, n_pieces)
-            length = np.minimum(total - start, max_length)
+            n_full = totals // full_length
+            n_pieces = n_full + (totals % full_length + tail_length - 1) // tail_length
+            number, fulls, total = ranges(0, n_pieces), np.repeat(n_full, n_pieces), np.repeat(totals, n_pieces)
+            start = full_length * np.minimum(number, fulls) + tail_length * np.maximum(number - fulls, 0)
+            length = np.where(number < fulls, full_length, np.minimum(total - start, tail_length))
             fields = [start, length, total, as_strings(ids.view(np.uint8), 4 * offsets_of(length), pa.binary())]
             pieces = pa.StructArray.from_arrays(fields, ["start", "length", "doc_tokens", "ids"])
             yield as_lists(pieces, offsets_of(n_pieces))
@@ -87,38 +93,64 @@ def _ranked(sized: DataFrame, demand: np.ndarray) -> DataFrame:
     return numbered.selectExpr("_piece", "length", "size", f"earlier + {within} AS rank")
 
 
-def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Add a `sequence_id`, gapless from 0, and the `offset` in that sequence to pieces (doc_id, start, length, ...).
+class Layout:
+    """Pieces (doc_id, start, length, ...), stored, with the cuts that pack them.
 
-    Only the three named columns take part in the planning; the others are shuffled once, at the end.
+    `padding` is the share of the sequences that could be saved if the pieces, at their rounded sizes, fitted perfectly.
     """
-    stored = pieces.drop("sequence_id", "offset").withColumn("_piece", F.monotonically_increasing_id())
-    stored, capacity = Staged(stored).rows, min(sequence_length, MAX_SIZES)
-    rounded_up = f"(bigint(length) * {capacity} - 1) DIV {sequence_length} + 1"
-    size = f"IF(length BETWEEN 1 AND {sequence_length}, {rounded_up}, NULL)"
-    sized = stored.selectExpr("_piece", "doc_id", "start", "length", f"{size} AS size")
-
-    demand = _demand(sized, capacity)
-    slots = _slots(pieces.sparkSession, plan_cuts(demand))
-    slotted = _ranked(sized, demand).join(slots.hint("broadcast"), "size")
-    slotted = slotted.where("rank - first_rank BETWEEN 0 AND n_ranks - 1")
-    sequenced = slotted.selectExpr("*", "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id")
-    offset = f"sum(length) OVER (PARTITION BY sequence_id ORDER BY size DESC, rank {SO_FAR}) - length AS offset"
-    places = sequenced.selectExpr("_piece", "sequence_id", offset)
-    return stored.join(places.hint("shuffle_hash"), "_piece").drop("_piece")
+
+    def __init__(self, pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH):
+        numbered = pieces.drop("sequence_id", "offset").withColumn("_piece", F.monotonically_increasing_id())
+        self._stored, capacity = Staged(numbered).rows, min(sequence_length, MAX_SIZES)
+        rounded_up = f"(bigint(length) * {capacity} - 1) DIV {sequence_length} + 1"
+        size = f"IF(length BETWEEN 1 AND {sequence_length}, {rounded_up}, NULL) AS size"
+        self._sized = self._stored.selectExpr("_piece", "doc_id", "start", "length", size)
+
+        self._demand = _demand(self._sized, capacity)
+        self._cuts = plan_cuts(self._demand)
+        n_sequences = sum(cut.times for cut in self._cuts)
+        fewest = math.ceil((self._demand * np.arange(capacity + 1)).sum() / capacity)
+        self.padding = (n_sequences - fewest) / max(n_sequences, 1)
+
+    def placed(self) -> DataFrame:
+        """The pieces with a `sequence_id`, gapless from 0, and their `offset` in that sequence.
+
+        Only the three named columns take part in the placing; the others are shuffled once, at the end.
+        """
+        slots = _slots(self._stored.sparkSession, self._cuts)
+        slotted = _ranked(self._sized, self._demand).join(slots.hint("broadcast"), "size")
+        sequenced = slotted.where("rank - first_rank BETWEEN 0 AND n_ranks - 1").selectExpr(
+            "*", "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id"
+        )
+        offset = f"sum(length) OVER (PARTITION BY sequence_id ORDER BY size DESC, rank {SO_FAR}) - length AS offset"
+        places = sequenced.selectExpr("_piece", "sequence_id", offset)
+        return self._stored.join(places.hint("shuffle_hash"), "_piece").drop("_piece")
 
 
 def pack_documents(
-    docs: DataFrame, codec: BytePairCodec, end_id: int, sequence_length: int = SEQUENCE_LENGTH
+    docs: DataFrame,
+    codec: BytePairCodec,
+    end_id: int,
+    sequence_length: int = SEQUENCE_LENGTH,
+    max_padding: float = MAX_PADDING,
+    payload: str = "ids",
 ) -> DataFrame:
-    """The pieces of all documents (see `cut_documents`) with their places (see `place_pieces`).
+    """One row per piece: (doc_id, start, length, ids, doc_tokens, sequence_id, offset). Each id is in exactly one.
+
+    A document that fits in a sequence stays whole, unless the lengths are so awkward that more than
+    `max_padding` would be lost, as when most are just over half a sequence. Then the documents are
+    encoded again with shorter tails. `payload` is SQL for what to carry in place of the `ids`.
 
-    Every id lies in exactly one piece. A null or empty text is one piece that holds just `end_id`.
-    Every row is packed, whether its id is null or repeated, and pieces of one size take their slots
-    in an order that follows from their ids. Columns other than `doc_id` are not carried along, so none
-    can clash, and an empty table gives no pieces.
+    A null or empty text is one piece that holds just `end_id`. Every row is packed, whether its id is
+    null or repeated, and pieces of one size take their slots in an order that follows from their ids.
+    Other columns are not carried along, so none can clash, and an empty table gives no pieces.
     """
-    return place_pieces(cut_documents(docs, codec, end_id, sequence_length), sequence_length)
+    for division in TAIL_DIVISIONS:
+        pieces = cut_documents(docs, codec, end_id, sequence_length, max(sequence_length // division, 1))
+        layout = Layout(pieces.selectExpr("doc_id", "start", "length", payload, "doc_tokens"), sequence_length)
+        if layout.padding <= max_padding:
+            break
+    return layout.placed()
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:

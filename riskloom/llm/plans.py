@@ -81,8 +81,8 @@ def near_duplicate_report(spark: SparkSession, data_dir: str, percent: int = 85)
 
 def packing_report(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Per piece of a document, its place in a training sequence of 2,048 tokens and a checksum of its ids."""
-    pieces = packing.cut_documents(read_texts(spark, data_dir), bpe.BytePairCodec(tokenizer), END_OF_DOCUMENT_ID)
-    return packing.place_pieces(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"))
+    docs, codec = read_texts(spark, data_dir), bpe.BytePairCodec(tokenizer)
+    return packing.pack_documents(docs, codec, END_OF_DOCUMENT_ID, payload="crc32(ids) AS ids_crc32")
 
 
 def url_verdict_report(spark: SparkSession, data_dir: str) -> DataFrame:

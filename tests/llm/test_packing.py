@@ -19,7 +19,7 @@ from tests.llm.corpora import assert_gapless, awkward_rows, examples, frame, tok
 def test_every_id_of_awkward_rows_lies_in_one_piece(spark, codec, tokenizer, large_scale, sequence_length):
     rows = [*awkward_rows(), (5_000, "a " * (sequence_length - 1)), (5_001, "a " * sequence_length)]
     docs = frame(spark, rows).withColumns({name: F.lit("mine") for name in ("start", "size", "offset", "ids")})
-    placed = packing.pack_documents(docs, codec, 1, sequence_length).toArrow()
+    placed = packing.pack_documents(docs, codec, 1, sequence_length, max_padding=1).toArrow()
     expected = []
     for doc_id, text in rows:
         ids = np.array([*token_ids(tokenizer, text), 1], "<u4")
@@ -30,6 +30,15 @@ def test_every_id_of_awkward_rows_lies_in_one_piece(spark, codec, tokenizer, lar
     assert_gapless(placed, sequence_length)
 
 
+def test_tails_just_over_half_a_sequence_are_cut_rather_than_padded(spark, codec, tokenizer):
+    text = " ".join("abcdefg"[n % 7] for n in range(2_048 + 1_099))
+    placed = packing.pack_documents(frame(spark, [(n, text) for n in range(60)]), codec, 1).toArrow()
+    ids, cuts = np.array([*token_ids(tokenizer, text), 1], "<u4"), [(0, 2_048), (2_048, 3_072), (3_072, 3_148)]
+    expected = [(n, start, ids[start:end].tobytes()) for n in range(60) for start, end in cuts]
+    assert_same_rows(placed.select(["doc_id", "start", "ids"]), expected)
+    assert assert_gapless(placed, 2_048) < 0.01
+
+
 def test_sequences_are_assembled_with_padding(spark, codec, tokenizer):
     placed = packing.pack_documents(frame(spark, [(1, "a b"), (2, None)]), codec, end_id=1, sequence_length=6)
     (sequence,) = packing.assemble_sequences(placed, pad_id=300, sequence_length=6).collect()
@@ -40,7 +49,7 @@ def test_sequences_are_assembled_with_padding(spark, codec, tokenizer):
 @pytest.mark.parametrize("common", [600, 700])
 def test_with_one_very_common_length_the_sequences_are_near_their_lower_bound(spark, large_scale, common):
     length = f"IF(id % 3 = 0, {common}, pmod(xxhash64(id), 1500) + 1) AS length"
-    placed = packing.place_pieces(spark.range(9_000).selectExpr("id AS doc_id", "0 AS start", length)).toArrow()
+    placed = packing.Layout(spark.range(9_000).selectExpr("id AS doc_id", "0 AS start", length)).placed().toArrow()
     assert sorted(placed["doc_id"].to_pylist()) == list(range(9_000))
     assert_gapless(placed, 2_048)
     # At most two pieces of over a third share a sequence, and one of over two thirds shares it with none of them.
@@ -52,7 +61,7 @@ def test_with_one_very_common_length_the_sequences_are_near_their_lower_bound(sp
 def test_an_empty_table_and_an_overlong_piece(spark, codec):
     assert packing.pack_documents(frame(spark, []), codec, 1).collect() == []
     with pytest.raises(SizeLimitError):
-        packing.place_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS start, 2049 AS length"))
+        packing.Layout(spark.sql("SELECT 1 AS doc_id, 0 AS start, 2049 AS length"))
 
 
 def test_column_generation_finds_what_packing_the_largest_first_misses():
