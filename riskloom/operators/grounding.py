@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from riskloom.functions import wording
+from riskloom.functions.features import FEATURE_LABELS
 from riskloom.functions.ledger import BALANCES, display_id
 from riskloom.functions.sql import choose, literal, record
 from riskloom.functions.strict_json import with_json_object
@@ -20,7 +21,7 @@ from riskloom.functions.strict_json import with_json_object
 NO_MODEL = "unavailable"
 
 
-def cases_of_drafts(drafts: DataFrame, labels: Mapping[str, str]) -> DataFrame:
+def cases_of_drafts(drafts: DataFrame, labels: Mapping[str, str] = FEATURE_LABELS) -> DataFrame:
     """Recorded drafts as cases. Their factors get the given labels; the balances to describe them were not kept."""
     label = choose("f.feature", {name: literal(label) for name, label in labels.items()})
     factor = record(

@@ -7,7 +7,7 @@ transactions, its score log and its trained models.
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import MissingInputError
-from riskloom.functions.features import FEATURES
+from riskloom.functions.features import FEATURE_LABELS
 from riskloom.jobs import fraud, ledger
 from riskloom.jobs import prompts as prompt_jobs
 from riskloom.models.fraud_bundle import FraudBundle
@@ -63,7 +63,7 @@ def feature_labels(spark: SparkSession, data_dir: str) -> dict[str, str]:
     try:
         return {feature.name: feature.label for feature in fraud_model(spark, data_dir, TREE_MODEL).features}
     except MissingInputError:
-        return {name: feature.label for name, feature in FEATURES.items()}
+        return FEATURE_LABELS
 
 
 def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
