@@ -1,6 +1,8 @@
 """Putting vectorised text functions to work on a DataFrame."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,22 @@ TEXT = "coalesce(text, '')"
 ROW_KEY = ["_id", "_text_hash"]
 
 
+class Guarded:
+    """A caller's `rows`, with the columns renamed that an operator could harm or trip over.
+
+    Working columns start with an underscore, and parts of Spark take a dot in a name for a nested field.
+    """
+
+    def __init__(self, given: DataFrame):
+        at_risk = [name for name in given.columns if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII)]
+        self._aliases = {name: f"guarded_{uuid4().hex}" for name in at_risk}
+        self.rows = given.withColumnsRenamed(self._aliases)
+
+    def restore(self, result: DataFrame) -> DataFrame:
+        """Give the renamed columns of a result their own names back."""
+        return result.withColumnsRenamed({alias: name for name, alias in self._aliases.items()})
+
+
 def with_row_key(docs: DataFrame) -> DataFrame:
     """Add a key that is never null and that only repeated rows share, so that odd ids cannot mix texts up."""
     parts = "coalesce(bigint(doc_id), xxhash64(text))", "hash(text)"
@@ -29,9 +47,10 @@ def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callabl
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing those of the same names."""
-    holding = rows.withColumn("_record", record)
-    names = holding.schema["_record"].dataType.names
-    return holding.withColumns({name: F.col(f"_record.{name}") for name in names}).drop("_record")
+    holder = f"_record_{uuid4().hex}"
+    holding = rows.withColumn(holder, record)
+    names = holding.schema[holder].dataType.names
+    return holding.withColumns({name: F.col(f"{holder}.{name}") for name in names}).drop(holder)
 
 
 def gathered[T](items: Iterable[T], size_of: Callable[[T], int], limit: int) -> Iterator[list[T]]:

@@ -12,7 +12,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.columns import ROW_KEY, TEXT, text_function, with_row_key
+from riskloom.llm.columns import ROW_KEY, TEXT, Guarded, text_function, with_row_key
 from riskloom.llm.minhash import SIGNATURE_TYPE, MinHash
 from riskloom.llm.reach import reach_of
 from riskloom.llm.verification import confirmed_links
@@ -160,6 +160,7 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """Of each of the `near_duplicate_groups`, keep the whole row with the smallest id, once even if it is repeated."""
-    keyed = with_row_key(docs)
+    given = Guarded(docs)
+    keyed = with_row_key(given.rows)
     firsts = _grouped(keyed, method).select(*_KEY_OF_FIRST).distinct()
-    return _once_per_key(keyed.join(firsts.hint("shuffle_hash"), ROW_KEY, "left_semi")).drop(*ROW_KEY)
+    return given.restore(_once_per_key(keyed.join(firsts.hint("shuffle_hash"), ROW_KEY, "left_semi")).drop(*ROW_KEY))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql import literal
 from riskloom.llm.arrays import offsets_of
+from riskloom.llm.columns import Guarded
 from riskloom.llm.quality_features import FEATURES, with_features
 from riskloom.operators.frames import aggregate, collect_at_most
 from riskloom.session import task_count, tasks_for
@@ -151,5 +152,6 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     with the threshold is kept. Rows are scored one for one, without a shuffle, so ids and repeats play
     no part and an empty table gives no rows. Other columns stay unless named like a result.
     """
-    scored = with_scores(with_features(docs.drop("_features").withColumnRenamed("features", "_features")), model)
-    return scored.drop("features").withColumnRenamed("_features", "features")
+    given = Guarded(docs)
+    scored = with_scores(with_features(given.rows.withColumnRenamed("features", "_features")), model)
+    return given.restore(scored.drop("features").withColumnRenamed("_features", "features"))

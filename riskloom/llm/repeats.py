@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.anchors import AnchorScanner, Stretches, gram_lengths
 from riskloom.llm.arrays import as_lists, changes, flat, offsets_of, owners, ranges, slices
-from riskloom.llm.columns import ROW_KEY, TEXT, text_function, with_fields, with_row_key
+from riskloom.llm.columns import ROW_KEY, TEXT, Guarded, text_function, with_fields, with_row_key
 from riskloom.operators.frames import aggregate
 from riskloom.operators.joins import PROBE_FRACTION
 from riskloom.sources.scratch import Staged
@@ -199,14 +199,15 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     """Add the columns that `search` makes of each text and the spans covered by its repeated windows."""
     if search.window < 1:
         raise ValueError("A window must hold at least one unit of text.")
-    keyed = with_row_key(docs.drop("_stretches", "_spans"))
+    given = Guarded(docs)
+    keyed = with_row_key(given.rows)
     suspects = _suspect_stretches(_stretches(keyed, search, crowded_anchors(keyed, search)))
     spans = _repeated_spans(_excerpts(keyed, suspects, search), search)
     listed = aggregate(spans, ROW_KEY, "collect_set(struct(start, length)) AS _spans")
     marked = keyed.join(listed.hint("shuffle_hash"), ROW_KEY, "left")
     # Otherwise a later filter on its results would be pushed below it, and every text would be cut twice.
     cut = text_function(search.cut, search.result_type).asNondeterministic()
-    return with_fields(marked, cut(F.expr(TEXT), "_spans")).drop(*ROW_KEY, "_spans")
+    return given.restore(with_fields(marked, cut(F.expr(TEXT), "_spans")).drop(*ROW_KEY, "_spans"))
 
 
 def merge_spans(spans: pa.Array, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:

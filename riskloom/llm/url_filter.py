@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import literal, one_of, record
+from riskloom.llm.columns import Guarded
 from riskloom.operators.frames import aggregate, with_totals
 from riskloom.operators.joins import lookup_join
 from riskloom.sources.scratch import Staged
@@ -132,9 +133,10 @@ def judge_urls(
     null outcome is no evidence, and a repeated one counts again. Without evidence a URL is allowed.
     Every row is judged, so an empty table gives no rows. Other columns stay unless named like a result.
     """
-    parsed = pages.drop("bad_share", "bad_share_bound").withColumns({"host": F.expr(_HOST), "path": F.expr(_PATH)})
+    given = Guarded(pages.drop("bad_share", "bad_share_bound"))
+    parsed = given.rows.withColumns({"host": F.expr(_HOST), "path": F.expr(_PATH)})
     reputations = _host_reputations(pages, outcomes, reputation)
     judged = lookup_join(parsed.withColumn("_name", F.expr(_NAME)), reputations, ["_name"], "left")
     by_reputation = f"IF(bad_share_bound > {literal(reputation.max_bad_share)}, 'block', 'allow')"
     decided = {"rule": F.expr("rule.name"), "verdict": F.expr(f"coalesce(rule.verdict, {by_reputation})")}
-    return judged.drop("_name").withColumn("rule", F.expr(_longest_fitting(rules))).withColumns(decided)
+    return given.restore(judged.drop("_name").withColumn("rule", F.expr(_longest_fitting(rules))).withColumns(decided))
