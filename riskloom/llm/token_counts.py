@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import as_strings, bytes_of, ranges
 from riskloom.llm.bpe import POOL_BYTES, BytePairCodec
-from riskloom.llm.columns import TEXT, gathered, with_fields
+from riskloom.llm.columns import TEXT, Guarded, gathered, with_fields
 from riskloom.operators.frames import aggregate
 from riskloom.session import broadcast
 from riskloom.sources.scratch import Staged
@@ -217,13 +217,14 @@ def apply_edits(counted: DataFrame, edits: DataFrame, codec: BytePairCodec, leaf
         "coalesce(n_deleted, 0) AS n_deleted, coalesce(inserted, '') AS inserted)"
     )
     changes = edits.where("doc_id IS NOT NULL").selectExpr("doc_id", f"{change} AS change").distinct()
-    edited = counted.drop("_edits").withColumn("reencoded_chars", F.lit(0))
+    given = Guarded(counted)
+    edited = given.rows.withColumn("reencoded_chars", F.lit(0))
     for number, listed in enumerate(_in_passes(changes)):
         joined = (Staged(edited).rows if number else edited).join(listed.hint("shuffle_hash"), "doc_id", "left")
         earlier = joined.withColumn("_earlier", F.col("reencoded_chars"))
         edited = with_fields(earlier, edit(F.expr(TEXT), "char_tree", "token_tree", "_edits"))
         edited = edited.withColumn("reencoded_chars", F.expr("reencoded_chars + _earlier")).drop("_edits", "_earlier")
-    return edited
+    return given.restore(edited)
 
 
 def _in_passes(changes: DataFrame) -> list[DataFrame]:

@@ -71,6 +71,12 @@ def test_odd_edits(spark, codec, monkeypatch, edits_per_pass):
     assert_same_rows(edited.where("start = 'mine'").select("doc_id", "text", "n_tokens"), [*expected, (None, "a", 1)])
 
 
+def test_columns_named_like_working_columns_stay(spark, codec):
+    docs = frame(spark, [(1, "a b")]).selectExpr("*", "'mine' AS _edits", "7 AS _earlier")
+    edited = apply_edits(count_tokens(docs, codec), edit_frame(spark, [(1, 0, None, 0, " c")]), codec)
+    assert_same_rows(edited.select("text", "n_tokens", "_edits", "_earlier"), [("a b c", 3, "mine", 7)])
+
+
 def test_empty_tables(spark, codec):
     assert apply_edits(count_tokens(frame(spark, []), codec), edit_frame(spark, []), codec).collect() == []
 
