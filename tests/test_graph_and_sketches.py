@@ -26,6 +26,27 @@ def test_components_of_a_long_path_a_hub_and_a_cycle(spark, large_scale):
         assert_same_rows(graph.connected_components(frame(spark, "a string, b string", edges)), wanted)
 
 
+def test_many_rings_are_found_without_broadcasting_their_accounts(spark, monkeypatch):
+    frauds = spark.range(36_000, numPartitions=4).selectExpr(
+        "md5(concat(id % 12000, ' ', id div 12000)) AS name_orig",
+        "md5(concat(id % 12000, ' ', id div 12000 + 1)) AS name_dest",
+        "1 AS is_fraud",
+        "2.5D AS amount",
+    )
+    plans, join = [], type(frauds).join
+
+    def recorded_join(*arguments):
+        joined = join(*arguments)
+        plans.append(joined._jdf.queryExecution().executedPlan().toString())
+        return joined
+
+    monkeypatch.setattr(type(frauds), "join", recorded_join)
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rings = graph.fraud_rings(frauds).groupBy("ring_accounts", "ring_frauds", "ring_amount").count()
+        assert_same_rows(rings, [(4, 3, 7.5, 48_000)])
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["small frontiers", "large frontiers"])
 def test_trails_respect_time_and_have_no_length_limit(spark, settings):
     def transfer(sender: str, recipient: str, step: int, **changes) -> dict:
