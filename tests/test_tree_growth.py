@@ -4,11 +4,11 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from riskloom.functions.features import FEATURE_NAMES
 from riskloom.models.fraud_bundle import FraudBundle
-from riskloom.models.fraud_training import Boosted
+from riskloom.models.fraud_training import Boosted, Forest
 from riskloom.models.training_rows import TrainingRows
 from riskloom.sources.scratch import Revised, materialise
 
@@ -76,3 +76,27 @@ def test_a_revised_rdd_keeps_a_short_lineage_and_leaves_nothing_behind(spark):
         assert [folder.exists() for folder in saved] == [False, True]
         assert sum(rdd.is_cached for rdd in versions) == 1
     assert not saved[1].exists() and not any(rdd.is_cached for rdd in versions)
+
+
+def test_a_forest_tree_on_blocks_equals_mllib_where_nothing_is_drawn(spark, monkeypatch):
+    fit = RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, rows: fit(self.setBootstrap(False), rows))
+    monkeypatch.setattr("riskloom.models.fraud_training._BOOTSTRAP_BOUNDS", [0.0])
+    table = noisy_rows(spark, 4_000)
+    training, kind = TrainingRows(table), Forest(trees=1, min_leaf_rows=150)
+    wanted = kind.fit(training, FEATURE_NAMES)
+    shrink_blocks(monkeypatch)
+    assert margins(kind.fit(training, FEATURE_NAMES), table) == pytest.approx(margins(wanted, table), abs=1e-9)
+
+
+def test_a_forest_on_blocks_draws_a_bootstrap_per_tree_however_its_passes_are_cut(spark, monkeypatch):
+    shrink_blocks(monkeypatch)
+    training, kind = TrainingRows(noisy_rows(spark, 4_000)), Forest(trees=26, max_depth=2)
+    nodes = kind.fit(training, FEATURE_NAMES).nodes.to_pandas()
+    roots = nodes.query("node_id == 0")
+    assert list(roots.tree_id) == list(range(26)) and roots.cover.is_unique and roots.feature.nunique() > 2
+    assert roots.cover.mean() == pytest.approx(4_000, rel=0.02)
+
+    monkeypatch.setattr("riskloom.models.tree_growth.HISTOGRAMS_PER_TASK", 13)
+    monkeypatch.setattr("riskloom.models.tree_growth.HISTOGRAMS_COLLECTED", 1)
+    assert kind.fit(training, FEATURE_NAMES).nodes["cover"].to_pylist() == pytest.approx(list(nodes.cover))
