@@ -7,10 +7,15 @@ import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from riskloom.functions.features import FEATURE_NAMES
+from riskloom.jobs import assessment, fraud, tuning
 from riskloom.models.fraud_bundle import FraudBundle
 from riskloom.models.fraud_training import Boosted, Forest
 from riskloom.models.training_rows import TrainingRows
+from riskloom.operators import model_table
 from riskloom.sources.scratch import Revised, materialise
+from tests.builders import HEADER, csv_line, frame, payments
+
+ENSEMBLES = (Forest(trees=10, min_leaf_rows=3, max_depth=4), Boosted(trees=4, max_depth=3))
 
 
 def noisy_rows(spark, size):
@@ -100,3 +105,33 @@ def test_a_forest_on_blocks_draws_a_bootstrap_per_tree_however_its_passes_are_cu
     monkeypatch.setattr("riskloom.models.tree_growth.HISTOGRAMS_PER_TASK", 13)
     monkeypatch.setattr("riskloom.models.tree_growth.HISTOGRAMS_COLLECTED", 1)
     assert kind.fit(training, FEATURE_NAMES).nodes["cover"].to_pylist() == pytest.approx(list(nodes.cover))
+
+
+@pytest.fixture
+def only_blocks(monkeypatch):
+    shrink_blocks(monkeypatch)
+    monkeypatch.setattr(TrainingRows, "binned", lambda *_: pytest.fail("The rows were fitted one by one."))
+
+
+def test_tuning_tells_settings_apart_on_blocks(spark, store, only_blocks):
+    splits = model_table.model_table(frame(spark, "ledger_rows", payments(3_000)), "'train' AS split")
+    tuning.tune(splits, store, [*ENSEMBLES, Forest(trees=1, max_depth=1), Boosted(trees=1, max_depth=1)])
+    assert tuning.chosen_kinds(store)[1:] == list(ENSEMBLES)
+
+
+def test_a_rebuild_reaches_a_tested_model_on_blocks(store, tmp_path_factory, only_blocks):
+    deliveries = tmp_path_factory.mktemp("deliveries")
+    (deliveries / "ledger.csv").write_text("\n".join([HEADER, *map(csv_line, payments(3_000))]))
+    summary = fraud.rebuild(str(deliveries), store, ENSEMBLES).first()
+    assert summary.published_rows == 3_000 and summary.test_pr_auc > 0.7
+
+
+def test_a_model_grown_on_blocks_is_judged_on_all_its_test_rows(spark, store, only_blocks):
+    ledger = frame(spark, "ledger_rows", payments(3_000))
+    test_rows = fraud.build_splits(ledger, store).where("split = 'test'").count()
+    fraud.compare_models(store, ENSEMBLES, ["full"])
+    fraud.finalise_model(store)
+    report = {(row.report, row.item): row for row in assessment.assess_model(store, ledger).collect()}
+    assert sum(report["risk_levels_test", level].transactions for level in ("LOW", "MEDIUM", "HIGH")) == test_rows
+    alerts = report["systems_test", "model_at_medium"]
+    assert alerts.precision >= 0.5 and alerts.recall >= 0.5
