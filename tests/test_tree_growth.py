@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from riskloom.functions.features import FEATURE_NAMES
-from riskloom.jobs import fraud, tuning
+from riskloom.jobs import assessment, fraud, tuning
 from riskloom.models.fraud_bundle import FraudBundle
 from riskloom.models.fraud_training import Boosted, Forest
 from riskloom.models.training_rows import TrainingRows
@@ -113,6 +113,13 @@ def only_blocks(monkeypatch):
     monkeypatch.setattr(TrainingRows, "binned", lambda *_: pytest.fail("The rows were fitted one by one."))
 
 
+def test_the_comparison_fits_both_feature_sets_on_blocks_side_by_side(spark, store, only_blocks):
+    fraud.build_splits(frame(spark, "ledger_rows", payments(3_000)), store)
+    areas = fraud.compare_models(store, ENSEMBLES).toArrow().to_pandas().groupby("feature_set").pr_auc
+    assert areas.count().to_dict() == {"full": 2, "no_origin_balance": 2, "rule": 2}
+    assert areas.min()["full"] > areas.max()["rule"]
+
+
 def test_tuning_tells_settings_apart_on_blocks(spark, store, only_blocks):
     splits = model_table.model_table(frame(spark, "ledger_rows", payments(3_000)), "'train' AS split")
     tuning.tune(splits, store, [*ENSEMBLES, Forest(trees=1, max_depth=1), Boosted(trees=1, max_depth=1)])
@@ -124,3 +131,14 @@ def test_a_rebuild_reaches_a_tested_model_on_blocks(store, tmp_path_factory, onl
     (deliveries / "ledger.csv").write_text("\n".join([HEADER, *map(csv_line, payments(3_000))]))
     summary = fraud.rebuild(str(deliveries), store, ENSEMBLES).first()
     assert summary.published_rows == 3_000 and summary.test_pr_auc > 0.7
+
+
+def test_a_model_grown_on_blocks_is_judged_on_all_its_test_rows(spark, store, only_blocks):
+    ledger = frame(spark, "ledger_rows", payments(3_000))
+    test_rows = fraud.build_splits(ledger, store).where("split = 'test'").count()
+    fraud.compare_models(store, ENSEMBLES, ["full"])
+    fraud.finalise_model(store)
+    report = {(row.report, row.item): row for row in assessment.assess_model(store, ledger).collect()}
+    assert sum(report["risk_levels_test", level].transactions for level in ("LOW", "MEDIUM", "HIGH")) == test_rows
+    alerts = report["systems_test", "model_at_medium"]
+    assert alerts.precision >= 0.5 and alerts.recall >= 0.5
