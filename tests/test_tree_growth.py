@@ -142,3 +142,30 @@ def test_a_model_grown_on_blocks_is_judged_on_all_its_test_rows(spark, store, on
     assert sum(report["risk_levels_test", level].transactions for level in ("LOW", "MEDIUM", "HIGH")) == test_rows
     alerts = report["systems_test", "model_at_medium"]
     assert alerts.precision >= 0.5 and alerts.recall >= 0.5
+
+
+def rows_of_few_kinds(spark, size):
+    """Only the first feature varies. It has four values, of which the last two are fraud."""
+    features = [f"double(id % 4) AS {FEATURE_NAMES[0]}", *(f"0D AS {name}" for name in FEATURE_NAMES[1:])]
+    return spark.range(size).selectExpr("id AS transaction_id", *features, "int(id % 4 > 1) AS is_fraud")
+
+
+def test_rows_with_equal_bins_share_an_entry_of_a_block(spark):
+    ((_, labels, bins, sizes, *_),) = TrainingRows(rows_of_few_kinds(spark, 280_000)).blocks(FEATURE_NAMES).collect()
+    assert (list(labels), list(bins[0]), list(sizes)) == ([0, 0, 1, 1], [0, 1, 2, 3], [70_000] * 4)
+
+
+@pytest.mark.parametrize(
+    ("kind", "mean", "variance"), [(Forest(trees=40, max_depth=1), 1, 1), (Boosted(trees=40, max_depth=1), 0.8, 0.16)]
+)
+def test_rows_with_equal_bins_are_still_drawn_one_by_one(spark, kind, mean, variance):
+    nodes = kind.fit(TrainingRows(rows_of_few_kinds(spark, 80_000)), FEATURE_NAMES).nodes.to_pandas()
+    drawn = nodes.query("node_id == 0").cover
+    assert drawn.mean() == pytest.approx(80_000 * mean, rel=0.002)
+    assert drawn.std() == pytest.approx((80_000 * variance) ** 0.5, rel=0.35)
+
+
+@pytest.mark.parametrize(("min_leaf_rows", "nodes"), [(40_000, 3), (40_001, 1)])
+def test_the_least_size_of_a_leaf_counts_single_rows(spark, min_leaf_rows, nodes):
+    kind = Boosted(trees=1, row_share=1.0, feature_share=1.0, min_leaf_rows=min_leaf_rows)
+    assert len(kind.fit(TrainingRows(rows_of_few_kinds(spark, 80_000)), FEATURE_NAMES).nodes) == nodes
