@@ -169,3 +169,13 @@ def test_rows_with_equal_bins_are_still_drawn_one_by_one(spark, kind, mean, vari
 def test_the_least_size_of_a_leaf_counts_single_rows(spark, min_leaf_rows, nodes):
     kind = Boosted(trees=1, row_share=1.0, feature_share=1.0, min_leaf_rows=min_leaf_rows)
     assert len(kind.fit(TrainingRows(rows_of_few_kinds(spark, 80_000)), FEATURE_NAMES).nodes) == nodes
+
+
+def test_fits_on_the_same_features_group_the_rows_once(spark, monkeypatch):
+    grouped, group = [], TrainingRows._packed_groups
+    monkeypatch.setattr(TrainingRows, "_packed_groups", lambda self, names: grouped.append(names) or group(self, names))
+    training = TrainingRows(rows_of_few_kinds(spark, 80_000))
+    for kind in ENSEMBLES:
+        kind.fit(training, FEATURE_NAMES)
+        kind.fit(training, FEATURE_NAMES[:2])
+    assert grouped == [FEATURE_NAMES, FEATURE_NAMES[:2]]
