@@ -1,6 +1,7 @@
 """A tree ensemble applied to one Arrow batch of rows: its output, and that output's exact Shapley values."""
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -8,6 +9,10 @@ import pandas as pd
 # Contributions below this are rounding noise, which must not be given a direction.
 NOISE = 1e-14
 _ANSWERS_PER_NUMBER = 30
+# A leaf is a bit in a word. Beyond this many words, per tree or in all tables, rows descend the trees instead.
+_WORD, MAX_WORDS_PER_TREE, MAX_TABLE_WORDS = 64, 5, 2_000_000
+# This many words fit the processor's cache.
+_WORDS_AT_ONCE = 1 << 15
 
 
 class TreeEnsemble:
@@ -31,7 +36,64 @@ class TreeEnsemble:
         self._cover = nodes["cover"].to_numpy(float)
 
     def leaf_sums(self, rows: np.ndarray) -> np.ndarray:
-        """Per row, the sum of the leaves that it reaches. All rows descend a tree together, level by level."""
+        """Per row, the sum of the leaves that it reaches."""
+        return self._look_up(rows) if self._leaf_tables else self._descend(rows)
+
+    @cached_property
+    def _leaf_tables(self) -> tuple[list[tuple], np.ndarray] | None:
+        """Per feature, its thresholds and the leaves that each stretch between them allows; and the leaves' values."""
+        used, leaves = np.unique(self._feature[self._feature >= 0]), np.flatnonzero(self._feature < 0)
+        thresholds = {feature: np.unique(self._threshold[self._feature == feature]) for feature in used}
+        sizes = np.diff(np.searchsorted(leaves, self._roots), append=len(leaves))
+        words = -(-sizes // _WORD)
+        table_words = words.sum() * sum(len(cuts) + 1 for cuts in thresholds.values())
+        if not 0 < table_words <= MAX_TABLE_WORDS or words.mean() > MAX_WORDS_PER_TREE:
+            return None
+        padding = _WORD * words - sizes
+        bits = np.arange(len(leaves)) + np.repeat(padding.cumsum() - padding, sizes)
+        # A word without any bit set reads the last column.
+        values = np.zeros((words.sum(), _WORD + 1))
+        values[np.divmod(bits, _WORD)] = self._value[leaves]
+        tables = []
+        for feature, cuts in thresholds.items():
+            (first, last), stretches = self._stretches(feature, cuts)[:, leaves], np.arange(len(cuts) + 1)[:, None]
+            allowed = np.zeros((len(stretches), _WORD * len(values)), bool)
+            allowed[:, bits] = (first <= stretches) & (stretches <= last)
+            tables.append((feature, cuts, np.packbits(allowed, axis=1, bitorder="little").view("<u8")))
+        return tables, values
+
+    def _stretches(self, feature: int, cuts: np.ndarray) -> np.ndarray:
+        """Per node, the first and the last stretch between a feature's thresholds from which it can be reached."""
+        first, last, level = np.zeros(len(self._feature), int), np.full(len(self._feature), -1), self._roots
+        last[level] = len(cuts)
+        while len(level := level[self._feature[level] >= 0]):
+            below, own = self._children[level], level[self._feature[level] == feature]
+            first[below], last[below] = first[level, None], last[level, None]
+            (left, right), cut = self._children[own].T, np.searchsorted(cuts, self._threshold[own])
+            last[left], first[right] = np.minimum(last[own], cut), np.maximum(first[own], cut + 1)
+            level = below.ravel()
+        return np.stack([first, last])
+
+    def _look_up(self, rows: np.ndarray) -> np.ndarray:
+        """In each tree, a row reaches the one leaf that all its features allow. A missing value always goes left."""
+        tables, values = self._leaf_tables
+        lookups = [
+            (allowed, np.where(np.isnan(rows[:, feature]), 0, np.searchsorted(cuts, rows[:, feature], side="right")))
+            for feature, cuts, allowed in tables
+        ]
+        total, starts = np.zeros(len(rows)), np.arange(0, values.size, _WORD + 1)
+        step = max(_WORDS_AT_ONCE // len(values), 1)
+        for start in range(0, len(rows), step):
+            by_feature = (allowed.take(stretches[start : start + step], axis=0) for allowed, stretches in lookups)
+            reached = next(by_feature)
+            for allowed in by_feature:
+                reached &= allowed
+            # A running sum adds tree after tree, so its last bits are those of a descent.
+            total[start : start + step] += values.take(starts + np.bitwise_count(reached - 1)).cumsum(axis=1)[:, -1]
+        return total
+
+    def _descend(self, rows: np.ndarray) -> np.ndarray:
+        """All rows descend a tree together, level by level."""
         cells, starts = rows.ravel(), np.arange(len(rows)) * self.width
         children, total = self._children.ravel(), np.zeros(len(rows))
         for root in self._roots:
