@@ -179,3 +179,9 @@ def test_fits_on_the_same_features_group_the_rows_once(spark, monkeypatch):
         kind.fit(training, FEATURE_NAMES)
         kind.fit(training, FEATURE_NAMES[:2])
     assert grouped == [FEATURE_NAMES, FEATURE_NAMES[:2]]
+
+
+def test_the_tasks_of_a_pass_follow_the_groups_and_not_the_rows(spark):
+    few, many = (TrainingRows(rows_of_few_kinds(spark, size)).blocks(FEATURE_NAMES) for size in (70_000, 700_000))
+    assert few.getNumPartitions() == many.getNumPartitions() == 1
+    assert sum(sizes.sum() for _, _, _, sizes, *_ in many.collect()) == 700_000
