@@ -1,5 +1,6 @@
 """Trees on rows that fill several blocks. Most tests shrink the blocks, to stay short."""
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,7 @@ from riskloom.jobs import assessment, fraud, tuning
 from riskloom.models.fraud_bundle import FraudBundle
 from riskloom.models.fraud_training import Boosted, Forest
 from riskloom.models.training_rows import TrainingRows
+from riskloom.models.tree_growth import Growth
 from riskloom.operators import model_table
 from riskloom.sources.scratch import Revised, materialise
 from tests.builders import HEADER, csv_line, frame, payments
@@ -185,3 +187,28 @@ def test_the_tasks_of_a_pass_follow_the_groups_and_not_the_rows(spark):
     few, many = (TrainingRows(rows_of_few_kinds(spark, size)).blocks(FEATURE_NAMES) for size in (70_000, 700_000))
     assert few.getNumPartitions() == many.getNumPartitions() == 1
     assert sum(sizes.sum() for _, _, _, sizes, *_ in many.collect()) == 700_000
+
+
+def test_the_passes_of_many_trees_pickle_their_code_once(spark):
+    pickled = []
+
+    class Target:
+        def __reduce__(self):
+            pickled.append(self)
+            return partial, (np.subtract,)
+
+    training, target = TrainingRows(noisy_rows(spark, 1_000)), Target()
+    growth = Growth(3, 20, len(FEATURE_NAMES), [0.0], training.class_weights, seed=0)
+    blocks = training.blocks(FEATURE_NAMES).map(growth.sampler([0, 1]))
+    (first,), (second,) = (growth.grow(blocks, [number], target) for number in (0, 1))
+    assert first.splits == second.splits and len(first.splits) > 3
+    assert pickled == [target]
+
+
+def test_trees_are_the_same_whether_a_task_holds_many_blocks_or_none(spark, monkeypatch):
+    shrink_blocks(monkeypatch)
+    growth = Growth(3, 20, 4, [0.2], (1.0, 3.0), seed=0)
+    blocks = TrainingRows(noisy_rows(spark, 1_000)).blocks(FEATURE_NAMES).map(growth.sampler([0, 1]))
+    uneven = blocks.coalesce(1).union(spark.sparkContext.parallelize([], 2))
+    one_by_one = [growth.grow(blocks, [number], np.subtract)[0] for number in (0, 1)]
+    assert growth.grow(uneven, [0, 1], np.subtract) == one_by_one
