Keep common words out of the shuffles of word_term_weights

Symptom: word_term_weights wrote and read 287 MB of shuffle for 112,000 prompts, under 9 MB of Parquet.
Evidence: all 7.7 million count rows were shuffled by term to meet the vocabulary (136 MB), and the matches again by prompt to be scaled (80 MB).
Fix: store the counts in buckets by prompt and look up at most 50,000 short, common terms in place, so that only the rows of other terms travel.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 995 -> 1008 s, shuffle 2.69 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.18 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 570 -> 195 MB; at 6 GB of input CPU 4652 -> 4713 s, shuffle 17.59 -> 6.75 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 7.46 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 604 -> 508 MB; with hot keys, at 1 GB of input CPU 1054 -> 1072 s, shuffle 2.69 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.19 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 570 -> 195 MB.

@@ -120,6 +120,20 @@ def _remove(spark: SparkSession, own_folder: str) -> None:
     system.delete(location, True)
 
 
+def max_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+
+
+def staged_in_buckets(frame: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Store a frame that has `buckets` partitions by `keys`, so that Spark still knows that layout on reading it."""
+    spark, table = frame.sparkSession, f"riskloom_{uuid4().hex}"
+    frame.write.bucketBy(buckets, *keys).saveAsTable(table, "parquet", path=new_folder(spark, "staged"))
+    rows = spark.table(table)
+    # Only the name goes. The files stay until the application ends.
+    spark.sql(f"DROP TABLE {table}")
+    return rows
+
+
 @contextmanager
 def bucketed(frame: DataFrame, keys: Sequence[str], order: str) -> Iterator[DataFrame]:
     """Lay `frame` out once, so that joins on `keys` need not shuffle it and filters on `order` skip rows."""
