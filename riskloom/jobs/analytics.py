@@ -2,26 +2,52 @@
 
 from pyspark.sql import DataFrame
 
+from riskloom.functions.sql import literal
 from riskloom.jobs import ledger
 from riskloom.models.fraud_bundle import FraudBundle
-from riskloom.operators import accounts, scoring
+from riskloom.operators import accounts, analysis, scoring
 from riskloom.operators.frames import aggregate
 from riskloom.operators.named_queries import NAMED_QUERIES, run_named_query
 from riskloom.session import concurrently
+from riskloom.sources.scratch import Staged
 from riskloom.sources.store import Store
 
 SCORED_LEDGER = "scored_ledger"
 
+# The named queries that share a scan of the table, by what they read in its place.
+_ON_HOURS = ("fraud_by_day", "fraud_by_hour_of_day")
+_ON_PATTERNS = (
+    "dataset_overview",
+    "fraud_rate_by_type",
+    "amount_profile_by_class",
+    "fraud_rate_by_amount_band",
+    "existing_rule_performance",
+    "full_balance_drain_rule",
+    "origin_balance_inconsistency",
+    "high_risk_pattern_matrix",
+)
+_ON_EXTRACT = ("top_fraud_transactions", "chain_linkage", "account_activity")
+
 
 def answer_questions(store: Store, account: str | None = None) -> dict[str, DataFrame]:
     """Write every named query's answer under `answers/`. Without an `account`, the busiest recipient is followed."""
     table = ledger.open_transactions(store)
-    parameters = {"account_activity": {"account": accounts.busiest_recipient(table) if account is None else account}}
+    account = accounts.busiest_recipient(table) if account is None else account
+    fraud_or_followed = f"is_fraud = 1 OR name_orig = {literal(account)} OR name_dest = {literal(account)}"
+    with (
+        Staged(analysis.hourly_summary(table)) as hours,
+        Staged(analysis.pattern_summary(table)) as patterns,
+        Staged(table.where(fraud_or_followed)) as extract,
+    ):
+        shared = {_ON_HOURS: hours.rows, _ON_PATTERNS: patterns.rows, _ON_EXTRACT: extract.rows}
+        sources = {name: rows for names, rows in shared.items() for name in names}
+        parameters = {"account_activity": {"account": account}, "suspicious_origin_accounts": {"frauds": extract.rows}}
 
-    def answer(name: str) -> DataFrame:
-        return store.write(f"answers/{name}", run_named_query(name, table, **parameters.get(name, {})))
+        def answer(name: str) -> DataFrame:
+            rows = run_named_query(name, sources.get(name, table), **parameters.get(name, {}))
+            return store.write(f"answers/{name}", rows)
 
-    return dict(zip(NAMED_QUERIES, concurrently(store.spark, answer, NAMED_QUERIES)))
+        return dict(zip(NAMED_QUERIES, concurrently(store.spark, answer, NAMED_QUERIES)))
 
 
 def score_table(store: Store, model: FraudBundle) -> DataFrame:
